@@ -10,6 +10,8 @@ from hailmill.sources.tables import Partition, PartitionedTable
 
 # A file holds one document, which may be indented. Broken JSON is an error, not a row of nulls.
 _READ_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
+# Spark would otherwise cut times to milliseconds, and a delivery would seem newer than itself.
+_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 _PERIOD_FORMATS = {(): "all", ("year",): "%04d", ("year", "month"): "%04d-%02d"}
 _CREATED_AT = "replace(date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss.SSSSSS'), ' ', 'T')"
@@ -31,8 +33,9 @@ class DocumentStore:
         self.path = path
         self._types = types
         self._keys = keys
+        columns = {**types, "period": "string"}
         self._table = PartitionedTable(
-            spark, path, {**types, "period": "string"}, ("period",), "json", _READ_OPTIONS
+            spark, path, columns, ("period",), "json", _READ_OPTIONS, _WRITE_OPTIONS
         )
 
     def periods(self) -> list[tuple[int, ...]]:

@@ -26,6 +26,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def storage(self) -> Storage:
@@ -58,7 +59,7 @@ class PartitionedTable:
         return (
             rows.write.format(self.file_format)
             .partitionBy(*self.partition_by)
-            .option("maxRecordsPerFile", _ROWS_PER_FILE)
+            .options(maxRecordsPerFile=_ROWS_PER_FILE, **self.write_options)
         )
 
     def append(self, rows: DataFrame) -> None:

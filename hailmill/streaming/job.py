@@ -51,7 +51,7 @@ class MicroBatch:
 
     Spark runs a batch again if it stopped before the batch was recorded as done. Both ways write
     the result to a staging folder first and mark it complete with the batch's number. A repeat that
-    finds the mark computes nothing and only finishes publishing. Each table takes one write a batch.
+    finds the mark keeps that result and finishes publishing it. A table takes one write a batch.
     """
 
     rows: DataFrame
@@ -60,28 +60,25 @@ class MicroBatch:
 
     def append_to(self, table: PartitionedTable, rows: DataFrame) -> None:
         """Add ``rows`` to ``table`` exactly once."""
-        staged = self._stage(table, lambda folder: _overwrite(table.writer(rows), folder))
+        staged = self._stage(table, table.writer(rows))
         partitions = "/".join(f"{name}=*" for name in table.partition_by)
         for file in table.storage.find(staged, f"{partitions}/part-*"):
             table.storage.move(f"{staged}/{file}", f"{table.path}/{file}")
 
     def merge_into(self, table: PartitionedTable, changes: DataFrame, combine: Combine) -> None:
         """Combine ``changes`` with ``table`` exactly once, rewriting only their partitions."""
-
-        def write_merged(folder: str) -> None:
-            with cached(changes):
-                touched = changes.select(*table.partition_by).distinct().collect()
-                merged = combine(table.read(map(tuple, touched)), changes).select(*table.types)
-                _overwrite(merged.hint("rebalance", *table.partition_by).write, folder)
-
-        staged = self._stage(table, write_merged)
+        with cached(changes):
+            # Also done on a repeat: Spark saves a stream's state only when its batch is read.
+            touched = changes.select(*table.partition_by).distinct().collect()
+            merged = combine(table.read(map(tuple, touched)), changes).select(*table.types)
+            staged = self._stage(table, merged.hint("rebalance", *table.partition_by).write)
         table.replace(table.spark.read.schema(ddl(table.types)).parquet(staged))
 
-    def _stage(self, table: PartitionedTable, write: Callable[[str], None]) -> str:
+    def _stage(self, table: PartitionedTable, writer: DataFrameWriter) -> str:
         folder = f"{table.path}/_staged/{self.writer_id}"
         mark = f"{folder}/_complete-{self.number}"
         if not table.storage.exists(mark):
-            write(folder)
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
             table.storage.touch(mark)
         return folder
 
@@ -143,7 +140,3 @@ class StreamJob(ABC):
         if not storage.find(self.checkpoint, "writer-*"):
             storage.touch(f"{self.checkpoint}/writer-{uuid.uuid4().hex}")
         return storage.find(self.checkpoint, "writer-*")[0]
-
-
-def _overwrite(writer: DataFrameWriter, folder: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
