@@ -1,7 +1,7 @@
-"""K-means on DataFrame columns, with two guarantees that Spark's own does not give.
+"""K-means on a DataFrame, with two guarantees that Spark's own does not give.
 
-No cluster ends up empty, and the result does not depend on how the rows are partitioned. A pass is
-one aggregation that returns a row for each cluster.
+No cluster ends up empty, and the result does not depend on how the rows are partitioned. Rows have
+a ``point``, which is an array of doubles. A pass is one aggregation with a row for each cluster.
 """
 
 import math
@@ -16,71 +16,78 @@ Point = tuple[float, ...]
 
 # Points whose squared distance is below this differ only by rounding.
 _SAME_POINT = 1e-24
+_MOST_AXES_SPELLED_OUT = 8
 
 
 class Cluster(NamedTuple):
-    """A centre, and the total weight of the points nearest to it."""
+    """A centre, and the total weight of the points that belong to it."""
 
     centre: Point
     weight: float
 
 
-def with_nearest(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
+def with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the index of the ``nearest`` centre, the first on a tie, and its ``squared_distance``."""
-    distances = {
-        f"to_centre_{index}": " + ".join(f"pow({x} - {at}D, 2)" for x, at in zip(axes, centre))
-        for index, centre in enumerate(centres)
-    }
-    cases = " ".join(f"WHEN {name} THEN {index}" for index, name in enumerate(distances))
-    return (
-        points.select("*", *named(**distances))
-        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS squared_distance")
-        .selectExpr("*", f"CASE squared_distance {cases} END AS nearest")
-        .drop(*distances)
+    distances = f"CAST(array({', '.join(map(_squared_distance, centres))}) AS array<double>)"
+    return points.selectExpr("*", f"{distances} AS distances").selectExpr(
+        "* EXCEPT (distances)",
+        "array_min(distances) AS squared_distance",
+        "array_position(distances, array_min(distances)) - 1 AS nearest",
     )
 
 
-def spread_centres(points: DataFrame, axes: Sequence[str], k: int, weight: str) -> list[Point]:
+def group_means(points: DataFrame, group: str, axes: int, weight: str = "1") -> list[Cluster]:
+    """The mean point and the weight for each value of ``group``, in the order of those values."""
+    sums = ", ".join(f"sum({weight} * point[{axis}])" for axis in range(axes))
+    groups = points.groupBy(*named(group=group))
+    rows = groups.agg(*named(weight=f"sum({weight})", sums=f"array({sums})")).collect()
+    return [Cluster(tuple(x / total for x in sums), total) for _, total, sums in sorted(rows)]
+
+
+def spread_centres(points: DataFrame, k: int, weight: str) -> list[Point]:
     """Up to ``k`` starting centres: points that are heavy, and far from those chosen before."""
     centres: list[Point] = []
-    while len(centres) < k and (point := _worst_served(points, axes, centres, weight)):
+    while len(centres) < k and (point := _worst_served(points, centres, weight)):
         centres.append(point)
     return centres
 
 
 def settle(
-    points: DataFrame,
-    axes: Sequence[str],
-    centres: Sequence[Point],
-    k: int,
-    tolerance: float,
-    weight: str = "1",
+    points: DataFrame, centres: Sequence[Point], k: int, tolerance: float, weight: str = "1"
 ) -> list[Cluster]:
     """Move centres until each lies within ``tolerance`` of the mean of its points.
 
     A centre that attracts no point is replaced, so there are ``k`` clusters unless there are fewer
     distinct points. They come in ascending order of their centres.
     """
-    means = {axis: f"sum({weight} * {axis}) / sum({weight})" for axis in axes}
     while centres := sorted(centres):
-        groups = with_nearest(points, axes, centres).groupBy("nearest")
-        rows = sorted(groups.agg(*named(weight=f"sum({weight})", **means)).collect())
-        moved = [tuple(row[axis] for axis in axes) for row in rows]
-        if len(moved) < k and (point := _worst_served(points, axes, moved, weight)):
-            moved.append(point)
-        elif len(moved) == len(centres) and max(map(math.dist, centres, moved)) <= tolerance:
-            return [Cluster(centre, row.weight) for centre, row in zip(centres, rows)]
-        centres = moved
+        groups = group_means(with_nearest(points, centres), "nearest", len(centres[0]), weight)
+        means = [group.centre for group in groups]
+        if len(means) < k and (point := _worst_served(points, means, weight)):
+            means.append(point)
+        elif len(means) == len(centres) and max(map(math.dist, centres, means)) <= tolerance:
+            return [Cluster(centre, group.weight) for centre, group in zip(centres, groups)]
+        centres = means
     return []
 
 
-def _worst_served(
-    points: DataFrame, axes: Sequence[str], centres: Sequence[Point], weight: str
-) -> Point | None:
+def _worst_served(points: DataFrame, centres: Sequence[Point], weight: str) -> Point | None:
     """The point that adds most to the squared distances; none if all points lie on a centre."""
-    if centres:
-        points = with_nearest(points, axes, centres).where(f"squared_distance > {_SAME_POINT}")
-        weight = f"{weight} * squared_distance"
-    ranked = points.selectExpr(f"-({weight}) AS rank", *axes).orderBy("rank", *axes)
-    worst = ranked.first()
-    return tuple(worst)[1:] if worst else None
+    distance = "coalesce(squared_distance, 1)"
+    worst = (
+        with_nearest(points, centres)
+        .selectExpr(f"IF({distance} > {_SAME_POINT}, {weight} * {distance}, 0) AS cost", "point")
+        .orderBy(["cost", "point"], ascending=False)
+        .first()
+    )
+    return tuple(worst.point) if worst and worst.cost > 0 else None
+
+
+def _squared_distance(centre: Point) -> str:
+    """A spelled-out sum runs fastest, but with many axes it takes longer to compile than to run."""
+    if len(centre) <= _MOST_AXES_SPELLED_OUT:
+        offsets = (f"(point[{axis}] - {at}D)" for axis, at in enumerate(centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    at = f"array({', '.join(f'{value}D' for value in centre)})"
+    squares = f"zip_with(point, {at}, (x, y) -> (x - y) * (x - y))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"

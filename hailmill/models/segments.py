@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from hailmill.functions import named
+from hailmill.functions import measure, named
 from hailmill.functions.clock import PICKUP_HOUR
-from hailmill.models.kmeans import settle, spread_centres, with_nearest
+from hailmill.models.kmeans import Point, group_means, settle, spread_centres, with_nearest
 from hailmill.models.points import TRIP_POINT, grid_cells
 from hailmill.sources.frames import small_frame
 from hailmill.sources.scratch import materialise
 
 _SEGMENT_TYPES = {"segment": "int", **dict.fromkeys(TRIP_POINT, "double"), "total_trips": "bigint"}
-_HOUR_SHARES = {f"hour_{hour}": f"by_hour[{hour}] / total_trips" for hour in range(24)}
+_AS_POINT = f"array({', '.join(TRIP_POINT)}) AS point"
 
 
 def trip_segments(trips: DataFrame, k: int = 5, tolerance: float = 0.015) -> DataFrame:
@@ -19,12 +19,10 @@ def trip_segments(trips: DataFrame, k: int = 5, tolerance: float = 0.015) -> Dat
     The centres are found on a fine grid of the trips and then checked against every trip, which
     usually takes one more pass and gives the exact sizes.
     """
-    axes = list(TRIP_POINT)
     points = trips.select(*named(**TRIP_POINT))
-    cells = grid_cells(points, axes, width=0.05)
-    seeds = spread_centres(cells, axes, k, "weight")
-    rough = settle(cells, axes, seeds, k, tolerance * 2 / 3, "weight")
-    clusters = settle(points, axes, [cluster.centre for cluster in rough], k, tolerance)
+    cells = grid_cells(points, list(TRIP_POINT), width=0.05).selectExpr("*", _AS_POINT)
+    rough = settle(cells, _size_bands(cells, k), k, tolerance * 2 / 3, "weight")
+    clusters = settle(points.selectExpr(_AS_POINT), [centre for centre, _ in rough], k, tolerance)
     rows = [(number, *centre, size) for number, (centre, size) in enumerate(clusters, 1)]
     return small_frame(trips.sparkSession, rows, _SEGMENT_TYPES)
 
@@ -35,23 +33,24 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
     Clusters are numbered by their smallest zone. They are seeded from busy zones, as the profile of
     a quiet one is mostly chance.
     """
-    axes = list(_HOUR_SHARES)
-    by_hour = ", ".join(f"sum(IF(hour = {hour}, count, 0))" for hour in range(24))
     profiles = materialise(
         trips.groupBy("pulocationid", *named(hour=PICKUP_HOUR))
         .count()
         .groupBy("pulocationid")
-        .agg(*named(total_trips="sum(count)", by_hour=f"array({by_hour})"))
-        .select(
-            "pulocationid",
-            "total_trips",
-            *named(peak_hour="int(array_position(by_hour, array_max(by_hour)) - 1)", **_HOUR_SHARES),
+        .agg(
+            *named(
+                total_trips="sum(count)",
+                peak_hour="max_by(hour, struct(count, -hour))",
+                hours="map_from_entries(collect_list(struct(hour, count)))",
+            )
+        )
+        .selectExpr(
+            "* EXCEPT (hours)",
+            "transform(sequence(0, 23), hour -> coalesce(hours[hour], 0) / total_trips) AS point",
         )
     )
-    seeds = spread_centres(profiles, axes, k, "total_trips")
-    centres = [cluster.centre for cluster in settle(profiles, axes, seeds, k, tolerance=1e-9)]
-    # Without zones there are no centres, and any stand-in gives the empty result its columns.
-    placed = with_nearest(profiles, axes, centres or [(0.0,) * len(axes)])
+    clusters = settle(profiles, spread_centres(profiles, k, "total_trips"), k, tolerance=1e-9)
+    placed = with_nearest(profiles, [centre for centre, _ in clusters])
     numbers = (
         placed.groupBy("nearest")
         .agg(*named(first_zone="min(pulocationid)"))
@@ -64,3 +63,14 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
         "cluster",
         "sqrt(squared_distance) AS centre_distance",
     )
+
+
+def _size_bands(cells: DataFrame, k: int) -> list[Point]:
+    """The means of ``k`` equally common sizes of trip: starting centres that no outlier attracts."""
+    size = f"round({' + '.join(TRIP_POINT)}, 1)"
+    shares = ", ".join(f"{band / k}D" for band in range(1, k + 1))
+    (limits,) = measure(cells, limits=f"percentile({size}, array({shares}), weight)")
+    if not limits:
+        return []
+    band = " + ".join(f"int({size} > {limit}D)" for limit in limits)
+    return [centre for centre, _ in group_means(cells, band, len(TRIP_POINT), "weight")]
