@@ -1,29 +1,41 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from hailmill.plans.sql_parts import TRIPS
 from hailmill.sources.inputs import DECLARED_TYPES, LAYOUT_TABLES
 
 
+@cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view for each input table in the folder."""
+    """An in-memory connection that holds the input tables of the folder.
+
+    They are loaded through Arrow: Parquet statistics leave out NaN, which misleads DuckDB.
+    """
     connection = duckdb.connect()
     for name in {*DECLARED_TYPES, *LAYOUT_TABLES}:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.from_arrow(pq.read_table(path)).create(name)
     return connection
 
 
 def sql_result(query: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the tables in the folder."""
-    return duckdb_over(data_dir).sql(query).to_arrow_table()
+    return duckdb_over(data_dir).cursor().sql(query).to_arrow_table()
+
+
+def clean_table(data_dir: str) -> pd.DataFrame:
+    """The clean trips as DuckDB sees them, for checks that SQL cannot state."""
+    return sql_result(f"SELECT * FROM {TRIPS}", data_dir).to_pandas()
 
 
 def records(frame: DataFrame, *order: str) -> list[dict]:
