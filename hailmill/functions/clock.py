@@ -12,10 +12,10 @@ PICKUP_HOUR = "hour(pickup_datetime)"
 def whole_seconds(moment: str) -> str:
     """Seconds from 1970 to a wall-clock time whose fraction of a second is cut off.
 
-    ``unix_timestamp`` rounds towards 1970, which is upwards for earlier times.
+    ``unix_timestamp`` cuts towards 1970, so before then it can be a second ahead of the clock.
     """
-    rounded_up = f"{moment} < TIMESTAMP_NTZ '1970-01-01' AND extract(SECOND FROM {moment}) % 1 > 0"
-    return f"(unix_timestamp({moment}) - IF({rounded_up}, 1, 0))"
+    ahead = f"pmod(unix_timestamp({moment}) - second({moment}), 60)"
+    return f"(unix_timestamp({moment}) - IF({moment} < TIMESTAMP_NTZ '1970-01-01', {ahead}, 0))"
 
 
 def seconds_between(start: str, end: str) -> str:

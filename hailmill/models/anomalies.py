@@ -1,17 +1,19 @@
 """Scoring trips by how badly their distance, duration, fare and pay fit together."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from hailmill.functions import named
+from hailmill.functions.text import literal
 from hailmill.models.points import TRIP_POINT, grid_cells
 from hailmill.schema import FARE, FILE, ROUTE
 
 # Cleaning fills unreported pay with zero, so zero counts as unknown. Negative pay keeps its sign.
-_POINT = {**TRIP_POINT, "log_pay": "signum(driver_pay) * log1p(abs(nullif(driver_pay, 0)))"}
+_LOG_PAY = "signum(nullif(driver_pay, 0)) * log1p(least(abs(driver_pay), 1e9))"
+_POINT = {**TRIP_POINT, "log_pay": _LOG_PAY}
 _AXES = list(_POINT)
 _COLUMNS = ("trip_miles", "trip_duration_minutes", FARE, "driver_pay")
 
@@ -20,41 +22,12 @@ _REFITS = 3
 _FIT_UP_TO_SCORE = 2.5
 
 
-@dataclass(frozen=True)
-class _Cloud:
+class _Cloud(NamedTuple):
     """The mean and covariance of usual trips."""
 
     mean: np.ndarray
     covariance: np.ndarray
 
-    def score(self) -> str:
-        """The Mahalanobis distance per known axis: about 1 for a usual trip."""
-        *others, pay = (f"pow({z}, 2)" for z in self._along(self._whitening()))
-        axes = f"nvl2(log_pay, {len(_AXES)}, {len(others)})"
-        return f"sqrt(({' + '.join(others)} + coalesce({pay}, 0)) / {axes})"
-
-    def suspect(self) -> str:
-        """The column that lies furthest from what the other known columns predict for it."""
-
-        def among(count: int) -> str:
-            precision = np.linalg.inv(self.covariance[:count, :count])
-            surprises = self._along(precision / np.sqrt(np.diag(precision))[:, None])
-            cases = " ".join(f"WHEN abs({z}) THEN '{name}'" for z, name in zip(surprises, _COLUMNS))
-            return f"CASE greatest({', '.join(f'abs({z})' for z in surprises)}) {cases} END"
-
-        return f"nvl2(log_pay, {among(len(_AXES))}, {among(len(_AXES) - 1)})"
-
-    def _whitening(self) -> np.ndarray:
-        # Triangular, so that only the last direction involves the pay.
-        return np.tril(np.linalg.inv(np.linalg.cholesky(self.covariance)))
-
-    def _along(self, directions: Sequence[np.ndarray]) -> list[str]:
-        offsets = [f"({axis} - {mean}D)" for axis, mean in zip(_AXES, self.mean)]
-        return [
-            " + ".join(f"{factor}D * {offset}" for factor, offset in zip(row, offsets) if factor)
-            for row in directions
-        ]
-
 
 def trip_anomaly_scores(trips: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Every trip with its ``anomaly_score``, and for those above ``threshold`` the likely culprit.
@@ -67,21 +40,52 @@ def trip_anomaly_scores(trips: DataFrame, threshold: float = 3.0) -> DataFrame:
     cells = grid_cells(points, _AXES, _CELL_WIDTH)
     cloud = _fit(cells)
     for _ in range(_REFITS):
-        cloud = _fit(cells.where(f"{cloud.score()} <= {_FIT_UP_TO_SCORE}"))
-    return points.select(
+        cloud = _fit(_scored(cells, cloud).where(f"anomaly_score <= {_FIT_UP_TO_SCORE}"))
+    names = ", ".join(map(literal, _COLUMNS))
+    suspect = f"element_at(array({names}), int(array_position(surprises, array_max(surprises))))"
+    return _scored(points, cloud).select(
         *FILE,
         "pickup_datetime",
         "dropoff_datetime",
         *ROUTE,
         *_COLUMNS,
+        "anomaly_score",
         *named(
-            anomaly_score=cloud.score(),
             is_anomaly=f"anomaly_score > {threshold}D",
-            suspect_column=f"IF(is_anomaly, {cloud.suspect()}, NULL)",
+            suspect_column=f"IF(is_anomaly, {suspect}, NULL)",
         ),
     )
 
 
+def _scored(points: DataFrame, cloud: _Cloud) -> DataFrame:
+    """Add ``anomaly_score`` and ``surprises``.
+
+    The score is the Mahalanobis distance per known axis, about 1 for a usual trip. An axis's
+    surprise is how many standard errors it lies from what the other known axes predict for it.
+    """
+    # The matrix is triangular, so only the last of the independent directions involves the pay.
+    whitening = np.tril(np.linalg.inv(np.linalg.cholesky(cloud.covariance)))
+    offsets = [f"({axis} - {mean}D)" for axis, mean in zip(_AXES, cloud.mean)]
+    directions = {f"z{i}": f"coalesce({_dot(row, offsets)}, 0)" for i, row in enumerate(whitening)}
+    surprises = [
+        f"abs({_dot(column, directions)})"
+        f" / nvl2(log_pay, {np.linalg.norm(column)}D, {np.linalg.norm(column[:-1]) or 1}D)"
+        for column in whitening.T
+    ]
+    squares = " + ".join(f"{z} * {z}" for z in directions)
+    return points.select("*", *named(**directions)).select(
+        "*",
+        *named(
+            anomaly_score=f"sqrt(({squares}) / ({len(_AXES)} - int(log_pay IS NULL)))",
+            surprises=f"array({', '.join(surprises)})",
+        ),
+    )
+
+
+def _dot(factors: np.ndarray, terms: Iterable[str]) -> str:
+    return " + ".join(f"{factor}D * {term}" for factor, term in zip(factors, terms) if factor)
+
+
 def _fit(cells: DataFrame) -> _Cloud:
     """The weighted moments of the cells with known pay, or of all cells if none has any."""
     known = [f"coalesce({axis}, 0)" for axis in _AXES]

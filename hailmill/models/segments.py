@@ -66,7 +66,7 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
 
 
 def _size_bands(cells: DataFrame, k: int) -> list[Point]:
-    """The means of ``k`` equally common sizes of trip: starting centres that no outlier attracts."""
+    """The means of ``k`` equally common sizes of trip, as seeds that no outlier attracts."""
     size = f"round({' + '.join(TRIP_POINT)}, 1)"
     shares = ", ".join(f"{band / k}D" for band in range(1, k + 1))
     (limits,) = measure(cells, limits=f"percentile({size}, array({shares}), weight)")

@@ -10,7 +10,7 @@ from hailmill.schema import FARE
 # A variance or determinant this small, relative to its terms, is rounding noise.
 _HAS_ONE_SOLUTION = (
     "mm > 1e-24 * mean_miles * mean_miles AND tt > 1e-24 * mean_minutes * mean_minutes"
-    " AND mm * tt - mt * mt > 1e-13 * mm * tt"
+    " AND mm * tt - mt * mt > 1e-12 * mm * tt AND total_trips >= 3"
 )
 
 
@@ -40,7 +40,8 @@ def fare_model(trips: DataFrame, max_seconds: int = DEFAULT_LIMITS.max_seconds)
         per_mile="(mf * tt - tf * mt) / determinant",
         per_minute="(tf * mm - mf * mt) / determinant",
         intercept="mean_fare - per_mile * mean_miles - per_minute * mean_minutes",
-        rmse="sqrt(abs(ff - per_mile * mf - per_minute * tf))",
+        unexplained="ff - per_mile * mf - per_minute * tf",
+        rmse="IF(unexplained <= 1e-13 * ff, 0, sqrt(unexplained))",
     )
     return moments.select("*", *fit).select(
         "year", "total_trips", "intercept", "per_mile", "per_minute", "rmse"

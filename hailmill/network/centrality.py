@@ -12,12 +12,12 @@ from hailmill.sources.scratch import materialise
 _STEPS_PER_WRITE = 8
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """Each zone's long-run share of the visits of a walker who follows random trips.
 
-    With probability ``1 - damping``, and always from a zone without pickups, the walker jumps to any
-    zone instead. Jumps go by way of one extra node, whose id is null, so a step is a single join and
-    sum with no total to be gathered. Steps are taken until one moves less than ``tolerance``.
+    With probability ``1 - damping``, and always from a zone without pickups, the walker jumps to
+    any zone instead. Jumps go by way of one extra node, whose id is null, so a step is one join and
+    one sum, with no total to be gathered. Steps are taken until one moves less than ``tolerance``.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")

@@ -5,8 +5,8 @@ cannot part them again. So zones first settle into soft memberships, which commi
 annealing). Moves of single zones and merges of whole areas then polish the result, as in the
 Louvain method.
 
-``links`` always holds both directions of each link: ``zone``, ``neighbour`` and a ``weight``, scaled
-so that all weights add up to 1. A zone's ``degree`` is the sum of its weights.
+``links`` holds both directions of each link: ``zone``, ``neighbour`` and a ``weight``, scaled so
+that all weights add up to 1. A zone's ``degree`` is the sum of its weights.
 """
 
 from itertools import count
@@ -102,7 +102,7 @@ def _anneal(links: DataFrame, communities: int) -> DataFrame:
                     spread=f"sqrt(aggregate(pull, 1e-24, (sum, x) -> sum + x * x) / {communities})",
                     liking=f"transform(pull, x -> exp({_SHARPNESS}D * x / spread))",
                     wanted=normalised("liking"),
-                    blend=f"zip_with(shares, wanted, (old, new) -> new + {_INERTIA}D * (old - new))",
+                    blend=f"zip_with(shares, wanted, (was, to) -> to + {_INERTIA}D * (was - to))",
                 ),
             )
             .selectExpr("zone", "degree", "blend AS shares")
@@ -124,7 +124,8 @@ def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[Data
             break
         drawn = f"gain > 0 AND pmod(xxhash64(zone, {attempt}), 1000) < {int(1000 * share)}"
         community = f"IF(zone = {standing.keenest} OR {drawn}, target, community)"
-        trial, outcome = _offers(links, offers.select("zone", "degree", *named(community=community)))
+        proposal = offers.select("zone", "degree", *named(community=community))
+        trial, outcome = _offers(links, proposal)
         if outcome.modularity > standing.modularity:
             offers, standing, share, moved = trial, outcome, _SHARE_OF_MOVERS, True
         elif int(1000 * share) == 0:
@@ -135,7 +136,7 @@ def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[Data
 
 
 def _offers(links: DataFrame, members: DataFrame) -> tuple[DataFrame, Row]:
-    """Each zone's best other community, ``target``, and the ``gain`` in modularity of going there."""
+    """Each zone's best other community, ``target``, and the modularity it would ``gain``."""
     volumes = members.groupBy("community").agg(*named(volume="sum(degree)"))
     placed = members.join(volumes, "community")
     others = placed.selectExpr("zone AS neighbour", "community AS other", "volume AS other_volume")

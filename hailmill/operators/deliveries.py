@@ -5,6 +5,7 @@ month, so versions of a month replace each other and are never mixed. The first
 has a null ``delivered_at`` and is older than any other.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -45,13 +46,14 @@ def newer_versions(offered: Versions, current: Versions) -> Versions:
 
 def rows_of_versions(deliveries: DataFrame, versions: Versions) -> DataFrame:
     """The rows of just these versions, picked by a filter so that nothing is shuffled."""
-    if not versions:
-        return deliveries.limit(0)
-    wanted = " ".join(
-        f"WHEN year = {year:d} AND month = {month:d} THEN {_moment(delivered_at)}"
-        for (year, month), delivered_at in versions.items()
-    )
-    return deliveries.where(f"{in_months(versions)} AND delivered_at <=> CASE {wanted} END")
+    months_of_version = defaultdict(list)
+    for month, version in versions.items():
+        months_of_version[version].append(month)
+    choices = [
+        f"delivered_at <=> {_moment(version)} AND {in_months(months)}"
+        for version, months in months_of_version.items()
+    ]
+    return deliveries.where(" OR ".join(choices) or "false")
 
 
 def redelivery_diff(raw: DataFrame, redelivered: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ def dropoff_to_next_pickup(trips: DataFrame, horizon_seconds: int = 3600) -> Dat
         "*", f"explode(sequence({first_block}, floor(second / {block}))) AS block"
     )
     # Going back in time with dropoffs first, a pickup in the same second has not been seen yet.
-    later_events = "PARTITION BY zone, block ORDER BY second DESC, is_pickup ROWS UNBOUNDED PRECEDING"
+    later = "PARTITION BY zone, block ORDER BY second DESC, is_pickup ROWS UNBOUNDED PRECEDING"
     gaps = placed.selectExpr(
-        "*", f"min(IF(is_pickup, second, NULL)) OVER ({later_events}) - second AS gap"
+        "*", f"min(IF(is_pickup, second, NULL)) OVER ({later}) - second AS gap"
     ).where("NOT is_pickup")
     followed = f"IF(gap <= {horizon_seconds:d}, count, 0)"
     return gaps.groupBy("year", *named(dolocationid="zone")).agg(

@@ -92,7 +92,8 @@ def fare_distribution_drift(trips: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each file's fares and the previous file's.
 
     The trips are read once, into a count per file and fare. Each count then takes part in two
-    comparisons: as the newer side of its own file's and as the older side of the next file's.
+    comparisons: as the newer side of its own file's and as the older side of the next file's. The
+    only window without partitions runs over one row for each file.
     """
     counts = materialise(trips.groupBy(*FILE, *named(fare=FARE)).count())
     in_order = "OVER (ORDER BY year, month)"

@@ -10,11 +10,22 @@ from hailmill.schema import FARE, RAW_TYPES, ROUTE
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """One row for each trip with several copies, and the files that hold them.
 
-    Copies are merged before the one shuffle, and only a set of month numbers is kept for each
-    trip, so a row repeated a billion times costs no more than any other.
+    Copies are merged before the one shuffle, so a row repeated a billion times costs no more than
+    any other. A trip's files are kept as bits, 64 months to a number: unlike a set, that has a
+    fixed size, which lets Spark aggregate by hashing instead of sorting the whole table twice.
     """
-    trips = raw.groupBy(*RAW_TYPES).agg(
-        *named(copies="count(*)", files=f"collect_set({month_index()})")
+    filed = raw.select(*RAW_TYPES, *named(file=month_index()))
+    words = [word for (word,) in filed.selectExpr("file >> 6").distinct().collect()]
+    files_in_word = [
+        f"bit_count(bit_or(IF(file >> 6 = {word}, 1L << (file & 63), 0)))" for word in words
+    ]
+    trips = filed.groupBy(*RAW_TYPES).agg(
+        *named(
+            copies="count(*)",
+            file_count=" + ".join(files_in_word) or "0",
+            first="min(file)",
+            last="max(file)",
+        )
     )
     return trips.where("copies > 1").select(
         "pickup_datetime",
@@ -22,11 +33,8 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
         *ROUTE,
         FARE,
         "copies",
-        *named(
-            file_count="size(files)",
-            first_file=month_label("array_min(files)"),
-            last_file=month_label("array_max(files)"),
-        ),
+        "file_count",
+        *named(first_file=month_label("first"), last_file=month_label("last")),
     )
 
 

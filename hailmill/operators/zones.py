@@ -79,11 +79,12 @@ def zone_hourly_balance(trips: DataFrame) -> DataFrame:
         f"stack(2, pulocationid, {PICKUP_HOUR}, true, dolocationid, hour(dropoff_datetime), false)"
         " AS (location_id, hour, is_pickup)"
     )
+    by_hour = "map_from_entries(collect_list(struct(hour, struct(pickups, dropoffs))))"
     days = (
         ends.groupBy("location_id", "hour")
         .agg(*named(pickups="count_if(is_pickup)", dropoffs="count_if(NOT is_pickup)"))
         .groupBy("location_id")
-        .agg(*named(hours="map_from_entries(collect_list(struct(hour, struct(pickups, dropoffs))))"))
+        .agg(*named(hours=by_hour))
     )
     hours = days.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
         "location_id",

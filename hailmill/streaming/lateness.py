@@ -10,7 +10,7 @@ from hailmill.functions.clock import PICKUP_MONTH, month_index
 from hailmill.functions.numbers import exact_sum
 from hailmill.operators.cleaning import clean_trips
 from hailmill.operators.joins import Lookup
-from hailmill.operators.layouts import pad
+from hailmill.operators.layouts import pad, stack
 from hailmill.schema import CLEAN_TYPES, FARE, FILE, FILE_TYPES
 from hailmill.sources.scratch import cached
 from hailmill.sources.tables import PartitionedTable
@@ -19,7 +19,7 @@ from hailmill.streaming.job import MicroBatch, StreamJob, add_up_by
 _FILE_REPORT_TYPES = {
     **FILE_TYPES,
     "cutoff": "timestamp_ntz",
-    "on_time_trips": "bigint",
+    "trips": "bigint",
     "late_trips": "bigint",
     "late_revenue": "double",
     "progress": "timestamp_ntz",
@@ -62,34 +62,27 @@ class LateTrips(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         is_late = "(pickup_datetime < cutoff) IS TRUE"
-        with cached(batch.rows) as trips, cached(self._cutoffs(trips)) as cutoffs:
-            judged = Lookup(cutoffs, FILE).attach_to(trips)
-            batch.append_to(self.late, judged.where(is_late).drop("cutoff"))
+        arrived = batch.rows.groupBy(*FILE).agg(*named(trips="count(*)", progress=_PROGRESS))
+        with cached(self._with_cutoffs(arrived)) as files:
+            judged = Lookup(files.select(*FILE, "cutoff"), FILE).attach_to(batch.rows)
             batch.append_to(self.on_time, judged.where(f"NOT ({is_late})").drop("cutoff"))
-            counts = judged.groupBy(*FILE).agg(
-                *named(
-                    cutoff="max(cutoff)",
-                    on_time_trips=f"count_if(NOT ({is_late}))",
-                    late_trips=f"count_if({is_late})",
-                    late_revenue=exact_sum(f"IF({is_late}, {FARE}, 0)"),
-                    progress=_PROGRESS,
+            with cached(judged.where(is_late).drop("cutoff")) as late:
+                batch.append_to(self.late, late)
+                late_totals = late.groupBy(*FILE).agg(
+                    *named(late_trips="count(*)", late_revenue=exact_sum(FARE))
                 )
-            )
-            combine = add_up_by(FILE, cutoff="max(cutoff)", progress="max(progress)")
-            batch.merge_into(self.files, counts, combine)
+                combine = add_up_by(FILE, cutoff="max(cutoff)", progress="max(progress)")
+                batch.merge_into(self.files, stack([files, late_totals]).fillna(0), combine)
 
     def result(self) -> DataFrame:
         """Each file's cutoff, its trips on either side and the revenue of the late ones."""
-        return self.files.read().drop("progress")
-
-    def _cutoffs(self, trips: DataFrame) -> DataFrame:
-        """One row for each file, from the stored progress and that of the files in this batch."""
-        arriving = trips.groupBy(*FILE).agg(*named(progress=_PROGRESS))
-        earlier_files = "ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        cutoff = f"max(progress) OVER ({earlier_files}) - INTERVAL {self.delay_hours:d} HOURS"
-        return (
-            arriving.unionByName(self.files.read().select(*FILE, "progress"))
-            .groupBy(*FILE)
-            .agg(*named(progress="max(progress)"))
-            .select(*FILE, *named(cutoff=cutoff))
+        return self.files.read().selectExpr(
+            *FILE, "cutoff", "trips - late_trips AS on_time_trips", "late_trips", "late_revenue"
         )
+
+    def _with_cutoffs(self, arrived: DataFrame) -> DataFrame:
+        """Add each arrived file's cutoff, from the earlier files in the batch and the table."""
+        earlier = f"ORDER BY {month_index()} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        cutoff = f"max(progress) OVER ({earlier}) - INTERVAL {self.delay_hours:d} HOURS"
+        known = stack([arrived, self.files.read().select(*FILE, "progress")])
+        return known.select("*", *named(cutoff=cutoff)).where("trips IS NOT NULL")

@@ -10,13 +10,15 @@ from hailmill.operators.layouts import pad
 from hailmill.operators.quality import QUALITY_SCORE, cleaning_funnel
 from hailmill.schema import CLEAN_TYPES, FILE, FILE_TYPES, REJECTED_TYPES
 from hailmill.shapes import DATA_QUALITY
-from hailmill.sources.scratch import cached
 from hailmill.sources.tables import PartitionedTable
 from hailmill.streaming.job import MicroBatch, StreamJob, add_up_by
 
 
 class QualityMonitor(StreamJob):
-    """Every arriving row ends up in exactly one of two tables, and is counted once."""
+    """Every arriving row ends up in exactly one of two tables, and is counted once.
+
+    A batch is not cached: reading its Parquet files again costs less than building a cache.
+    """
 
     name = "quality"
 
@@ -36,12 +38,12 @@ class QualityMonitor(StreamJob):
         return self.table("scores", {**FILE_TYPES, **DATA_QUALITY}, "year")
 
     def apply(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as raw:
-            batch.append_to(self.clean, pad(clean_trips(raw, self.rules), CLEAN_TYPES))
-            batch.append_to(self.rejected, pad(rejected_trips(raw, self.rules), REJECTED_TYPES))
-            funnel = cleaning_funnel(raw, rules=self.rules)
-            counts = funnel.select(*FILE, "original_records", "clean_records")
-            batch.merge_into(self.scores, counts, _rescore)
+        raw = batch.rows
+        batch.append_to(self.clean, pad(clean_trips(raw, self.rules), CLEAN_TYPES))
+        batch.append_to(self.rejected, pad(rejected_trips(raw, self.rules), REJECTED_TYPES))
+        funnel = cleaning_funnel(raw, rules=self.rules)
+        counts = funnel.select(*FILE, "original_records", "clean_records")
+        batch.merge_into(self.scores, counts, _rescore)
 
     def result(self) -> DataFrame:
         """Each month's counts and quality score."""
