@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,7 +94,8 @@ def _land(options: Options) -> bool:
         name=options.name,
     )
     listing = read_table(spark, options.data, "landing_files")
-    reports = job.run(listing, read_table(spark, options.data, "download_attempts"), options.batches)
+    attempts = read_table(spark, options.data, "download_attempts")
+    reports = job.run(listing, attempts, options.batches)
     print("\n".join(map(str, reports)) or "nothing left to do")
     return any(report.outcomes["failed"] for report in reports)
 
@@ -117,14 +118,14 @@ def _analyse(options: Options) -> bool:
         errors = analysis.analyse_years(lake, years)
     else:
         errors = analysis.analyse_all(lake, _years(options))
-    for period, error in errors.items():
-        print(f"{period} failed: {error}", file=sys.stderr)
-    return bool(errors)
+    return _show_errors(errors)
 
 
-def _run(options: Options) -> None:
+def _run(options: Options) -> bool:
     """Clean, analyse and show the headline figures."""
-    _show(run_end_to_end(_lake(options), _years(options), options.start_at))
+    figures, errors = run_end_to_end(_lake(options), _years(options), options.start_at)
+    _show(figures)
+    return _show_errors(errors)
 
 
 def _redeliver(options: Options) -> None:
@@ -245,3 +246,9 @@ def _chosen_month(options: Options) -> list[Month]:
 
 def _show(table: DataFrame) -> None:
     table.show(_SHOWN_ROWS, truncate=False)
+
+
+def _show_errors(errors: Mapping[object, str]) -> bool:
+    for period, error in errors.items():
+        print(f"{period} failed: {error}", file=sys.stderr)
+    return bool(errors)

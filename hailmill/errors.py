@@ -1,13 +1,15 @@
-"""Errors that come from the data, as opposed to mistakes in the calling code."""
+"""Errors that jobs report instead of stopping at them."""
 
+import re
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 
-DATA_ERRORS = (CapturedException, Py4JJavaError)
+SPARK_ERRORS = (CapturedException, Py4JJavaError)
 """What PySpark raises when a file cannot be read or a job fails."""
 
+_CANCELLATIONS = ("SPARK_JOB_CANCELLED", "SparkContext was shut down", "stopped SparkContext")
 _LONGEST_MESSAGE = 500
 
 
@@ -21,13 +23,16 @@ def require_success(errors: Mapping[object, str]) -> None:
         raise RuntimeError("; ".join(f"{period}: {error}" for period, error in errors.items()))
 
 
+def was_cancelled(error: Exception) -> bool:
+    """Whether a job ended because it or its application was stopped, not because of its data."""
+    return any(sign in str(error) for sign in _CANCELLATIONS)
+
+
 def describe(error: Exception) -> str:
-    """The gist of a Spark error on one line, without its stack trace."""
-    message = str(error)
-    if isinstance(error, Py4JJavaError):
-        cause = error.java_exception
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        message = cause.toString()
-    lines = message.strip().splitlines() or [type(error).__name__]
-    return lines[0][:_LONGEST_MESSAGE]
+    """The gist of a Spark error on one line: the first that names an error condition, if any."""
+    text = str(error)
+    if condition := re.search(r"\[[A-Z]+_[A-Z_.]+\].*", text):
+        text = condition.group()
+    elif isinstance(error, Py4JJavaError):
+        text = error.java_exception.toString()
+    return (text.strip().splitlines() or [type(error).__name__])[0][:_LONGEST_MESSAGE]

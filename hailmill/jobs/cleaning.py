@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hailmill.jobs.isolation import run_isolating_failures
 from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, rejected_trips
@@ -15,7 +14,7 @@ from hailmill.operators.documents import quality_documents
 from hailmill.operators.layouts import conform_trips, missing_required, pad, retype, stack
 from hailmill.operators.quality import quality_report
 from hailmill.periods import DEFAULT_YEARS, Month, months_in, months_of
-from hailmill.schema import CLEAN_TYPES, FILE, FILE_TYPES, REJECTED_TYPES
+from hailmill.schema import CLEAN_TYPES, FILE, FILE_TYPES, REJECTED_TYPES, Types
 from hailmill.sources.frames import small_frame
 from hailmill.sources.lake import Lake
 from hailmill.sources.raw_files import inspect_files, landed_months, scan_raw_months
@@ -37,7 +36,8 @@ class MonthStatus(NamedTuple):
     """How cleaning went for one month.
 
     ``status`` is ``success``, with the rows published and the quality score, or ``failed``, with
-    an ``error`` and its kind in ``failure``: ``missing_file``, ``unreadable`` or ``missing_column``.
+    an ``error`` and its kind in ``failure``: ``missing_file``, ``unreadable``, ``missing_column``
+    or, for anything else, ``job_error``.
     """
 
     year: int
@@ -65,6 +65,12 @@ class CleaningRun:
         """The months that were left as they were."""
         return [Month(s.year, s.month) for s in self.statuses if s.status == "failed"]
 
+    @property
+    def errors(self) -> dict[Month, str]:
+        """The error of each month that has a file and still failed."""
+        spoiled = (s for s in self.statuses if s.failure not in (None, "missing_file"))
+        return {Month(s.year, s.month): s.error for s in spoiled}
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The statuses as a table."""
         return small_frame(spark, self.statuses, _STATUS_TYPES)
@@ -126,14 +132,15 @@ def clean_months(
             quarantine(conform_trips(*frames), lake, rules)
         statuses.extend(_publish(frames, chosen, lake, rules))
 
-    errors = run_isolating_failures(sorted(layouts), publish)
-    statuses.extend(_failed(month, "unreadable", error) for month, error in errors.items())
+    for month, error in run_isolating_failures(sorted(layouts), publish).items():
+        failure = "unreadable" if "FAILED_READ_FILE" in error else "job_error"
+        statuses.append(_failed(month, failure, error))
     run = CleaningRun(sorted(statuses))
     log.info("cleaning: %s", run)
     return run
 
 
-def _triage(lake: Lake, months: set[Month]) -> tuple[dict[Month, StructType], list[MonthStatus]]:
+def _triage(lake: Lake, months: set[Month]) -> tuple[dict[Month, Types], list[MonthStatus]]:
     """The layout of each month that is fit to be cleaned, and the status of each that is not."""
     landed = months.intersection(landed_months(lake))
     unfit = [_failed(gap, "missing_file", f"no raw file for {gap}") for gap in months - landed]
@@ -141,19 +148,19 @@ def _triage(lake: Lake, months: set[Month]) -> tuple[dict[Month, StructType], li
     for month, layout, error in inspect_files(lake, sorted(landed)):
         if layout is None:
             unfit.append(_failed(month, "unreadable", error))
-        elif absent := missing_required(layout.names):
+        elif absent := missing_required(layout):
             unfit.append(_failed(month, "missing_column", f"the file lacks {', '.join(absent)}"))
         else:
             layouts[month] = layout
     return layouts, unfit
 
 
-def _scan_by_layout(lake: Lake, layouts: dict[Month, StructType]) -> list[DataFrame]:
+def _scan_by_layout(lake: Lake, layouts: dict[Month, Types]) -> list[DataFrame]:
     """One scan for each distinct layout, with the columns in their declared types."""
     groups = defaultdict(list)
     for month, layout in layouts.items():
-        groups[layout].append(month)
-    return [retype(scan_raw_months(lake, months, layout)) for layout, months in groups.items()]
+        groups[frozenset(layout.items())].append(month)
+    return [retype(scan_raw_months(lake, group, layouts[group[0]])) for group in groups.values()]
 
 
 def _publish(

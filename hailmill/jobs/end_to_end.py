@@ -1,6 +1,7 @@
 """The whole way from raw monthly files to the headline figures."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,27 +9,34 @@ from hailmill.jobs.analysis import analyse_all
 from hailmill.jobs.cleaning import backfill
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules
-from hailmill.periods import DEFAULT_YEARS
+from hailmill.periods import DEFAULT_YEARS, Month
 from hailmill.sources.lake import Lake
 
 STAGES = ("cleaning", "analysis", "figures")
 
 
+class EndToEndRun(NamedTuple):
+    """The all-years figures, and the error of each file or year that they had to do without."""
+
+    figures: DataFrame
+    errors: dict[Month | int, str]
+
+
 def run_end_to_end(
     lake: Lake,
     years: Sequence[int] = DEFAULT_YEARS,
     start_at: str = STAGES[0],
     rules: CleaningRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Clean, analyse and return the all-years figures of the saved index.
+) -> EndToEndRun:
+    """Clean, analyse and take the all-years figures from the saved index.
 
     The stages share nothing but the lake, so a run can start at any of them.
     """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
-    stages = STAGES[STAGES.index(start_at) :]
+    stages, errors = STAGES[STAGES.index(start_at) :], {}
     if "cleaning" in stages:
-        backfill(lake, years, rules)
+        errors |= backfill(lake, years, rules).errors
     if "analysis" in stages:
-        analyse_all(lake, years)
-    return Dashboard(lake).overall_kpis()
+        errors |= analyse_all(lake, years)
+    return EndToEndRun(Dashboard(lake).overall_kpis(), errors)

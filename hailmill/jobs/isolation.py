@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from hailmill.errors import DATA_ERRORS, describe
+from hailmill.errors import SPARK_ERRORS, describe, was_cancelled
 
 log = logging.getLogger(__name__)
 
@@ -17,14 +17,16 @@ def run_isolating_failures(
     """Run ``work`` on all periods together, and return the error of each period that fails.
 
     After a failure each half is tried on its own, down to single periods. Sound data costs one
-    run. ``work`` must be safe to repeat.
+    run. ``work`` must be safe to repeat. Cancelling a Spark job ends the whole run.
     """
     if not periods:
         return {}
     try:
         work(periods)
         return {}
-    except DATA_ERRORS as error:
+    except SPARK_ERRORS as error:
+        if was_cancelled(error):
+            raise
         if len(periods) == 1:
             log.warning("%s failed: %s", periods[0], describe(error))
             return {periods[0]: describe(error)}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailmill.errors import require_success
 from hailmill.jobs import cleaning as jobs
 from hailmill.operators import cleaning, quality
 from hailmill.periods import Month, in_months
@@ -93,7 +94,7 @@ def clean_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int
     """One month's trips as the cleaning job publishes them from that month's raw file."""
     chosen = [Month(year, month)]
     lake = lake_with_raw_files(raw(spark, data_dir).where(in_months(chosen)))
-    jobs.clean_month(lake, year, month)
+    require_success(jobs.clean_months(lake, chosen).errors)
     return lake.scan_clean_months(chosen).drop(*LATER_TYPES)
 
 

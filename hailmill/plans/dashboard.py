@@ -14,7 +14,9 @@ from hailmill.plans.starts import cleaned, lake_with_clean_trips, lake_with_raw_
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-years headline figures, by way of raw files, clean table, documents and index."""
-    return run_end_to_end(lake_with_raw_files(raw(spark, data_dir)))
+    figures, errors = run_end_to_end(lake_with_raw_files(raw(spark, data_dir)))
+    require_success(errors)
+    return figures
 
 
 OVERALL_KPIS_SQL = f"""

@@ -21,7 +21,9 @@ SELECT 'fhvhv' AS dataset, year, month, path, size_bytes,
     CASE WHEN file_path IS NULL THEN 'missing'
         WHEN size_bytes < 1000000 THEN 'too_small' ELSE 'valid' END AS status,
     status <> 'valid' AS pending
-FROM (SELECT *, printf('raw-data/fhvhv/%d/%02d.parquet', year, month) AS path FROM {EXPECTED_MONTHS})
+FROM (
+    SELECT *, printf('raw-data/fhvhv/%d/%02d.parquet', year, month) AS path FROM {EXPECTED_MONTHS}
+)
 LEFT JOIN landing_files ON file_path = path
 """
 

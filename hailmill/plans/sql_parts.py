@@ -48,7 +48,8 @@ RAW = filed("raw_trips")
 HAS_KEYS = """pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
     AND NOT isnan(CAST(pulocationid AS DOUBLE)) AND NOT isnan(CAST(dolocationid AS DOUBLE))"""
 IN_RANGES = """trip_miles > 0 AND trip_miles < 500 AND NOT isnan(trip_miles)
-    AND base_passenger_fare >= 0 AND base_passenger_fare < 1000 AND NOT isnan(base_passenger_fare)"""
+    AND base_passenger_fare >= 0 AND base_passenger_fare < 1000
+    AND NOT isnan(base_passenger_fare)"""
 IS_CLEAN = f"coalesce({HAS_KEYS} AND pickup_datetime < dropoff_datetime AND {IN_RANGES}, false)"
 
 SECONDS = seconds_between("pickup_datetime", "dropoff_datetime")

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from hailmill.functions.text import quoted
+
 Types = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
 
@@ -66,7 +68,7 @@ REJECTED_TYPES = {**FILE_TYPES, **CONFORMED_TYPES, "reason": "string"}
 
 def ddl(types: Types) -> str:
     """The schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
 def struct_of(types: Types) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailmill.errors import DATA_ERRORS, DocumentError, describe
+from hailmill.errors import SPARK_ERRORS, DocumentError, describe
 from hailmill.schema import Types, ddl
 from hailmill.sources.tables import Partition, PartitionedTable
 
@@ -67,7 +67,7 @@ class DocumentStore:
         document = self.read([period])
         try:
             found = document.take(2)
-        except DATA_ERRORS as error:
+        except SPARK_ERRORS as error:
             raise DocumentError(f"unreadable document in {where}: {describe(error)}") from error
         if len(found) != 1:
             raise DocumentError(f"{'more than one' if found else 'no'} document in {where}")

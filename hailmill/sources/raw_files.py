@@ -1,33 +1,35 @@
 """The monthly raw files, at ``raw-data/{dataset}/{year}/{MM}.parquet``."""
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from hailmill.errors import DATA_ERRORS, describe
+from hailmill.errors import SPARK_ERRORS, describe
 from hailmill.periods import Month
-from hailmill.schema import CONFORMED_TYPES, FILE, FILE_TYPES, Types, ddl
+from hailmill.schema import CONFORMED_TYPES, FILE, RAW_TYPES, Types, ddl
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.lake import RAW_FOLDER, Lake
-from hailmill.sources.tables import PartitionedTable
 
 _MONTHLY_FILES = "[0-9][0-9][0-9][0-9]/[0-9][0-9].parquet"
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 _PARALLEL_INSPECTIONS = 16
+_FEWEST_ROWS_PER_PART = 50_000
+_MOST_ROWS_PER_PART = 10_000_000
 
 # A damaged or vanished file must fail its month, whatever the session is set to overlook.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 class Inspection(NamedTuple):
-    """What a month's Parquet footers say: its ``layout``, or else the ``error`` they gave."""
+    """The ``layout`` to read a month's file with, or else the ``error`` that its footers gave."""
 
     month: Month
-    layout: StructType | None
+    layout: Types | None
     error: str | None
 
 
@@ -51,26 +53,38 @@ def list_raw_files(lake: Lake) -> DataFrame:
     )
 
 
+def declared_layout(stored: Types) -> Types:
+    """The declared schema as it applies to a file with these columns.
+
+    A column keeps its stored type only if it is unknown, or if Parquet cannot widen it while
+    reading, as with ids stored as doubles. ``layouts.retype`` converts those afterwards.
+    """
+    declared = {name: CONFORMED_TYPES.get(name.lower()) for name in stored}
+    return {
+        name: declared[name] if (kind, declared[name]) in _WIDENINGS else kind
+        for name, kind in stored.items()
+    }
+
+
 def inspect_files(lake: Lake, months: Iterable[Month]) -> list[Inspection]:
     """Read the footers of these months' files, several months at a time."""
 
     def inspect(month: Month) -> Inspection:
         try:
             reader = lake.spark.read.options(mergeSchema=True, **_STRICT)
-            return Inspection(month, reader.parquet(lake.raw_file(month)).schema, None)
-        except DATA_ERRORS as error:
+            stored = reader.parquet(lake.raw_file(month)).dtypes
+        except SPARK_ERRORS as error:
             return Inspection(month, None, describe(error))
+        return Inspection(month, declared_layout(dict(stored)), None)
 
     with ThreadPoolExecutor(_PARALLEL_INSPECTIONS) as pool:
         tasks = [pool.submit(inheritable_thread_target(lake.spark)(inspect), m) for m in months]
         return [task.result() for task in tasks]
 
 
-def scan_raw_months(
-    lake: Lake, months: Iterable[Month], layout: StructType | None = None
-) -> DataFrame:
+def scan_raw_months(lake: Lake, months: Iterable[Month], layout: Types = RAW_TYPES) -> DataFrame:
     """The rows of files that share a ``layout``, by default the current one, in a single scan."""
-    reader = lake.spark.read.schema(layout or ddl(CONFORMED_TYPES)).options(**_STRICT)
+    reader = lake.spark.read.schema(ddl(layout)).options(**_STRICT)
     return _with_period(reader.parquet(*map(lake.raw_file, months)), lake)
 
 
@@ -95,15 +109,36 @@ def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:
 
     A large month is written by many tasks, as a folder of parts. No existing file is overwritten.
     """
-    folder = f"{lake.root}/_incoming/{uuid.uuid4().hex}"
-    incoming = PartitionedTable(lake.spark, folder, FILE_TYPES, FILE)
-    incoming.append(raw.hint("rebalance", *FILE))
-    months = [Month(*partition) for partition in incoming.partitions()]
-    if taken := sorted(set(months) & set(landed_months(lake))):
-        raise FileExistsError(lake.raw_file(taken[0]))
-    for month in months:
-        lake.storage.move(f"{folder}/year={month.year}/month={month.month}", lake.raw_file(month))
-    return months
+    sizes = {Month(year, month): rows for year, month, rows in raw.groupBy(*FILE).count().collect()}
+    if taken := sizes.keys() & set(landed_months(lake)):
+        raise FileExistsError(lake.raw_file(min(taken)))
+    if sizes:
+        folder = f"{lake.root}/_incoming/{uuid.uuid4().hex}"
+        lake.storage.make_temporary_folder(folder)
+        _split_into_parts(raw, sizes).write.partitionBy(*FILE).parquet(folder, mode="append")
+        for month in sizes:
+            written = f"{folder}/year={month.year}/month={month.month}"
+            lake.storage.move(written, lake.raw_file(month))
+    return sorted(sizes)
+
+
+def _split_into_parts(raw: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:
+    """Give each month as many partitions of its own as its rows call for."""
+    fair_share = sum(sizes.values()) / (2 * raw.sparkSession.sparkContext.defaultParallelism)
+    rows_per_part = min(max(fair_share, _FEWEST_ROWS_PER_PART), _MOST_ROWS_PER_PART)
+    spans, total_parts = [], 0
+    for (year, month), rows in sorted(sizes.items()):
+        parts = math.ceil(rows / rows_per_part)
+        spans.append(f"{100 * year + month}, array({total_parts}, {parts})")
+        total_parts += parts
+    # The source partition spreads even identical rows, and is the same when a task is retried.
+    spread = "hash(spark_partition_id(), *)"
+    return (
+        raw.selectExpr("*", f"map({', '.join(spans)})[100 * year + month] AS span")
+        .selectExpr("* EXCEPT (span)", f"span[0] + pmod({spread}, span[1]) AS part")
+        .repartitionById(total_parts, "part")
+        .drop("part")
+    )
 
 
 def _with_period(rows: DataFrame, lake: Lake) -> DataFrame:

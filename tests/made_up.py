@@ -127,7 +127,7 @@ def write_file(path: Path, rows: Iterable[dict], types: Types) -> Path:
     return hidden.replace(path)
 
 
-def land(lake: Lake, year: int, month: int, rows: Iterable[dict], layout: Types = RAW_TYPES) -> Path:
+def land(lake: Lake, year: int, month: int, rows: list[dict], layout: Types = RAW_TYPES) -> Path:
     """Put a monthly raw file into the lake."""
     return write_file(Path(lake.raw_file(Month(year, month))), rows, layout)
 
@@ -230,7 +230,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "raw_trips": raw,
         "redelivered_trips": [
-            row | {"delivered_at": at(moment)} for moment, rows in deliveries.items() for row in rows
+            row | {"delivered_at": at(time)} for time, rows in deliveries.items() for row in rows
         ],
         "early_trips": [row | {"airport_fee": None} for row in early],
         "recent_trips": [

@@ -130,9 +130,9 @@ def test_a_missing_or_broken_index_is_an_error(lake, content, complaint):
 
 def test_each_stage_restarts_from_what_the_one_before_stored(spark, lake):
     land(lake, 2024, 1, [trip(), trip(fare=-1.0)])
-    assert run_end_to_end(lake).first() == (1, 20.0, 20.0, 1)
+    assert run_end_to_end(lake).figures.first() == (1, 20.0, 20.0, 1)
 
     land(lake, 2024, 2, [trip()])
     write_clean(clean_frame(spark, [trip("2022-01-01", fare=10.0)]), lake)
-    assert run_end_to_end(lake, start_at="figures").first() == (1, 20.0, 20.0, 1)
-    assert run_end_to_end(lake, start_at="analysis").first() == (2, 30.0, 15.0, 2)
+    assert run_end_to_end(lake, start_at="figures").figures.first() == (1, 20.0, 20.0, 1)
+    assert run_end_to_end(lake, start_at="analysis").figures.first() == (2, 30.0, 15.0, 2)

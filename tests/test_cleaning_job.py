@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from hailmill.errors import SPARK_ERRORS
 from hailmill.jobs.cleaning import backfill, clean_month, clean_months
+from hailmill.jobs.isolation import run_isolating_failures
 from hailmill.periods import Month
 from hailmill.schema import CLEAN_TYPES, RAW_TYPES
 from hailmill.sources.raw_files import export_monthly_files, scan_raw_months
@@ -14,7 +16,6 @@ from tests.comparing import assert_same_rows
 from tests.made_up import (
     EARLY_LAYOUT,
     RECENT_LAYOUT,
-    TRIP_TYPES,
     awkward_trips,
     boundary_trips,
     damage_rows,
@@ -88,11 +89,8 @@ def test_bad_files_are_reported_and_the_rest_published_under_one_schema(lake):
     assert lake.clean_trips.partitions() == lake.quality_reports.periods() == run.succeeded
     stored = lake.spark.read.option("mergeSchema", True).parquet(lake.clean_trips.path)
     assert dict(stored.dtypes) == CLEAN_TYPES
-    assert sorted(stored.select("month", "pulocationid", "tips", "shared_match_flag").collect()) == [
-        (1, 1, None, False),
-        (2, 1, 3.0, None),
-        (3, 9, 3.0, False),
-    ]
+    rows = stored.select("month", "pulocationid", "tips", "shared_match_flag").collect()
+    assert sorted(rows) == [(1, 1, None, False), (2, 1, 3.0, None), (3, 9, 3.0, False)]
 
 
 def test_a_file_that_breaks_leaves_the_published_month_in_place(lake):
@@ -103,6 +101,26 @@ def test_a_file_that_breaks_leaves_the_published_month_in_place(lake):
     assert rows_by_month(lake.clean_trips) == {1: 1}
 
 
+def test_a_value_of_the_wrong_kind_fails_its_month_instead_of_vanishing(lake):
+    land(lake, 2024, 1, [trip(trip_miles="five")], RAW_TYPES | {"trip_miles": "string"})
+    land(lake, 2024, 2, [trip(trip_miles="5.0")], RAW_TYPES | {"trip_miles": "string"})
+    january, february = backfill(lake, [2024]).statuses[:2]
+    assert (january.failure, february.clean_records) == ("job_error", 1)
+    assert "five" in january.error
+
+
+def test_cancelling_ends_the_run_instead_of_failing_month_after_month(spark):
+    attempts = []
+
+    def cancelled(months):
+        attempts.append(months)
+        spark.sql("SELECT raise_error('[SPARK_JOB_CANCELLED] made up for the test')").collect()
+
+    with pytest.raises(SPARK_ERRORS):
+        run_isolating_failures([1, 2, 3], cancelled)
+    assert attempts == [[1, 2, 3]]
+
+
 def test_the_quarantine_follows_the_latest_file(lake):
     land(lake, 2024, 1, boundary_trips())
     clean_months(lake, [Month(2024, 1)], keep_rejected=True)
@@ -117,4 +135,4 @@ def test_exported_files_read_back_whole_and_are_never_overwritten(spark, lake):
     months = export_monthly_files(raw, lake)
     with pytest.raises(FileExistsError):
         export_monthly_files(raw, lake)
-    assert_same_rows(scan_raw_months(lake, months).select(*TRIP_TYPES), raw)
+    assert_same_rows(scan_raw_months(lake, months), raw)

@@ -10,7 +10,8 @@ from tests.made_up import trip, write_tables
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    months = clean_table(data_dir).rename(columns={"trip_miles": "miles"}).groupby(["year", "month"])
+    trips = clean_table(data_dir).rename(columns={"trip_miles": "miles"})
+    months = trips.groupby(["year", "month"])
     rows = reports.approx_trip_quantiles(spark, data_dir).collect()
     assert len(rows) == 3 * len(months)
     for row in rows:

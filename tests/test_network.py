@@ -32,7 +32,7 @@ def assert_is_pagerank(result, trips):
     found = result.toPandas().sort_values("location_id")
     assert list(found.location_id) == list(zones)
     assert list(found.arrivals) == list(counts.sum(axis=0))
-    assert list(found.score) == pytest.approx(exact / len(zones), abs=1e-8)
+    assert list(found.score) == pytest.approx(exact / len(zones), abs=1e-10)
 
 
 def test_scores_solve_the_pagerank_equations(spark, data_dir):

@@ -36,8 +36,8 @@ def test_the_latest_delivery_replaces_its_month_once(stocked, deliveries):
     fares = stocked.clean_trips.read().groupBy("year", "month").sum("base_passenger_fare")
     assert sorted(fares.collect()) == [(2021, 1, 20), (2023, 7, 5), (2024, 1, 14), (2024, 2, 20)]
     assert untouched <= data_files(stocked.root)
-    reports = stocked.quality_reports.read().select("year", "delivered_at", "statistics.total_trips")
-    assert sorted(reports.collect()) == [(2022, EARLIER, 0), (2023, EARLIER, 1), (2024, LATER, 2)]
+    saved = stocked.quality_reports.read().select("year", "delivered_at", "statistics.total_trips")
+    assert sorted(saved.collect()) == [(2022, EARLIER, 0), (2023, EARLIER, 1), (2024, LATER, 2)]
 
     files = data_files(stocked.root)
     assert replace_redelivered_months(stocked, deliveries) == []
