@@ -1,5 +1,7 @@
 """Wall-clock arithmetic. Trip times carry no zone, and nothing here uses the session's."""
 
+from datetime import date
+
 # Names of the days in published reports, from Sunday, which is day 1.
 DAY_NAMES = ("Domingo", "Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado")
 
@@ -26,12 +28,9 @@ def seconds_between(start: str, end: str) -> str:
 TRIP_SECONDS = seconds_between("pickup_datetime", "dropoff_datetime")
 
 
-def picked_up_in(years: range) -> str:
-    """A condition on the pickup's calendar year, as a range that scans can push down."""
-    return (
-        f"pickup_datetime >= TIMESTAMP_NTZ '{years.start:04d}-01-01'"
-        f" AND pickup_datetime < TIMESTAMP_NTZ '{years.stop:04d}-01-01'"
-    )
+def picked_up_between(first: date, end: date) -> str:
+    """A pickup from ``first`` up to but not on ``end``, as a condition that scans can push down."""
+    return f"pickup_datetime >= TIMESTAMP_NTZ '{first}' AND pickup_datetime < TIMESTAMP_NTZ '{end}'"
 
 
 def day_name(day_of_week: str) -> str:

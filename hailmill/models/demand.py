@@ -1,19 +1,21 @@
-"""Forecasting each zone's daily pickups."""
+"""Forecasting each zone's daily pickups.
+
+The windows without partitions in this module run over one row for each date or month.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from hailmill.functions import named
-from hailmill.functions.clock import PICKUP_DATE, month_index
+from hailmill.functions.clock import PICKUP_DATE, month_index, picked_up_between
 from hailmill.periods import DEFAULT_YEARS
 from hailmill.sources.scratch import materialise
 
 TRAINING_YEARS = DEFAULT_YEARS[:-1]
 
 # How many trips' worth of evidence it takes to move a factor half-way from its default.
-_WEEKDAY_PRIOR_TRIPS = 200
-_SEASON_PRIOR_TRIPS = 200
+_PRIOR_TRIPS = 200
 
 
 def demand_forecast(
@@ -25,30 +27,26 @@ def demand_forecast(
     share of a week's trips on that weekday. Small zones borrow the city's weekly rhythm.
     """
     first = date(training_years.stop, 1, 1)
-    last = first + timedelta(days - 1)
+    end = first + timedelta(days)
     counts = materialise(
-        trips.where(
-            f"pickup_datetime >= TIMESTAMP_NTZ '{training_years.start}-01-01'"
-            f" AND pickup_datetime < TIMESTAMP_NTZ '{last + timedelta(1)}'"
-        )
+        trips.where(picked_up_between(date(training_years.start, 1, 1), end))
         .groupBy("pulocationid", *named(day=PICKUP_DATE))
         .agg(*named(trips="count(*)"))
     )
-    history = counts.where(f"day < DATE '{first}'")
-    dates = f"explode(sequence(DATE '{first}', DATE '{last}')) AS day"
-    calendar = trips.sparkSession.sql(f"SELECT {dates}")
+    history = _damp_freak_days(counts.where(f"day < DATE '{first}'"))
+    dates = f"explode(sequence(DATE '{first}', DATE '{end}' - 1)) AS day"
 
     weekdays = ", ".join(f"sum(IF(dayofweek(day) = {day}, trips, 0))" for day in range(1, 8))
     zones = history.groupBy("pulocationid").agg(
         *named(zone_trips="sum(trips)", zone_week=f"array({weekdays})")
     )
     weekday_share = (
-        f"(element_at(zone_week, dayofweek(day)) + {_WEEKDAY_PRIOR_TRIPS} * city_weekday_share)"
-        f" / (zone_trips + {_WEEKDAY_PRIOR_TRIPS})"
+        f"(element_at(zone_week, dayofweek(day)) + {_PRIOR_TRIPS} * city_weekday_share)"
+        f" / (zone_trips + {_PRIOR_TRIPS})"
     )
     return (
         zones.selectExpr("*", dates)
-        .join(_city_outlook(history, calendar), "day")
+        .join(_city_outlook(history, trips.sparkSession.sql(f"SELECT {dates}")), "day")
         .join(counts.where(f"day >= DATE '{first}'"), ["pulocationid", "day"], "left")
         .selectExpr(
             "pulocationid",
@@ -59,42 +57,53 @@ def demand_forecast(
     )
 
 
-def _city_outlook(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """For each date of ``calendar``: the city's expected daily rate and its weekday's past share.
+def _damp_freak_days(history: DataFrame) -> DataFrame:
+    """Scale down any date with far more trips than a usual one, as it will not come again."""
+    most = "3 * percentile(trips, 0.5) OVER () + 10"
+    weights = (
+        history.groupBy("day")
+        .agg(*named(trips="sum(trips)"))
+        .selectExpr("day", f"least(1, ({most}) / trips) AS weight")
+    )
+    return history.join(weights, "day").selectExpr("pulocationid", "day", "trips * weight AS trips")
 
-    The windows run over one row for each date or month. A month with under a quarter of the usual
-    trips lacks its file, and would drag the trend and the season down if it counted.
-    """
-    period = month_index("year(day)", "month(day)")
+
+def _city_outlook(history: DataFrame, future: DataFrame) -> DataFrame:
+    """For each ``future`` date: the city's expected daily rate and its weekday's past share."""
     days = (
         history.groupBy("day")
         .agg(*named(trips="sum(trips)"))
-        .unionByName(calendar, allowMissingColumns=True)
-        .select("*", *named(period=period, city_trips="sum(trips) OVER ()"))
-        .selectExpr(
+        .unionByName(future, allowMissingColumns=True)
+        .select(
             "*",
-            "coalesce(sum(trips) OVER (PARTITION BY dayofweek(day)) / city_trips, 0)"
-            " AS city_weekday_share",
+            *named(
+                period=month_index("year(day)", "month(day)"),
+                city_trips="sum(trips) OVER ()",
+                weekday_trips="coalesce(sum(trips) OVER (PARTITION BY dayofweek(day)), 0)",
+            ),
         )
     )
-    rates = (
-        days.groupBy("period")
-        .agg(*named(trips="sum(trips)", length="max(day(last_day(day)))"))
-        .selectExpr("*", "IF(4 * trips >= avg(trips) OVER (), trips / length, NULL) AS rate")
+    months = days.groupBy("period").agg(*named(trips="sum(trips)", days="max(day(last_day(day)))"))
+    share = "weekday_trips / city_trips AS city_weekday_share"
+    return (
+        days.where("trips IS NULL")
+        .join(_expected_rates(months), "period")
+        .selectExpr("day", "city_rate", "city_trips", share)
     )
+
+
+def _expected_rates(months: DataFrame) -> DataFrame:
+    """Each month's ``city_rate`` of trips a day: a straight trend times that month's season.
+
+    A month with under a quarter of the usual trips lacks its file, and is not learnt from.
+    """
+    rates = months.selectExpr("*", "IF(4 * trips >= avg(trips) OVER (), trips / days, NULL) rate")
     line = "regr_intercept(rate, period) OVER () + regr_slope(rate, period) OVER () * period"
     level = "avg(rate) OVER ()"
     trends = rates.selectExpr(
         "*", f"least(greatest(coalesce({line}, {level}), {level} / 2), {level} * 2) AS trend"
     )
     same_month = "OVER (PARTITION BY period % 12)"
-    season = (
-        f"(coalesce(sum(rate * length) {same_month}, 0) + {_SEASON_PRIOR_TRIPS})"
-        f" / (sum(nvl2(rate, trend * length, 0)) {same_month} + {_SEASON_PRIOR_TRIPS})"
-    )
-    outlook = trends.selectExpr("period", f"trend * {season} AS city_rate")
-    return (
-        days.where("trips IS NULL")
-        .join(outlook, "period")
-        .select("day", "city_rate", "city_trips", "city_weekday_share")
-    )
+    seen = f"coalesce(sum(rate * days) {same_month}, 0) + {_PRIOR_TRIPS}"
+    expected = f"sum(nvl2(rate, trend * days, 0)) {same_month} + {_PRIOR_TRIPS}"
+    return trends.selectExpr("period", f"trend * ({seen}) / ({expected}) AS city_rate")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from hailmill.functions import named
-from hailmill.functions.clock import PICKUP_DATE, PICKUP_HOUR, PICKUP_WEEKDAY, picked_up_in
+from hailmill.functions.clock import PICKUP_DATE, PICKUP_HOUR, PICKUP_WEEKDAY, picked_up_between
 from hailmill.functions.numbers import exact_sum, ratio
 from hailmill.operators.metrics import YEAR, trip_totals
 from hailmill.periods import DEFAULT_YEARS
@@ -23,7 +23,7 @@ def daily_totals(trips: DataFrame, years: range = DEFAULT_YEARS) -> DataFrame:
         f"date_add(DATE '{first}', CAST(id AS int)) AS pickup_date", f"double(NULL) AS {FARE}"
     )
     return (
-        trips.where(picked_up_in(years))
+        trips.where(picked_up_between(first, end))
         .selectExpr(f"{PICKUP_DATE} AS pickup_date", FARE)
         .unionByName(calendar)
         .groupBy("pickup_date")

@@ -120,6 +120,13 @@ def test_later_pickups_do_not_inform_the_forecast(spark, awkward_dir):
     assert_same_rows(forecast, blind)
 
 
+def test_a_freak_day_and_a_missing_month_hardly_move_the_forecast(spark):
+    dates = [day for day in pd.date_range("2023-01-01", "2024-12-31") if f"{day:%y%m}" != "2402"]
+    rows = [trip(day.to_pydatetime()) for day in dates] * 5 + [trip("2024-01-09")] * 2000
+    forecast = demand.demand_forecast(clean_frame(spark, rows)).toPandas().forecast_trips
+    assert list(forecast) == pytest.approx([5] * 90, rel=0.1)
+
+
 def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
     trips = clean_table(data_dir)
     hours = pd.crosstab(trips.pulocationid, trips.hour)
