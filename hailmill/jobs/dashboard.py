@@ -48,7 +48,7 @@ class Dashboard:
     def section(self, name: str) -> DataFrame:
         """One list of the year's document as a table."""
         if self.year is None:
-            raise DocumentError(f"the index in {self._lake.index.path} lists no year")
+            raise DocumentError(f"the index at {self._lake.index.path()} lists no year")
         return section_table(self._year_document([name]), name)
 
     def year_headlines(self) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hailmill.errors import require_success
 from hailmill.functions import named
-from hailmill.jobs.analysis import stored_summaries
+from hailmill.jobs.analysis import analyse_months, stored_summaries
 from hailmill.jobs.cleaning import write_clean, write_quality_report
 from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from hailmill.operators.deliveries import (
@@ -47,12 +48,16 @@ def refresh_changed_years(lake: Lake, indexed_years: Sequence[int] = DEFAULT_YEA
     """Analyse anew the years whose documents do not reflect a redelivery yet; return them.
 
     Their documents and their entries in the index are replaced, or removed if a year has no trips
-    left. The trips of other years are not read. Each new document carries a ``revision`` that names
-    the deliveries behind it, and is written last, so a stopped refresh is completed by the next.
+    left, and so are any documents of the redelivered months. The trips of other years are not read.
+    A year's new document carries a ``revision`` that names the deliveries behind it, and is written
+    last, so a stopped refresh is completed by the next.
     """
     revisions = materialise(_pending_revisions(lake))
-    years = sorted(row.year for row in revisions.select("year").collect())
+    changed = revisions.selectExpr("year", "explode(revision.deliveries.month)").collect()
+    years = sorted({year for year, _ in changed})
     if years:
+        outdated = set(lake.month_documents.periods()).intersection(map(tuple, changed))
+        require_success(analyse_months(lake, outdated))
         documents = materialise(year_analysis(lake.scan_clean_years(years)).join(revisions, "year"))
         renewed = documents.where(in_years(indexed_years)).select("summary.*")
         kept = stored_summaries(lake, set(indexed_years) - set(years))

@@ -1,79 +1,102 @@
-"""JSON documents, one file for each period."""
+"""JSON documents: one indented file for each period, under a name that other tools can rely on."""
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.errors import SPARK_ERRORS, DocumentError, describe
-from hailmill.schema import Types, ddl
-from hailmill.sources.tables import Partition, PartitionedTable
+from hailmill.functions.text import literal
+from hailmill.schema import FILE, Types, ddl
+from hailmill.sources.frames import empty_frame
+from hailmill.sources.storage import Storage
 
-# A file holds one document, which may be indented. Broken JSON is an error, not a row of nulls.
-_READ_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
-# Spark would otherwise cut times to milliseconds, and a delivery would seem newer than itself.
-_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
+Period = tuple[int, ...]
+"""``(year, month)``, ``(year,)``, or ``()`` for a document that covers all time."""
 
-_PERIOD_FORMATS = {(): "all", ("year",): "%04d", ("year", "month"): "%04d-%02d"}
-_CREATED_AT = "replace(date_format(current_timestamp(), 'yyyy-MM-dd HH:mm:ss.SSSSSS'), ' ', 'T')"
+# Broken JSON is an error, not a row of nulls.
+_READ_OPTIONS = {"multiLine": True, "mode": "FAILFAST"}
+_WRITE_OPTIONS = {
+    "pretty": True,
+    "ignoreNullFields": True,
+    "compression": "none",
+    # By default times are cut to milliseconds, and a delivery would seem newer than itself.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
-def read_documents(spark: SparkSession, path: str, types: Types) -> DataFrame:
-    """Documents from any file, folder or glob, for instance ones that another tool wrote."""
-    return spark.read.schema(ddl(types)).options(**_READ_OPTIONS).json(path)
+def read_documents(spark: SparkSession, path: str, types: Types, names: str = "*") -> DataFrame:
+    """The document in a file, or those in a folder whose ``names`` match, whatever wrote them."""
+    return spark.read.schema(ddl(types)).options(pathGlobFilter=names, **_READ_OPTIONS).json(path)
 
 
+@dataclass(frozen=True)
 class DocumentStore:
-    """Documents of one kind, each in a folder such as ``period=2024-01``.
-
-    ``keys`` are the fields that make up the period, and periods are given as tuples of their
-    values. A store without keys holds a single document, whose period is ``()``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, types: Types, keys: tuple[str, ...]):
-        self.path = path
-        self._types = types
-        self._keys = keys
-        columns = {**types, "period": "string"}
-        self._table = PartitionedTable(
-            spark, path, columns, ("period",), "json", _READ_OPTIONS, _WRITE_OPTIONS
-        )
+    """Documents of one kind in one folder. ``file_name`` is a printf pattern for their periods."""
+
+    spark: SparkSession
+    folder: str
+    file_name: str
+    types: Types
+
+    def path(self, period: Period = ()) -> str:
+        """The file of a period's document."""
+        return f"{self.folder}/{self.file_name % period}"
 
-    def periods(self) -> list[tuple[int, ...]]:
-        """The periods that were ever published, ascending."""
-        labels = (label for (label,) in self._table.partitions())
-        return [tuple(map(int, label.split("-"))) if self._keys else () for label in labels]
+    def periods(self) -> list[Period]:
+        """The periods that have a document, ascending."""
+        pattern = self.file_name.replace("%04d", "[0-9]" * 4).replace("%02d", "[0-9]" * 2)
+        names = self._storage.find(self.folder, pattern, skip_empty=True)
+        return [tuple(map(int, re.findall(r"\d+", name))) for name in names]
 
-    def write(self, documents: DataFrame, periods: Iterable[Partition] = ()) -> None:
+    def write(self, documents: DataFrame, periods: Iterable[Period] = ()) -> None:
         """Save documents with the present time as ``timestamp``, replacing those of their periods.
 
-        Any of ``periods`` that gets no new document loses its old one. Null fields are left out.
+        Spark writes them aside and they are then renamed into place, so a reader never sees half of
+        one. Any of ``periods`` that gets no new document is left with an empty file, which counts
+        as none. Null fields are left out.
         """
-        period = ", ".join([f"'{_PERIOD_FORMATS[self._keys]}'", *self._keys])
-        fields = {name: name for name in documents.columns} | {"timestamp": _CREATED_AT}
+        keys = [name for name in FILE if name in self.types]
+        fields = {name: name for name in documents.columns} | {"timestamp": "localtimestamp()"}
         rows = documents.selectExpr(
-            *(f"{fields[name]} AS {name}" for name in self._types if name in fields),
-            f"format_string({period}) AS period",
+            *(f"{fields[name]} AS {name}" for name in self.types if name in fields),
+            f"format_string({', '.join([literal(self.file_name), *keys])}) AS file",
         )
-        self._table.replace(rows, map(self._partition_of, periods))
-
-    def read(self, periods: Iterable[Partition] | None = None) -> DataFrame:
+        aside = self._storage.make_temporary_folder(f"{self.folder}/_incoming")
+        rows.write.options(**_WRITE_OPTIONS).partitionBy("file").json(aside, mode="append")
+
+        outdated = set(map(self.path, set(periods) & set(self.periods())))
+        for part in self._storage.find(aside, "file=*/part-*"):
+            path = f"{self.folder}/{part.split('/')[0].removeprefix('file=')}"
+            self._storage.move(f"{aside}/{part}", path, replace=True)
+            outdated.discard(path)
+        for path in outdated:
+            self._storage.write_empty_file(path)
+
+    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """The documents of some or all periods, one row each."""
-        partitions = None if periods is None else map(self._partition_of, periods)
-        return self._table.read(partitions).drop("period")
-
-    def load(self, period: Partition = (), sections: Sequence[str] = ()) -> DataFrame:
+        stored = self.periods()
+        wanted = stored if periods is None else sorted(set(periods) & set(stored))
+        if not wanted:
+            return empty_frame(self.spark, self.types)
+        names = ",".join(self.file_name % period for period in wanted)
+        return read_documents(self.spark, self.folder, self.types, f"{{{names}}}")
+
+    def load(self, period: Period = (), sections: Sequence[str] = ()) -> DataFrame:
         """One document, checked to exist, to be readable and to have ``sections``."""
-        where = f"{self.path} for period {self._partition_of(period)[0]}"
-        document = self.read([period])
+        path, document = self.path(period), self.read([period])
         try:
-            found = document.take(2)
+            found = document.first()
         except SPARK_ERRORS as error:
-            raise DocumentError(f"unreadable document in {where}: {describe(error)}") from error
-        if len(found) != 1:
-            raise DocumentError(f"{'more than one' if found else 'no'} document in {where}")
-        if absent := [name for name in sections if found[0][name] is None]:
-            raise DocumentError(f"the document in {where} lacks {', '.join(absent)}")
+            raise DocumentError(f"unreadable document at {path}: {describe(error)}") from error
+        if found is None:
+            raise DocumentError(f"no document at {path}")
+        if absent := [name for name in sections if found[name] is None]:
+            raise DocumentError(f"the document at {path} lacks {', '.join(absent)}")
         return document
 
-    def _partition_of(self, period: Partition) -> Partition:
-        return (_PERIOD_FORMATS[self._keys] % tuple(period),)
+    @cached_property
+    def _storage(self) -> Storage:
+        return Storage(self.spark, self.folder)

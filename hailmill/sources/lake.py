@@ -39,6 +39,11 @@ class Lake:
         """The folder of the monthly files as they were published."""
         return f"{self.root}/{RAW_FOLDER}/{self.dataset}"
 
+    @property
+    def analysis_folder(self) -> str:
+        """The folder of the documents that the dashboard reads."""
+        return f"{self.root}/analysis-results/{self.dataset}"
+
     def raw_file(self, month: Month) -> str:
         """A month's raw file. It may also be a folder of part files."""
         return f"{self.raw_folder}/{month}.parquet"
@@ -56,22 +61,25 @@ class Lake:
     @cached_property
     def quality_reports(self) -> DocumentStore:
         """A report for each month that was published whole."""
-        return self._documents("processed-data/quality-reports", QUALITY_DOCUMENT, FILE)
+        folder = f"{self.root}/processed-data/quality-reports/{self.dataset}"
+        return DocumentStore(self.spark, folder, "%04d-%02d.json", QUALITY_DOCUMENT)
 
     @cached_property
     def month_documents(self) -> DocumentStore:
         """The analysis of each month."""
-        return self._documents("analysis-results/monthly", MONTH_DOCUMENT, FILE)
+        folder = f"{self.analysis_folder}/monthly"
+        return DocumentStore(self.spark, folder, "%04d-%02d_analysis.json", MONTH_DOCUMENT)
 
     @cached_property
     def year_documents(self) -> DocumentStore:
         """The analysis of each year."""
-        return self._documents("analysis-results/by-year", YEAR_DOCUMENT, ("year",))
+        folder = f"{self.analysis_folder}/by-year"
+        return DocumentStore(self.spark, folder, "%04d_analysis.json", YEAR_DOCUMENT)
 
     @cached_property
     def index(self) -> DocumentStore:
         """The one document that lists the yearly summaries."""
-        return self._documents("analysis-results/index", INDEX_DOCUMENT, ())
+        return DocumentStore(self.spark, self.analysis_folder, "index.json", INDEX_DOCUMENT)
 
     def stream_folder(self, name: str) -> str:
         """Where the stream called ``name`` keeps its progress and its own tables."""
@@ -90,6 +98,3 @@ class Lake:
 
     def _monthly_table(self, area: str, types: Types) -> PartitionedTable:
         return PartitionedTable(self.spark, self._folder(area), types, FILE)
-
-    def _documents(self, area: str, types: Types, keys: tuple[str, ...]) -> DocumentStore:
-        return DocumentStore(self.spark, self._folder(area), types, keys)

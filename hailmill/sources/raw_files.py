@@ -1,7 +1,6 @@
 """The monthly raw files, at ``raw-data/{dataset}/{year}/{MM}.parquet``."""
 
 import math
-import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -113,8 +112,7 @@ def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:
     if taken := sizes.keys() & set(landed_months(lake)):
         raise FileExistsError(lake.raw_file(min(taken)))
     if sizes:
-        folder = f"{lake.root}/_incoming/{uuid.uuid4().hex}"
-        lake.storage.make_temporary_folder(folder)
+        folder = lake.storage.make_temporary_folder(f"{lake.root}/_incoming")
         _split_into_parts(raw, sizes).write.partitionBy(*FILE).parquet(folder, mode="append")
         for month in sizes:
             written = f"{folder}/year={month.year}/month={month.month}"

@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,9 +15,8 @@ _TINY_BYTES = 512 * 1024
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the cluster's shared folder, kept until the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/hailmill-{uuid.uuid4().hex}"
-    Storage(spark, folder).make_temporary_folder(folder)
-    return folder
+    shared = _shared_folder(spark)
+    return Storage(spark, shared).make_temporary_folder(shared)
 
 
 def materialise(frame: DataFrame) -> DataFrame:

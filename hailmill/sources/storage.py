@@ -1,14 +1,21 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
 
 class Storage:
     """The Hadoop file system that holds ``location``: a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._path = getattr(spark._jvm, f"{_HADOOP}.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -18,34 +25,51 @@ class Storage:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def find(self, folder: str, pattern: str) -> list[str]:
+    def find(self, folder: str, pattern: str, skip_empty: bool = False) -> list[str]:
         """The paths that match a glob under ``folder``, relative to it and sorted."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted(
+            "/".join(match.getPath().toString().split("/")[-depth:])
+            for match in matches
+            if not skip_empty or match.getLen() > 0
+        )
 
     def find_one(self, pattern: str) -> str | None:
         """The full path of any one match of a glob."""
         matches = self._files.globStatus(self._path(pattern))
         return matches[0].getPath().toString() if matches else None
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new path, which must still be free."""
-        destination = self._path(target)
-        if self._files.exists(destination):
+    def move(self, source: str, target: str, replace: bool = False) -> None:
+        """Give a file or folder a new path. Only with ``replace`` may a file already be there."""
+        origin, destination = self._path(source), self._path(target)
+        if not self._files.exists(destination):
+            self._files.mkdirs(destination.getParent())
+            if not self._files.rename(origin, destination):
+                raise OSError(f"could not move {source} to {target}")
+        elif replace:
+            self._rename_over(origin, destination)
+        else:
             raise FileExistsError(target)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
 
-    def touch(self, path: str) -> None:
-        """Create an empty file."""
-        self._files.createNewFile(self._path(path))
+    def write_empty_file(self, path: str) -> None:
+        """Write a file without content."""
+        self._files.create(self._path(path)).close()
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that goes away when the Spark application ends."""
+    def make_temporary_folder(self, parent: str) -> str:
+        """Create a folder with a new name, which goes away when the Spark application ends."""
+        path = f"{parent}/hailmill-{uuid.uuid4().hex}"
         folder = self._path(path)
-        if self._files.exists(folder):
-            raise FileExistsError(path)
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
+        return path
+
+    def _rename_over(self, origin: JavaObject, destination: JavaObject) -> None:
+        """Only Hadoop's ``FileContext`` can swap a new file in for an old one in a single step."""
+        jvm = self._spark._jvm
+        choices = getattr(jvm, f"{_HADOOP}.Options$Rename")
+        overwrite = self._spark.sparkContext._gateway.new_array(choices, 1)
+        overwrite[0] = choices.OVERWRITE
+        contexts = getattr(jvm, f"{_HADOOP}.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._settings)
+        context.rename(origin, destination, overwrite)

@@ -1,7 +1,7 @@
-"""Tables kept as ``key=value`` folders of files, replaced one partition at a time."""
+"""Tables kept as ``key=value`` folders of Parquet files, replaced one partition at a time."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,7 +10,7 @@ from hailmill.schema import Types, ddl
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.storage import Storage
 
-Partition = tuple[int | str, ...]
+Partition = tuple[int, ...]
 """Values of the partition columns, outermost first."""
 
 _ROWS_PER_FILE = 20_000_000
@@ -18,15 +18,12 @@ _ROWS_PER_FILE = 20_000_000
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with a declared schema. It reads as empty until something has been written."""
+    """A table with a declared schema and whole-number partitions. It starts out empty."""
 
     spark: SparkSession
     path: str
     types: Types
     partition_by: tuple[str, ...]
-    file_format: str = "parquet"
-    read_options: Mapping[str, str] = field(default_factory=dict)
-    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def storage(self) -> Storage:
@@ -36,7 +33,8 @@ class PartitionedTable:
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, ascending. An emptied partition keeps its folder."""
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return sorted(map(self._partition_of, self.storage.find(self.path, pattern)))
+        folders = (folder.split("/") for folder in self.storage.find(self.path, pattern))
+        return sorted(tuple(int(level.split("=")[1]) for level in folder) for folder in folders)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only some partitions, in which case no others are even listed.
@@ -47,24 +45,13 @@ class PartitionedTable:
         folders = sorted(filter(self.storage.exists, wanted))
         if not folders:
             return empty_frame(self.spark, self.types)
-        return (
-            self.spark.read.schema(ddl(self.types))
-            .options(basePath=self.path, **self.read_options)
-            .load(folders, self.file_format)
-            .selectExpr(*self.types)
-        )
+        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.types)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that lays ``rows`` out the way this table keeps them."""
-        return (
-            rows.write.format(self.file_format)
-            .partitionBy(*self.partition_by)
-            .options(maxRecordsPerFile=_ROWS_PER_FILE, **self.write_options)
-        )
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        self.writer(rows).mode("append").save(self.path)
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        return writer.partitionBy(*self.partition_by)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
@@ -78,16 +65,11 @@ class PartitionedTable:
             for folder in map(self._folder_of, set(partitions) & set(self.partitions()))
         }
         overwrite = self.writer(rows).mode("overwrite")
-        overwrite.option("partitionOverwriteMode", "dynamic").save(self.path)
+        overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and self.storage.exists(old_file):
-                nothing = rows.drop(*self.partition_by).limit(0)
-                nothing.write.save(folder, self.file_format, mode="overwrite")
+                rows.drop(*self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def _folder_of(self, partition: Partition) -> str:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return "/".join([self.path, *levels])
-
-    def _partition_of(self, folder: str) -> Partition:
-        levels = (level.split("=", 1) for level in folder.split("/"))
-        return tuple(int(value) if self.types[name] == "int" else value for name, value in levels)

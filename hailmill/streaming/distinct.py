@@ -22,8 +22,7 @@ class DistinctTrips(StreamJob):
     """Appends the clean trips whose digest the table does not hold yet.
 
     The table is the memory, so no state grows with the history. Copies share their pickup, so a
-    batch reads just the digest column of the pickup months that it touches. A batch that is run
-    again finds its own trips and adds only what is missing.
+    batch reads just the digest column of the pickup months that it touches.
     """
 
     name = "distinct-trips"
@@ -42,7 +41,7 @@ class DistinctTrips(StreamJob):
         first_copies = top_per_group(arrivals, ["digest"], "year, month", 1, "copy").drop("copy")
         new = first_copies.join(self._known_digests(batch.rows), "digest", "left_anti")
         rows = pad(clean_trips(new, self.rules), _TYPES)
-        self.trips.append(rows.hint("rebalance", "pickup_period"))
+        batch.append_to(self.trips, rows.hint("rebalance", "pickup_period"))
 
     def result(self) -> DataFrame:
         """The stored trips, their revenue and their miles for each pickup date."""

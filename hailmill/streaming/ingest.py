@@ -19,6 +19,9 @@ class Ingest(StreamJob):
 
     A month may come in several part files and span batches. Months that a batch job has already
     published whole, which their quality report shows, are left alone.
+
+    A stream has one layout, so it takes a column that a file lacks for a column of nulls. It stops
+    at a file that it cannot read, and goes on from there once that file has been replaced.
     """
 
     name = "ingest"

@@ -79,7 +79,7 @@ class MicroBatch:
         mark = f"{folder}/_complete-{self.number}"
         if not table.storage.exists(mark):
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-            table.storage.touch(mark)
+            table.storage.write_empty_file(mark)
         return folder
 
 
@@ -138,5 +138,5 @@ class StreamJob(ABC):
         """A name that lasts as long as the checkpoint, since a new one numbers batches anew."""
         storage = self.lake.storage
         if not storage.find(self.checkpoint, "writer-*"):
-            storage.touch(f"{self.checkpoint}/writer-{uuid.uuid4().hex}")
+            storage.write_empty_file(f"{self.checkpoint}/writer-{uuid.uuid4().hex}")
         return storage.find(self.checkpoint, "writer-*")[0]

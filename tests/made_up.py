@@ -146,9 +146,10 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
-def data_files(folder: str) -> set[str]:
-    """The paths of the data files under a folder, which change whenever they are rewritten."""
-    return {str(path) for path in Path(folder).rglob("part-*") if "_staged" not in path.parts}
+def data_files(folder: str | Path) -> set[tuple[Path, int]]:
+    """The published data files and documents under a folder, with the time of their last write."""
+    paths = filter(Path.is_file, [*Path(folder).rglob("part-*"), *Path(folder).rglob("*.json")])
+    return {(path, path.stat().st_mtime_ns) for path in paths if "_staged" not in path.parts}
 
 
 def awkward_trips(count: int, files: list[tuple[int, int]], seed: int) -> list[dict]:

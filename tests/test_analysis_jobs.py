@@ -23,38 +23,36 @@ def stocked(spark, lake):
     return lake
 
 
-def document(store, period):
-    (path,) = data_files(f"{store.path}/period={period}")
-    return json.loads(Path(path).read_text())
+def document(lake, name):
+    return json.loads(Path(lake.root, "analysis-results/fhvhv", name).read_text(encoding="utf-8"))
 
 
-def put_document(store, period, content):
-    path = Path(store.path, f"period={period}", "by-hand.json")
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(content if isinstance(content, str) else json.dumps(content, indent=2))
-    return str(path)
+def put_document(path, content):
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text(content if isinstance(content, str) else json.dumps(content, indent=2))
+    return path
 
 
 def damage_year(lake, year):
-    for path in data_files(f"{lake.clean_trips.path}/year={year}"):
-        damage_rows(Path(path))
+    for path, _ in data_files(f"{lake.clean_trips.path}/year={year}"):
+        damage_rows(path)
 
 
 def test_the_documents_have_their_published_shape(stocked):
     assert analyse_all(stocked) == analyse_months(stocked) == {}
     patterns = ["hourly_patterns", "day_of_week_patterns"]
 
-    year = document(stocked.year_documents, 2024)
+    year = document(stocked, "by-year/2024_analysis.json")
     assert list(year) == ["year", "timestamp", "summary", "monthly_metrics", *patterns]
     assert [day["day_name"] for day in year["day_of_week_patterns"]] == ["Domingo", "Lunes"]
 
-    month = document(stocked.month_documents, "2024-02")
+    month = document(stocked, "monthly/2024-02_analysis.json")
     assert list(month) == ["year", "month", "timestamp", "summary", *patterns]
     assert month["hourly_patterns"] == [
         {"hour": 18, "total_trips": 1, "avg_fare": 40.0, "avg_distance": 5.0}
     ]
 
-    index = document(stocked.index, "all")
+    index = document(stocked, "index.json")
     assert list(index) == ["timestamp", "total_years", "years_analyzed", "yearly_summaries"]
     assert (index["total_years"], index["years_analyzed"]) == (2, [2023, 2024])
     assert index["yearly_summaries"][1] == year["summary"]
@@ -63,7 +61,7 @@ def test_the_documents_have_their_published_shape(stocked):
 def test_measures_of_absent_columns_are_left_out_of_a_document(spark, lake):
     write_clean(clean_frame(spark, [trip()]).drop("tips"), lake)
     analyse_years(lake)
-    summary = document(lake.year_documents, 2024)["summary"]
+    summary = document(lake, "by-year/2024_analysis.json")["summary"]
     assert "shared_trips" in summary and not {"total_tips", "avg_tips"} & set(summary)
 
 
@@ -76,14 +74,14 @@ def test_one_period_reads_and_replaces_only_itself(stocked):
     assert analyse_years(stocked, [2024]) == analyse_months(stocked, [Month(2024, 2)]) == {}
     after = data_files(f"{stocked.root}/analysis-results")
     assert len(after) == len(before)
-    assert {Path(path).parent.name for path in after - before} == {"period=2024", "period=2024-02"}
+    assert {path.stem for path, _ in after - before} == {"2024_analysis", "2024-02_analysis"}
 
 
 def test_a_failed_year_is_reported_and_left_out_of_the_index(stocked):
     analyse_all(stocked)
     damage_year(stocked, 2023)
     assert list(analyse_all(stocked, [2023, 2024])) == [2023]
-    assert document(stocked.index, "all")["years_analyzed"] == [2024]
+    assert document(stocked, "index.json")["years_analyzed"] == [2024]
 
 
 def test_an_emptied_year_loses_its_document(spark, stocked):
@@ -104,9 +102,9 @@ def test_the_dashboard_needs_only_documents_which_may_be_indented(lake):
             "day_of_week_patterns": [{"day_of_week": d, "total_trips": d} for d in (1, 3, 6)],
         }
 
-    put_document(lake.index, "all", {"yearly_summaries": [{"year": 2021}, {"year": 2022}]})
-    put_document(lake.year_documents, 2021, year(2021, busiest=7))
-    path = put_document(lake.year_documents, 2022, year(2022, busiest=8))
+    put_document(lake.index.path(), {"yearly_summaries": [{"year": 2021}, {"year": 2022}]})
+    put_document(lake.year_documents.path((2021,)), year(2021, busiest=7))
+    path = put_document(lake.year_documents.path((2022,)), year(2022, busiest=8))
 
     assert Dashboard(lake).year_headlines().first() == (2022, "2021,2022", 8, 9, 23, 50.5, 9, 1)
     chosen = Dashboard(lake, 2021, weekend=(6, 7))
@@ -123,7 +121,7 @@ def test_the_dashboard_needs_only_documents_which_may_be_indented(lake):
 )
 def test_a_missing_or_broken_index_is_an_error(lake, content, complaint):
     if content is not None:
-        put_document(lake.index, "all", content)
+        put_document(lake.index.path(), content)
     with pytest.raises(DocumentError, match=complaint):
         run_end_to_end(lake, start_at="figures")
 

@@ -37,8 +37,8 @@ def test_a_month_is_published_with_its_report(lake):
     assert (status.status, status.clean_records, status.quality_score) == ("success", 7, 41.18)
     assert data_files(f"{lake.root}/processed-data/cleaned/dataset=fhvhv/year=2024/month=1")
 
-    (path,) = data_files(lake.quality_reports.path)
-    report = json.loads(Path(path).read_text())
+    path = Path(lake.root, "processed-data/quality-reports/fhvhv/2024-01.json")
+    report = json.loads(path.read_text())
     assert list(report) == ["year", "month", "timestamp", "data_quality", "statistics"]
     assert datetime.fromisoformat(report["timestamp"])
     assert report["data_quality"]["removed_records"] == 10

@@ -2,10 +2,11 @@
 
 import pytest
 
-from hailmill.jobs.analysis import analyse_all
+from hailmill.jobs.analysis import analyse_all, analyse_months
 from hailmill.jobs.cleaning import write_clean
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.redelivery import refresh_changed_years, replace_redelivered_months
+from hailmill.sources.documents import DocumentStore
 from tests.made_up import DELIVERED_TYPES, at, clean_frame, data_files, frame, trip
 
 EARLIER, LATER = at("2026-03-08 02:30:00"), at("2026-03-08 02:30:00.000001")
@@ -47,7 +48,8 @@ def test_the_latest_delivery_replaces_its_month_once(stocked, deliveries):
 
 def test_a_refresh_redoes_only_changed_years_and_only_once(stocked, deliveries):
     analyse_all(stocked)
-    untouched = data_files(f"{stocked.year_documents.path}/period=2021")
+    analyse_months(stocked, [(2022, 3), (2024, 1)])
+    untouched = stocked.year_documents.load((2021,)).first()
     replace_redelivered_months(stocked, deliveries)
 
     assert refresh_changed_years(stocked) == [2022, 2023, 2024]
@@ -56,7 +58,9 @@ def test_a_refresh_redoes_only_changed_years_and_only_once(stocked, deliveries):
     assert sorted(stored.collect()) == [(2021, None, 1), (2023, 0, 1), (2024, 2, 3)]
     indexed = Dashboard(stocked).summaries.select("year", "total_trips")
     assert indexed.collect() == [(2021, 1), (2023, 1), (2024, 3)]
-    assert untouched <= data_files(stocked.root)
+    assert stocked.year_documents.load((2021,)).first() == untouched
+    months = stocked.month_documents.read().select("year", "month", "summary.total_trips")
+    assert months.collect() == [(2024, 1, 2)]
 
     files = data_files(stocked.root)
     assert refresh_changed_years(stocked) == []
@@ -68,7 +72,7 @@ def test_a_merge_that_stopped_before_its_reports_is_completed(stocked, deliverie
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(stocked.quality_reports, "write", stop)
+        patch.setattr(DocumentStore, "write", stop)
         replace_redelivered_months(stocked, deliveries)
     assert len(replace_redelivered_months(stocked, deliveries)) == 3
     assert stocked.clean_trips.read().count() == 5

@@ -124,7 +124,11 @@ def test_ingest_and_the_batch_job_share_the_clean_table(lake):
     assert lake.clean_trips.read().count() == 3
 
 
-@pytest.mark.parametrize("stop_after", [(Storage, "touch", 2), (PartitionedTable, "replace", 1)])
+@pytest.mark.parametrize(
+    "stop_after",
+    [(Storage, "write_empty_file", 2), (PartitionedTable, "replace", 1)],
+    ids=["staged", "published"],
+)
 def test_totals_are_added_once_wherever_a_batch_stops(lake, stop_after):
     stream = Inbox(lake).receive([trip()], [trip()])
     crash(SlidingRevenue(lake), stream, *stop_after)
