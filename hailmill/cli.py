@@ -14,6 +14,7 @@ from hailmill.jobs import analysis, cleaning, redelivery
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import STAGES, run_end_to_end
 from hailmill.jobs.landing import LandingJob
+from hailmill.jobs.reconciliation import publication_check
 from hailmill.operators.display import with_headings
 from hailmill.operators.insights import SATURDAY_SUNDAY
 from hailmill.operators.landing import MIN_FILE_BYTES, landing_audit, partition_manifest
@@ -22,6 +23,7 @@ from hailmill.session import build_session
 from hailmill.sources.inputs import read_table
 from hailmill.sources.lake import Lake
 from hailmill.sources.raw_files import export_monthly_files, list_raw_files, stream_raw_files
+from hailmill.sources.scratch import materialise
 from hailmill.streaming.distinct import DistinctTrips
 from hailmill.streaming.ingest import Ingest
 from hailmill.streaming.lateness import LateTrips
@@ -92,6 +94,7 @@ def _land(options: Options) -> bool:
         force=options.force,
         min_bytes=options.min_bytes,
         name=options.name,
+        start=options.start,
     )
     listing = read_table(spark, options.data, "landing_files")
     attempts = read_table(spark, options.data, "download_attempts")
@@ -137,6 +140,15 @@ def _redeliver(options: Options) -> None:
     print(f"{len(months)} months replaced, {len(years)} years refreshed")
 
 
+def _check(options: Options) -> bool:
+    """List the documents that disagree with the clean table."""
+    findings = materialise(publication_check(_lake(options)))
+    stale = findings.where("status = 'stale'")
+    _show(findings.groupBy("document", "status").count().orderBy("document", "status"))
+    _show(stale.orderBy("year", "month"))
+    return not stale.isEmpty()
+
+
 def _stream(options: Options) -> None:
     """Apply new raw files to a stream job."""
     job = _STREAMS[options.job](_lake(options))
@@ -200,11 +212,13 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--batch-size", type=int, default=LandingJob.batch_size)
     land.add_argument("--batches", type=int, help="stop after this many batches")
     land.add_argument("--name", default=LandingJob.name, help="a new name starts a fresh pass")
+    land.add_argument("--start", type=int, default=0, help="index of a fresh pass's first file")
 
     add(_clean, lake, years, period).add_argument("--keep-rejected", action="store_true")
     add(_analyse, lake, years, period)
     add(_run, lake, years).add_argument("--start-at", choices=STAGES, default=STAGES[0])
     add(_redeliver, lake, data, years)
+    add(_check, lake)
 
     stream = add(_stream, lake)
     stream.add_argument("job", choices=_STREAMS)

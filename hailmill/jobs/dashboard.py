@@ -62,7 +62,10 @@ class Dashboard:
 
     def home_page(self) -> dict[str, DataFrame]:
         """All years at a glance."""
-        return {"overall": self.overall_kpis(), "years": display.annual_table(self.summaries)}
+        return {
+            "overall": display.as_text(self.overall_kpis()),
+            "years": display.annual_table(self.summaries),
+        }
 
     def monthly_page(self) -> dict[str, DataFrame]:
         """Every year's even monthly run rate, and the true months of the year on show."""
@@ -76,16 +79,17 @@ class Dashboard:
         """The year's day, hour by hour."""
         hourly = self.section(_HOURLY)
         return {
-            "peak hours": insights.peak_hours(hourly),
-            "highest fare": insights.highest_fare_hour(hourly),
+            "peak hours": display.as_text(insights.peak_hours(hourly)),
+            "highest fare": display.as_text(insights.highest_fare_hour(hourly)),
             "hours": display.hourly_table(hourly),
         }
 
     def weekly_page(self) -> dict[str, DataFrame]:
         """The year's week, day by day."""
         weekly = self.section(_WEEKLY)
+        split = insights.weekday_vs_weekend(weekly, weekends=[self._weekend])
         return {
-            "weekdays and weekend": insights.weekday_vs_weekend(weekly, weekends=[self._weekend]),
+            "weekdays and weekend": display.as_text(split),
             "days": display.weekly_table(weekly),
         }
 

@@ -57,7 +57,7 @@ class LandingJob:
     """One pass over the files of ``datasets`` and ``years``, logged under ``root``.
 
     Each choice of files has its own log, as does a pass with ``force``, which skips no file. A new
-    ``name`` starts a fresh pass over the same files.
+    ``name`` begins a fresh pass over the same files, at the one with the index ``start``.
     """
 
     spark: SparkSession
@@ -68,6 +68,7 @@ class LandingJob:
     force: bool = False
     min_bytes: int = MIN_FILE_BYTES
     name: str = "first"
+    start: int = 0
 
     def run(
         self, listing: DataFrame, attempts: DataFrame, max_batches: int | None = None
@@ -121,6 +122,6 @@ class LandingJob:
         """The index of the next file and the number of the next batch."""
         saved = self._log.partitions()
         if not saved:
-            return 0, 0
+            return self.start, 0
         last_batch = self._log.read(saved[-1:])
         return tuple(last_batch.selectExpr("max(job_index) + 1", "max(batch_no) + 1").first())

@@ -9,6 +9,7 @@ from hailmill.operators.insights import weekday_revenue
 # Column headings of the Spanish-language dashboard.
 HEADINGS = {
     "year": "Año",
+    "month": "Mes",
     "day_name": "Día",
     "hour": "Hora",
     "total_trips": "Viajes",
@@ -17,7 +18,9 @@ HEADINGS = {
     "avg_distance": "Distancia Promedio",
     "avg_duration": "Duración Promedio",
     "avg_tips": "Propina Promedio",
+    "avg_revenue_per_day": "Ingreso Promedio/Día",
     "shared_trip_rate": "Viajes Compartidos",
+    "years_count": "Años Analizados",
 }
 
 _FORMATS = {
@@ -28,14 +31,16 @@ _FORMATS = {
     "avg_distance": miles("avg_distance"),
     "avg_duration": minutes("avg_duration"),
     "avg_tips": dollars("avg_tips"),
+    "avg_revenue_per_day": dollars("avg_revenue_per_day", commas=True),
     "shared_trip_rate": percentage("shared_trip_rate"),
 }
 _SALES = ("total_trips", "total_revenue", "avg_fare", "avg_distance")
 
 
 def as_text(table: DataFrame, *columns: str) -> DataFrame:
-    """The chosen columns, with each measure in its display format. Null measures stay null."""
-    return table.select(*named(**{name: _FORMATS.get(name, name) for name in columns}))
+    """Some or all columns, with each measure in its display format. Null measures stay null."""
+    shown = {name: _FORMATS.get(name, name) for name in columns or table.columns}
+    return table.select(*named(**shown))
 
 
 def with_headings(table: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ being filtered out first and counted again.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailmill.functions import named
 from hailmill.functions.clock import TRIP_SECONDS
@@ -75,13 +76,27 @@ def quality_report(
 
 
 def base_quality_ranking(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rank each year's dispatching bases by the share of their rows that cleaning removes."""
-    bases = raw.groupBy("year", *named(base=tidy_code("dispatching_base_num"))).agg(
-        *named(
-            original_records="count(*)",
-            removed_records=f"count(*) - count_if({rules.is_clean})",
+    """Rank each year's dispatching bases by the share of their rows that cleaning removes.
+
+    Junk in the base column can make for any number of bases, nearly all of them tied, so it is the
+    distinct shares that are ranked.
+    """
+    bases = (
+        raw.groupBy("year", *named(base=tidy_code("dispatching_base_num")))
+        .agg(
+            *named(
+                original_records="count(*)",
+                removed_records=f"count(*) - count_if({rules.is_clean})",
+            )
         )
+        .selectExpr("*", "removed_records / original_records AS removed_share")
+    )
+    as_bad = "sum(count) OVER (PARTITION BY year ORDER BY removed_share DESC)"
+    ranks = (
+        bases.groupBy("year", "removed_share")
+        .count()
+        .select(*named(of_year="year", share="removed_share", rank=f"int({as_bad} - count + 1)"))
     )
-    return bases.selectExpr("*", "removed_records / original_records AS removed_share").selectExpr(
-        "*", "rank() OVER (PARTITION BY year ORDER BY removed_share DESC) AS worst_rank"
+    return bases.join(ranks, F.expr("year <=> of_year AND removed_share <=> share")).selectExpr(
+        *bases.columns, "rank AS worst_rank"
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from hailmill.functions import named
 from hailmill.functions.clock import month_index, month_label
-from hailmill.schema import FARE, RAW_TYPES, ROUTE
+from hailmill.operators.layouts import conform_trips
+from hailmill.schema import CONFORMED_TYPES, FARE, RAW_TYPES, ROUTE
 
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
@@ -38,11 +39,13 @@ def repeated_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def trip_digest() -> str:
-    """SHA-256 of a trip's raw values, equal for its copies whichever file they come in."""
+def with_digest(raw: DataFrame) -> DataFrame:
+    """Add ``digest``: SHA-256 of a trip's raw values, equal for its copies in whichever file."""
     # Adding zero turns -0.0 into 0.0, which compares equal but is spelled differently.
-    values = [
-        f"{name} + 0D AS {name}" if kind == "double" else name for name, kind in RAW_TYPES.items()
-    ]
-    exact_times = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return f"unhex(sha2(to_json(struct({', '.join(values)}), {exact_times}), 256))"
+    values = ", ".join(
+        f"{name} + 0D AS {name}" if kind == "double" else name
+        for name, kind in CONFORMED_TYPES.items()
+    )
+    spelling = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'ignoreNullFields', 'true')"
+    digest = f"unhex(sha2(to_json(struct({values}), {spelling}), 256))"
+    return conform_trips(raw).select("*", *named(digest=digest))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hailmill.errors import require_success
 from hailmill.functions import named
 from hailmill.functions.numbers import exact_sum
-from hailmill.jobs import redelivery
-from hailmill.jobs.analysis import analyse_years
+from hailmill.jobs import reconciliation, redelivery
+from hailmill.jobs.analysis import analyse_all, analyse_months, analyse_years
 from hailmill.jobs.cleaning import write_quality_report
 from hailmill.operators import deliveries
 from hailmill.operators.quality import quality_report
@@ -71,6 +71,41 @@ FROM after LEFT JOIN before USING (year)
 """
 
 
+def publication_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the redeliveries leave stale or missing until the next refresh."""
+    lake = lake_with_clean_trips(spark, data_dir)
+    write_quality_report(quality_report(raw(spark, data_dir)), lake)
+    require_success(analyse_months(lake) | analyse_all(lake))
+    redelivery.replace_redelivered_months(lake, read_table(spark, data_dir, "redelivered_trips"))
+    return reconciliation.publication_check(lake)
+
+
+def _check_sql(document: str, month: str, published_rows: str) -> str:
+    totals = f"""year, {month} AS month, count(*) FILTER ({sql.IS_CLEAN}) AS trips,
+        {rounded(decimal_sum(f"if({sql.IS_CLEAN}, base_passenger_fare, 0)"))} AS revenue"""
+    return f"""
+    SELECT '{document}' AS document, coalesce(s.year, p.year) AS year,
+        coalesce(s.month, p.month) AS month,
+        coalesce(s.trips, 0) AS stored_trips, p.trips AS published_trips,
+        coalesce(s.revenue, 0) AS stored_revenue, p.revenue AS published_revenue,
+        CASE stored_trips = p.trips AND stored_revenue = p.revenue
+            WHEN true THEN 'current' WHEN false THEN 'stale' ELSE 'missing' END AS status
+    FROM (SELECT {totals} FROM {sql.CURRENT_ROWS} WHERE {sql.IS_CLEAN} GROUP BY 1, 2) s
+    FULL JOIN (SELECT {totals} FROM {published_rows} GROUP BY 1, 2) p
+        ON s.year = p.year AND s.month IS NOT DISTINCT FROM p.month
+    """
+
+
+_ANALYSED_YEARS = f"{sql.CLEAN} WHERE year BETWEEN 2021 AND 2025"
+
+PUBLICATION_CHECK_SQL = f"""
+{_check_sql("quality_report", "month", sql.CURRENT_ROWS)}
+UNION ALL {_check_sql("month_analysis", "month", sql.CLEAN)}
+UNION ALL {_check_sql("year_analysis", "CAST(NULL AS INT)", _ANALYSED_YEARS)}
+UNION ALL {_check_sql("index", "CAST(NULL AS INT)", _ANALYSED_YEARS)}
+"""
+
+
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each delivery keeps, removes and adds."""
     redelivered = read_table(spark, data_dir, "redelivered_trips")

@@ -7,7 +7,7 @@ from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import TRIPS
 from hailmill.plans.starts import empty_lake, lake_with_raw_files, raw, zone_list
 from hailmill.sources.inputs import stream_table
-from hailmill.sources.raw_files import landed_months, stream_raw_files
+from hailmill.sources.raw_files import stream_raw_files
 from hailmill.streaming.distinct import DistinctTrips
 from hailmill.streaming.ingest import Ingest
 from hailmill.streaming.job import StreamJob
@@ -112,17 +112,10 @@ FROM numbered GROUP BY pulocationid, n HAVING count(*) >= 3
 """
 
 
-def stream_late_trips(spark: SparkSession, data_dir: str, months_per_run: int = 36) -> DataFrame:
-    """Each file's trips that came more than a day behind the files before it.
-
-    The monthly files land in order, ``months_per_run`` at a time, with a run after each landing.
-    """
-    archive, lake = lake_with_raw_files(raw(spark, data_dir)), empty_lake(spark)
-    job, months = LateTrips(lake), landed_months(archive)
-    for first in range(0, len(months), months_per_run):
-        for month in months[first : first + months_per_run]:
-            lake.storage.move(archive.raw_file(month), lake.raw_file(month))
-        job.catch_up(stream_raw_files(lake, files_per_batch=None))
+def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly file's trips that came more than a day behind the files before it."""
+    job = LateTrips(lake_with_raw_files(raw(spark, data_dir)))
+    job.catch_up(stream_raw_files(job.lake, 4 * spark.sparkContext.defaultParallelism))
     return job.result()
 
 

@@ -88,19 +88,16 @@ def scan_raw_months(lake: Lake, months: Iterable[Month], layout: Types = RAW_TYP
 
 
 def stream_raw_files(
-    lake: Lake, files_per_batch: int | None, layout: Types = CONFORMED_TYPES
+    lake: Lake, files_per_batch: int, layout: Types = CONFORMED_TYPES
 ) -> DataFrame:
     """The rows of the monthly files as they land, oldest file first.
 
     ``layout`` also fits files that lack some of its columns or store them in narrower types.
-    Without ``files_per_batch``, a batch takes everything that is new.
     """
-    reader = lake.spark.readStream.schema(ddl(layout)).options(**_STRICT)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A copied file may keep a modification time from years ago, and is new all the same.
-    files = reader.option("maxFileAge", "36500d").parquet(f"{lake.raw_folder}/{_MONTHLY_FILES}")
-    return _with_period(files, lake)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_STRICT}
+    reader = lake.spark.readStream.schema(ddl(layout)).options(**options)
+    return _with_period(reader.parquet(f"{lake.raw_folder}/{_MONTHLY_FILES}"), lake)
 
 
 def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:

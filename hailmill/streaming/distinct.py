@@ -10,7 +10,7 @@ from hailmill.functions.numbers import exact_sum
 from hailmill.operators.cleaning import clean_trips
 from hailmill.operators.layouts import pad
 from hailmill.operators.ranking import top_per_group
-from hailmill.operators.repeats import trip_digest
+from hailmill.operators.repeats import with_digest
 from hailmill.schema import CLEAN_TYPES, FARE
 from hailmill.sources.tables import PartitionedTable
 from hailmill.streaming.job import MicroBatch, StreamJob
@@ -37,7 +37,7 @@ class DistinctTrips(StreamJob):
         return raw.where(self.rules.is_clean).select("*", *named(pickup_period=period))
 
     def apply(self, batch: MicroBatch) -> None:
-        arrivals = batch.rows.select("*", *named(digest=trip_digest()))
+        arrivals = with_digest(batch.rows)
         first_copies = top_per_group(arrivals, ["digest"], "year, month", 1, "copy").drop("copy")
         new = first_copies.join(self._known_digests(batch.rows), "digest", "left_anti")
         rows = pad(clean_trips(new, self.rules), _TYPES)

@@ -70,7 +70,7 @@ class MicroBatch:
         with cached(changes):
             # Also done on a repeat: Spark saves a stream's state only when its batch is read.
             touched = changes.select(*table.partition_by).distinct().collect()
-            merged = combine(table.read(map(tuple, touched)), changes).select(*table.types)
+            merged = combine(table.read(touched), changes).select(*table.types)
             staged = self._stage(table, merged.hint("rebalance", *table.partition_by).write)
         table.replace(table.spark.read.schema(ddl(table.types)).parquet(staged))
 

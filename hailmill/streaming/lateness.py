@@ -18,7 +18,6 @@ from hailmill.streaming.job import MicroBatch, StreamJob, add_up_by
 
 _FILE_REPORT_TYPES = {
     **FILE_TYPES,
-    "cutoff": "timestamp_ntz",
     "trips": "bigint",
     "late_trips": "bigint",
     "late_revenue": "double",
@@ -29,13 +28,18 @@ _FILE_REPORT_TYPES = {
 _BELIEVABLE = f"{month_index('year(pickup_datetime)', PICKUP_MONTH)} <= {month_index()}"
 _PROGRESS = f"max(IF({_BELIEVABLE}, pickup_datetime, NULL))"
 
+_CUTOFFS = ("cutoff", "old_cutoff")
+_IS_LATE = "coalesce(pickup_datetime < cutoff, false)"
+_WAS_LATE = "coalesce(pickup_datetime < old_cutoff, false)"
+
 
 @dataclass(kw_only=True)
 class LateTrips(StreamJob):
-    """Splits each monthly file at a cutoff, ``delay_hours`` behind the files before it.
+    """Splits each monthly file at a cutoff, ``delay_hours`` behind the files of earlier months.
 
-    Files are expected in the order of their months, in batches of any size. Spark's watermark moves
-    only between batches and follows wrong clocks, so each file's progress is stored instead.
+    Spark's watermark moves only between batches and follows wrong clocks, so each file's progress
+    is stored instead. Files normally come in order. One that comes after its successors moves their
+    cutoffs forward, and the trips that this makes late are then added to the side table.
     """
 
     delay_hours: int = 24
@@ -43,46 +47,66 @@ class LateTrips(StreamJob):
     name = "late-trips"
 
     @cached_property
-    def on_time(self) -> PartitionedTable:
-        """The clean trips picked up at or after their file's cutoff."""
-        return self.table("on-time", CLEAN_TYPES, *FILE)
+    def accepted(self) -> PartitionedTable:
+        """The clean trips that were on time when they arrived."""
+        return self.table("accepted", CLEAN_TYPES, *FILE)
 
     @cached_property
     def late(self) -> PartitionedTable:
-        """The clean trips picked up before their file's cutoff."""
+        """The side table of clean trips picked up before their file's cutoff."""
         return self.table("late", CLEAN_TYPES, *FILE)
 
     @cached_property
     def files(self) -> PartitionedTable:
-        """One row for each file: its cutoff, its counts and how far it took the stream."""
+        """One row for each file: its counts and how far it took the stream."""
         return self.table("files", _FILE_REPORT_TYPES, "year")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return pad(clean_trips(raw, self.rules), CLEAN_TYPES)
 
     def apply(self, batch: MicroBatch) -> None:
-        is_late = "(pickup_datetime < cutoff) IS TRUE"
-        arrived = batch.rows.groupBy(*FILE).agg(*named(trips="count(*)", progress=_PROGRESS))
-        with cached(self._with_cutoffs(arrived)) as files:
-            judged = Lookup(files.select(*FILE, "cutoff"), FILE).attach_to(batch.rows)
-            batch.append_to(self.on_time, judged.where(f"NOT ({is_late})").drop("cutoff"))
-            with cached(judged.where(is_late).drop("cutoff")) as late:
+        counts = batch.rows.groupBy(*FILE).agg(*named(trips="count(*)", progress=_PROGRESS))
+        with cached(self._files_after(counts)) as files:
+            cutoffs = Lookup(files.select(*FILE, *_CUTOFFS), FILE)
+            moved = files.where("known AND NOT cutoff <=> old_cutoff").select(*FILE).collect()
+            arrived = cutoffs.attach_to(batch.rows)
+            revisited = cutoffs.attach_to(self.accepted.read(moved)).where(f"NOT {_WAS_LATE}")
+
+            with cached(stack([arrived, revisited]).where(_IS_LATE).drop(*_CUTOFFS)) as late:
                 batch.append_to(self.late, late)
-                late_totals = late.groupBy(*FILE).agg(
+                batch.append_to(self.accepted, arrived.where(f"NOT {_IS_LATE}").drop(*_CUTOFFS))
+                late_counts = late.groupBy(*FILE).agg(
                     *named(late_trips="count(*)", late_revenue=exact_sum(FARE))
                 )
-                combine = add_up_by(FILE, cutoff="max(cutoff)", progress="max(progress)")
-                batch.merge_into(self.files, stack([files, late_totals]).fillna(0), combine)
+                new = files.where("trips > 0").select(*counts.columns)
+                changes = stack([new, late_counts]).fillna(0)
+                batch.merge_into(self.files, changes, add_up_by(FILE, progress="max(progress)"))
 
     def result(self) -> DataFrame:
         """Each file's cutoff, its trips on either side and the revenue of the late ones."""
-        return self.files.read().selectExpr(
-            *FILE, "cutoff", "trips - late_trips AS on_time_trips", "late_trips", "late_revenue"
+        return self.files.read().select(
+            *FILE,
+            *named(cutoff=self._cutoff("progress"), on_time_trips="trips - late_trips"),
+            "late_trips",
+            "late_revenue",
+        )
+
+    def on_time_trips(self) -> DataFrame:
+        """The clean trips that are not in the side table."""
+        cutoffs = Lookup(self.result().select(*FILE, "cutoff"), FILE)
+        return cutoffs.attach_to(self.accepted.read()).where(f"NOT {_IS_LATE}").drop("cutoff")
+
+    def _files_after(self, counts: DataFrame) -> DataFrame:
+        """A batch's counts for every file seen so far, with its cutoff before and after."""
+        stored = self.files.read().selectExpr(*FILE, "progress AS old_progress", "true AS known")
+        return counts.join(stored, list(FILE), "full").select(
+            "*",
+            *named(
+                old_cutoff=self._cutoff("old_progress"),
+                cutoff=self._cutoff("greatest(progress, old_progress)"),
+            ),
         )
 
-    def _with_cutoffs(self, arrived: DataFrame) -> DataFrame:
-        """Add each arrived file's cutoff, from the earlier files in the batch and the table."""
-        earlier = f"ORDER BY {month_index()} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        cutoff = f"max(progress) OVER ({earlier}) - INTERVAL {self.delay_hours:d} HOURS"
-        known = stack([arrived, self.files.read().select(*FILE, "progress")])
-        return known.select("*", *named(cutoff=cutoff)).where("trips IS NOT NULL")
+    def _cutoff(self, progress: str) -> str:
+        earlier_files = "ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"max({progress}) OVER ({earlier_files}) - INTERVAL {self.delay_hours:d} HOURS"

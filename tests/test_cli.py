@@ -29,11 +29,13 @@ def test_from_seeding_to_the_dashboard(run):
     assert "6,7" in run("dashboard weekly LAKE --weekend 6 7")
     assert "years_count" in run("run LAKE --start-at figures")
     assert "3 months replaced, 2 years refreshed" in run("redeliver LAKE DATA")
+    assert "stale" not in run("check LAKE")
     assert "total_minutes" in run("stream ingest LAKE")
+    assert "stale" in run("check LAKE", status=1)
 
 
 def test_landing_one_batch(run):
-    assert "next_index=4" in run("land LAKE DATA --batch-size 4 --batches 1")
+    assert "next_index=4" in run("land LAKE DATA --start 1 --batch-size 3 --batches 1")
 
 
 def test_reports_are_listed_and_written(run, spark, tmp_path):

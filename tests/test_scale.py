@@ -12,6 +12,7 @@ READ_TRIPS_ONCE = [
     "cleaning_funnel",
     "numeric_column_profile",
     "repeated_trips",
+    "base_quality_ranking",
     "weekday_vs_weekend",
     "period_rollup",
     "peak_concurrent_trips",

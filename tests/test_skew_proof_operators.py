@@ -11,8 +11,8 @@ from hailmill.functions import named
 from hailmill.operators import fleet
 from hailmill.operators.joins import Lookup
 from hailmill.operators.ranking import lower_median, quantile, ranked_values, running_totals
-from hailmill.operators.repeats import trip_digest
-from tests.comparing import assert_same_rows, records
+from hailmill.operators.repeats import with_digest
+from tests.comparing import assert_same_rows
 from tests.made_up import NAN, at, awkward_trips, clean_frame, frame, trip
 
 VALUE_TYPES = {"key": "string", "x": "double", "amount": "bigint"}
@@ -107,7 +107,6 @@ def test_a_digest_tells_apart_exactly_the_trips_that_differ(spark):
         trip(on_scene_datetime=at("2024-01-07 07:59:00.000001")),
         trip(),
     ]
-    digests = frame(spark, same + different).select(*named(digest=f"hex({trip_digest()})"))
-    found = [row["digest"] for row in records(digests)]
+    found = [bytes(row.digest) for row in with_digest(frame(spark, same + different)).collect()]
     assert len(set(found[: len(same)])) == 1
     assert len(set(found)) == 1 + len(different)

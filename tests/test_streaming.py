@@ -1,6 +1,7 @@
 """Stream jobs under many batches, any arrival order, stops and replays."""
 
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -155,8 +156,9 @@ def test_a_late_trip_joins_two_spells_across_the_turn_of_the_year(lake):
     assert job.result().collect() == [(1, at("2023-12-31 23:39"), at("2024-01-01 00:11"), 5, 100.0)]
 
 
-def test_the_cutoff_survives_restarts_and_months_that_span_batches(lake, awkward_dir):
-    rows = sorted(awkward_tables()["raw_trips"], key=lambda row: (row["year"], row["month"]))
+@pytest.mark.parametrize("backwards", [False, True], ids=["in order", "backwards"])
+def test_cutoffs_survive_restarts_and_months_that_span_batches(lake, awkward_dir, backwards):
+    rows = sorted(awkward_tables()["raw_trips"], key=itemgetter("year", "month"), reverse=backwards)
     inbox = Inbox(lake)
     crash(LateTrips(lake), inbox.receive(rows[:200], rows[200:450]), LateTrips, "apply", 2)
     job = LateTrips(lake)
@@ -164,7 +166,7 @@ def test_the_cutoff_survives_restarts_and_months_that_span_batches(lake, awkward
 
     assert_same_rows(job.result(), sql_result(streams.STREAM_LATE_TRIPS_SQL, awkward_dir))
     counted = job.result().groupBy().sum("on_time_trips", "late_trips").first()
-    assert (job.on_time.read().count(), job.late.read().count()) == counted
+    assert (job.on_time_trips().count(), job.late.read().count()) == counted
 
 
 def test_the_newest_version_wins_in_any_order(lake):
