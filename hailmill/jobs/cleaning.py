@@ -124,18 +124,19 @@ def clean_months(
     Footers are checked first, and all sound files then go through one Spark job. A file that only
     breaks while its rows are read is singled out too. Nothing is published for a failed month.
     """
-    layouts, statuses = _triage(lake, set(months))
+    layouts, unfit = _triage(lake, set(months))
+    statuses = {}
 
     def publish(chosen: Sequence[Month]) -> None:
         frames = _scan_by_layout(lake, {month: layouts[month] for month in chosen})
+        statuses.update(_publish(frames, chosen, lake, rules))
         if keep_rejected:
             quarantine(conform_trips(*frames), lake, rules)
-        statuses.extend(_publish(frames, chosen, lake, rules))
 
     for month, error in run_isolating_failures(sorted(layouts), publish).items():
         failure = "unreadable" if "FAILED_READ_FILE" in error else "job_error"
-        statuses.append(_failed(month, failure, error))
-    run = CleaningRun(sorted(statuses))
+        statuses[month] = _failed(month, failure, error)
+    run = CleaningRun(sorted([*unfit, *statuses.values()]))
     log.info("cleaning: %s", run)
     return run
 
@@ -165,18 +166,21 @@ def _scan_by_layout(lake: Lake, layouts: dict[Month, Types]) -> list[DataFrame]:
 
 def _publish(
     frames: list[DataFrame], months: Sequence[Month], lake: Lake, rules: CleaningRules
-) -> list[MonthStatus]:
-    """Write the trips, then the reports, so that a report always vouches for published trips."""
-    write_clean(stack(clean_trips(raw, rules) for raw in frames), lake, months)
+) -> dict[Month, MonthStatus]:
+    """Write the trips, then the reports, so that a report always vouches for published trips.
+
+    The reports are computed first: that reads few columns, so most bad files fail early.
+    """
     files = small_frame(lake.spark, months, FILE_TYPES)
     measured = quality_report(conform_trips(*frames), rules=rules)
     with cached(files.join(measured, list(FILE), "full").fillna(0)) as report:
-        write_quality_report(report, lake)
         scores = report.select(*FILE, "clean_records", "quality_score_percent").collect()
-    return [
-        MonthStatus(year, month, "success", clean_records=records, quality_score=score)
-        for year, month, records, score in scores
-    ]
+        write_clean(stack(clean_trips(raw, rules) for raw in frames), lake, months)
+        write_quality_report(report, lake)
+    return {
+        Month(year, month): MonthStatus(year, month, "success", None, clean_records, score)
+        for year, month, clean_records, score in scores
+    }
 
 
 def _failed(month: Month, failure: str, error: str) -> MonthStatus:

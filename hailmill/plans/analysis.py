@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.errors import require_success
 from hailmill.jobs.analysis import analyse_all, analyse_months, analyse_years
+from hailmill.jobs.cleaning import write_clean
 from hailmill.operators import metrics
 from hailmill.operators.documents import flatten_analysis, indexed_summaries
 from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import PATTERN_MEASURES, SUMMARY_MEASURES, TRIPS
-from hailmill.plans.starts import cleaned, lake_with_clean_trips
+from hailmill.plans.starts import cleaned, temporary_lake
+from hailmill.sources.scratch import materialise
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +65,10 @@ def _sections_sql(period: str) -> str:
 
 def month_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved document of every month, flattened to one row for each entry."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    require_success(analyse_months(lake))
-    return flatten_analysis(lake.month_documents.read())
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        require_success(analyse_months(lake))
+        return materialise(flatten_analysis(lake.month_documents.read()))
 
 
 MONTH_ANALYSIS_SQL = _sections_sql("year, month")
@@ -73,9 +76,10 @@ MONTH_ANALYSIS_SQL = _sections_sql("year, month")
 
 def year_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved document of every year, flattened to one row for each entry."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    require_success(analyse_years(lake))
-    return flatten_analysis(lake.year_documents.read())
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        require_success(analyse_years(lake))
+        return materialise(flatten_analysis(lake.year_documents.read()))
 
 
 YEAR_ANALYSIS_SQL = f"""
@@ -89,9 +93,10 @@ FROM {TRIPS} GROUP BY ALL
 
 def analysis_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved index after analysing all years, flattened to one row for each year."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    require_success(analyse_all(lake))
-    return indexed_summaries(lake.index.read())
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        require_success(analyse_all(lake))
+        return materialise(indexed_summaries(lake.index.read()))
 
 
 ANALYSIS_INDEX_SQL = f"""

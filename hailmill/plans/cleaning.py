@@ -8,14 +8,9 @@ from hailmill.operators import cleaning, quality
 from hailmill.periods import Month, in_months
 from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import RAW, decimal_sum, rounded, rounded_mean
-from hailmill.plans.starts import (
-    cleaned,
-    empty_lake,
-    lake_with_clean_trips,
-    lake_with_raw_files,
-    raw,
-)
+from hailmill.plans.starts import cleaned, raw, scratch_lake, temporary_lake
 from hailmill.schema import FARE, FILE, LATER_TYPES, ROUTE
+from hailmill.sources.raw_files import export_monthly_files
 
 
 def require_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +79,9 @@ CLEAN_TRIPS_SQL = f"SELECT * FROM {sql.CLEAN}"
 
 def write_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history as it reads back from the clean table."""
-    return lake_with_clean_trips(spark, data_dir).clean_trips.read().drop(*LATER_TYPES)
+    lake = scratch_lake(spark)
+    jobs.write_clean(cleaned(spark, data_dir), lake)
+    return lake.clean_trips.read().drop(*LATER_TYPES)
 
 
 WRITE_CLEAN_SQL = CLEAN_TRIPS_SQL
@@ -92,8 +89,8 @@ WRITE_CLEAN_SQL = CLEAN_TRIPS_SQL
 
 def clean_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """One month's trips as the cleaning job publishes them from that month's raw file."""
-    chosen = [Month(year, month)]
-    lake = lake_with_raw_files(raw(spark, data_dir).where(in_months(chosen)))
+    lake, chosen = scratch_lake(spark), [Month(year, month)]
+    export_monthly_files(raw(spark, data_dir).where(in_months(chosen)), lake)
     require_success(jobs.clean_months(lake, chosen).errors)
     return lake.scan_clean_months(chosen).drop(*LATER_TYPES)
 
@@ -103,8 +100,9 @@ CLEAN_MONTH_SQL = f"SELECT * FROM {sql.CLEAN} WHERE year = 2024 AND month = 1"
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's status after cleaning and publishing all monthly files."""
-    run = jobs.backfill(lake_with_raw_files(raw(spark, data_dir)))
-    return run.to_frame(spark).drop("failure")
+    with temporary_lake(spark) as lake:
+        export_monthly_files(raw(spark, data_dir), lake)
+        return jobs.backfill(lake).to_frame(spark).drop("failure")
 
 
 BACKFILL_SQL = f"""
@@ -130,7 +128,7 @@ FROM {RAW} GROUP BY ALL
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's quality score and trip statistics, read back from its JSON report."""
-    lake = empty_lake(spark)
+    lake = scratch_lake(spark)
     jobs.write_quality_report(quality.quality_report(raw(spark, data_dir)), lake)
     return lake.quality_reports.read().select(*FILE, "data_quality.*", "statistics.*")
 
@@ -150,7 +148,7 @@ FROM {sql.FILE_QUALITY} files LEFT JOIN statistics USING (year, month)
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rows, each with the first rule it breaks."""
-    lake = empty_lake(spark)
+    lake = scratch_lake(spark)
     jobs.quarantine(raw(spark, data_dir), lake)
     return lake.rejected_trips.read().select(
         *FILE, "reason", "pickup_datetime", "dropoff_datetime", *ROUTE, "trip_miles", FARE

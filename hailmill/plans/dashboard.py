@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.errors import require_success
 from hailmill.jobs.analysis import analyse_all
+from hailmill.jobs.cleaning import write_clean
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import run_end_to_end
 from hailmill.operators import display, insights
 from hailmill.operators.metrics import hourly_patterns, trip_summary, weekday_patterns
 from hailmill.plans.sql_parts import HOURS, SUMMARIES, TRIPS, WEEKDAYS
-from hailmill.plans.starts import cleaned, lake_with_clean_trips, lake_with_raw_files, raw
+from hailmill.plans.starts import cleaned, raw, temporary_lake
+from hailmill.sources.raw_files import export_monthly_files
+from hailmill.sources.scratch import materialise
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-years headline figures, by way of raw files, clean table, documents and index."""
-    figures, errors = run_end_to_end(lake_with_raw_files(raw(spark, data_dir)))
-    require_success(errors)
-    return figures
+    with temporary_lake(spark) as lake:
+        export_monthly_files(raw(spark, data_dir), lake)
+        figures, errors = run_end_to_end(lake)
+        require_success(errors)
+        return materialise(figures)
 
 
 OVERALL_KPIS_SQL = f"""
@@ -30,9 +35,10 @@ FROM {SUMMARIES} WHERE year BETWEEN 2021 AND 2025
 
 def latest_year_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's hourly and weekly headline figures, from its saved document."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    require_success(analyse_all(lake))
-    return Dashboard(lake).year_headlines()
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        require_success(analyse_all(lake))
+        return materialise(Dashboard(lake).year_headlines())
 
 
 LATEST_YEAR_DASHBOARD_SQL = f"""

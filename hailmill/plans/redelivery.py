@@ -7,30 +7,31 @@ from hailmill.functions import named
 from hailmill.functions.numbers import exact_sum
 from hailmill.jobs import reconciliation, redelivery
 from hailmill.jobs.analysis import analyse_all, analyse_months, analyse_years
-from hailmill.jobs.cleaning import write_quality_report
+from hailmill.jobs.cleaning import write_clean, write_quality_report
 from hailmill.operators import deliveries
 from hailmill.operators.quality import quality_report
 from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import decimal_sum, rounded, rounded_mean
-from hailmill.plans.starts import lake_with_clean_trips, raw
+from hailmill.plans.starts import cleaned, raw, redelivered, temporary_lake
 from hailmill.schema import FARE, FILE
-from hailmill.sources.inputs import read_table
+from hailmill.sources.scratch import materialise
 
 
 def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the clean table after the latest deliveries were merged into it."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    write_quality_report(quality_report(raw(spark, data_dir)), lake)
-    redelivery.replace_redelivered_months(lake, read_table(spark, data_dir, "redelivered_trips"))
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        write_quality_report(quality_report(raw(spark, data_dir)), lake)
+        redelivery.replace_redelivered_months(lake, redelivered(spark, data_dir))
 
-    totals = named(clean_records="count(*)", total_revenue=exact_sum(FARE))
-    stored = lake.clean_trips.read().groupBy(*FILE).agg(*totals)
-    return (
-        lake.quality_reports.read()
-        .select(*FILE, "delivered_at", "data_quality.original_records")
-        .join(stored, list(FILE), "left")
-        .fillna(0)
-    )
+        totals = named(clean_records="count(*)", total_revenue=exact_sum(FARE))
+        stored = lake.clean_trips.read().groupBy(*FILE).agg(*totals)
+        return materialise(
+            lake.quality_reports.read()
+            .select(*FILE, "delivered_at", "data_quality.original_records")
+            .join(stored, list(FILE), "left")
+            .fillna(0)
+        )
 
 
 REPLACE_REDELIVERED_MONTHS_SQL = f"""
@@ -43,18 +44,20 @@ FROM {sql.CURRENT_ROWS} GROUP BY ALL
 
 def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored yearly summaries after the years with a redelivery were analysed anew."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    require_success(analyse_years(lake))
-    redelivery.replace_redelivered_months(lake, read_table(spark, data_dir, "redelivered_trips"))
-    redelivery.refresh_changed_years(lake)
-    return lake.year_documents.read().selectExpr(
-        "year",
-        "revision IS NOT NULL AS refreshed",
-        "coalesce(revision.previous_trips, summary.total_trips) AS previous_trips",
-        "summary.total_trips",
-        "summary.total_revenue",
-        "summary.avg_fare",
-    )
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        require_success(analyse_years(lake))
+        redelivery.replace_redelivered_months(lake, redelivered(spark, data_dir))
+        redelivery.refresh_changed_years(lake)
+        summaries = lake.year_documents.read().selectExpr(
+            "year",
+            "revision IS NOT NULL AS refreshed",
+            "coalesce(revision.previous_trips, summary.total_trips) AS previous_trips",
+            "summary.total_trips",
+            "summary.total_revenue",
+            "summary.avg_fare",
+        )
+        return materialise(summaries)
 
 
 REFRESH_CHANGED_YEARS_SQL = f"""
@@ -73,11 +76,12 @@ FROM after LEFT JOIN before USING (year)
 
 def publication_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the redeliveries leave stale or missing until the next refresh."""
-    lake = lake_with_clean_trips(spark, data_dir)
-    write_quality_report(quality_report(raw(spark, data_dir)), lake)
-    require_success(analyse_months(lake) | analyse_all(lake))
-    redelivery.replace_redelivered_months(lake, read_table(spark, data_dir, "redelivered_trips"))
-    return reconciliation.publication_check(lake)
+    with temporary_lake(spark) as lake:
+        write_clean(cleaned(spark, data_dir), lake)
+        write_quality_report(quality_report(raw(spark, data_dir)), lake)
+        require_success(analyse_months(lake) | analyse_all(lake))
+        redelivery.replace_redelivered_months(lake, redelivered(spark, data_dir))
+        return materialise(reconciliation.publication_check(lake))
 
 
 def _check_sql(document: str, month: str, published_rows: str) -> str:
@@ -108,8 +112,7 @@ UNION ALL {_check_sql("index", "CAST(NULL AS INT)", _ANALYSED_YEARS)}
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each delivery keeps, removes and adds."""
-    redelivered = read_table(spark, data_dir, "redelivered_trips")
-    return deliveries.redelivery_diff(raw(spark, data_dir), redelivered)
+    return deliveries.redelivery_diff(raw(spark, data_dir), redelivered(spark, data_dir))
 
 
 REDELIVERY_DIFF_SQL = f"""

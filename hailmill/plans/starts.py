@@ -1,13 +1,14 @@
 """The points that reports start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hailmill.jobs.cleaning import write_clean
 from hailmill.operators.cleaning import clean_trips
 from hailmill.sources.inputs import read_table
 from hailmill.sources.lake import Lake
-from hailmill.sources.raw_files import export_monthly_files
-from hailmill.sources.scratch import scratch_folder
+from hailmill.sources.scratch import scratch_folder, temporary_folder
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,25 +21,26 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(raw(spark, data_dir))
 
 
+def redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips of the files that were fetched again."""
+    return read_table(spark, data_dir, "redelivered_trips")
+
+
 def zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones."""
     return read_table(spark, data_dir, "zones")
 
 
-def empty_lake(spark: SparkSession) -> Lake:
-    """A lake in the cluster's shared folder that lasts as long as the application."""
+def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the cluster's shared folder that lasts as long as the application."""
     return Lake(spark, scratch_folder(spark))
 
 
-def lake_with_raw_files(rows: DataFrame) -> Lake:
-    """A scratch lake in which these raw trips have landed as monthly files."""
-    lake = empty_lake(rows.sparkSession)
-    export_monthly_files(rows, lake)
-    return lake
-
+@contextmanager
+def temporary_lake(spark: SparkSession) -> Iterator[Lake]:
+    """An empty lake that lasts for the block, for reports that store far more than they return.
 
-def lake_with_clean_trips(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose clean table holds all clean trips."""
-    lake = empty_lake(spark)
-    write_clean(cleaned(spark, data_dir), lake)
-    return lake
+    Materialise the result before leaving the block.
+    """
+    with temporary_folder(spark) as root:
+        yield Lake(spark, root)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hailmill.operators.deliveries import all_versions
 from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import TRIPS
-from hailmill.plans.starts import empty_lake, lake_with_raw_files, raw, zone_list
+from hailmill.plans.starts import raw, temporary_lake, zone_list
 from hailmill.sources.inputs import stream_table
-from hailmill.sources.raw_files import stream_raw_files
+from hailmill.sources.raw_files import export_monthly_files
+from hailmill.sources.scratch import materialise
 from hailmill.streaming.distinct import DistinctTrips
 from hailmill.streaming.ingest import Ingest
 from hailmill.streaming.job import StreamJob
@@ -18,16 +19,20 @@ from hailmill.streaming.spells import BusySpells
 from hailmill.streaming.totals import BoroughDemand, HourlyPatterns, SlidingRevenue
 
 
-def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    job.catch_up(stream_table(job.lake.spark, data_dir, "raw_trips"))
-    return job.result()
+def _caught_up(kind: type[StreamJob], arrivals: DataFrame, **settings: object) -> DataFrame:
+    with temporary_lake(arrivals.sparkSession) as lake:
+        job = kind(lake, **settings)
+        job.catch_up(arrivals)
+        return materialise(job.result())
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table's months after the monthly files were taken in, five at a time."""
-    job = Ingest(lake_with_raw_files(raw(spark, data_dir)))
-    job.run()
-    return job.result()
+    with temporary_lake(spark) as lake:
+        export_monthly_files(raw(spark, data_dir), lake)
+        job = Ingest(lake)
+        job.run()
+        return materialise(job.result())
 
 
 INGEST_INCREMENTAL_SQL = f"""
@@ -39,7 +44,7 @@ FROM {TRIPS} GROUP BY ALL
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's quality score, kept current while rows are sorted into clean and rejected."""
-    return _caught_up(QualityMonitor(empty_lake(spark)), data_dir)
+    return _caught_up(QualityMonitor, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_QUALITY_REPORT_SQL = f"SELECT * FROM {sql.FILE_QUALITY}"
@@ -47,7 +52,7 @@ STREAM_QUALITY_REPORT_SQL = f"SELECT * FROM {sql.FILE_QUALITY}"
 
 def stream_hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly patterns, kept current without analysing whole years again."""
-    return _caught_up(HourlyPatterns(empty_lake(spark)), data_dir)
+    return _caught_up(HourlyPatterns, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_HOURLY_PATTERNS_SQL = f"SELECT * FROM {sql.HOURS}"
@@ -55,7 +60,8 @@ STREAM_HOURLY_PATTERNS_SQL = f"SELECT * FROM {sql.HOURS}"
 
 def stream_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving trips and their revenue by pickup borough and clock hour."""
-    return _caught_up(BoroughDemand(empty_lake(spark), zones=zone_list(spark, data_dir)), data_dir)
+    arrivals = stream_table(spark, data_dir, "raw_trips")
+    return _caught_up(BoroughDemand, arrivals, zones=zone_list(spark, data_dir))
 
 
 STREAM_BOROUGH_DEMAND_SQL = f"""
@@ -67,7 +73,7 @@ FROM {TRIPS} LEFT JOIN zones ON location_id = pulocationid GROUP BY ALL
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's seven-day trips and revenue, moving by one day."""
-    return _caught_up(SlidingRevenue(empty_lake(spark)), data_dir)
+    return _caught_up(SlidingRevenue, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_SLIDING_REVENUE_SQL = f"""
@@ -80,7 +86,7 @@ GROUP BY ALL
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a table that holds each clean trip once, however often it was sent."""
-    return _caught_up(DistinctTrips(empty_lake(spark)), data_dir)
+    return _caught_up(DistinctTrips, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_DISTINCT_TRIPS_SQL = f"""
@@ -93,7 +99,7 @@ GROUP BY ALL
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three pickups in a zone that are never over 15 minutes apart."""
-    return _caught_up(BusySpells(empty_lake(spark)), data_dir)
+    return _caught_up(BusySpells, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_ZONE_BUSY_SPELLS_SQL = f"""
@@ -114,9 +120,7 @@ FROM numbered GROUP BY pulocationid, n HAVING count(*) >= 3
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file's trips that came more than a day behind the files before it."""
-    job = LateTrips(lake_with_raw_files(raw(spark, data_dir)))
-    job.catch_up(stream_raw_files(job.lake, 4 * spark.sparkContext.defaultParallelism))
-    return job.result()
+    return _caught_up(LateTrips, stream_table(spark, data_dir, "raw_trips"))
 
 
 STREAM_LATE_TRIPS_SQL = f"""
@@ -140,9 +144,7 @@ FROM {TRIPS} JOIN cutoffs USING (year, month) GROUP BY ALL
 def stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each month, after first and repeated deliveries came as one stream."""
     first, again = (stream_table(spark, data_dir, t) for t in ("raw_trips", "redelivered_trips"))
-    job = Redeliveries(empty_lake(spark))
-    job.catch_up(all_versions(first, again))
-    return job.result()
+    return _caught_up(Redeliveries, all_versions(first, again))
 
 
 STREAM_REDELIVERIES_SQL = f"""

@@ -64,14 +64,13 @@ class DocumentStore:
             *(f"{fields[name]} AS {name}" for name in self.types if name in fields),
             f"format_string({', '.join([literal(self.file_name), *keys])}) AS file",
         )
-        aside = self._storage.make_temporary_folder(f"{self.folder}/_incoming")
-        rows.write.options(**_WRITE_OPTIONS).partitionBy("file").json(aside, mode="append")
-
         outdated = set(map(self.path, set(periods) & set(self.periods())))
-        for part in self._storage.find(aside, "file=*/part-*"):
-            path = f"{self.folder}/{part.split('/')[0].removeprefix('file=')}"
-            self._storage.move(f"{aside}/{part}", path, replace=True)
-            outdated.discard(path)
+        with self._storage.temporary_folder(f"{self.folder}/_incoming") as aside:
+            rows.write.options(**_WRITE_OPTIONS).partitionBy("file").json(aside, mode="append")
+            for part in self._storage.find(aside, "file=*/part-*"):
+                path = f"{self.folder}/{part.split('/')[0].removeprefix('file=')}"
+                self._storage.move(f"{aside}/{part}", path, replace=True)
+                outdated.discard(path)
         for path in outdated:
             self._storage.write_empty_file(path)
 

@@ -108,8 +108,9 @@ def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:
     sizes = {Month(year, month): rows for year, month, rows in raw.groupBy(*FILE).count().collect()}
     if taken := sizes.keys() & set(landed_months(lake)):
         raise FileExistsError(lake.raw_file(min(taken)))
-    if sizes:
-        folder = lake.storage.make_temporary_folder(f"{lake.root}/_incoming")
+    if not sizes:
+        return []
+    with lake.storage.temporary_folder(f"{lake.root}/_incoming") as folder:
         _split_into_parts(raw, sizes).write.partitionBy(*FILE).parquet(folder, mode="append")
         for month in sizes:
             written = f"{folder}/year={month.year}/month={month.month}"

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return Storage(spark, shared).make_temporary_folder(shared)
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A scratch folder that is kept only until the end of the block."""
+    shared = _shared_folder(spark)
+    return Storage(spark, shared).temporary_folder(shared)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and continue from a written copy.
 

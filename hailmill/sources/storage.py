@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -64,6 +66,15 @@ class Storage:
         self._files.deleteOnExit(folder)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove that folder again at the end of the block."""
+        path = self.make_temporary_folder(parent)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._path(path), True)
+
     def _rename_over(self, origin: JavaObject, destination: JavaObject) -> None:
         """Only Hadoop's ``FileContext`` can swap a new file in for an old one in a single step."""
         jvm = self._spark._jvm

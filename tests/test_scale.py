@@ -5,8 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from hailmill.jobs.end_to_end import run_end_to_end
 from hailmill.plans import reports
+from hailmill.sources.lake import Lake
 from hailmill.sources.scratch import materialise, scratch_folder
+from hailmill.sources.storage import Storage
+from hailmill.streaming.ingest import Ingest
+from tests.made_up import land, trip
 
 READ_TRIPS_ONCE = [
     "cleaning_funnel",
@@ -57,6 +62,23 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared)
 
 
+def test_a_temporary_folder_goes_away_and_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "keep").write_text("")
+    with Storage(spark, str(tmp_path)).temporary_folder(str(tmp_path)) as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+    assert [path.name for path in tmp_path.iterdir()] == ["keep"]
+
+
+def test_a_lake_may_be_named_by_any_uri(spark, tmp_path):
+    root = tmp_path / "raw-data" / "fhvhv" / "año=1 (copy)"
+    for month in (1, 2):
+        land(Lake(spark, str(root)), 2024, month, [trip()])
+    lake = Lake(spark, f"file://{root}/")
+    Ingest(lake).run()
+    for _ in range(2):
+        assert run_end_to_end(lake).figures.first() == (2, 40.0, 20.0, 1)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
