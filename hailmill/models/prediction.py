@@ -1,125 +1,79 @@
-"""Predicting a trip's duration and whether it is tipped, from the trips of earlier years.
+"""Predicting a trip's duration and whether it is tipped, from the trips of earlier years."""
 
-Both models are ridge regressions over hashed features, so a zone or operator that was never seen
-needs no special case, and one that was rarely seen stays close to the average.
-"""
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from hailmill.functions import measure, named
 from hailmill.functions.clock import PICKUP_HOUR, PICKUP_WEEKDAY
 from hailmill.functions.text import OPERATOR
+from hailmill.models.linear import Features, fit_chance, fit_mean
 from hailmill.operators.profiling import DEFAULT_LIMITS
 from hailmill.periods import DEFAULT_YEARS
 from hailmill.schema import FARE, ROUTE
-from hailmill.sources.scratch import materialise
 
 FIRST_SCORED_YEAR = DEFAULT_YEARS[-1]
 
-_HASHED_FEATURES = 2**14
 _LONGEST_MINUTES = DEFAULT_LIMITS.max_seconds // 60
 _LEAST_CHANCE = 1e-4
-
-_DURATION_CATEGORIES = {
-    "pickup_zone": "pulocationid",
-    "hour_of_week": f"{PICKUP_HOUR} + IF({PICKUP_WEEKDAY} IN (1, 7), 24, 0)",
-    "distance_band": "floor(2 * log1p(trip_miles))",
-}
-_DURATION_NUMBERS = {"log_miles": "log1p(trip_miles)"}
-
-_TIP_CATEGORIES = {
-    "pickup_zone": "pulocationid",
-    "operator": OPERATOR,
-    "shared": "shared_request_flag IS TRUE",
-    "part_of_day": f"{PICKUP_HOUR} div 6",
-    "fare_band": f"floor(2 * log1p({FARE}))",
-}
-_TIP_NUMBERS = {"log_fare": f"log1p({FARE})"}
 _TIPPED = "(tips > 0) IS TRUE"
 
-
-def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
-    """Learn log minutes from distance, pickup zone and time; no model without trips.
-
-    Trips that seem to last for days are clock errors, and count as lasting six hours.
-    """
-    label = f"log1p(least(trip_duration_minutes, {_LONGEST_MINUTES}))"
-    numbers = {**_DURATION_NUMBERS, "label": label}
-    learner = LinearRegression(solver="l-bfgs")
-    return _fit(trips, _DURATION_CATEGORIES, numbers, learner, penalty=2)
-
-
-def fit_tip_model(trips: DataFrame) -> PipelineModel | None:
-    """Learn the chance of a tip from fare, operator, sharing, zone and time; none without trips."""
-    categories = {**_TIP_CATEGORIES, "label": f"double({_TIPPED})"}
-    return _fit(trips, categories, _TIP_NUMBERS, LogisticRegression(family="binomial"), penalty=12)
+# Ids and codes are folded into a fixed number of slots, so junk in them cannot swell a model.
+_PICKUP_ZONE = "pmod(pulocationid, 1024)"
+
+DURATION_FEATURES = Features(
+    categories={
+        "pickup_zone": _PICKUP_ZONE,
+        "hour_of_week": f"{PICKUP_HOUR} + IF({PICKUP_WEEKDAY} IN (1, 7), 24, 0)",
+        "distance_band": "floor(2 * log1p(trip_miles))",
+    },
+    numbers={"log_miles": "log1p(trip_miles)"},
+)
+TIP_FEATURES = Features(
+    categories={
+        "pickup_zone": _PICKUP_ZONE,
+        "operator": f"pmod(hash({OPERATOR}), 256)",
+        "shared": "int(shared_request_flag IS TRUE)",
+        "part_of_day": f"{PICKUP_HOUR} div 6",
+        "fare_band": f"floor(2 * log1p({FARE}))",
+    },
+    numbers={"log_fare": f"log1p({FARE})"},
+)
 
 
 def duration_prediction(trips: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """Actual and predicted minutes of the trips from ``first_scored_year`` on."""
-    model = fit_duration_model(trips.where(f"year < {first_scored_year:d}"))
-    later = trips.where(f"year >= {first_scored_year:d}")
-    if model is None:
-        scored = later.limit(0).selectExpr("*", "0D AS prediction")
-    else:
-        features = named(**_DURATION_CATEGORIES, **_DURATION_NUMBERS)
-        scored = model.transform(later.select("*", *features))
-    return scored.selectExpr(
+    """Actual and predicted minutes of the trips from ``first_scored_year`` on.
+
+    The model learns the logarithm of the minutes. Trips that seem to last for days are clock
+    errors, and count as lasting six hours. Without earlier trips there are no rows.
+    """
+    target = f"log1p(least(trip_duration_minutes, {_LONGEST_MINUTES}))"
+    earlier = trips.where(f"year < {first_scored_year:d}")
+    log_minutes = fit_mean(earlier, DURATION_FEATURES, target, penalty=2)
+    return _scored(trips, first_scored_year, log_minutes).selectExpr(
         "pickup_datetime",
         *ROUTE,
         "trip_miles",
         "trip_duration_minutes AS actual_minutes",
-        f"least(greatest(expm1(prediction), 0), {_LONGEST_MINUTES}) AS predicted_minutes",
+        f"least(greatest(expm1(score), 0), {_LONGEST_MINUTES}) AS predicted_minutes",
     )
 
 
 def tip_prediction(trips: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """Whether each trip from ``first_scored_year`` on was tipped, and the predicted chance."""
-    model = fit_tip_model(trips.where(f"year < {first_scored_year:d}"))
-    later = trips.where(f"year >= {first_scored_year:d}")
-    if model is None:
-        scored = later.limit(0).selectExpr("*", "0D AS chance")
-    else:
-        scored = model.transform(later.select("*", *named(**_TIP_CATEGORIES, **_TIP_NUMBERS)))
-        scored = scored.withColumn("chance", vector_to_array("probability")[1])
-    return scored.selectExpr(
+    """Whether each trip from ``first_scored_year`` on was tipped, and the predicted chance of it.
+
+    Without earlier trips there are no rows.
+    """
+    earlier = trips.where(f"year < {first_scored_year:d}")
+    chance = fit_chance(earlier, TIP_FEATURES, _TIPPED, penalty=12)
+    return _scored(trips, first_scored_year, chance).selectExpr(
         "pickup_datetime",
         "dropoff_datetime",
         *ROUTE,
         FARE,
         f"{_TIPPED} AS tipped",
-        f"least(greatest(chance, {_LEAST_CHANCE}D), 1 - {_LEAST_CHANCE}D) AS tip_probability",
+        f"least(greatest(score, {_LEAST_CHANCE}D), 1 - {_LEAST_CHANCE}D) AS tip_probability",
     )
 
 
-def _fit(
-    trips: DataFrame,
-    categories: dict[str, str],
-    numbers: dict[str, str],
-    learner: LinearRegression | LogisticRegression,
-    penalty: float,
-) -> PipelineModel | None:
-    """Fit to one weighted cell per combination of ``categories``, with its mean ``numbers``.
-
-    One of the columns is the ``label``. The ``penalty`` does not grow with the trips, so it fades
-    as they accumulate.
-    """
-    means = {name: f"avg({number})" for name, number in numbers.items()}
-    cells = trips.groupBy(*named(**categories)).agg(*named(weight="count(*)", **means))
-    cells = materialise(cells)
-    (total,) = measure(cells, trips="sum(weight)")
-    if total is None:
-        return None
-    hasher = FeatureHasher(
-        inputCols=[name for name in {**categories, **numbers} if name != "label"],
-        categoricalCols=[name for name in categories if name != "label"],
-        numFeatures=_HASHED_FEATURES,
-        outputCol="features",
-    )
-    learner.setParams(weightCol="weight", regParam=penalty / total, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hasher, learner]).fit(cells)
+def _scored(trips: DataFrame, first_year: int, model: str | None) -> DataFrame:
+    if model is None:
+        return trips.limit(0).selectExpr("*", "0D AS score")
+    return trips.where(f"year >= {first_year:d}").selectExpr("*", f"{model} AS score")
