@@ -101,7 +101,7 @@ def stream_raw_files(
 
 
 def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:
-    """Seed a lake from a table of raw trips, and return the months that this gave a file.
+    """Seed a lake from a Parquet table of raw trips, and return the months that this gave a file.
 
     A large month is written by many tasks, as a folder of parts. No existing file is overwritten.
     """
@@ -127,11 +127,11 @@ def _split_into_parts(raw: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:
         parts = math.ceil(rows / rows_per_part)
         spans.append(f"{100 * year + month}, array({total_parts}, {parts})")
         total_parts += parts
-    # The source partition spreads even identical rows, and is the same when a task is retried.
-    spread = "hash(spark_partition_id(), *)"
+    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
+    place = "hash(_metadata.file_name, _metadata.row_index) AS place"
     return (
-        raw.selectExpr("*", f"map({', '.join(spans)})[100 * year + month] AS span")
-        .selectExpr("* EXCEPT (span)", f"span[0] + pmod({spread}, span[1]) AS part")
+        raw.selectExpr("*", place, f"map({', '.join(spans)})[100 * year + month] AS span")
+        .selectExpr("* EXCEPT (place, span)", "span[0] + pmod(place, span[1]) AS part")
         .repartitionById(total_parts, "part")
         .drop("part")
     )

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hailmill.errors import SPARK_ERRORS
@@ -11,12 +12,12 @@ from hailmill.jobs.cleaning import backfill, clean_month, clean_months
 from hailmill.jobs.isolation import run_isolating_failures
 from hailmill.periods import Month
 from hailmill.schema import CLEAN_TYPES, RAW_TYPES
+from hailmill.sources.inputs import read_table
 from hailmill.sources.raw_files import export_monthly_files, scan_raw_months
 from tests.comparing import assert_same_rows
 from tests.made_up import (
     EARLY_LAYOUT,
     RECENT_LAYOUT,
-    awkward_trips,
     boundary_trips,
     damage_rows,
     data_files,
@@ -130,8 +131,16 @@ def test_the_quarantine_follows_the_latest_file(lake):
     assert rows_by_month(lake.rejected_trips) == {}
 
 
-def test_exported_files_read_back_whole_and_are_never_overwritten(spark, lake):
-    raw = frame(spark, awkward_trips(50, [(2023, 12), (2024, 1)], seed=6))
+def test_a_month_of_nothing_but_copies_is_exported_in_even_parts(spark, lake, tmp_path):
+    copies = frame(spark, [trip()]).selectExpr("*", "explode(sequence(1, 150000)) AS copy")
+    copies.drop("copy").write.parquet(f"{tmp_path}/copies")
+    export_monthly_files(spark.read.parquet(f"{tmp_path}/copies"), lake)
+    sizes = [pq.read_metadata(path).num_rows for path, _ in data_files(lake.raw_folder)]
+    assert sum(sizes) == 150_000 and max(sizes) < 55_000
+
+
+def test_exported_files_read_back_whole_and_are_never_overwritten(spark, lake, awkward_dir):
+    raw = read_table(spark, awkward_dir, "raw_trips")
     months = export_monthly_files(raw, lake)
     with pytest.raises(FileExistsError):
         export_monthly_files(raw, lake)
