@@ -1,5 +1,7 @@
 """Every report that SQL can state is held against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hailmill.plans import equivalent_sql, reports
@@ -9,10 +11,24 @@ from tests.made_up import write_tables
 STATED_IN_SQL = {name: report for name, report in reports().items() if equivalent_sql(report)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' reports, run several at a time, as one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return STATED_IN_SQL[name](spark, data_dir).toArrow()
+
+    tests = [t.callspec.params for t in request.session.items if "results" in t.fixturenames]
+    cases = [(test["name"], request.getfixturevalue(test["data_dir"])) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_report_equals_its_sql(spark, name, data_dir):
-    report = STATED_IN_SQL[name]
-    assert_same_rows(report(spark, data_dir), sql_result(equivalent_sql(report), data_dir))
+def test_report_equals_its_sql(results, name, data_dir):
+    expected = sql_result(equivalent_sql(STATED_IN_SQL[name]), data_dir)
+    assert_same_rows(results[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(reports().keys() - STATED_IN_SQL.keys()))
