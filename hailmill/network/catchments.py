@@ -34,13 +34,13 @@ def _cycle_of_each(zones: DataFrame) -> DataFrame:
     doubles how far ``ahead`` a zone has looked and notes the ``lowest`` zone on the way, so a chain
     of a million zones takes twenty passes.
     """
+
+    def with_onward(walks: DataFrame) -> DataFrame:
+        return walks.join(walks.toDF("ahead", "further", "lowest_ahead"), "ahead")
+
     walks = zones.selectExpr("zone", "coalesce(top_destination, zone) AS ahead", "zone AS lowest")
-    for _ in range(zones.count().bit_length() + 1):
-        onward = walks.toDF("ahead", "further", "cycle")
-        walks = materialise(
-            walks.join(onward, "ahead").selectExpr(
-                "zone", "further AS ahead", "least(lowest, cycle) AS lowest", "cycle"
-            )
-        )
-        labels, walks = walks.select("zone", "cycle"), walks.drop("cycle")
-    return labels
+    for _ in range(zones.count().bit_length()):
+        doubled = ("zone", "further AS ahead", "least(lowest, lowest_ahead) AS lowest")
+        walks = materialise(with_onward(walks).selectExpr(*doubled))
+    # Walks are now longer than any chain, so the zone ahead is on the cycle and has seen all of it.
+    return with_onward(walks).selectExpr("zone", "lowest_ahead AS cycle")

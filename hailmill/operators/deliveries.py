@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame
 from hailmill.functions import named
 from hailmill.operators.joins import Lookup
 from hailmill.operators.layouts import pad
-from hailmill.periods import Month, in_months
+from hailmill.periods import Month, in_months, months_in
 from hailmill.schema import FILE, FILE_TYPES, RAW_TYPES
-from hailmill.sources.frames import small_frame
+from hailmill.sources.scratch import materialise
 
 DELIVERY_TYPES = {**FILE_TYPES, "delivered_at": "timestamp_ntz"}
 
+# Inside a struct, the null of a first version matches itself in a join.
+_VERSION_KEY = "struct(delivered_at) AS version"
+
 Versions = Mapping[Month, datetime | None]
 """The ``delivered_at`` of one version of each month."""
 
@@ -62,22 +65,14 @@ def redelivery_diff(raw: DataFrame, redelivered: DataFrame) -> DataFrame:
     Versions are compared as multisets by counting each distinct row on both sides. That takes one
     shuffle, of the redelivered months only, and no join between trips.
     """
-    successions, latest = [], {}
-    for year, month, at in sorted(redelivered.select(*DELIVERY_TYPES).distinct().collect()):
-        successions.append((year, month, latest.get((year, month), datetime.min), at, False))
-        successions.append((year, month, at, at, True))
-        latest[year, month] = at
-    roles = small_frame(
-        raw.sparkSession,
-        successions,
-        {**FILE_TYPES, "version": "timestamp_ntz", **DELIVERY_TYPES, "is_new": "boolean"},
-    )
-    versions = all_versions(raw.where(in_months(latest)), redelivered).selectExpr(
-        *FILE, f"coalesce(delivered_at, {_moment(datetime.min)}) AS version", *RAW_TYPES
-    )
+    successors = materialise(_successors(redelivered))
+    versions = all_versions(raw.where(in_months(months_in(successors))), redelivered)
+    sides = "stack(2, version.delivered_at, true, successor, false) AS (delivered_at, is_new)"
     rows = (
-        Lookup(roles, [*FILE, "version"])
-        .attach_to(versions, "inner")
+        Lookup(successors, [*FILE, "version"])
+        .attach_to(versions.selectExpr(*FILE, _VERSION_KEY, *RAW_TYPES))
+        .selectExpr("*", sides)
+        .where("delivered_at IS NOT NULL")
         .groupBy(*DELIVERY_TYPES, *RAW_TYPES)
         .agg(*named(before="count_if(NOT is_new)", now="count_if(is_new)"))
     )
@@ -92,5 +87,13 @@ def redelivery_diff(raw: DataFrame, redelivered: DataFrame) -> DataFrame:
     )
 
 
+def _successors(redelivered: DataFrame) -> DataFrame:
+    """Each ``version`` of a redelivered month, and the time of the delivery that replaces it."""
+    deliveries = redelivered.select(*DELIVERY_TYPES).distinct()
+    with_first = deliveries.selectExpr(*FILE, "explode(array(NULL, delivered_at)) AS delivered_at")
+    successor = "lead(delivered_at) OVER (PARTITION BY year, month ORDER BY delivered_at)"
+    return with_first.distinct().selectExpr(*FILE, _VERSION_KEY, f"{successor} AS successor")
+
+
 def _moment(value: datetime | None) -> str:
     return f"TIMESTAMP_NTZ '{value.isoformat()}'" if value else "CAST(NULL AS timestamp_ntz)"

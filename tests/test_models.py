@@ -194,6 +194,14 @@ def test_planted_faults_get_the_top_scores_and_the_right_suspect(spark):
     assert [row["suspect_column"] for row in scored if row["is_anomaly"]] == list(faults)
 
 
+def test_impossible_speeds_and_durations_are_flagged_but_few_trips_are(spark, sample_dir):
+    scored = reports.trip_anomaly_scores(spark, sample_dir).toPandas()
+    hours = scored.trip_duration_minutes / 60
+    impossible = (scored.trip_miles > 200 * hours) | ((hours > 6) & (scored.trip_miles < 30))
+    assert scored.is_anomaly[impossible].mean() > 0.9
+    assert scored.is_anomaly.mean() < 0.02
+
+
 def test_every_trip_gets_a_finite_score(spark, data_dir):
     scores = reports.trip_anomaly_scores(spark, data_dir).toPandas().anomaly_score
     assert len(scores) == len(clean_table(data_dir))
