@@ -15,12 +15,13 @@ from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import STAGES, run_end_to_end
 from hailmill.jobs.landing import LandingJob
 from hailmill.jobs.reconciliation import publication_check
+from hailmill.operators.deliveries import all_versions
 from hailmill.operators.display import with_headings
 from hailmill.operators.insights import SATURDAY_SUNDAY
 from hailmill.operators.landing import MIN_FILE_BYTES, landing_audit, partition_manifest
 from hailmill.periods import DEFAULT_DATASET, DEFAULT_YEARS, Month, months_of
 from hailmill.session import build_session
-from hailmill.sources.inputs import read_table
+from hailmill.sources.inputs import read_table, stream_table
 from hailmill.sources.lake import Lake
 from hailmill.sources.raw_files import export_monthly_files, list_raw_files, stream_raw_files
 from hailmill.sources.scratch import materialise
@@ -28,8 +29,9 @@ from hailmill.streaming.distinct import DistinctTrips
 from hailmill.streaming.ingest import Ingest
 from hailmill.streaming.lateness import LateTrips
 from hailmill.streaming.quality import QualityMonitor
+from hailmill.streaming.redelivery import Redeliveries
 from hailmill.streaming.spells import BusySpells
-from hailmill.streaming.totals import HourlyPatterns, SlidingRevenue
+from hailmill.streaming.totals import BoroughDemand, HourlyPatterns, SlidingRevenue
 
 Options = argparse.Namespace
 
@@ -40,10 +42,12 @@ _STREAMS = {
         Ingest,
         QualityMonitor,
         HourlyPatterns,
+        BoroughDemand,
         SlidingRevenue,
         DistinctTrips,
         BusySpells,
         LateTrips,
+        Redeliveries,
     )
 }
 _PAGES = {
@@ -151,8 +155,17 @@ def _check(options: Options) -> bool:
 
 def _stream(options: Options) -> None:
     """Apply new raw files to a stream job."""
-    job = _STREAMS[options.job](_lake(options))
-    raw = stream_raw_files(job.lake, options.files_per_batch)
+    kind, size = _STREAMS[options.job], options.files_per_batch
+    if kind in (BoroughDemand, Redeliveries) and not options.data:
+        raise SystemExit(f"{options.job} needs --data")
+    lake = _lake(options)
+    if kind is BoroughDemand:
+        job = BoroughDemand(lake, zones=read_table(lake.spark, options.data, "zones"))
+    else:
+        job = kind(lake)
+    raw = stream_raw_files(lake, size)
+    if kind is Redeliveries:
+        raw = all_versions(raw, stream_table(lake.spark, options.data, "redelivered_trips", size))
     if options.every:
         job.follow(raw, options.every).awaitTermination()
     else:
@@ -222,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, lake)
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--data", help="folder with the zone list or the redelivered trips")
     stream.add_argument("--files-per-batch", type=int, default=5)
     stream.add_argument("--every", help="keep running, with a batch every '10 minutes' or so")
 

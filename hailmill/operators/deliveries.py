@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hailmill.functions import named
 from hailmill.operators.joins import Lookup
-from hailmill.operators.layouts import pad
+from hailmill.operators.layouts import stack
 from hailmill.periods import Month, in_months, months_in
 from hailmill.schema import FILE, FILE_TYPES, RAW_TYPES
 from hailmill.sources.scratch import materialise
@@ -29,7 +29,7 @@ Versions = Mapping[Month, datetime | None]
 
 def all_versions(raw: DataFrame, redelivered: DataFrame) -> DataFrame:
     """First versions and later deliveries in one frame."""
-    return pad(raw, DELIVERY_TYPES).unionByName(redelivered)
+    return stack([raw, redelivered])
 
 
 def newest_versions(deliveries: DataFrame) -> Versions:

@@ -18,10 +18,11 @@ class Ingest(StreamJob):
     """Appends each new file's clean trips to the same table that the batch jobs use.
 
     A month may come in several part files and span batches. Months that a batch job has already
-    published whole, which their quality report shows, are left alone.
+    published whole, which their quality report shows, are left alone: their files are not opened.
 
     A stream has one layout, so it takes a column that a file lacks for a column of nulls. It stops
-    at a file that it cannot read, and goes on from there once that file has been replaced.
+    at a file that it cannot read, and goes on once that file has been replaced or, if it merely
+    has another layout, once the cleaning job has published its month.
     """
 
     name = "ingest"
@@ -31,11 +32,10 @@ class Ingest(StreamJob):
         return self.catch_up(stream_raw_files(self.lake, files_per_batch, layout))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return pad(clean_trips(retype(raw), self.rules), CLEAN_TYPES)
+        return pad(clean_trips(retype(self._unpublished(raw)), self.rules), CLEAN_TYPES)
 
     def apply(self, batch: MicroBatch) -> None:
-        published = in_months(self.lake.quality_reports.periods())
-        batch.append_to(self.lake.clean_trips, batch.rows.where(f"NOT {published}"))
+        batch.append_to(self.lake.clean_trips, self._unpublished(batch.rows))
 
     def result(self) -> DataFrame:
         """Control totals of each month in the clean table."""
@@ -51,3 +51,6 @@ class Ingest(StreamJob):
                 )
             )
         )
+
+    def _unpublished(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {in_months(self.lake.quality_reports.periods())}")

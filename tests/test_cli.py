@@ -3,6 +3,7 @@
 import pytest
 
 from hailmill.cli import main
+from tests.made_up import land, trip
 
 
 @pytest.fixture
@@ -34,6 +35,16 @@ def test_from_seeding_to_the_dashboard(run):
     assert "stale" in run("check LAKE", status=1)
 
 
+@pytest.mark.parametrize(
+    ("job", "sign"), [("borough-demand", "North"), ("redeliveries", "02:30:00.000001")]
+)
+def test_streams_that_need_an_input_table(run, lake, job, sign):
+    land(lake, 2024, 1, [trip()])
+    with pytest.raises(SystemExit, match="needs --data"):
+        run(f"stream {job} LAKE")
+    assert sign in run(f"stream {job} LAKE DATA")
+
+
 def test_landing_one_batch(run):
     assert "next_index=4" in run("land LAKE DATA --start 1 --batch-size 3 --batches 1")
 

@@ -25,6 +25,7 @@ from hailmill.streaming.totals import BoroughDemand, HourlyPatterns, SlidingReve
 from tests.comparing import assert_same_rows, sql_result
 from tests.made_up import (
     DELIVERED_TYPES,
+    EARLY_LAYOUT,
     RECENT_LAYOUT,
     TRIP_TYPES,
     at,
@@ -113,6 +114,19 @@ def test_ingest_finishes_a_batch_that_was_half_published(lake):
     assert sorted(row.month for row in lake.clean_trips.read().collect()) == [1, 2, 3]
 
 
+def test_ingest_stops_at_files_it_cannot_read_until_they_are_dealt_with(lake):
+    land(lake, 2024, 1, [trip()])
+    land(lake, 2024, 2, [trip(airport_fee=None)], EARLY_LAYOUT)
+    # Spoiled on purpose.
+    land(lake, 2024, 3, []).write_text("<html>Access denied</html>")
+    for remedy in (lambda: land(lake, 2024, 3, [trip()]), lambda: clean_month(lake, 2024, 2)):
+        with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+            Ingest(lake).run()
+        remedy()
+    Ingest(lake).run()
+    assert sorted(row.month for row in lake.clean_trips.read().collect()) == [1, 2, 3]
+
+
 def test_ingest_and_the_batch_job_share_the_clean_table(lake):
     land(lake, 2024, 1, [trip()])
     clean_month(lake, 2024, 1)
