@@ -1,4 +1,6 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where data is kept.
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. The few that use an intermediate result twice write it to scratch space when called.
 
 Parameters named ``raw`` take uncleaned trips and those named ``trips`` take the output of
 ``cleaning.clean_trips``. Both carry ``year`` and ``month``: the file that a row came in.

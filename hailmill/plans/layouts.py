@@ -7,7 +7,7 @@ from hailmill.operators.cleaning import clean_trips
 from hailmill.operators.metrics import trip_summary
 from hailmill.plans.sql_parts import IS_CLEAN, SECONDS, SUMMARY_MEASURES, filed, filled
 from hailmill.schema import CONFORMED_TYPES, FILE
-from hailmill.sources.inputs import DECLARED_TYPES, LAYOUT_TABLES, read_as_stored, read_table
+from hailmill.sources.inputs import LAYOUT_TABLES, read_as_stored, read_table
 
 
 def _each_layout(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -39,9 +39,9 @@ SELECT 'early_trips' AS source_table, * REPLACE (
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent, extra and retyped columns of the older and the newer files."""
-    names = ("early_trips", "recent_trips")
-    tables = {name: read_as_stored(spark, data_dir, name) for name in names}
-    return layouts.layout_drift(tables, DECLARED_TYPES["raw_trips"])
+    tables = {name: read_as_stored(spark, data_dir, name) for name in LAYOUT_TABLES}
+    expected = dict(tables.pop("raw_trips").dtypes)
+    return layouts.layout_drift(tables, expected)
 
 
 def _columns_sql(table: str) -> str:

@@ -7,6 +7,8 @@ these ``year`` and ``month``.
 from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.schema import RAW_TYPES, ddl
+from hailmill.sources.raw_files import stream_files
+from hailmill.sources.storage import Storage
 
 _FILED_UNDER = {"file_year": "int", "file_month": "int"}
 _LIBRARY_NAMES = {"file_year": "year", "file_month": "month"}
@@ -55,10 +57,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files. By default a batch has one file for each core."""
-    return (
-        spark.readStream.schema(ddl(DECLARED_TYPES[name]))
-        .option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
-        # Written as a glob, the path may be a single file as well as a folder.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-        .withColumnsRenamed(_LIBRARY_NAMES)
-    )
+    path = f"{data_dir}/{name}.parquet"
+    if not Storage(spark, path).is_folder(path):
+        # A stream takes a single file only when it is written as a glob.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    rows = stream_files(spark, path, DECLARED_TYPES[name], files_per_batch)
+    return rows.withColumnsRenamed(_LIBRARY_NAMES)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.errors import SPARK_ERRORS, describe
 from hailmill.periods import Month
@@ -94,10 +94,15 @@ def stream_raw_files(
 
     ``layout`` also fits files that lack some of its columns or store them in narrower types.
     """
+    files = f"{lake.raw_folder}/{_MONTHLY_FILES}"
+    return _with_period(stream_files(lake.spark, files, layout, files_per_batch), lake)
+
+
+def stream_files(spark: SparkSession, path: str, types: Types, files_per_batch: int) -> DataFrame:
+    """The Parquet files of a folder or glob as a stream that passes over none of them."""
     # A copied file may keep a modification time from years ago, and is new all the same.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_STRICT}
-    reader = lake.spark.readStream.schema(ddl(layout)).options(**options)
-    return _with_period(reader.parquet(f"{lake.raw_folder}/{_MONTHLY_FILES}"), lake)
+    return spark.readStream.schema(ddl(types)).options(**options).parquet(path)
 
 
 def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:

@@ -23,6 +23,10 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether ``path``, which must exist, is a folder."""
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
@@ -49,10 +53,12 @@ class Storage:
             self._files.mkdirs(destination.getParent())
             if not self._files.rename(origin, destination):
                 raise OSError(f"could not move {source} to {target}")
-        elif replace:
+        elif not replace:
+            raise FileExistsError(target)
+        elif self._settings.get(f"fs.AbstractFileSystem.{self._files.getUri().getScheme()}.impl"):
             self._rename_over(origin, destination)
         else:
-            raise FileExistsError(target)
+            self._copy_over(origin, destination)
 
     def write_empty_file(self, path: str) -> None:
         """Write a file without content."""
@@ -84,3 +90,8 @@ class Storage:
         contexts = getattr(jvm, f"{_HADOOP}.FileContext")
         context = contexts.getFileContext(self._files.getUri(), self._settings)
         context.rename(origin, destination, overwrite)
+
+    def _copy_over(self, origin: JavaObject, destination: JavaObject) -> None:
+        """For file systems without a ``FileContext``: overwrite the old file in place."""
+        tools = getattr(self._spark._jvm, f"{_HADOOP}.FileUtil")
+        tools.copy(self._files, origin, self._files, destination, False, True, self._settings)

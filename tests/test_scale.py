@@ -69,6 +69,20 @@ def test_a_temporary_folder_goes_away_and_takes_nothing_else_with_it(spark, tmp_
     assert [path.name for path in tmp_path.iterdir()] == ["keep"]
 
 
+@pytest.mark.parametrize("can_swap", [True, False])
+def test_a_file_is_replaced_only_on_request(spark, tmp_path, can_swap):
+    session, new, old = spark.newSession(), tmp_path / "new", tmp_path / "old"
+    if not can_swap:
+        session.conf.set("fs.AbstractFileSystem.file.impl", "")
+    new.write_text("new")
+    old.write_text("old")
+    storage = Storage(session, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        storage.move(str(new), str(old))
+    storage.move(str(new), str(old), replace=True)
+    assert old.read_text() == "new"
+
+
 def test_a_lake_may_be_named_by_any_uri(spark, tmp_path):
     root = tmp_path / "raw-data" / "fhvhv" / "año=1 (copy)"
     for month in (1, 2):

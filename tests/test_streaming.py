@@ -12,6 +12,7 @@ from hailmill.periods import Month
 from hailmill.plans import streams
 from hailmill.plans.starts import zone_list
 from hailmill.schema import RAW_TYPES, ddl
+from hailmill.sources.inputs import read_as_stored, stream_table
 from hailmill.sources.raw_files import stream_raw_files
 from hailmill.sources.storage import Storage
 from hailmill.sources.tables import PartitionedTable
@@ -204,6 +205,14 @@ def test_the_newest_version_wins_in_any_order(lake):
     ]
 
 
+def test_a_partitioned_table_streams_with_its_partition_columns(lake, awkward_dir, tmp_path):
+    table = read_as_stored(lake.spark, awkward_dir, "raw_trips")
+    table.write.partitionBy("file_year").parquet(f"{tmp_path}/raw_trips.parquet")
+    job = HourlyPatterns(lake)
+    job.catch_up(stream_table(lake.spark, str(tmp_path), "raw_trips", files_per_batch=4))
+    assert_same_rows(job.result(), sql_result(streams.STREAM_HOURLY_PATTERNS_SQL, awkward_dir))
+
+
 def test_a_followed_stream_keeps_its_table_current(lake):
     job, inbox = HourlyPatterns(lake), Inbox(lake)
     query = job.follow(inbox.receive([trip(fare=10.0)]), every="0 seconds")
