@@ -2,6 +2,7 @@
 
 Neither pairs trips with each other. Both sweep over events inside short blocks of the clock, so a
 task's share of the work is limited by the length of a block and not by how busy a zone or day is.
+The block leads each window's keys, as Spark sorts fastest when the first key has many values.
 """
 
 from collections.abc import Sequence
@@ -26,14 +27,14 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         .agg(*named(net="sum(change)", pickups="count_if(change > 0)"))
         .selectExpr(
             "CAST(at AS date) AS pickup_date",
-            "hour(at) * 60 + minute(at) AS minute",
+            f"floor({whole_seconds('at')} / 60) AS minute",
             "net",
             "pickups",
             "IF(pickups > 0, net, NULL) AS peak",
             "at AS peak_at",
         )
     )
-    minutes = _fold_stretches(instants, ["pickup_date", "minute"], "peak_at")
+    minutes = _fold_stretches(instants, ["minute", "pickup_date"], "peak_at")
     dates = _fold_stretches(minutes, ["pickup_date"], "minute")
     return dates.selectExpr(
         "pickup_date",
@@ -65,7 +66,7 @@ def dropoff_to_next_pickup(trips: DataFrame, horizon_seconds: int = 3600) -> Dat
         "*", f"explode(sequence({first_block}, floor(second / {block}))) AS block"
     )
     # Going back in time with dropoffs first, a pickup in the same second has not been seen yet.
-    later = "PARTITION BY zone, block ORDER BY second DESC, is_pickup ROWS UNBOUNDED PRECEDING"
+    later = "PARTITION BY block, zone ORDER BY second DESC, is_pickup ROWS UNBOUNDED PRECEDING"
     gaps = placed.selectExpr(
         "*", f"min(IF(is_pickup, second, NULL)) OVER ({later}) - second AS gap"
     ).where("NOT is_pickup")

@@ -17,12 +17,15 @@ from hailmill.streaming.job import MicroBatch, StreamJob
 
 _TYPES = {**CLEAN_TYPES, "digest": "binary", "pickup_period": "int"}
 
+# The digest alone would do, but rows that stay in time order sort and compress much better.
+_KEY = ["pickup_datetime", "digest"]
+
 
 class DistinctTrips(StreamJob):
     """Appends the clean trips whose digest the table does not hold yet.
 
     The table is the memory, so no state grows with the history. Copies share their pickup, so a
-    batch reads just the digest column of the pickup months that it touches.
+    batch reads just the key columns of the pickup months that it touches.
     """
 
     name = "distinct-trips"
@@ -38,8 +41,8 @@ class DistinctTrips(StreamJob):
 
     def apply(self, batch: MicroBatch) -> None:
         arrivals = with_digest(batch.rows)
-        first_copies = top_per_group(arrivals, ["digest"], "year, month", 1, "copy").drop("copy")
-        new = first_copies.join(self._known_digests(batch.rows), "digest", "left_anti")
+        first_copies = top_per_group(arrivals, _KEY, "year, month", 1, "copy").drop("copy")
+        new = first_copies.join(self._known_trips(batch.rows), _KEY, "left_anti")
         rows = pad(clean_trips(new, self.rules), _TYPES)
         batch.append_to(self.trips, rows.hint("rebalance", "pickup_period"))
 
@@ -57,8 +60,8 @@ class DistinctTrips(StreamJob):
             )
         )
 
-    def _known_digests(self, arrivals: DataFrame) -> DataFrame:
+    def _known_trips(self, arrivals: DataFrame) -> DataFrame:
         periods = set(self.trips.partitions())
         if periods:
             periods &= set(map(tuple, arrivals.select("pickup_period").distinct().collect()))
-        return self.trips.read(periods).select("digest")
+        return self.trips.read(periods).select(*_KEY)
