@@ -10,8 +10,6 @@ from hailmill.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_TINY_BYTES = 512 * 1024
-
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the cluster's shared folder, kept until the application ends."""
@@ -29,14 +27,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and continue from a written copy.
 
     The copy survives lost executors and ends the lineage. Unlike a checkpoint it also tells the
-    optimiser its true size, which keeps the join plans of an iteration sensible. A copy that turns
-    out tiny is marked as one partition, so that what follows is planned without shuffles.
+    optimiser its true size, which keeps the join plans of an iteration sensible.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.mode("append").parquet(folder)
-    copy = spark.read.schema(frame.schema).parquet(folder)
-    return copy.coalesce(1) if Storage(spark, folder).size(folder) <= _TINY_BYTES else copy
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
