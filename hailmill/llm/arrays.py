@@ -97,7 +97,9 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-case words between white space in all texts, and each text's offsets among them."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow peeks one character past a closing space, so the last text needs a valid one after it.
+    guarded = pc.utf8_lower(pa.concat_arrays([texts, pa.array(["."], texts.type)]))
+    parts = pc.utf8_split_whitespace(guarded[:-1])
     words = parts.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     offsets = offsets_of(filled)[parts.offsets.to_numpy()]

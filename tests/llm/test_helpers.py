@@ -24,6 +24,12 @@ def test_words_are_those_of_python_and_hash_alike_wherever_they_stand(texts):
     assert len(set(alone)) == len(set(listed))
 
 
+def test_a_closing_space_is_dropped_whatever_lies_in_freed_memory():
+    for size in range(1, 200):
+        pc.binary_repeat(pa.array([b"\xff"]), 2 * size)
+        assert arrays.split_words(pa.array(["a" * size + " "]))[0].to_pylist() == ["a" * size]
+
+
 def test_slices_keep_texts_whole_and_in_order():
     texts = ["ab", "", "c" * 9, "de", "fg", "h", ""]
     parts = [part.to_pylist() for part in arrays.slices(pa.array(texts), limit=4)]
