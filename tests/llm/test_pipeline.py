@@ -1,5 +1,7 @@
 """The corpus pipeline: each stage's decisions take effect, also on odd and empty input."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -44,9 +46,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["near_duplicates"] == ids["secrets"] == {*range(90), 202}
     (masked,) = set(results["secrets"]) - set(results["near_duplicates"])
     assert masked.text.endswith("password=<SECRET>") and masked.n_chars == len(masked.text)
-    assert ids["secrets"] - ids["mixing"] < set(range(70)) and len(ids["mixing"]) < 70
+    # The weights are 46, 11 and 10, and the hot source opens the second period with three slots.
+    mixed = Counter(row.source for row in results["mixing"])
+    assert ids["mixing"] < ids["secrets"] and mixed == {"hot": 49, "small0": 11, "small1": 10}
     assert ids["packing"] == ids["mixing"]
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ids["mixing"]
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(results["packing"])
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd rows", "no rows"])
