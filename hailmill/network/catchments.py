@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hailmill.functions import named
 from hailmill.network.links import route_counts, zone_counts
 from hailmill.operators.ranking import top_per_group
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import Iteration, materialise
 
 
 def zone_catchments(trips: DataFrame) -> DataFrame:
@@ -39,8 +39,9 @@ def _cycle_of_each(zones: DataFrame) -> DataFrame:
         return walks.join(walks.toDF("ahead", "further", "lowest_ahead"), "ahead")
 
     walks = zones.selectExpr("zone", "coalesce(top_destination, zone) AS ahead", "zone AS lowest")
+    iteration = Iteration()
     for _ in range(zones.count().bit_length()):
         doubled = ("zone", "further AS ahead", "least(lowest, lowest_ahead) AS lowest")
-        walks = materialise(with_onward(walks).selectExpr(*doubled))
+        walks = iteration.advance(with_onward(walks).selectExpr(*doubled))
     # Walks are now longer than any chain, so the zone ahead is on the cycle and has seen all of it.
     return with_onward(walks).selectExpr("zone", "lowest_ahead AS cycle")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailmill.functions import measure, named
 from hailmill.network.links import route_counts, zone_counts
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import Iteration, materialise
 
 _STEPS_PER_WRITE = 8
 
@@ -27,11 +27,12 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     moves = materialise(_transitions(routes, zones, damping, share))
 
     visits = moves.where("origin IS NULL").selectExpr("destination AS zone", "chance AS visits")
+    iteration = Iteration()
     # Every step shrinks the error by the damping factor at least, which limits how many are needed.
     for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_WRITE)):
         for _ in range(_STEPS_PER_WRITE):
             visits = _step(visits, moves)
-        visits = materialise(visits)
+        visits = iteration.advance(visits)
         totals = measure(
             visits, moved="sum(abs(visits - before))", in_zones="sum(nvl2(zone, visits, 0))"
         )

@@ -7,7 +7,7 @@ from hailmill.functions import named
 from hailmill.functions.clock import TRIP_SECONDS
 from hailmill.operators.ranking import lower_median, ranked_values
 from hailmill.schema import ROUTE
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import Iteration, materialise
 
 
 def travel_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -30,7 +30,7 @@ def fastest_zone_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -
     paths = zones.where("service_zone = 'Airport'").selectExpr(
         "location_id AS airport_id", "location_id", "0L AS total_seconds", "0 AS legs"
     )
-    length, improved = 0, True
+    iteration, length, improved = Iteration(), 0, True
     while improved:
         extended = (
             paths.where(f"legs = {length}")
@@ -44,6 +44,6 @@ def fastest_zone_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -
             .select("airport_id", "location_id", "best.*")
         )
         length += 1
-        paths = materialise(best)
+        paths = iteration.advance(best)
         improved = not paths.where(f"legs = {length}").isEmpty()
     return paths

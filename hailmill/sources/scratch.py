@@ -2,25 +2,24 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailmill.sources.storage import Storage
+from hailmill.sources.storage import Storage, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the cluster's shared folder, kept until the application ends."""
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder in the cluster's shared folder."""
     shared = _shared_folder(spark)
-    return Storage(spark, shared).make_temporary_folder(shared)
+    return Storage(spark, shared).temporary_folder(shared)
 
 
-def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A scratch folder that is kept only until the end of the block."""
-    shared = _shared_folder(spark)
-    return Storage(spark, shared).temporary_folder(shared)
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a temporary folder that is kept until the application ends."""
+    return temporary_folder(spark).path
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -29,10 +28,22 @@ def materialise(frame: DataFrame) -> DataFrame:
     The copy survives lost executors and ends the lineage. Unlike a checkpoint it also tells the
     optimiser its true size, which keeps the join plans of an iteration sensible.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+class Iteration:
+    """The state of a loop, of which only the latest copy takes up space."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Materialise ``state`` and remove the copy that it replaces."""
+        replaced, self._latest = self._latest, temporary_folder(state.sparkSession)
+        copy = _written(state, self._latest.path)
+        if replaced:
+            replaced.remove()
+        return copy
 
 
 @contextmanager
@@ -45,6 +56,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,8 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,6 +8,30 @@ from pyspark.sql import SparkSession
 _HADOOP = "org.apache.hadoop.fs"
 
 
+class TemporaryFolder:
+    """A folder with a new name, which goes away at the latest when the Spark application ends.
+
+    In a ``with`` statement it gives its path, and is removed at the end of the block.
+    """
+
+    def __init__(self, files: JavaObject, as_path: JavaObject, parent: str):
+        self.path = f"{parent}/hailmill-{uuid.uuid4().hex}"
+        self._files, self._folder = files, as_path(self.path)
+        files.mkdirs(self._folder)
+        files.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+
 class Storage:
     """The Hadoop file system that holds ``location``: a local disk, HDFS or an object store."""
 
@@ -64,22 +86,9 @@ class Storage:
         """Write a file without content."""
         self._files.create(self._path(path)).close()
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Create a folder with a new name, which goes away when the Spark application ends."""
-        path = f"{parent}/hailmill-{uuid.uuid4().hex}"
-        folder = self._path(path)
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return path
-
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Create a folder with a new name, and remove that folder again at the end of the block."""
-        path = self.make_temporary_folder(parent)
-        try:
-            yield path
-        finally:
-            self._files.delete(self._path(path), True)
+    def temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Create a temporary folder under ``parent``."""
+        return TemporaryFolder(self._files, self._path, parent)
 
     def _rename_over(self, origin: JavaObject, destination: JavaObject) -> None:
         """Only Hadoop's ``FileContext`` can swap a new file in for an old one in a single step."""

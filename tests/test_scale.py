@@ -8,7 +8,7 @@ import pytest
 from hailmill.jobs.end_to_end import run_end_to_end
 from hailmill.plans import reports
 from hailmill.sources.lake import Lake
-from hailmill.sources.scratch import materialise, scratch_folder
+from hailmill.sources.scratch import Iteration, materialise, scratch_folder
 from hailmill.sources.storage import Storage
 from hailmill.streaming.ingest import Ingest
 from tests.made_up import land, trip
@@ -99,9 +99,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_only_a_tiny_copy_is_kept_in_one_partition(spark):
-    def partitions(rows):
-        copy = materialise(spark.range(rows, numPartitions=4).selectExpr("xxhash64(id) AS x"))
-        return copy.selectExpr("spark_partition_id()").distinct().count()
+def test_even_a_tiny_copy_keeps_its_partitions(spark):
+    copy = materialise(spark.range(100, numPartitions=4))
+    assert copy.selectExpr("spark_partition_id()").distinct().count() > 1
 
-    assert partitions(100) == 1 < partitions(500_000)
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iteration = Iteration()
+    first = iteration.advance(spark.range(3))
+    replaced = first.inputFiles()[0]
+    second = iteration.advance(first.selectExpr("id + 1 AS id"))
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+    assert not Storage(spark, replaced).exists(replaced)
