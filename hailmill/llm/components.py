@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hailmill.llm.frames import aggregate, with_group_totals
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import Iteration
 
 _BOTH_WAYS = "inline(array(struct(node, root), struct(root AS node, node AS root)))"
 
@@ -37,7 +37,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has the same columns, with ``root < node``. The steps needed grow only with the
     logarithm of a component's size, and no step gathers a node's neighbours in one task.
     """
-    edges = materialise(edges.distinct())
+    whole_steps, half_steps = Iteration(), Iteration()
+    edges = whole_steps.advance(edges.distinct())
     while not _only_stars(edges):
-        edges = materialise(_small_star(materialise(_large_star(edges))))
+        edges = whole_steps.advance(_small_star(half_steps.advance(_large_star(edges))))
     return edges

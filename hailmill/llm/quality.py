@@ -5,9 +5,9 @@ which comes in many kinds, a wide one. The covariances are shrunk, because a cla
 vary at all in some statistic. Fitting needs only sums, so it uses every labelled row.
 
 A null text is empty, and an empty text is scored like any other. Repeated rows each get the same
-score and each count in the fit. Labels other than 0 and 1, and labels without an id, are ignored.
-Unless both classes have an example, every text gets the smoothed share of good examples, which is
-0.5 without any. Other columns play no part.
+score and each count in the fit, while a repeated label counts once. Labels other than 0 and 1, and
+labels without an id, are ignored. Unless both classes have an example, every text gets the smoothed
+share of good examples, which is 0.5 without any. Other columns play no part.
 """
 
 import unicodedata
@@ -212,7 +212,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on all ``document_statistics`` that have a row ``(doc_id, label)``; label 1 is good."""
     known = labels.where("label IN (0, 1)").selectExpr(DOC_ID, "int(label) AS label")
-    examples = statistics.join(known, "doc_id").select("label", "statistics")
+    examples = statistics.join(known.distinct(), "doc_id").select("label", "statistics")
     partial = examples.mapInArrow(_partial_moments, "cell bigint, value double")
     moments = _no_moments()
     for cell, value in aggregate(partial, ["cell"], "sum(value)").collect():

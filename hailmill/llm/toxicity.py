@@ -1,8 +1,8 @@
 """A toxicity classifier: the average vector of a text's character n-grams, fed to a softmax.
 
 A word is the bag of its n-grams, so a misspelling that was never seen still shares most of its
-vectors with the word. Vectors and softmax are trained together. Only n-grams that are significantly
-more common in toxic examples get a vector of their own; the others count as zero in the average.
+vectors with the word. Vectors and softmax are trained together. Only n-grams that are far more
+common in toxic examples get a vector of their own; the others count as zero in the average.
 Without that, the noise of thousands of harmless words would drown one insult in a long text.
 
 A null text is empty, and a text without known n-grams gets the softmax of the bias. Repeated rows
@@ -38,12 +38,14 @@ class Training:
 
     ``max_examples`` bounds the labelled rows that are used, and ``max_entries`` the sum of their
     distinct known n-grams, which is all that is collected. ``max_grams`` bounds the model.
-    ``min_evidence`` is the G statistic that an n-gram must reach to get a vector.
+    To get a vector, an n-gram must be ``min_lift`` times as common in toxic examples as in harmless
+    ones, and reach a G statistic of ``min_evidence``.
     """
 
     max_examples: int = 20_000
     max_entries: int = 4_000_000
     max_grams: int = 20_000
+    min_lift: float = 8.0
     min_evidence: float = 20.0
     dimensions: int = 16
     steps: int = 400
@@ -194,7 +196,7 @@ def _telling_grams(examples: DataFrame, how: Training) -> np.ndarray:
     evidence = f"""2 * toxic * ln(toxic / {expected})
         + 2 * coalesce(harmless * ln(harmless / (harmless + toxic - {expected})), 0)"""
     chosen = (
-        counts.where(f"toxic > {expected}")
+        counts.where(f"toxic > harmless * {how.min_lift * toxic / harmless}D")
         .selectExpr("gram", f"{evidence} AS evidence")
         .where(f"evidence >= {how.min_evidence}")
         .orderBy(F.desc("evidence"), "gram")
