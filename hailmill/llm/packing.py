@@ -13,6 +13,7 @@ cut into pieces. Every row is packed, also repeated ones and those without an id
 earlier piece. Other columns are ignored.
 """
 
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -32,7 +33,8 @@ from hailmill.llm.tokens import ID_TYPE, Encoder
 _SEGMENT_FIELDS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "offset")
 _SEQUENCES = f"""sequence_id bigint, token_ids binary,
     segments array<struct<{", ".join(f"{name}: bigint" for name in _SEGMENT_FIELDS)}>>"""
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -176,9 +178,11 @@ def pack_sequences(
     rise with the input's order but are not consecutive. Executors need not see the tokenizer file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    batch_size = max(1, _SLICE_BYTES // (limits.tokens * ID_TYPE.itemsize))
+    batch_size = max(1, _BATCH_BYTES // (limits.tokens * ID_TYPE.itemsize))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the tokenizer's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         sequences = pack_pieces(_examples(batches, Encoder(definition.value), end_id), limits)
         first_id = TaskContext.get().partitionId() << 32
         for number, some in enumerate(batched(sequences, batch_size)):

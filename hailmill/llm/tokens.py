@@ -1,6 +1,9 @@
 """Token ids for many texts at once, with a ready-made tokenizer."""
 
 import json
+from collections.abc import Callable
+from itertools import batched
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -11,65 +14,80 @@ from hailmill.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 150
-_STRINGS_AT_ONCE = 4096
+_STRINGS_AT_ONCE = 256
+_STEMS_PER_LINE = 200
 
-# Steps that never look across white space, and a text on which dropping it must change nothing.
-_LOCAL_NORMALIZERS = {"NFC", "NFD", "Lowercase", "Replace", "StripAccents"}
-_PROBE = " A b,  c's\n\n12 .\t'd e "
+# Letters that stay single letters when they are normalised or put in lower case.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+
+# Steps that never look across white space, and a text on which going by words must change nothing.
+_LOCAL_NORMALIZERS = {"NFC", "Lowercase", "Replace"}
+_PROBE = f" A Bé,  c's\n\n12 .\t'd É!? {' '.join(f'word{mark}' for mark in punctuation)} "
+
+
+def _once_each(strings: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    distinct = pc.dictionary_encode(strings)
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat_bytes(encoded)
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
 class Encoder:
     """Encodes texts with the tokenizer that ``definition``, a ``tokenizers`` JSON text, describes.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each word is then
-    encoded once and remembered, which is several times faster. Otherwise whole texts are encoded.
+    If the tokenizer drops white space and case, parts letters from punctuation and marks the ends
+    of words, a text's ids are those of its words. Each distinct word is then encoded only once,
+    which is several times faster. Otherwise whole texts are encoded.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        normalizer = json.loads(definition).get("normalizer") or {"normalizers": []}
+        described = json.loads(definition)
+        normalizer = described.get("normalizer") or {"normalizers": []}
         steps = {step["type"] for step in normalizer.get("normalizers", [normalizer])}
-        whole, *by_word = self._encode_each([_PROBE, *_PROBE.split()])
-        self._by_word = steps <= _LOCAL_NORMALIZERS and whole == b"".join(by_word)
+        suffix = described["model"].get("end_of_word_suffix")
+        self._by_word = bool(suffix) and steps <= _LOCAL_NORMALIZERS
+        if self._by_word:
+            vocabulary = described["model"]["vocab"]
+            self._word_ends = [vocabulary[token] for token in vocabulary if token.endswith(suffix)]
+            whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+            self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's offsets in them."""
         if not self._by_word:
-            return self._flatten(self._encode_each(texts.to_pylist()))
-        parts = pc.ascii_split_whitespace(texts)
-        words = pc.dictionary_encode(parts.flatten())
-        ids, bounds = self._flatten(self._recall(words.dictionary.to_numpy(False).tolist()))
-        codes = words.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(bounds)[codes]
-        offsets = arrays.offsets_of(lengths)[parts.offsets.to_numpy()]
-        return ids[arrays.ranges(bounds[codes], lengths)], offsets
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            found[place] = self._known[words[place]] = ids
-            self._known_bytes += _BYTES_PER_ENTRY + len(words[place]) + len(ids)
-        return found
-
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        return [
+            return _flat_ids(self._encode_each(texts))
+        words = pc.ascii_split_whitespace(texts)
+        ids, bounds = _flat_ids(_once_each(words.flatten(), self._encode_words))
+        return ids, bounds[words.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that differ only in case or in their closing punctuation share a stem."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, punctuation)), None)
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        parts = _once_each(stems, self._encode_stems), _once_each(rests, self._encode_each)
+        return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Stems cost half as much when they go in as lines, and are told apart by their ends."""
+        lines = map(" ".join, batched(stems.to_numpy(zero_copy_only=False), _STEMS_PER_LINE))
+        ids, _ = _flat_ids(self._encode_each(pa.array(lines, pa.string())))
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(stems)
+        return arrays.binaries(ids, np.append(0, ends))
+
+    def _encode_each(self, strings: pa.Array) -> pa.Array:
+        encoded = [
             np.array(encoding.ids, ID_TYPE).tobytes()
-            for first in range(0, len(strings), _STRINGS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[first : first + _STRINGS_AT_ONCE], add_special_tokens=False
-            )
+            for some in batched(strings.to_pylist(), _STRINGS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
-
-    @staticmethod
-    def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = arrays.flat_bytes(pa.array(encoded, pa.large_binary()))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+        return pa.array(encoded, pa.binary())

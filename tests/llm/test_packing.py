@@ -37,9 +37,9 @@ def example(doc_id, tokens, loss_tokens):
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     definition = Path(tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    parts = [*"aΣİ'sé1.\u0301 \n\x0b\x1c\x00\u00a0\u2003😀", "the", "'ll", "<|endoftext|>", "<|"]
+    parts = [*"aJÀΣİß'sé1.!\u030c\u0301 \n\x0b\x1c\x00\u00a0\u2003😀", "the", "'ll", "<|endoftext|>", "<|"]
 
-    @settings(deadline=None, database=None)
+    @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(parts), max_size=20).map("".join), min_size=1))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts))
