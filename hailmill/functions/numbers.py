@@ -1,22 +1,21 @@
 """Sums that do not depend on row order, and the rounding used in published figures."""
 
-_UNITS_PER_ONE = "1e4"
-_LARGEST_IN_UNITS = "1e11"
-
 
 def exact_sum(amount: str) -> str:
     """Add up doubles as the decimals they stand for, and give the total as a double.
 
     A plain sum of doubles changes with the order of the rows, which can flip a rounded cent from
-    one run to the next. Decimal arithmetic is several times slower, so amounts are added as whole
-    ten-thousandths in 64-bit integers, which hold totals of up to 900 trillion. Whatever those
-    units cannot express (further decimals, absurd sizes, infinity) is added separately, so nothing
-    is lost. Results can be summed again in the same way.
+    one run to the next. Decimal arithmetic is several times slower, so each amount is taken apart.
+    Whole parts add up exactly as doubles to nine quadrillion, and never overflow beyond that.
+    Ten-thousandths are added as integers, and any further decimals separately, so nothing is lost.
+    Results can be summed again in the same way.
     """
-    units = (
-        f"IF(abs({amount}) < {_LARGEST_IN_UNITS}, floor(({amount}) * {_UNITS_PER_ONE} + 0.5D), 0)"
-    )
-    return f"(sum({units}) / {_UNITS_PER_ONE} + sum(({amount}) - {units} / {_UNITS_PER_ONE}))"
+    whole = f"rint({amount})"
+    fraction = f"nanvl(({amount}) - {whole}, 0D)"
+    units = f"floor({fraction} * 1e4 + 0.5D)"
+    rest = f"IF({units} = 0, {fraction}, ({amount}) - ({whole} * 1e4 + {units}) / 1e4)"
+    decimal = f"try_cast(sum({whole}) AS decimal(30, 0)) + sum({units}) * 0.0001BD"
+    return f"(coalesce(double({decimal}), sum({whole})) + sum({rest}))"
 
 
 def exact_mean(amount: str) -> str:

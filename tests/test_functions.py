@@ -45,6 +45,11 @@ def test_exact_sum_loses_nothing_of_unusual_values(spark):
     assert summed(spark, [None]) is None
 
 
+def test_exact_sum_neither_overflows_nor_drops_cents_of_large_amounts(spark):
+    assert summed(spark, [9e10] * 11_000) == 9.9e14
+    assert summed(spark, [500_000_000_000.01, 0.02, -500_000_000_000.0]) == 0.03
+
+
 def test_whole_seconds_cut_fractions_off_on_both_sides_of_1970(spark):
     texts = ["1969-12-31 23:59:58.5", "1969-12-31 23:59:59", "1970-01-01 00:00:00.5"]
     moments = [at(moment) for moment in (*texts, "2024-03-10 02:30:00.999999")]
