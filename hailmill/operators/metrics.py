@@ -23,7 +23,8 @@ from hailmill.schema import FARE
 
 YEAR = ("year",)
 
-# Tip and shared-ride measures are null, not zero, for files that lack these columns.
+# Tip and shared-ride measures are null if all files of a period lack these columns. If only some
+# do, their trips count as untipped and unshared.
 _OPTIONAL_INPUTS = {"tips": "double", "shared_request_flag": "boolean"}
 
 MEASURES = {
@@ -33,7 +34,7 @@ MEASURES = {
     "avg_distance": two_places(ratio("miles", "trips")),
     "avg_duration": two_places(ratio("seconds", "60 * trips")),
     "total_tips": two_places("tips"),
-    "avg_tips": two_places(ratio("tips", "trips_with_tips")),
+    "avg_tips": two_places(ratio("tips", "trips")),
     "shared_trips": "shared",
     "shared_trip_rate": two_places(percent("shared", "trips")),
 }
@@ -52,7 +53,6 @@ def trip_totals(trips: DataFrame, by: Sequence[str], **buckets: str) -> DataFram
                 miles=exact_sum("trip_miles"),
                 seconds=f"sum({TRIP_SECONDS})",
                 tips=exact_sum("tips"),
-                trips_with_tips="count(tips)",
                 shared="sum(CAST(shared_request_flag AS int))",
             )
         )
@@ -61,7 +61,7 @@ def trip_totals(trips: DataFrame, by: Sequence[str], **buckets: str) -> DataFram
 
 def merged_totals() -> list[Column]:
     """Aggregates that add up rows of ``trip_totals``."""
-    counts = {name: f"sum({name})" for name in ("trips", "seconds", "trips_with_tips", "shared")}
+    counts = {name: f"sum({name})" for name in ("trips", "seconds", "shared")}
     amounts = {name: exact_sum(name) for name in ("fares", "miles", "tips")}
     return named(**counts, **amounts)
 

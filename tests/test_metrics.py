@@ -22,6 +22,12 @@ def test_measures_are_null_where_the_files_lack_their_columns(spark):
     assert metrics.trip_summary(trips).first()[-4:] == (None,) * 4
 
 
+def test_a_year_of_mixed_layouts_divides_everything_by_all_its_trips(spark):
+    newer = clean_frame(spark, [trip(tips=3.0, shared_request_flag="Y")])
+    trips = newer.unionByName(newer.drop("tips", "shared_request_flag"), allowMissingColumns=True)
+    assert metrics.trip_summary(trips).first()[-4:] == (3.0, 1.5, 1, 50.0)
+
+
 def test_a_december_pickup_in_a_january_file_is_month_twelve_of_the_files_year(spark):
     trips = clean_frame(spark, [trip("2023-12-31 23:00", year=2024, month=1)])
     assert metrics.monthly_metrics(trips).select("year", "month").collect() == [(2024, 12)]
