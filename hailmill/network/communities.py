@@ -1,9 +1,10 @@
 """Service areas: groups of zones whose trips mostly stay inside, found by raising modularity.
 
 Greedy moves from single zones often glue two areas together around a hub such as an airport, and
-cannot part them again. So zones first settle into soft memberships, which commit slowly (mean-field
-annealing). Moves of single zones and merges of whole areas then polish the result, as in the
-Louvain method.
+cannot part them again. So the search starts from the whole city and splits: the zones of each area
+settle into soft memberships of its parts, which commit slowly (mean-field annealing). Moves of
+single zones and merges of whole areas then polish the result, as in the Louvain method. This is
+repeated for as long as modularity rises, so there can be any number of areas.
 
 ``links`` holds both directions of each link: ``zone``, ``neighbour`` and a ``weight``, scaled so
 that all weights add up to 1. A zone's ``degree`` is the sum of its weights.
@@ -17,12 +18,14 @@ from hailmill.functions import measure, named
 from hailmill.network.links import route_counts
 from hailmill.operators.zones import UNKNOWN_BOROUGH, zone_attribute
 from hailmill.sources.frames import empty_frame
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import Iteration, materialise
 
+_PARTS_PER_SPLIT = 16
 _ANNEALING_STEPS = 16
 _SHARPNESS = 0.7
 _INERTIA = 0.3
 _SHARE_OF_MOVERS = 0.7
+_ROUNDING = 1e-9
 
 _TYPES = {
     "location_id": "bigint",
@@ -32,9 +35,7 @@ _TYPES = {
 }
 
 
-def zone_communities(
-    trips: DataFrame, zones: DataFrame, max_communities: int = 16, tolerance: float = 0.004
-) -> DataFrame:
+def zone_communities(trips: DataFrame, zones: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Each linked zone's community, named after its smallest zone, next to its borough.
 
     On return, all moves of one zone together promise at most ``tolerance`` more modularity, and so
@@ -51,10 +52,15 @@ def zone_communities(
         )
     )
 
-    members, merged = _anneal(links, max_communities), True
-    while merged:
-        members, modularity, _ = _climb(links, members, tolerance)
-        members, merged = _merge_communities(links, members, tolerance)
+    members, modularity = links.groupBy("zone").agg(*named(degree="sum(weight)", community="0L")), 0
+    for attempt in count():
+        trial, merged = _split(links, members, attempt), True
+        while merged:
+            trial, reached, _ = _climb(links, trial, tolerance)
+            trial, merged = _merge_communities(links, trial, tolerance)
+        if reached <= modularity + _ROUNDING:
+            break
+        members, modularity = trial, reached
 
     names = members.groupBy("community").agg(*named(community_id="min(zone)"))
     return (
@@ -66,49 +72,50 @@ def zone_communities(
     )
 
 
-def _anneal(links: DataFrame, communities: int) -> DataFrame:
-    """A first ``community`` for each zone.
+def _split(links: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
+    """The members with every community cut into parts. One that holds together stays whole.
 
-    Zones start with random ``shares`` in every community. In each step a zone leans towards the
-    communities that its neighbours hold more of than the city does as a whole.
+    Zones start with random ``shares`` in every part. In each step a zone leans towards the parts
+    that its neighbours hold more of than the city does as a whole.
     """
+    parts, member = _PARTS_PER_SPLIT, ("zone", "degree", "community")
 
     def each(template: str) -> str:
-        return f"array({', '.join(template.format(c=c) for c in range(communities))})"
+        return f"array({', '.join(template.format(c=c) for c in range(parts))})"
 
     def normalised(values: str) -> str:
         return f"transform({values}, x -> x / aggregate({values}, 0D, (sum, y) -> sum + y))"
 
-    state = (
-        links.groupBy("zone")
-        .agg(*named(degree="sum(weight)", draws=each("pmod(xxhash64(zone, {c}), 1000) + 1D")))
-        .select("zone", "degree", *named(shares=normalised("draws")))
-    )
+    weight = "IF(community = other, weight, 0) AS weight"
+    inside = materialise(_with_communities(links, members).selectExpr("zone", "neighbour", weight))
+    draws = each(f"pmod(xxhash64(zone, {attempt * parts} + {{c}}), 1000) + 1D")
+    state = members.select(*member, *named(draws=draws, shares=normalised("draws"))).drop("draws")
+    iteration = Iteration()
     for _ in range(_ANNEALING_STEPS):
-        state = materialise(state)
-        (city_shares,) = measure(state, shares=each("sum(degree * shares[{c}])"))
-        city = f"array({', '.join(f'{share}D' for share in city_shares)})"
+        state = iteration.advance(state)
+        city = state.groupBy("community").agg(*named(city=each("sum(degree * shares[{c}])")))
         around = (
-            links.join(state.selectExpr("zone AS neighbour", "shares"), "neighbour")
+            inside.join(state.selectExpr("zone AS neighbour", "shares"), "neighbour")
             .groupBy("zone")
-            .agg(*named(around=each("sum(weight * shares[{c}]) / sum(weight)")))
+            .agg(*named(around=each("sum(weight * shares[{c}])")))
         )
         state = (
             state.join(around, "zone")
+            .join(city, "community")
             .select(
                 "*",
                 *named(
-                    pull=f"zip_with(around, {city}, (here, overall) -> here - overall)",
-                    spread=f"sqrt(aggregate(pull, 1e-24, (sum, x) -> sum + x * x) / {communities})",
+                    pull="zip_with(around, city, (here, overall) -> here / degree - overall)",
+                    spread=f"sqrt(aggregate(pull, 1e-24, (sum, x) -> sum + x * x) / {parts})",
                     liking=f"transform(pull, x -> exp({_SHARPNESS}D * x / spread))",
                     wanted=normalised("liking"),
                     blend=f"zip_with(shares, wanted, (was, to) -> to + {_INERTIA}D * (was - to))",
                 ),
             )
-            .selectExpr("zone", "degree", "blend AS shares")
+            .selectExpr(*member, "blend AS shares")
         )
-    favourite = "array_position(shares, array_max(shares))"
-    return materialise(state.select("zone", "degree", *named(community=favourite)))
+    favourite = "xxhash64(community, array_position(shares, array_max(shares)))"
+    return iteration.advance(state.select("zone", "degree", *named(community=favourite)))
 
 
 def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[DataFrame, float, bool]:
@@ -117,7 +124,8 @@ def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[Data
     Zones that move at once can spoil each other's gain. Such a pass is undone and tried with fewer
     movers, down to the single best one, so modularity only rises and the climb ends.
     """
-    offers, standing = _offers(links, members)
+    kept, spare = Iteration(), Iteration()
+    offers, standing = _offers(links, members, kept)
     share, moved = _SHARE_OF_MOVERS, False
     for attempt in count():
         if standing.promised <= tolerance:
@@ -125,9 +133,10 @@ def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[Data
         drawn = f"gain > 0 AND pmod(xxhash64(zone, {attempt}), 1000) < {int(1000 * share)}"
         community = f"IF(zone = {standing.keenest} OR {drawn}, target, community)"
         proposal = offers.select("zone", "degree", *named(community=community))
-        trial, outcome = _offers(links, proposal)
+        trial, outcome = _offers(links, proposal, spare)
         if outcome.modularity > standing.modularity:
             offers, standing, share, moved = trial, outcome, _SHARE_OF_MOVERS, True
+            kept, spare = spare, kept
         elif int(1000 * share) == 0:
             break
         else:
@@ -135,7 +144,7 @@ def _climb(links: DataFrame, members: DataFrame, tolerance: float) -> tuple[Data
     return offers.select("zone", "degree", "community"), standing.modularity, moved
 
 
-def _offers(links: DataFrame, members: DataFrame) -> tuple[DataFrame, Row]:
+def _offers(links: DataFrame, members: DataFrame, copies: Iteration) -> tuple[DataFrame, Row]:
     """Each zone's best other community, ``target``, and the modularity it would ``gain``."""
     volumes = members.groupBy("community").agg(*named(volume="sum(degree)"))
     placed = members.join(volumes, "community")
@@ -156,7 +165,7 @@ def _offers(links: DataFrame, members: DataFrame) -> tuple[DataFrame, Row]:
         )
     )
     staying = "inside - loop - degree * (volume - degree)"
-    offers = materialise(
+    offers = copies.advance(
         choices.select("*", *named(target="best.other", gain=f"2 * (best.appeal - ({staying}))"))
     )
     return offers, measure(
@@ -171,11 +180,8 @@ def _merge_communities(
     links: DataFrame, members: DataFrame, tolerance: float
 ) -> tuple[DataFrame, bool]:
     """Climb on the graph whose nodes are the communities; return the members and if any merged."""
-    between = _merge_parallel(
-        links.join(members.selectExpr("zone", "community"), "zone")
-        .join(members.selectExpr("zone AS neighbour", "community AS other"), "neighbour")
-        .selectExpr("community AS zone", "other AS neighbour", "weight")
-    )
+    ends = _with_communities(links, members)
+    between = _merge_parallel(ends.selectExpr("community AS zone", "other AS neighbour", "weight"))
     apart = between.groupBy("zone").agg(*named(degree="sum(weight)", community="zone"))
     together, _, merged = _climb(between, apart, tolerance)
     if merged:
@@ -186,5 +192,12 @@ def _merge_communities(
     return members, merged
 
 
+def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``community`` of each link's zone and the ``other`` one of its neighbour."""
+    return links.join(members.select("zone", "community"), "zone").join(
+        members.selectExpr("zone AS neighbour", "community AS other"), "neighbour"
+    )
+
+
 def _merge_parallel(links: DataFrame) -> DataFrame:
     return materialise(links.groupBy("zone", "neighbour").agg(*named(weight="sum(weight)")))

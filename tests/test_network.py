@@ -107,9 +107,12 @@ def test_communities_beat_the_boroughs_and_cannot_be_improved_locally(spark, dat
     assert 2 * (between - np.diag(between.diagonal())).max() <= 0.004
 
 
-def test_communities_recover_cliques_joined_by_single_trips(spark, awkward_dir):
-    cliques = [range(10, 15), range(20, 25), range(30, 35)]
+@pytest.mark.parametrize(
+    ("number", "bridges"), [(3, [(14, 20), (24, 30), (40, 40)]), (40, [])], ids=["joined", "many"]
+)
+def test_communities_recover_cliques(spark, awkward_dir, number, bridges):
+    cliques = [range(first, first + 5) for first in range(10, 10 * number + 1, 10)]
     routes = [route for clique in cliques for route in itertools.permutations(clique, 2)]
-    trips = clean_frame(spark, [trip(route=r) for r in [*routes, (14, 20), (24, 30), (40, 40)]])
+    trips = clean_frame(spark, [trip(route=route) for route in routes + bridges])
     found = records(zone_communities(trips, zone_list(spark, awkward_dir)), "location_id")
-    assert [row["community_id"] for row in found] == [10] * 5 + [20] * 5 + [30] * 5
+    assert [row["community_id"] for row in found] == [own[0] for own in cliques for _ in own]
