@@ -1,5 +1,6 @@
 """Scoring trips by how badly their distance, duration, fare and pay fit together."""
 
+import sys
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -7,12 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from hailmill.functions import named
+from hailmill.functions.numbers import or_null
 from hailmill.functions.text import literal
 from hailmill.models.points import TRIP_POINT, grid_cells
+from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from hailmill.schema import FARE, FILE, ROUTE
 
-# Cleaning fills unreported pay with zero, so zero counts as unknown. Negative pay keeps its sign.
-_LOG_PAY = "signum(nullif(driver_pay, 0)) * log1p(least(abs(driver_pay), 1e9))"
+# Negative pay keeps its sign, and infinite pay counts as the greatest double.
+_LOG_PAY = f"signum(driver_pay) * log1p(least(abs(driver_pay), {sys.float_info.max}D))"
 _POINT = {**TRIP_POINT, "log_pay": _LOG_PAY}
 _AXES = list(_POINT)
 _COLUMNS = ("trip_miles", "trip_duration_minutes", FARE, "driver_pay")
@@ -29,13 +32,19 @@ class _Cloud(NamedTuple):
     covariance: np.ndarray
 
 
-def trip_anomaly_scores(trips: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Every trip with its ``anomaly_score``, and for those above ``threshold`` the likely culprit.
+def trip_anomaly_scores(
+    raw: DataFrame, threshold: float = 3.0, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every clean trip with its ``anomaly_score``, and above ``threshold`` the likely culprit.
 
     A $400 fare is ordinary for 150 miles and absurd for 2, which no bound on one column can see.
     The usual relation between the columns is learnt from the trips, and learnt again without the
     worst of them, so that faults do not widen what counts as usual.
+
+    It takes raw trips, because once they are cleaned an unreported pay looks like an unpaid trip.
     """
+    cleaned = clean_trips(raw.select("*", *named(reported_pay=or_null("driver_pay"))), rules)
+    trips = cleaned.drop("driver_pay").withColumnRenamed("reported_pay", "driver_pay")
     points = trips.select("*", *named(**_POINT))
     cells = grid_cells(points, _AXES, _CELL_WIDTH)
     cloud = _fit(cells)

@@ -4,7 +4,8 @@ Fitting sees one weighted cell for each combination of categories. Scoring looks
 in constant arrays, which is many times quicker than building a feature vector for every trip.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,23 +14,41 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailmill.functions import measure, named
+from hailmill.functions.text import literal
 from hailmill.sources.scratch import materialise
 
+# A value with a smaller share of the trips counts as unseen, so junk cannot swell a model.
+_RAREST_SHARE = 1e-5
+
 
 @dataclass(frozen=True)
 class Features:
-    """Named SQL expressions over a trip. Each category is a small whole number from 0."""
+    """Named SQL expressions over a trip. A category may have values of any atomic type."""
 
     categories: Mapping[str, str]
     numbers: Mapping[str, str]
 
 
-def fit_mean(trips: DataFrame, features: Features, target: str, penalty: float) -> str | None:
-    """An expression for the expected ``target`` of a trip; none without trips to learn from."""
-    cells = _cells(trips, features.categories, {**features.numbers, "label": target})
-    return _fit(cells, features, LinearRegression(solver="l-bfgs"), penalty)
+def fit_mean(
+    trips: DataFrame, features: Features, target: str, penalty: float, outlier_distance: float
+) -> str | None:
+    """An expression for the expected ``target`` of a trip; none without trips to learn from.
+
+    It is fitted again without the trips that lie over ``outlier_distance`` from a first fit. Cells
+    are also cut by their target, so these have cells of their own and no trip is read twice.
+    """
+    keys = {**features.categories, "level": f"floor(2 * {target} / {outlier_distance}D)"}
+    cells = _cells(trips, keys, {**features.numbers, "label": target})
+    by_name = Features({n: n for n in features.categories}, {n: n for n in features.numbers})
+    first = _fit(cells, by_name, LinearRegression(solver="l-bfgs"), penalty)
+    if first is None:
+        return None
+    usual = cells.where(f"abs(label - {first}) <= {outlier_distance}D")
+    learner = LinearRegression(solver="l-bfgs")
+    return _fit(usual, features, learner, penalty) or _fit(cells, features, learner, penalty)
 
 
 def fit_chance(trips: DataFrame, features: Features, event: str, penalty: float) -> str | None:
@@ -50,13 +69,15 @@ def _fit(
     learner: LinearRegression | LogisticRegression,
     penalty: float,
 ) -> str | None:
-    """The fitted linear term. A rare category stays near zero in it, and an unseen one is zero.
+    """The fitted linear term. Rare and unseen values of a category stay near zero in it.
 
     The ``penalty`` does not grow with the trips, so it fades as they accumulate.
     """
     (trips,) = measure(cells, trips="sum(weight)")
     if trips is None:
         return None
+    slots = _slots(cells, features, _RAREST_SHARE * trips)
+    cells = cells.withColumns({name: F.expr(slot(name)) for name, slot in slots.items()})
     one_hot = [f"{name}_one_hot" for name in features.categories]
     learner.setParams(weightCol="weight", regParam=penalty / trips, standardization=False, tol=1e-4)
     stages = [
@@ -68,8 +89,23 @@ def _fit(
 
     *effects, slopes = np.split(model.coefficients.toArray(), np.cumsum(encoder.categorySizes))
     terms = [f"double('{model.intercept}')"]
-    for category, effect in zip(features.categories.values(), effects):
+    for (name, category), effect in zip(features.categories.items(), effects):
         listed = ", ".join(f"{value}D" for value in effect)
-        terms.append(f"coalesce(get(array({listed}), int({category})), 0)")
+        terms.append(f"get(array({listed}), {slots[name](category)})")
     terms += [f"{slope}D * {number}" for slope, number in zip(slopes, features.numbers.values())]
     return f"({' + '.join(terms)})"
+
+
+def _slots(cells: DataFrame, features: Features, min_trips: float) -> dict[str, Callable[[str], str]]:
+    """For each category, SQL that numbers its values from 1. Null and unseen ones share slot 0."""
+    pairs = ", ".join(f"'{name}', string({name})" for name in features.categories)
+    counts = cells.selectExpr(f"explode(map({pairs}))", "weight").groupBy("key", "value").sum("weight")
+    seen = defaultdict(list)
+    for name, value, _ in counts.where(f"`sum(weight)` >= {min_trips}D").collect():
+        seen[name].append(literal(value))
+
+    def slot_among(values: list[str], kind: str) -> Callable[[str], str]:
+        known = f"CAST(array({', '.join(sorted(values))}) AS array<{kind}>)"
+        return lambda value: f"int(coalesce(array_position({known}, {value}), 0))"
+
+    return {name: slot_among(seen[name], dict(cells.dtypes)[name]) for name in features.categories}

@@ -1,26 +1,24 @@
 """Predicting a trip's duration and whether it is tipped, from the trips of earlier years."""
 
+from math import log
+
 from pyspark.sql import DataFrame
 
 from hailmill.functions.clock import PICKUP_HOUR, PICKUP_WEEKDAY
 from hailmill.functions.text import OPERATOR
 from hailmill.models.linear import Features, fit_chance, fit_mean
-from hailmill.operators.profiling import DEFAULT_LIMITS
 from hailmill.periods import DEFAULT_YEARS
 from hailmill.schema import FARE, ROUTE
 
 FIRST_SCORED_YEAR = DEFAULT_YEARS[-1]
 
-_LONGEST_MINUTES = DEFAULT_LIMITS.max_seconds // 60
+_CLOCK_ERROR_FACTOR = 5
 _LEAST_CHANCE = 1e-4
 _TIPPED = "(tips > 0) IS TRUE"
 
-# Ids and codes are folded into a fixed number of slots, so junk in them cannot swell a model.
-_PICKUP_ZONE = "pmod(pulocationid, 1024)"
-
 DURATION_FEATURES = Features(
     categories={
-        "pickup_zone": _PICKUP_ZONE,
+        "pickup_zone": "pulocationid",
         "hour_of_week": f"{PICKUP_HOUR} + IF({PICKUP_WEEKDAY} IN (1, 7), 24, 0)",
         "distance_band": "floor(2 * log1p(trip_miles))",
     },
@@ -28,8 +26,8 @@ DURATION_FEATURES = Features(
 )
 TIP_FEATURES = Features(
     categories={
-        "pickup_zone": _PICKUP_ZONE,
-        "operator": f"pmod(hash({OPERATOR}), 256)",
+        "pickup_zone": "pulocationid",
+        "operator": OPERATOR,
         "shared": "int(shared_request_flag IS TRUE)",
         "part_of_day": f"{PICKUP_HOUR} div 6",
         "fare_band": f"floor(2 * log1p({FARE}))",
@@ -41,18 +39,18 @@ TIP_FEATURES = Features(
 def duration_prediction(trips: DataFrame, first_scored_year: int = FIRST_SCORED_YEAR) -> DataFrame:
     """Actual and predicted minutes of the trips from ``first_scored_year`` on.
 
-    The model learns the logarithm of the minutes. Trips that seem to last for days are clock
-    errors, and count as lasting six hours. Without earlier trips there are no rows.
+    The model learns the logarithm of the minutes. Trips that are five times off what is usual for
+    their kind are taken for clock errors and teach nothing. Without earlier trips there are no rows.
     """
-    target = f"log1p(least(trip_duration_minutes, {_LONGEST_MINUTES}))"
+    target, distance = "log1p(trip_duration_minutes)", log(_CLOCK_ERROR_FACTOR)
     earlier = trips.where(f"year < {first_scored_year:d}")
-    log_minutes = fit_mean(earlier, DURATION_FEATURES, target, penalty=2)
+    log_minutes = fit_mean(earlier, DURATION_FEATURES, target, penalty=2, outlier_distance=distance)
     return _scored(trips, first_scored_year, log_minutes).selectExpr(
         "pickup_datetime",
         *ROUTE,
         "trip_miles",
         "trip_duration_minutes AS actual_minutes",
-        f"least(greatest(expm1(score), 0), {_LONGEST_MINUTES}) AS predicted_minutes",
+        "greatest(expm1(score), 0) AS predicted_minutes",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.models import anomalies, demand, prediction, segments, tariff
-from hailmill.plans.starts import cleaned
+from hailmill.plans.starts import cleaned, raw
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored by how unusual its distance, duration, fare and pay are together."""
-    return anomalies.trip_anomaly_scores(cleaned(spark, data_dir))
+    return anomalies.trip_anomaly_scores(raw(spark, data_dir))

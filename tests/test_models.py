@@ -10,7 +10,7 @@ from hailmill.models import anomalies, demand, prediction, segments, tariff
 from hailmill.plans import models as reports
 from hailmill.plans.starts import cleaned
 from tests.comparing import assert_same_rows, clean_table, records
-from tests.made_up import clean_frame, trip
+from tests.made_up import clean_frame, frame, trip
 
 
 @pytest.fixture(params=["small_sample_dir", "sample_dir"])
@@ -48,7 +48,7 @@ def test_durations_beat_a_constant_pace(spark, samples):
     found = reports.duration_prediction(spark, samples).toPandas()
     at_usual_pace = found.trip_miles * (earlier.trip_duration_minutes / earlier.trip_miles).median()
     assert len(found) == len(trips) - len(earlier)
-    assert found.predicted_minutes.between(0, 360).all()
+    assert found.predicted_minutes.between(0, 2000).all()
     error = (found.predicted_minutes - found.actual_minutes).abs().median()
     assert error <= 0.7 * (at_usual_pace - found.actual_minutes).abs().median()
 
@@ -87,6 +87,22 @@ def test_one_training_trip_is_enough_to_score_an_unseen_zone(spark, tips):
     assert 0 < prediction.tip_prediction(trips).first().tip_probability < 1
 
 
+def test_long_trips_are_predicted_long_while_clock_errors_teach_nothing(spark):
+    far = {"trip_miles": 450.0, "minutes": 540}
+    rows = [trip(**far), trip()] * 100 + [trip(minutes=40_000)] * 5
+    rows += [trip("2025-01-05 08:00", **far), trip("2025-01-05 08:00")]
+    found = prediction.duration_prediction(clean_frame(spark, rows)).toPandas().predicted_minutes
+    assert sorted(found) == pytest.approx([30, 540], rel=0.05)
+
+
+def test_unseen_zones_never_borrow_the_effect_of_a_seen_one(spark):
+    rows = [trip(route=(1, 2), tips=3.0), trip(route=(2, 2), tips=0.0)] * 200
+    rows += [trip("2025-01-05 08:00", route=(zone, 2)) for zone in (1, 2, 1025, 1026)]
+    found = records(prediction.tip_prediction(clean_frame(spark, rows)), "pulocationid")
+    high, low, *unseen = (row["tip_probability"] for row in found)
+    assert low < 0.2 and high > 0.8 and unseen == pytest.approx([0.5, 0.5], abs=0.01)
+
+
 def test_nothing_is_scored_without_training_trips(spark):
     trips = clean_frame(spark, [trip("2025-06-01")])
     assert prediction.duration_prediction(trips).count() == 0
@@ -188,10 +204,11 @@ def test_planted_faults_get_the_top_scores_and_the_right_suspect(spark):
     }
     rows = [usual(dice.uniform(0.5, 30)) for _ in range(1000)] + [usual(4.0, driver_pay=None)]
     rows += [row | {"dolocationid": 100 + place} for place, row in enumerate(faults.values())]
+    rows += [usual(4.0, driver_pay=0.0, dolocationid=200)]
 
-    scored = records(anomalies.trip_anomaly_scores(clean_frame(spark, rows)), "dolocationid")
+    scored = records(anomalies.trip_anomaly_scores(frame(spark, rows)), "dolocationid")
     assert len(scored) == len(rows)
-    assert [row["suspect_column"] for row in scored if row["is_anomaly"]] == list(faults)
+    assert [row["suspect_column"] for row in scored if row["is_anomaly"]] == [*faults, "driver_pay"]
 
 
 def test_impossible_speeds_and_durations_are_flagged_but_few_trips_are(spark, sample_dir):
