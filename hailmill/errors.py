@@ -9,9 +9,6 @@ from pyspark.errors.exceptions.captured import CapturedException
 SPARK_ERRORS = (CapturedException, Py4JJavaError)
 """What PySpark raises when a file cannot be read or a job fails."""
 
-_CANCELLATIONS = ("SPARK_JOB_CANCELLED", "SparkContext was shut down", "stopped SparkContext")
-_LONGEST_MESSAGE = 500
-
 
 class DocumentError(Exception):
     """A saved document is missing, unreadable or incomplete."""
@@ -23,9 +20,9 @@ def require_success(errors: Mapping[object, str]) -> None:
         raise RuntimeError("; ".join(f"{period}: {error}" for period, error in errors.items()))
 
 
-def was_cancelled(error: Exception) -> bool:
-    """Whether a job ended because it or its application was stopped, not because of its data."""
-    return any(sign in str(error) for sign in _CANCELLATIONS)
+def has_condition(error: Exception, condition: str) -> bool:
+    """Whether a Spark error, or any of its causes, has this error condition or one below it."""
+    return re.search(rf"\[{condition}[].]", str(error)) is not None
 
 
 def describe(error: Exception) -> str:
@@ -35,4 +32,4 @@ def describe(error: Exception) -> str:
         text = condition.group()
     elif isinstance(error, Py4JJavaError):
         text = error.java_exception.toString()
-    return (text.strip().splitlines() or [type(error).__name__])[0][:_LONGEST_MESSAGE]
+    return (text.strip().splitlines() or [type(error).__name__])[0]

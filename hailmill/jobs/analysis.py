@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from hailmill.errors import describe
 from hailmill.jobs.isolation import run_isolating_failures
 from hailmill.operators.documents import analysis_index, month_analysis, year_analysis
 from hailmill.periods import DEFAULT_YEARS, Month
@@ -23,7 +24,12 @@ def analyse_months(lake: Lake, months: Iterable[Month] | None = None) -> dict[Mo
         lake.month_documents.write(month_analysis(lake.scan_clean_months(chosen)), chosen)
 
     wanted = lake.clean_trips.partitions() if months is None else months
-    return run_isolating_failures(sorted({Month(*month) for month in wanted}), publish)
+    errors = run_isolating_failures(
+        sorted({Month(*month) for month in wanted}),
+        publish,
+        lambda month: f"{lake.dataset}/year={month.year}/month={month.month}/",
+    )
+    return {month: describe(error) for month, error in errors.items()}
 
 
 def analyse_years(lake: Lake, years: Iterable[int] | None = None) -> dict[int, str]:
@@ -37,7 +43,10 @@ def analyse_years(lake: Lake, years: Iterable[int] | None = None) -> dict[int, s
         lake.year_documents.write(documents, [(year,) for year in chosen])
 
     wanted = (year for year, _ in lake.clean_trips.partitions()) if years is None else years
-    return run_isolating_failures(sorted(set(wanted)), publish)
+    errors = run_isolating_failures(
+        sorted(set(wanted)), publish, lambda year: f"{lake.dataset}/year={year}/"
+    )
+    return {year: describe(error) for year, error in errors.items()}
 
 
 def stored_summaries(lake: Lake, years: Iterable[int]) -> DataFrame:

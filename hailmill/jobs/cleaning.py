@@ -1,23 +1,22 @@
 """From monthly raw files to the clean table and the quality reports."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailmill.jobs.isolation import run_isolating_failures
+from hailmill.jobs.triage import publish_sound_files
 from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, rejected_trips
 from hailmill.operators.documents import quality_documents
-from hailmill.operators.layouts import conform_trips, missing_required, pad, retype, stack
+from hailmill.operators.layouts import conform_trips, pad, stack_layouts
 from hailmill.operators.quality import quality_report
 from hailmill.periods import DEFAULT_YEARS, Month, months_in, months_of
-from hailmill.schema import CLEAN_TYPES, FILE, FILE_TYPES, REJECTED_TYPES, Types
+from hailmill.schema import CLEAN_TYPES, FILE, FILE_TYPES, REJECTED_TYPES
 from hailmill.sources.frames import small_frame
 from hailmill.sources.lake import Lake
-from hailmill.sources.raw_files import inspect_files, landed_months, scan_raw_months
+from hailmill.sources.raw_files import landed_months, list_parts
 from hailmill.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,8 @@ class MonthStatus(NamedTuple):
 
     ``status`` is ``success``, with the rows published and the quality score, or ``failed``, with
     an ``error`` and its kind in ``failure``: ``missing_file``, ``unreadable``, ``missing_column``
-    or, for anything else, ``job_error``.
+    or, for values of the wrong kind, ``job_error``. A month that was left alone because a later
+    delivery has replaced its raw file is ``superseded``, with the figures of that delivery.
     """
 
     year: int
@@ -62,7 +62,7 @@ class CleaningRun:
 
     @property
     def failed(self) -> list[Month]:
-        """The months that were left as they were."""
+        """The months that could not be published."""
         return [Month(s.year, s.month) for s in self.statuses if s.status == "failed"]
 
     @property
@@ -77,13 +77,17 @@ class CleaningRun:
 
     def __str__(self) -> str:
         counts = f"{len(self.succeeded)} months succeeded, {len(self.failed)} failed"
-        return f"{counts}: {', '.join(map(str, self.failed))}" if self.failed else counts
+        if self.failed:
+            counts += f": {', '.join(map(str, self.failed))}"
+        superseded = sum(s.status == "superseded" for s in self.statuses)
+        return f"{counts}; {superseded} kept as redelivered" if superseded else counts
 
 
 def write_clean(trips: DataFrame, lake: Lake, months: Iterable[Month] = ()) -> None:
     """Replace the months that ``trips`` come from, and empty any other of ``months``.
 
-    Rows are written where they are, without a shuffle. A column that their files lack is null.
+    Rows are written where they are, without a shuffle. A column that their files lack is null,
+    and one that the table does not know yet is added to it.
     """
     lake.clean_trips.replace(pad(trips, CLEAN_TYPES), months)
 
@@ -118,50 +122,43 @@ def clean_months(
     months: Iterable[Month],
     rules: CleaningRules = DEFAULT_RULES,
     keep_rejected: bool = False,
+    force: bool = False,
 ) -> CleaningRun:
     """Clean these months' raw files, of any layouts, and replace their trips and reports.
 
-    Footers are checked first, and all sound files then go through one Spark job. A file that only
-    breaks while its rows are read is singled out too. Nothing is published for a failed month.
+    Nothing is published for a failed month. A month that holds a redelivery is left alone, unless
+    ``force`` takes it back to its raw file.
     """
-    layouts, unfit = _triage(lake, set(months))
-    statuses = {}
+    wanted = set(months)
+    statuses = {} if force else superseded_months(lake, wanted)
+    files = list_parts(lake, wanted.intersection(landed_months(lake)) - statuses.keys())
+    for gap in wanted - statuses.keys() - files.keys():
+        statuses[gap] = _failed(gap, "missing_file", f"no raw file for {gap}")
 
-    def publish(chosen: Sequence[Month]) -> None:
-        frames = _scan_by_layout(lake, {month: layouts[month] for month in chosen})
+    def publish(frames: list[DataFrame], chosen: list[Month]) -> None:
         statuses.update(_publish(frames, chosen, lake, rules))
+        for month in chosen:
+            lake.source_files.write(month, dict.fromkeys(files[month]))
         if keep_rejected:
             quarantine(conform_trips(*frames), lake, rules)
 
-    for month, error in run_isolating_failures(sorted(layouts), publish).items():
-        failure = "unreadable" if "FAILED_READ_FILE" in error else "job_error"
-        statuses[month] = _failed(month, failure, error)
-    run = CleaningRun(sorted([*unfit, *statuses.values()]))
+    names = {f"{month}.parquet": [file.name for file in own] for month, own in files.items()}
+    parts = {name: own or [name] for name, own in names.items()}
+    for name, fault in publish_sound_files(lake, parts, publish).items():
+        statuses[Month.parse(name)] = _failed(Month.parse(name), *fault)
+    run = CleaningRun(sorted(statuses.values()))
     log.info("cleaning: %s", run)
     return run
 
 
-def _triage(lake: Lake, months: set[Month]) -> tuple[dict[Month, Types], list[MonthStatus]]:
-    """The layout of each month that is fit to be cleaned, and the status of each that is not."""
-    landed = months.intersection(landed_months(lake))
-    unfit = [_failed(gap, "missing_file", f"no raw file for {gap}") for gap in months - landed]
-    layouts = {}
-    for month, layout, error in inspect_files(lake, sorted(landed)):
-        if layout is None:
-            unfit.append(_failed(month, "unreadable", error))
-        elif absent := missing_required(layout):
-            unfit.append(_failed(month, "missing_column", f"the file lacks {', '.join(absent)}"))
-        else:
-            layouts[month] = layout
-    return layouts, unfit
-
-
-def _scan_by_layout(lake: Lake, layouts: dict[Month, Types]) -> list[DataFrame]:
-    """One scan for each distinct layout, with the columns in their declared types."""
-    groups = defaultdict(list)
-    for month, layout in layouts.items():
-        groups[frozenset(layout.items())].append(month)
-    return [retype(scan_raw_months(lake, group, layouts[group[0]])) for group in groups.values()]
+def superseded_months(lake: Lake, months: Iterable[Month]) -> dict[Month, MonthStatus]:
+    """Those of ``months`` that were published from a later delivery than their raw file."""
+    reports = lake.quality_reports.read(months).where("delivered_at IS NOT NULL")
+    figures = ("data_quality.clean_records", "data_quality.quality_score_percent")
+    return {
+        Month(year, month): MonthStatus(year, month, "superseded", None, clean_records, score)
+        for year, month, clean_records, score in reports.select(*FILE, *figures).collect()
+    }
 
 
 def _publish(
@@ -175,7 +172,9 @@ def _publish(
     measured = quality_report(conform_trips(*frames), rules=rules)
     with cached(files.join(measured, list(FILE), "full").fillna(0)) as report:
         scores = report.select(*FILE, "clean_records", "quality_score_percent").collect()
-        write_clean(stack(clean_trips(raw, rules) for raw in frames), lake, months)
+        for month in months:
+            lake.source_files.void(month)
+        write_clean(stack_layouts(clean_trips(raw, rules) for raw in frames), lake, months)
         write_quality_report(report, lake)
     return {
         Month(year, month): MonthStatus(year, month, "success", None, clean_records, score)

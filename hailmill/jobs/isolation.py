@@ -1,35 +1,39 @@
-"""Doing many periods in one Spark job without letting one bad period stop the others."""
+"""Doing many inputs in one Spark job without letting one bad input stop the others."""
 
 import logging
 from collections.abc import Callable, Sequence
 from typing import TypeVar
+from urllib.parse import unquote
 
-from hailmill.errors import SPARK_ERRORS, describe, was_cancelled
+from hailmill.errors import SPARK_ERRORS, describe
 
 log = logging.getLogger(__name__)
 
-Period = TypeVar("Period")
+Input = TypeVar("Input")
 
 
 def run_isolating_failures(
-    periods: Sequence[Period], work: Callable[[Sequence[Period]], object]
-) -> dict[Period, str]:
-    """Run ``work`` on all periods together, and return the error of each period that fails.
+    inputs: Sequence[Input],
+    work: Callable[[Sequence[Input]], object],
+    path_of: Callable[[Input], str],
+) -> dict[Input, Exception]:
+    """Run ``work`` on all inputs together, and return the error of each input that fails.
 
-    After a failure each half is tried on its own, down to single periods. Sound data costs one
-    run. ``work`` must be safe to repeat. Cancelling a Spark job ends the whole run.
+    An input fails if an error names its path, of which ``path_of`` gives a telling part. ``work``
+    is then repeated without it. An error that names no input, such as a refused write or a
+    cancelled job, would hit the next attempt too, and is raised at once.
     """
-    if not periods:
-        return {}
-    try:
-        work(periods)
-        return {}
-    except SPARK_ERRORS as error:
-        if was_cancelled(error):
-            raise
-        if len(periods) == 1:
-            log.warning("%s failed: %s", periods[0], describe(error))
-            return {periods[0]: describe(error)}
-    middle = len(periods) // 2
-    earlier, later = periods[:middle], periods[middle:]
-    return run_isolating_failures(earlier, work) | run_isolating_failures(later, work)
+    errors = {}
+    while remaining := [item for item in inputs if item not in errors]:
+        try:
+            work(remaining)
+            break
+        except SPARK_ERRORS as error:
+            message = unquote(str(error))
+            named = [item for item in remaining if path_of(item) in message]
+            if not named:
+                raise
+            culprit = max(named, key=lambda item: len(path_of(item)))
+            log.warning("%s failed: %s", culprit, describe(error))
+            errors[culprit] = error
+    return errors

@@ -1,15 +1,24 @@
 """Coping with files whose columns were added, removed, renamed in case or retyped over time."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, StructField
+from pyspark.sql.types import FractionalType, StringType, StructField
 
 from hailmill.functions import named
 from hailmill.functions.numbers import is_present, whole_number
 from hailmill.functions.text import literal, quoted
-from hailmill.schema import CONFORMED_TYPES, FILE_TYPES, REQUIRED_COLUMNS, Types
+from hailmill.schema import (
+    CONFORMED_TYPES,
+    FILE_TYPES,
+    REQUIRED_COLUMNS,
+    Types,
+    common_type,
+    converted,
+)
 
 
 def missing_required(columns: Iterable[str]) -> list[str]:
@@ -37,9 +46,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_layouts(frames: Iterable[DataFrame]) -> DataFrame:
+    """Like ``stack``, but a column whose type differs first gets one that loses no value."""
+    frames, kinds = list(frames), defaultdict(set)
+    for frame in frames:
+        for name, kind in frame.dtypes:
+            kinds[name.lower()].add(kind)
+
+    def settled(name: str, kind: str) -> str:
+        return f"{converted(name, kind, common_type(kinds[name.lower()]))} AS {quoted(name)}"
+
+    return stack(frame.selectExpr(*starmap(settled, frame.dtypes)) for frame in frames)
+
+
 def conform_trips(*layouts: DataFrame) -> DataFrame:
     """Bring raw trips of any layouts into one schema, keeping every row."""
-    return stack(pad(retype(raw), {**FILE_TYPES, **CONFORMED_TYPES}) for raw in layouts)
+    return stack_layouts(pad(retype(raw), {**FILE_TYPES, **CONFORMED_TYPES}) for raw in layouts)
 
 
 def layout_drift(tables: Mapping[str, DataFrame], expected: Types) -> DataFrame:
@@ -54,6 +76,11 @@ def _as_declared(field: StructField) -> str:
         return stored
     if kind == "bigint" and isinstance(field.dataType, FractionalType):
         return f"{whole_number(stored)} AS {name}"
+    if kind != "string" and isinstance(field.dataType, StringType):
+        # Spark's own error would not say which file is at fault.
+        complaint = f"concat(input_file_name(), ' has a {name} that is no {kind}: ', {stored})"
+        refusal = f"IF({stored} IS NULL, NULL, raise_error({complaint}))"
+        return f"coalesce(try_cast({stored} AS {kind}), {refusal}) AS {name}"
     return f"CAST({stored} AS {kind}) AS {name}"
 
 

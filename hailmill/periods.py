@@ -17,6 +17,11 @@ class Month(NamedTuple):
     year: int
     month: int
 
+    @classmethod
+    def parse(cls, path: str) -> "Month":
+        """The month of a path that starts with ``YYYY/MM``."""
+        return cls(int(path[:4]), int(path[5:7]))
+
     def __str__(self) -> str:
         return f"{self.year:04d}/{self.month:02d}"
 

@@ -1,6 +1,6 @@
 """Names and types of the trip columns, before and after cleaning."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from hailmill.functions.text import quoted
 
@@ -65,6 +65,27 @@ CLEAN_TYPES = {
 
 REJECTED_TYPES = {**FILE_TYPES, **CONFORMED_TYPES, "reason": "string"}
 
+_HOLDS_EXACTLY = {
+    "int": {"tinyint", "smallint", "int"},
+    "bigint": {"tinyint", "smallint", "int", "bigint"},
+    "double": {"tinyint", "smallint", "int", "float", "double"},
+}
+
+
+def common_type(kinds: Iterable[str]) -> str:
+    """A type that holds every value of all these types: a wider number if possible, else text."""
+    distinct = set(kinds) - {"void"}
+    if len(distinct) == 1:
+        return distinct.pop()
+    return next((wide for wide, held in _HOLDS_EXACTLY.items() if distinct <= held), "string")
+
+
+def converted(column: str, kind: str, wanted: str) -> str:
+    """SQL that gives a column of one type the ``common_type`` that it shares with others."""
+    if wanted == "string" and kind.startswith(("array", "map", "struct")):
+        return f"to_json({quoted(column)})"
+    return quoted(column) if kind == wanted else f"CAST({quoted(column)} AS {wanted})"
+
 
 def ddl(types: Types) -> str:
     """The schema text that Spark's readers take."""

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hailmill.errors import SPARK_ERRORS, DocumentError, describe
 from hailmill.functions.text import literal
 from hailmill.schema import FILE, Types, ddl
+from hailmill.shapes import INDEX_DOCUMENT, MONTH_DOCUMENT, YEAR_DOCUMENT
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.storage import Storage
 
 Period = tuple[int, ...]
 """``(year, month)``, ``(year,)``, or ``()`` for a document that covers all time."""
 
-# Broken JSON is an error, not a row of nulls.
-_READ_OPTIONS = {"multiLine": True, "mode": "FAILFAST"}
+# What stands in place of a withdrawn document. Any JSON reader takes it, and no document is as short.
+_WITHDRAWN = "null"
+
 _WRITE_OPTIONS = {
     "pretty": True,
     "ignoreNullFields": True,
@@ -27,9 +29,15 @@ _WRITE_OPTIONS = {
 }
 
 
-def read_documents(spark: SparkSession, path: str, types: Types, names: str = "*") -> DataFrame:
-    """The document in a file, or those in a folder whose ``names`` match, whatever wrote them."""
-    return spark.read.schema(ddl(types)).options(pathGlobFilter=names, **_READ_OPTIONS).json(path)
+def read_documents(
+    spark: SparkSession, path: str, types: Types, names: str = "*", skip_broken: bool = False
+) -> DataFrame:
+    """The document in a file, or those in a folder whose ``names`` match, whatever wrote them.
+
+    Broken JSON is an error or else left out, but never a row of nulls.
+    """
+    reader = spark.read.schema(ddl(types)).options(pathGlobFilter=names, multiLine=True)
+    return reader.json(path, mode="DROPMALFORMED" if skip_broken else "FAILFAST")
 
 
 @dataclass(frozen=True)
@@ -48,14 +56,14 @@ class DocumentStore:
     def periods(self) -> list[Period]:
         """The periods that have a document, ascending."""
         pattern = self.file_name.replace("%04d", "[0-9]" * 4).replace("%02d", "[0-9]" * 2)
-        names = self._storage.find(self.folder, pattern, skip_empty=True)
+        names = self._storage.find(self.folder, pattern, skip_sizes=(0, len(_WITHDRAWN)))
         return [tuple(map(int, re.findall(r"\d+", name))) for name in names]
 
     def write(self, documents: DataFrame, periods: Iterable[Period] = ()) -> None:
         """Save documents with the present time as ``timestamp``, replacing those of their periods.
 
         Spark writes them aside and they are then renamed into place, so a reader never sees half of
-        one. Any of ``periods`` that gets no new document is left with an empty file, which counts
+        one. Any of ``periods`` that gets no new document is left with JSON's ``null``, which counts
         as none. Null fields are left out.
         """
         keys = [name for name in FILE if name in self.types]
@@ -72,16 +80,16 @@ class DocumentStore:
                 self._storage.move(f"{aside}/{part}", path, replace=True)
                 outdated.discard(path)
         for path in outdated:
-            self._storage.write_empty_file(path)
+            self._storage.replace_text(path, _WITHDRAWN)
 
-    def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
+    def read(self, periods: Iterable[Period] | None = None, skip_broken: bool = False) -> DataFrame:
         """The documents of some or all periods, one row each."""
         stored = self.periods()
         wanted = stored if periods is None else sorted(set(periods) & set(stored))
         if not wanted:
             return empty_frame(self.spark, self.types)
         names = ",".join(self.file_name % period for period in wanted)
-        return read_documents(self.spark, self.folder, self.types, f"{{{names}}}")
+        return read_documents(self.spark, self.folder, self.types, f"{{{names}}}", skip_broken)
 
     def load(self, period: Period = (), sections: Sequence[str] = ()) -> DataFrame:
         """One document, checked to exist, to be readable and to have ``sections``."""
@@ -99,3 +107,16 @@ class DocumentStore:
     @cached_property
     def _storage(self) -> Storage:
         return Storage(self.spark, self.folder)
+
+
+class AnalysisFolder:
+    """Any folder that holds ``index.json`` and ``by-year``, and perhaps ``monthly``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.index = DocumentStore(spark, path, "index.json", INDEX_DOCUMENT)
+        self.year_documents = DocumentStore(
+            spark, f"{path}/by-year", "%04d_analysis.json", YEAR_DOCUMENT
+        )
+        self.month_documents = DocumentStore(
+            spark, f"{path}/monthly", "%04d-%02d_analysis.json", MONTH_DOCUMENT
+        )

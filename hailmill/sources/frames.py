@@ -6,12 +6,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailmill.functions.text import quoted
 from hailmill.schema import Types, list_of
 
 
 def empty_frame(spark: SparkSession, types: Types) -> DataFrame:
     """A DataFrame with these columns and no rows."""
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in types.items())
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 

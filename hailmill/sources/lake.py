@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmill.periods import DEFAULT_DATASET, Month
 from hailmill.schema import CLEAN_TYPES, FILE, REJECTED_TYPES, Types
-from hailmill.shapes import INDEX_DOCUMENT, MONTH_DOCUMENT, QUALITY_DOCUMENT, YEAR_DOCUMENT
-from hailmill.sources.documents import DocumentStore
+from hailmill.shapes import QUALITY_DOCUMENT
+from hailmill.sources.documents import AnalysisFolder, DocumentStore
+from hailmill.sources.provenance import SourceRecords
 from hailmill.sources.storage import Storage
-from hailmill.sources.tables import PartitionedTable
+from hailmill.sources.tables import GrowingTable
 
 RAW_FOLDER = "raw-data"
 
@@ -39,25 +40,30 @@ class Lake:
         """The folder of the monthly files as they were published."""
         return f"{self.root}/{RAW_FOLDER}/{self.dataset}"
 
-    @property
-    def analysis_folder(self) -> str:
+    @cached_property
+    def analysis(self) -> AnalysisFolder:
         """The folder of the documents that the dashboard reads."""
-        return f"{self.root}/analysis-results/{self.dataset}"
+        return AnalysisFolder(self.spark, f"{self.root}/analysis-results/{self.dataset}")
 
     def raw_file(self, month: Month) -> str:
         """A month's raw file. It may also be a folder of part files."""
         return f"{self.raw_folder}/{month}.parquet"
 
     @cached_property
-    def clean_trips(self) -> PartitionedTable:
+    def clean_trips(self) -> GrowingTable:
         """The clean trips, by the year and month of their file."""
         return self._monthly_table("processed-data/cleaned", CLEAN_TYPES)
 
     @cached_property
-    def rejected_trips(self) -> PartitionedTable:
+    def rejected_trips(self) -> GrowingTable:
         """The rows that cleaning dropped, by the year and month of their file."""
         return self._monthly_table("processed-data/rejected", REJECTED_TYPES)
 
+    @cached_property
+    def source_files(self) -> SourceRecords:
+        """The raw files behind each month of clean trips."""
+        return SourceRecords(self.storage, self._folder("processed-data/source-files"))
+
     @cached_property
     def quality_reports(self) -> DocumentStore:
         """A report for each month that was published whole."""
@@ -67,19 +73,17 @@ class Lake:
     @cached_property
     def month_documents(self) -> DocumentStore:
         """The analysis of each month."""
-        folder = f"{self.analysis_folder}/monthly"
-        return DocumentStore(self.spark, folder, "%04d-%02d_analysis.json", MONTH_DOCUMENT)
+        return self.analysis.month_documents
 
     @cached_property
     def year_documents(self) -> DocumentStore:
         """The analysis of each year."""
-        folder = f"{self.analysis_folder}/by-year"
-        return DocumentStore(self.spark, folder, "%04d_analysis.json", YEAR_DOCUMENT)
+        return self.analysis.year_documents
 
     @cached_property
     def index(self) -> DocumentStore:
         """The one document that lists the yearly summaries."""
-        return DocumentStore(self.spark, self.analysis_folder, "index.json", INDEX_DOCUMENT)
+        return self.analysis.index
 
     def stream_folder(self, name: str) -> str:
         """Where the stream called ``name`` keeps its progress and its own tables."""
@@ -96,5 +100,5 @@ class Lake:
     def _folder(self, area: str) -> str:
         return f"{self.root}/{area}/dataset={self.dataset}"
 
-    def _monthly_table(self, area: str, types: Types) -> PartitionedTable:
-        return PartitionedTable(self.spark, self._folder(area), types, FILE)
+    def _monthly_table(self, area: str, types: Types) -> GrowingTable:
+        return GrowingTable(self.spark, self._folder(area), types, FILE)

@@ -1,7 +1,7 @@
 """The monthly raw files, at ``raw-data/{dataset}/{year}/{MM}.parquet``."""
 
-import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -13,29 +13,27 @@ from hailmill.periods import Month
 from hailmill.schema import CONFORMED_TYPES, FILE, RAW_TYPES, Types, ddl
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.lake import RAW_FOLDER, Lake
+from hailmill.sources.provenance import RawFile
 
 _MONTHLY_FILES = "[0-9][0-9][0-9][0-9]/[0-9][0-9].parquet"
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 _PARALLEL_INSPECTIONS = 16
-_FEWEST_ROWS_PER_PART = 50_000
-_MOST_ROWS_PER_PART = 10_000_000
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A damaged or vanished file must fail its month, whatever the session is set to overlook.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
 class Inspection(NamedTuple):
-    """The ``layout`` to read a month's file with, or else the ``error`` that its footers gave."""
+    """The ``layout`` to read a file with, or else the ``error`` that its footers gave."""
 
-    month: Month
     layout: Types | None
     error: str | None
 
 
 def landed_months(lake: Lake) -> list[Month]:
     """The months that have a raw file. Files named in any other way are passed over."""
-    paths = lake.storage.find(lake.raw_folder, _MONTHLY_FILES)
-    return [Month(*map(int, path.removesuffix(".parquet").split("/"))) for path in paths]
+    return [Month.parse(path) for path in lake.storage.find(lake.raw_folder, _MONTHLY_FILES)]
 
 
 def list_raw_files(lake: Lake) -> DataFrame:
@@ -52,6 +50,22 @@ def list_raw_files(lake: Lake) -> DataFrame:
     )
 
 
+def list_parts(lake: Lake, months: Iterable[Month]) -> dict[Month, list[RawFile]]:
+    """The file, or the part files, of each of these landed months. Empty files are left out."""
+    parts = {month: [] for month in months}
+    if parts:
+        listing = lake.spark.read.load(list(map(lake.raw_file, parts)), "binaryFile")
+        for file in sorted(RawFile(*row) for row in _as_raw_files(listing, lake).collect()):
+            parts[file.month].append(file)
+    return parts
+
+
+def stream_parts(lake: Lake, files_per_batch: int) -> DataFrame:
+    """The fields of a ``RawFile`` for each file or part file as it lands. No content is read."""
+    reader = lake.spark.readStream.schema(_BINARY_FILE).options(**_stream_options(files_per_batch))
+    return _as_raw_files(reader.load(f"{lake.raw_folder}/{_MONTHLY_FILES}", "binaryFile"), lake)
+
+
 def declared_layout(stored: Types) -> Types:
     """The declared schema as it applies to a file with these columns.
 
@@ -65,26 +79,46 @@ def declared_layout(stored: Types) -> Types:
     }
 
 
-def inspect_files(lake: Lake, months: Iterable[Month]) -> list[Inspection]:
-    """Read the footers of these months' files, several months at a time."""
+def inspect_files(lake: Lake, parts: Mapping[str, Sequence[str]]) -> dict[str, Inspection]:
+    """Read the footers of files or folders, each given with its parts by their names.
+
+    Those whose first parts agree are inspected in one Spark job. Merging all schemas at once would
+    hide a column that one of them lacks. A group is split only on a conflict or an error.
+    """
 
-    def inspect(month: Month) -> Inspection:
+    def inspect(*names: str) -> Inspection:
         try:
             reader = lake.spark.read.options(mergeSchema=True, **_STRICT)
-            stored = reader.parquet(lake.raw_file(month)).dtypes
+            stored = reader.parquet(*(f"{lake.raw_folder}/{name}" for name in names)).dtypes
         except SPARK_ERRORS as error:
-            return Inspection(month, None, describe(error))
-        return Inspection(month, declared_layout(dict(stored)), None)
-
+            return Inspection(None, describe(error))
+        return Inspection(declared_layout(dict(stored)), None)
+
+    groups, found = defaultdict(list), {}
+    for name, (first, *_) in parts.items():
+        if schema := lake.storage.parquet_schema(f"{lake.raw_folder}/{first}"):
+            groups[schema].append(name)
+    for (columns, _), names in groups.items():
+        shared = inspect(*names)
+        if shared.layout and len(shared.layout) == columns:
+            found |= dict.fromkeys(names, shared)
     with ThreadPoolExecutor(_PARALLEL_INSPECTIONS) as pool:
-        tasks = [pool.submit(inheritable_thread_target(lake.spark)(inspect), m) for m in months]
-        return [task.result() for task in tasks]
+        alone = {
+            name: pool.submit(inheritable_thread_target(lake.spark)(inspect), name)
+            for name in parts.keys() - found.keys()
+        }
+        return found | {name: task.result() for name, task in alone.items()}
 
 
-def scan_raw_months(lake: Lake, months: Iterable[Month], layout: Types = RAW_TYPES) -> DataFrame:
-    """The rows of files that share a ``layout``, by default the current one, in a single scan."""
+def scan_raw_files(lake: Lake, names: Iterable[str], layout: Types) -> DataFrame:
+    """The rows of files in the raw folder that share a ``layout``, in a single scan."""
     reader = lake.spark.read.schema(ddl(layout)).options(**_STRICT)
-    return _with_period(reader.parquet(*map(lake.raw_file, months)), lake)
+    return _with_period(reader.parquet(*(f"{lake.raw_folder}/{name}" for name in names)), lake)
+
+
+def scan_raw_months(lake: Lake, months: Iterable[Month], layout: Types = RAW_TYPES) -> DataFrame:
+    """The rows of whole months that share a ``layout``, by default the current one."""
+    return scan_raw_files(lake, (f"{month}.parquet" for month in months), layout)
 
 
 def stream_raw_files(
@@ -100,50 +134,46 @@ def stream_raw_files(
 
 def stream_files(spark: SparkSession, path: str, types: Types, files_per_batch: int) -> DataFrame:
     """The Parquet files of a folder or glob as a stream that passes over none of them."""
-    # A copied file may keep a modification time from years ago, and is new all the same.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_STRICT}
-    return spark.readStream.schema(ddl(types)).options(**options).parquet(path)
+    reader = spark.readStream.schema(ddl(types)).options(**_stream_options(files_per_batch))
+    return reader.parquet(path)
 
 
-def export_monthly_files(raw: DataFrame, lake: Lake) -> list[Month]:
-    """Seed a lake from a Parquet table of raw trips, and return the months that this gave a file.
+def export_monthly_files(raw: DataFrame, lake: Lake, rows_per_part: int = 10**7) -> list[Month]:
+    """Seed a lake from a table of raw trips, and return the months that this gave a file.
 
-    A large month is written by many tasks, as a folder of parts. No existing file is overwritten.
+    Rows are written where they are, in one pass and without a shuffle, so a month becomes a folder
+    of parts. No existing file is overwritten.
     """
-    sizes = {Month(year, month): rows for year, month, rows in raw.groupBy(*FILE).count().collect()}
-    if taken := sizes.keys() & set(landed_months(lake)):
-        raise FileExistsError(lake.raw_file(min(taken)))
-    if not sizes:
-        return []
     with lake.storage.temporary_folder(f"{lake.root}/_incoming") as folder:
-        _split_into_parts(raw, sizes).write.partitionBy(*FILE).parquet(folder, mode="append")
-        for month in sizes:
-            written = f"{folder}/year={month.year}/month={month.month}"
-            lake.storage.move(written, lake.raw_file(month))
-    return sorted(sizes)
-
-
-def _split_into_parts(raw: DataFrame, sizes: Mapping[Month, int]) -> DataFrame:
-    """Give each month as many partitions of its own as its rows call for."""
-    fair_share = sum(sizes.values()) / (2 * raw.sparkSession.sparkContext.defaultParallelism)
-    rows_per_part = min(max(fair_share, _FEWEST_ROWS_PER_PART), _MOST_ROWS_PER_PART)
-    spans, total_parts = [], 0
-    for (year, month), rows in sorted(sizes.items()):
-        parts = math.ceil(rows / rows_per_part)
-        spans.append(f"{100 * year + month}, array({total_parts}, {parts})")
-        total_parts += parts
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    place = "hash(_metadata.file_name, _metadata.row_index) AS place"
-    return (
-        raw.selectExpr("*", place, f"map({', '.join(spans)})[100 * year + month] AS span")
-        .selectExpr("* EXCEPT (place, span)", "span[0] + pmod(place, span[1]) AS part")
-        .repartitionById(total_parts, "part")
-        .drop("part")
-    )
+        writer = raw.write.option("maxRecordsPerFile", rows_per_part).partitionBy(*FILE)
+        writer.parquet(folder, mode="append")
+        written = {
+            Month(*(int(level.partition("=")[2]) for level in path.split("/"))): path
+            for path in lake.storage.find(folder, "year=*/month=*")
+        }
+        if taken := written.keys() & set(landed_months(lake)):
+            raise FileExistsError(lake.raw_file(min(taken)))
+        for month, path in written.items():
+            lake.storage.move(f"{folder}/{path}", lake.raw_file(month))
+    return sorted(written)
+
+
+def _stream_options(files_per_batch: int) -> dict[str, object]:
+    # A copied file may keep a modification time from years ago, and is new all the same.
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_STRICT}
+
+
+def _below_raw_folder(path: str, lake: Lake) -> str:
+    return f"substring_index({path}, '/{RAW_FOLDER}/{lake.dataset}/', -1)"
+
+
+def _as_raw_files(listing: DataFrame, lake: Lake) -> DataFrame:
+    name = _below_raw_folder("path", lake)
+    return listing.selectExpr(name, "length", "unix_millis(modificationTime)").toDF(*RawFile._fields)
 
 
 def _with_period(rows: DataFrame, lake: Lake) -> DataFrame:
-    below = f"substring_index(_metadata.file_path, '/{RAW_FOLDER}/{lake.dataset}/', -1)"
+    below = _below_raw_folder("_metadata.file_path", lake)
     return rows.drop(*FILE).selectExpr(
         f"int(substr({below}, 1, 4)) AS year", f"int(substr({below}, 6, 2)) AS month", "*"
     )

@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Container
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from hailmill.errors import SPARK_ERRORS
+
 _HADOOP = "org.apache.hadoop.fs"
 
 
@@ -53,14 +57,14 @@ class Storage:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def find(self, folder: str, pattern: str, skip_empty: bool = False) -> list[str]:
+    def find(self, folder: str, pattern: str, skip_sizes: Container[int] = ()) -> list[str]:
         """The paths that match a glob under ``folder``, relative to it and sorted."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted(
             "/".join(match.getPath().toString().split("/")[-depth:])
             for match in matches
-            if not skip_empty or match.getLen() > 0
+            if not skip_sizes or match.getLen() not in skip_sizes
         )
 
     def find_one(self, pattern: str) -> str | None:
@@ -86,6 +90,34 @@ class Storage:
         """Write a file without content."""
         self._files.create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file in place."""
+        with closing(self._files.create(self._path(path))) as stream:
+            stream.write(text.encode())
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file aside and rename it into place, so that nobody sees half of it."""
+        with self.temporary_folder(f"{path.rpartition('/')[0]}/_incoming") as aside:
+            self.write_text(f"{aside}/text", text)
+            self.move(f"{aside}/text", path, replace=True)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file, which is empty if there is no such file."""
+        if not self.exists(path):
+            return ""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def parquet_schema(self, path: str) -> tuple[int, str] | None:
+        """The number of columns in one Parquet file and their definition; none if unreadable."""
+        readers = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            with closing(readers.open(self._settings, self._path(path))) as reader:
+                schema = reader.getFileMetaData().getSchema()
+                return schema.getFieldCount(), schema.toString()
+        except SPARK_ERRORS:
+            return None
+
     def temporary_folder(self, parent: str) -> TemporaryFolder:
         """Create a temporary folder under ``parent``."""
         return TemporaryFolder(self._files, self._path, parent)

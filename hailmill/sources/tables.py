@@ -1,12 +1,14 @@
 """Tables kept as ``key=value`` folders of Parquet files, replaced one partition at a time."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from hailmill.schema import Types, ddl
+from hailmill.functions.text import quoted
+from hailmill.schema import Types, common_type, converted, ddl
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.storage import Storage
 
@@ -41,12 +43,7 @@ class PartitionedTable:
 
         Leading values are enough to name a partition: ``(2024,)`` stands for all its months.
         """
-        wanted = [self.path] if partitions is None else map(self._folder_of, set(partitions))
-        folders = sorted(filter(self.storage.exists, wanted))
-        if not folders:
-            return empty_frame(self.spark, self.types)
-        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.types)
+        return self._scan(self.types, partitions)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that lays ``rows`` out the way this table keeps them."""
@@ -62,14 +59,69 @@ class PartitionedTable:
         """
         old_files = {
             folder: self.storage.find_one(f"{folder}/[!._]*")
-            for folder in map(self._folder_of, set(partitions) & set(self.partitions()))
+            for folder in map(self._folder_of, set(partitions))
         }
         overwrite = self.writer(rows).mode("overwrite")
         overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and self.storage.exists(old_file):
-                rows.drop(*self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
+                nothing = empty_frame(self.spark, self.types).drop(*self.partition_by)
+                nothing.write.parquet(folder, mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Unlike ``replace``, this is not safe to repeat."""
+        self.writer(rows).mode("append").parquet(self.path)
+
+    def _scan(self, types: Types, partitions: Iterable[Partition] | None) -> DataFrame:
+        wanted = [self.path] if partitions is None else map(self._folder_of, set(partitions))
+        folders = sorted(filter(self.storage.exists, wanted))
+        if not folders:
+            return empty_frame(self.spark, types)
+        reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*map(quoted, types))
 
     def _folder_of(self, partition: Partition) -> str:
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
         return "/".join([self.path, *levels])
+
+
+class GrowingTable(PartitionedTable):
+    """A table that also keeps columns that nobody declared, and lists them in ``_columns.json``.
+
+    When a load brings such a column in another type, it takes a type that holds both. Earlier
+    files are not rewritten: the new type is stored under a name of its own, and reading joins the
+    two. So no two files ever disagree about a column, also for other readers.
+    """
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The declared columns, and then the others, which are null where a load lacked them."""
+        types, columns = dict(self.types), list(map(quoted, self.types))
+        for name, kinds in self._extra_columns().items():
+            stored = _stored_types(name, kinds)
+            versions = ", ".join(converted(*version, kinds[-1]) for version in stored.items())
+            types |= stored
+            columns.append(f"coalesce({versions}) AS {quoted(name)}")
+        return self._scan(types, partitions).selectExpr(*columns)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for ``rows``, whose new columns are listed before any file has them."""
+        known = self._extra_columns()
+        grown, columns = dict(known), list(map(quoted, self.types))
+        for column, kind in rows.dtypes:
+            if column not in self.types:
+                kinds = known.get(name := column.lower(), [])
+                wanted = common_type([*kinds[-1:], kind])
+                grown[name] = kinds if wanted in kinds else [*kinds, wanted]
+                *_, latest = _stored_types(name, grown[name])
+                columns.append(f"{converted(column, kind, wanted)} AS {quoted(latest)}")
+        if grown != known:
+            self.storage.replace_text(f"{self.path}/_columns.json", json.dumps(grown, indent=2))
+        return super().writer(rows.selectExpr(*columns))
+
+    def _extra_columns(self) -> dict[str, list[str]]:
+        """Each undeclared column with the types that it has had, the present one last."""
+        return json.loads(self.storage.read_text(f"{self.path}/_columns.json") or "{}")
+
+
+def _stored_types(name: str, kinds: list[str]) -> Types:
+    return {f"{name}__v{place + 1}" if place else name: kind for place, kind in enumerate(kinds)}

@@ -110,18 +110,36 @@ def test_a_value_of_the_wrong_kind_fails_its_month_instead_of_vanishing(lake):
     assert "five" in january.error
 
 
-def test_cancelling_ends_the_run_instead_of_failing_month_after_month(spark):
+@pytest.mark.parametrize("message", ["[SPARK_JOB_CANCELLED]", "Permission denied"])
+def test_an_error_that_names_no_input_ends_the_run_after_one_attempt(spark, message):
     attempts = []
 
-    def cancelled(months):
+    def failing(months):
         attempts.append(months)
-        spark.sql("SELECT raise_error('[SPARK_JOB_CANCELLED] made up for the test')").collect()
+        spark.sql(f"SELECT raise_error('{message}, made up for the test')").collect()
 
     with pytest.raises(SPARK_ERRORS):
-        run_isolating_failures([1, 2, 3], cancelled)
+        run_isolating_failures([1, 2, 3], failing, "/{}.parquet".format)
     assert attempts == [[1, 2, 3]]
 
 
+def test_new_columns_read_back_whatever_types_they_come_in(lake):
+    def load(**kinds_and_values):
+        months = [Month(2024, int(name[1:])) for name in kinds_and_values]
+        for month, (kind, value) in zip(months, kinds_and_values.values()):
+            land(lake, *month, [trip(**{"Meter id": value})], RAW_TYPES | {"Meter id": kind})
+        assert clean_months(lake, months).failed == []
+        return [row["meter id"] for row in lake.scan_clean_years([2024]).sort("month").collect()]
+
+    land(lake, 2024, 1, [trip()])
+    clean_month(lake, 2024, 1)
+    assert load(m2=("int", 7), m3=("bigint", 2**60 + 1)) == [None, 7, 2**60 + 1]
+    untouched = data_files(f"{lake.clean_trips.path}/year=2024")
+    assert load(m4=("string", "x"), m5=("int", -6)) == [None, "7", str(2**60 + 1), "x", "-6"]
+    assert untouched < data_files(lake.clean_trips.path)
+    assert len(lake.spark.read.parquet(lake.clean_trips.path, mergeSchema=True).collect()) == 5
+
+
 def test_the_quarantine_follows_the_latest_file(lake):
     land(lake, 2024, 1, boundary_trips())
     clean_months(lake, [Month(2024, 1)], keep_rejected=True)
@@ -134,7 +152,7 @@ def test_the_quarantine_follows_the_latest_file(lake):
 def test_a_month_of_nothing_but_copies_is_exported_in_even_parts(spark, lake, tmp_path):
     copies = frame(spark, [trip()]).selectExpr("*", "explode(sequence(1, 150000)) AS copy")
     copies.drop("copy").write.parquet(f"{tmp_path}/copies")
-    export_monthly_files(spark.read.parquet(f"{tmp_path}/copies"), lake)
+    export_monthly_files(spark.read.parquet(f"{tmp_path}/copies"), lake, rows_per_part=50_000)
     sizes = [pq.read_metadata(path).num_rows for path, _ in data_files(lake.raw_folder)]
     assert sum(sizes) == 150_000 and max(sizes) < 55_000
 

@@ -1,13 +1,17 @@
 """Merging files that were fetched again, and refreshing the years they change."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from hailmill.jobs.analysis import analyse_all, analyse_months
-from hailmill.jobs.cleaning import write_clean
+from hailmill.jobs.cleaning import backfill, clean_months, write_clean
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.redelivery import refresh_changed_years, replace_redelivered_months
+from hailmill.periods import Month
 from hailmill.sources.documents import DocumentStore
-from tests.made_up import DELIVERED_TYPES, at, clean_frame, data_files, frame, trip
+from tests.made_up import DELIVERED_TYPES, at, clean_frame, data_files, frame, land, trip
 
 EARLIER, LATER = at("2026-03-08 02:30:00"), at("2026-03-08 02:30:00.000001")
 
@@ -46,6 +50,20 @@ def test_the_latest_delivery_replaces_its_month_once(stocked, deliveries):
     assert data_files(stocked.root) == files
 
 
+def test_a_backfill_leaves_redelivered_months_alone_unless_forced(lake, deliveries):
+    def fares():
+        return sorted(lake.clean_trips.read().select("year", "base_passenger_fare").collect())
+
+    land(lake, 2022, 3, [trip()])
+    land(lake, 2024, 1, [trip()])
+    backfill(lake)
+    replace_redelivered_months(lake, deliveries)
+    assert str(backfill(lake)).endswith("3 kept as redelivered")
+    assert fares() == [(2023, 5), (2024, 7), (2024, 7)]
+    clean_months(lake, [Month(2024, 1)], force=True)
+    assert fares() == [(2023, 5), (2024, 20)]
+
+
 def test_a_refresh_redoes_only_changed_years_and_only_once(stocked, deliveries):
     analyse_all(stocked)
     analyse_months(stocked, [(2022, 3), (2024, 1)])
@@ -61,6 +79,8 @@ def test_a_refresh_redoes_only_changed_years_and_only_once(stocked, deliveries):
     assert stocked.year_documents.load((2021,)).first() == untouched
     months = stocked.month_documents.read().select("year", "month", "summary.total_trips")
     assert months.collect() == [(2024, 1, 2)]
+    parsed = {path.name: json.loads(path.read_text()) for path in Path(stocked.root).rglob("*.json")}
+    assert parsed["2022_analysis.json"] is parsed["2022-03_analysis.json"] is None
 
     files = data_files(stocked.root)
     assert refresh_changed_years(stocked) == []
