@@ -1,7 +1,5 @@
 """Busy spells: runs of pickups in one zone with no long gap between one and the next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 
 from hailmill.functions import named
@@ -18,37 +16,28 @@ SPELL_TYPES = {
 }
 
 
-def spell_pieces(trips: DataFrame, gap_minutes: int) -> DataFrame:
-    """Reduce pickups to one piece of a spell for each zone and slot of ``gap_minutes``.
+def spell_pieces(trips: DataFrame) -> DataFrame:
+    """Each pickup as a spell of its own."""
+    pickups = ("pickup_datetime AS first_pickup", "pickup_datetime AS last_pickup")
+    return trips.selectExpr("pulocationid", *pickups, "1L", FARE).toDF(*SPELL_TYPES)
 
-    Pickups in one slot are closer than the gap, so they belong together. However busy a zone is,
-    it is left with no more pieces than the clock has slots.
-    """
-    slot = f"floor({whole_seconds('pickup_datetime')} / {60 * gap_minutes:d})"
-    single_trips = trips.select(
-        "pulocationid",
-        *named(
-            slot=slot,
-            first_pickup="pickup_datetime",
-            last_pickup="pickup_datetime",
-            total_trips="1",
-            total_revenue=FARE,
-        ),
-    )
-    return single_trips.groupBy("pulocationid", "slot").agg(*_joined()).drop("slot")
 
+def join_spells(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join the pieces of a zone that overlap or lie at most ``gap_minutes`` apart.
 
-def join_spells(
-    pieces: DataFrame, gap_minutes: int, by: Sequence[str] = ("pulocationid",)
-) -> DataFrame:
-    """Join pieces that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = f"PARTITION BY {', '.join(by)} ORDER BY first_pickup"
+    Pieces that start in one slot of ``gap_minutes`` belong together, and are joined before the
+    shuffle. However busy a zone is, it is left with no more pieces than the clock has slots.
+    """
+    slot = f"floor({whole_seconds('first_pickup')} / {60 * gap_minutes:d})"
+    in_order = "PARTITION BY pulocationid ORDER BY first_pickup"
     reach = f"max(last_pickup) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     after_gap = f"first_pickup > {reach} + INTERVAL {gap_minutes:d} MINUTES"
     return (
-        pieces.select("*", *named(after_gap=after_gap))
+        pieces.groupBy("pulocationid", *named(slot=slot))
+        .agg(*_joined())
+        .select("*", *named(after_gap=after_gap))
         .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS spell")
-        .groupBy(*by, "spell")
+        .groupBy("pulocationid", "spell")
         .agg(*_joined())
         .drop("spell")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailmill.errors import require_success
 from hailmill.operators.deliveries import all_versions
 from hailmill.plans import sql_parts as sql
 from hailmill.plans.sql_parts import TRIPS
@@ -32,6 +33,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         export_monthly_files(raw(spark, data_dir), lake)
         job = Ingest(lake)
         job.run()
+        require_success(job.failures())
         return materialise(job.result())
 
 

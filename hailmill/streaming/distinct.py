@@ -5,27 +5,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hailmill.functions import named
-from hailmill.functions.clock import PICKUP_DATE, PICKUP_MONTH
+from hailmill.functions.clock import PICKUP_DATE, PICKUP_MONTH, whole_seconds
 from hailmill.functions.numbers import exact_sum
 from hailmill.operators.cleaning import clean_trips
-from hailmill.operators.layouts import pad
+from hailmill.operators.joins import Lookup
+from hailmill.operators.layouts import pad, stack
 from hailmill.operators.ranking import top_per_group
 from hailmill.operators.repeats import with_digest
 from hailmill.schema import CLEAN_TYPES, FARE
+from hailmill.sources.scratch import cached
 from hailmill.sources.tables import PartitionedTable
-from hailmill.streaming.job import MicroBatch, StreamJob
+from hailmill.streaming.job import BATCH_ID, MicroBatch, StreamJob
 
-_TYPES = {**CLEAN_TYPES, "digest": "binary", "pickup_period": "int"}
+_TYPES = {**CLEAN_TYPES, "digest": "binary", "pickup_date": "date", "pickup_period": "int"}
 
-# The digest alone would do, but rows that stay in time order sort and compress much better.
+# The digest alone would do, but rows in time order compress better and can be skipped by date.
 _KEY = ["pickup_datetime", "digest"]
+_MINUTE = f"{whole_seconds('pickup_datetime')} div 60 AS minute"
 
 
 class DistinctTrips(StreamJob):
     """Appends the clean trips whose digest the table does not hold yet.
 
     The table is the memory, so no state grows with the history. Copies share their pickup, so a
-    batch reads just the key columns of the pickup months that it touches.
+    batch reads just the keys of the dates that it touches, and keeps those of its own minutes.
+    These keys and the batch's trips meet in one shuffle, which also settles copies in the batch.
     """
 
     name = "distinct-trips"
@@ -33,24 +37,39 @@ class DistinctTrips(StreamJob):
     @cached_property
     def trips(self) -> PartitionedTable:
         """The distinct clean trips, kept by the month of their pickup as ``YYYYMM``."""
-        return self.table("trips", _TYPES, "pickup_period")
+        return self.log_table("trips", _TYPES, "pickup_period")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         period = f"year(pickup_datetime) * 100 + {PICKUP_MONTH}"
-        return raw.where(self.rules.is_clean).select("*", *named(pickup_period=period))
+        dated = named(pickup_date=PICKUP_DATE, pickup_period=period)
+        return raw.where(self.rules.is_clean).select("*", *dated)
 
     def apply(self, batch: MicroBatch) -> None:
-        arrivals = with_digest(batch.rows)
-        first_copies = top_per_group(arrivals, _KEY, "year, month", 1, "copy").drop("copy")
-        new = first_copies.join(self._known_trips(batch.rows), _KEY, "left_anti")
-        rows = pad(clean_trips(new, self.rules), _TYPES)
-        batch.append_to(self.trips, rows.hint("rebalance", "pickup_period"))
+        minutes = batch.rows.selectExpr("pickup_period", "pickup_date", _MINUTE).distinct()
+        with cached(minutes):
+            known = self.known_trips(minutes).where(f"{BATCH_ID} != {batch.id}")
+            both = stack([with_digest(batch.rows), known])
+            first = top_per_group(both, _KEY, f"{BATCH_ID} NULLS LAST, year, month", 1, "copy")
+            new = first.where(f"{BATCH_ID} IS NULL").drop("copy", BATCH_ID)
+            batch.append_to(self.trips, pad(clean_trips(new, self.rules), _TYPES))
+
+    def known_trips(self, minutes: DataFrame) -> DataFrame:
+        """The keys and batches of at least those stored trips that start in these minutes."""
+        if not self.trips.storage.exists(self.trips.path):
+            return self.trips.read([]).select(*_KEY, BATCH_ID)
+        days = minutes.select("pickup_period", "pickup_date").distinct().collect()
+        dates = ", ".join(f"DATE '{date}'" for _, date in days) or "NULL"
+        stored = self.trips.read((period,) for period, _ in days).where(f"pickup_date IN ({dates})")
+        touched = Lookup(minutes.select("minute"), ["minute"])
+        if touched.fits_in_memory:
+            stored = touched.attach_to(stored.selectExpr("*", _MINUTE), "inner")
+        return stored.select(*_KEY, BATCH_ID)
 
     def result(self) -> DataFrame:
         """The stored trips, their revenue and their miles for each pickup date."""
         return (
             self.trips.read()
-            .groupBy(*named(pickup_date=PICKUP_DATE))
+            .groupBy("pickup_date")
             .agg(
                 *named(
                     distinct_trips="count(*)",
@@ -59,9 +78,3 @@ class DistinctTrips(StreamJob):
                 )
             )
         )
-
-    def _known_trips(self, arrivals: DataFrame) -> DataFrame:
-        periods = set(self.trips.partitions())
-        if periods:
-            periods &= set(map(tuple, arrivals.select("pickup_period").distinct().collect()))
-        return self.trips.read(periods).select(*_KEY)

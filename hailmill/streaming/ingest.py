@@ -1,41 +1,60 @@
 """Taking monthly raw files into the clean table as they land."""
 
+import logging
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hailmill.functions import named
 from hailmill.functions.clock import TRIP_SECONDS
 from hailmill.functions.numbers import exact_sum
+from hailmill.jobs.cleaning import superseded_months
+from hailmill.jobs.triage import publish_sound_files
 from hailmill.operators.cleaning import clean_trips
-from hailmill.operators.layouts import pad, retype
-from hailmill.periods import in_months
-from hailmill.schema import CLEAN_TYPES, CONFORMED_TYPES, FILE, Types
-from hailmill.sources.raw_files import stream_raw_files
+from hailmill.operators.layouts import pad, stack_layouts
+from hailmill.periods import Month
+from hailmill.schema import CLEAN_TYPES, FILE
+from hailmill.sources.provenance import RawFile
+from hailmill.sources.raw_files import landed_months, list_parts, stream_parts
 from hailmill.streaming.job import MicroBatch, StreamJob
 
+log = logging.getLogger(__name__)
 
-class Ingest(StreamJob):
-    """Appends each new file's clean trips to the same table that the batch jobs use.
 
-    A month may come in several part files and span batches. Months that a batch job has already
-    published whole, which their quality report shows, are left alone: their files are not opened.
+class Ingest(StreamJob):
+    """Takes a stream of raw files, of any layouts, into the table that the batch jobs use.
 
-    A stream has one layout, so it takes a column that a file lacks for a column of nulls. It stops
-    at a file that it cannot read, and goes on once that file has been replaced or, if it merely
-    has another layout, once the cleaning job has published its month.
+    The lake records each file by path, size and time, as published or with its error, so a bad file
+    stops nothing and a known one is not opened. A new part is appended to its month. A month is
+    made anew from all its files if one of them has changed, or if a stop left it without a record.
+    Months that hold a redelivery are left alone.
     """
 
     name = "ingest"
 
-    def run(self, files_per_batch: int = 5, layout: Types = CONFORMED_TYPES) -> StreamingQuery:
-        """Take in the lake's new raw files, ``files_per_batch`` at a time, until none is left."""
-        return self.catch_up(stream_raw_files(self.lake, files_per_batch, layout))
+    def run(self, files_per_batch: int = 5) -> StreamingQuery:
+        """Take in the lake's new raw files, ``files_per_batch`` at a time, until none is left.
 
-    def prepare(self, raw: DataFrame) -> DataFrame:
-        return pad(clean_trips(retype(self._unpublished(raw)), self.rules), CLEAN_TYPES)
+        A stream offers each path only once, so files that were replaced are looked for afterwards.
+        """
+        query = self.catch_up(stream_parts(self.lake, files_per_batch))
+        for files in batched(self._replaced_files(), files_per_batch):
+            self._take_in(files)
+        return query
 
     def apply(self, batch: MicroBatch) -> None:
-        batch.append_to(self.lake.clean_trips, self._unpublished(batch.rows))
+        self._take_in([RawFile(*row) for row in batch.rows.collect()])
+
+    def failures(self) -> dict[str, str]:
+        """The error of each file in the raw folder that could not be taken in."""
+        return {
+            file.name: error
+            for month, files in list_parts(self.lake, landed_months(self.lake)).items()
+            for file, error in self.lake.source_files.read(month).items()
+            if error and file in files
+        }
 
     def result(self) -> DataFrame:
         """Control totals of each month in the clean table."""
@@ -52,5 +71,52 @@ class Ingest(StreamJob):
             )
         )
 
-    def _unpublished(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {in_months(self.lake.quality_reports.periods())}")
+    def _replaced_files(self) -> list[RawFile]:
+        """The files that no record covers. A record that lists a vanished file is voided."""
+        records, pending = self.lake.source_files, []
+        parts = list_parts(self.lake, landed_months(self.lake))
+        for month in sorted(parts.keys() - superseded_months(self.lake, parts).keys()):
+            record, present = records.read(month), set(parts[month])
+            if any(file not in present for file, error in record.items() if not error):
+                records.void(month)
+                record = {}
+            pending += [file for file in parts[month] if file not in record]
+        return pending
+
+    def _take_in(self, files: Sequence[RawFile]) -> None:
+        months = {file.month for file in files}
+        stored, additions, replacements = set(self.lake.clean_trips.partitions()), [], []
+        for month in months - superseded_months(self.lake, months).keys():
+            record = self.lake.source_files.read(month)
+            new = [file for file in files if file.month == month and file not in record]
+            published = {file.name for file, error in record.items() if not error}
+            if published and published.isdisjoint(file.name for file in new):
+                additions += new
+            elif new:
+                replacements += list_parts(self.lake, [month])[month] if month in stored else new
+        self._publish(additions, replace=False)
+        self._publish(replacements, replace=True)
+
+    def _publish(self, files: Sequence[RawFile], replace: bool) -> None:
+        def store(frames: list[DataFrame], months: list[Month]) -> None:
+            trips = pad(stack_layouts(clean_trips(raw, self.rules) for raw in frames), CLEAN_TYPES)
+            if replace:
+                self.lake.clean_trips.replace(trips, months)
+            else:
+                self.lake.clean_trips.append(trips)
+
+        parts, records = {file.name: [file.name] for file in files}, {}
+        for month in {file.month for file in files}:
+            records[month] = {
+                file: error
+                for file, error in self.lake.source_files.read(month).items()
+                if file.name not in parts and (error or not replace)
+            }
+            self.lake.source_files.void(month)
+        faults = publish_sound_files(self.lake, parts, store)
+        for name, fault in faults.items():
+            log.warning("%s was not taken in: %s", name, fault.error)
+        for file in files:
+            records[file.month][file] = faults[file.name].error if file.name in faults else None
+        for month, record in records.items():
+            self.lake.source_files.write(month, record)

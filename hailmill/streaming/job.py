@@ -1,12 +1,13 @@
 """What all stream jobs share: progress that survives a stop, and writes that survive a replay."""
 
-import uuid
+import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailmill.functions import named
@@ -15,7 +16,9 @@ from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules
 from hailmill.schema import Types, ddl
 from hailmill.sources.lake import Lake
 from hailmill.sources.scratch import cached
-from hailmill.sources.tables import PartitionedTable
+from hailmill.sources.tables import Partition, PartitionedTable
+
+BATCH_ID = "batch_id"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Makes the new rows of some partitions from their stored rows and a batch's changes."""
@@ -49,43 +52,44 @@ def add_up_by(keys: Sequence[str], **other_ways: str) -> Combine:
 class MicroBatch:
     """The rows of one batch, and two ways of storing results that are safe to repeat.
 
-    Spark runs a batch again if it stopped before the batch was recorded as done. Both ways write
-    the result to a staging folder first and mark it complete with the batch's number. A repeat that
-    finds the mark keeps that result and finishes publishing it. A table takes one write a batch.
+    Spark runs a batch again if it stopped before the batch was recorded as done. A table takes one
+    write a batch. ``id`` is the same on a repeat, and differs between checkpoints.
     """
 
     rows: DataFrame
-    number: int
-    writer_id: str
+    id: int
+
+    def append_to(
+        self, table: PartitionedTable, rows: DataFrame, outdated: Iterable[Partition] = ()
+    ) -> None:
+        """Add ``rows`` to a ``StreamJob.log_table`` exactly once, and empty what is ``outdated``.
 
-    def append_to(self, table: PartitionedTable, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table`` exactly once."""
-        staged = self._stage(table, table.writer(rows))
-        partitions = "/".join(f"{name}=*" for name in table.partition_by)
-        for file in table.storage.find(staged, f"{partitions}/part-*"):
-            table.storage.move(f"{staged}/{file}", f"{table.path}/{file}")
+        The rows go straight to folders of the batch's own, which a repeat writes anew.
+        """
+        table.replace(rows.withColumn(BATCH_ID, F.lit(self.id).cast("bigint")), outdated)
 
     def merge_into(self, table: PartitionedTable, changes: DataFrame, combine: Combine) -> None:
-        """Combine ``changes`` with ``table`` exactly once, rewriting only their partitions."""
+        """Combine ``changes`` with a table of totals exactly once, rewriting only their partitions.
+
+        The result is staged first and marked complete. A repeat that finds the mark keeps that
+        result and finishes publishing it.
+        """
+        staged = f"{table.path}/_staged/latest"
+        mark = f"{staged}/_complete-{self.id}"
         with cached(changes):
             # Also done on a repeat: Spark saves a stream's state only when its batch is read.
             touched = changes.select(*table.partition_by).distinct().collect()
-            merged = combine(table.read(touched), changes).select(*table.types)
-            staged = self._stage(table, merged.hint("rebalance", *table.partition_by).write)
+            if not table.storage.exists(mark):
+                merged = combine(table.read(touched), changes).select(*table.types)
+                writer = merged.hint("rebalance", *table.partition_by).write.mode("overwrite")
+                writer.parquet(staged)
+                table.storage.write_empty_file(mark)
         table.replace(table.spark.read.schema(ddl(table.types)).parquet(staged))
 
-    def _stage(self, table: PartitionedTable, writer: DataFrameWriter) -> str:
-        folder = f"{table.path}/_staged/{self.writer_id}"
-        mark = f"{folder}/_complete-{self.number}"
-        if not table.storage.exists(mark):
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-            table.storage.write_empty_file(mark)
-        return folder
-
 
 @dataclass
 class StreamJob(ABC):
-    """A stream of raw trips applied, batch by batch, to tables in the lake."""
+    """A stream, as a rule of raw trips, applied, batch by batch, to tables in the lake."""
 
     lake: Lake
     rules: CleaningRules = DEFAULT_RULES
@@ -125,18 +129,22 @@ class StreamJob(ABC):
         folder = f"{self.lake.stream_folder(self.name)}/{name}"
         return PartitionedTable(self.lake.spark, folder, types, partition_by)
 
+    def log_table(self, name: str, types: Types, *partition_by: str) -> PartitionedTable:
+        """A table of this job that batches append to. Its rows name their batch."""
+        return self.table(name, {**types, BATCH_ID: "bigint"}, *partition_by, BATCH_ID)
+
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        writer_id = self._writer_id()
+        first_id = self._first_batch_id()
         return (
             self.prepare(raw)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, number: self.apply(MicroBatch(rows, number, writer_id)))
+            .foreachBatch(lambda rows, number: self.apply(MicroBatch(rows, first_id + number)))
         )
 
-    def _writer_id(self) -> str:
-        """A name that lasts as long as the checkpoint, since a new one numbers batches anew."""
+    def _first_batch_id(self) -> int:
+        """A number that lasts as long as the checkpoint, since a new one counts batches anew."""
         storage = self.lake.storage
-        if not storage.find(self.checkpoint, "writer-*"):
-            storage.write_empty_file(f"{self.checkpoint}/writer-{uuid.uuid4().hex}")
-        return storage.find(self.checkpoint, "writer-*")[0]
+        if not storage.find(self.checkpoint, "first-batch-*"):
+            storage.write_empty_file(f"{self.checkpoint}/first-batch-{secrets.randbits(62)}")
+        return int(storage.find(self.checkpoint, "first-batch-*")[0].rpartition("-")[2])

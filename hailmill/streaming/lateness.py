@@ -49,12 +49,12 @@ class LateTrips(StreamJob):
     @cached_property
     def accepted(self) -> PartitionedTable:
         """The clean trips that were on time when they arrived."""
-        return self.table("accepted", CLEAN_TYPES, *FILE)
+        return self.log_table("accepted", CLEAN_TYPES, *FILE)
 
     @cached_property
     def late(self) -> PartitionedTable:
         """The side table of clean trips picked up before their file's cutoff."""
-        return self.table("late", CLEAN_TYPES, *FILE)
+        return self.log_table("late", CLEAN_TYPES, *FILE)
 
     @cached_property
     def files(self) -> PartitionedTable:

@@ -25,12 +25,12 @@ class QualityMonitor(StreamJob):
     @cached_property
     def clean(self) -> PartitionedTable:
         """The clean trips so far."""
-        return self.table("clean", CLEAN_TYPES, *FILE)
+        return self.log_table("clean", CLEAN_TYPES, *FILE)
 
     @cached_property
     def rejected(self) -> PartitionedTable:
         """The rejected rows so far, with their reasons."""
-        return self.table("rejected", REJECTED_TYPES, *FILE)
+        return self.log_table("rejected", REJECTED_TYPES, *FILE)
 
     @cached_property
     def scores(self) -> PartitionedTable:

@@ -33,7 +33,7 @@ class Redeliveries(StreamJob):
     @cached_property
     def trips(self) -> PartitionedTable:
         """The clean trips of each month's newest version."""
-        return self.table("trips", CLEAN_TYPES, *FILE)
+        return self.log_table("trips", CLEAN_TYPES, *FILE)
 
     @cached_property
     def versions(self) -> PartitionedTable:
@@ -43,19 +43,18 @@ class Redeliveries(StreamJob):
     def apply(self, batch: MicroBatch) -> None:
         offered = newest_versions(batch.rows)
         newer = newer_versions(offered, newest_versions(self.versions.read()))
-        records = [(*month, version, batch.number) for month, version in newer.items()]
+        records = [(*month, version, batch.id) for month, version in newer.items()]
         changes = small_frame(self.lake.spark, records, self.versions.types)
         batch.merge_into(self.versions, changes, upsert_by(FILE))
 
-        # Going by the stored batch number, a repeated batch decides as it did the first time.
+        # Going by the stored batch id, a repeated batch decides as it did the first time.
         started, continued = {}, {}
         for year, month, version, since_batch in self.versions.read().collect():
             if ((year, month), version) in offered.items():
-                (started if since_batch == batch.number else continued)[year, month] = version
-        if started:
-            self.trips.replace(self._clean(batch.rows, started), started)
-        if continued:
-            batch.append_to(self.trips, self._clean(batch.rows, continued))
+                (started if since_batch == batch.id else continued)[year, month] = version
+        if started or continued:
+            outdated = [folder for folder in self.trips.partitions() if folder[:2] in started]
+            batch.append_to(self.trips, self._clean(batch.rows, started | continued), outdated)
 
     def result(self) -> DataFrame:
         """The version, trips, revenue and tips of each month that has clean trips."""

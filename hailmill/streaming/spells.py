@@ -14,10 +14,10 @@ from hailmill.streaming.job import MicroBatch, StreamJob
 
 @dataclass(kw_only=True)
 class BusySpells(StreamJob):
-    """Merges each batch into the stored spells, so a late trip can extend or join old ones.
+    """Appends the spells within each batch, and joins them up when they are read.
 
-    Spells of any size are stored, as a short one may still grow. They are cut at the turn of the
-    year, so that a batch rewrites only the years it touches, and joined up again when read.
+    A batch neither reads nor rewrites what is stored, so its cost does not grow with the history.
+    Spells of any size are kept, since a late trip can extend one or join two.
     """
 
     gap_minutes: int = 15
@@ -27,20 +27,15 @@ class BusySpells(StreamJob):
 
     @cached_property
     def spells(self) -> PartitionedTable:
-        """All spells so far, kept by the year in which they start."""
-        return self.table("spells", {**SPELL_TYPES, "spell_year": "int"}, "spell_year")
+        """The spells of every batch so far, kept by the year in which they start."""
+        return self.log_table("spells", {**SPELL_TYPES, "spell_year": "int"}, "spell_year")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw.where(self.rules.is_clean).select("pulocationid", "pickup_datetime", FARE)
 
     def apply(self, batch: MicroBatch) -> None:
-        def combine(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-            by = ("pulocationid", "spell_year")
-            return join_spells(stored.unionByName(pieces), self.gap_minutes, by)
-
-        pieces = spell_pieces(batch.rows, self.gap_minutes)
-        dated = pieces.select("*", *named(spell_year="year(first_pickup)"))
-        batch.merge_into(self.spells, dated, combine)
+        spells = join_spells(spell_pieces(batch.rows), self.gap_minutes)
+        batch.append_to(self.spells, spells.select("*", *named(spell_year="year(first_pickup)")))
 
     def result(self) -> DataFrame:
         """The spells of at least ``min_trips`` trips, including those that are still open."""

@@ -5,19 +5,14 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from hailmill.jobs.cleaning import clean_month
-from hailmill.periods import Month
 from hailmill.plans import streams
 from hailmill.plans.starts import zone_list
-from hailmill.schema import RAW_TYPES, ddl
+from hailmill.schema import ddl
 from hailmill.sources.inputs import read_as_stored, stream_table
-from hailmill.sources.raw_files import stream_raw_files
 from hailmill.sources.storage import Storage
 from hailmill.sources.tables import PartitionedTable
 from hailmill.streaming.distinct import DistinctTrips
-from hailmill.streaming.ingest import Ingest
 from hailmill.streaming.lateness import LateTrips
 from hailmill.streaming.quality import QualityMonitor
 from hailmill.streaming.redelivery import Redeliveries
@@ -26,13 +21,11 @@ from hailmill.streaming.totals import BoroughDemand, HourlyPatterns, SlidingReve
 from tests.comparing import assert_same_rows, sql_result
 from tests.made_up import (
     DELIVERED_TYPES,
-    EARLY_LAYOUT,
-    RECENT_LAYOUT,
     TRIP_TYPES,
     at,
     awkward_tables,
+    crash,
     data_files,
-    land,
     trip,
     write_file,
 )
@@ -52,21 +45,6 @@ class Inbox:
         return reader.parquet(self.folder)
 
 
-def crash(job, stream, owner, method, after_calls=1):
-    """Run the job, and break it off right after ``method`` has returned so many times."""
-    original, calls = getattr(owner, method), []
-
-    def then_fail(*arguments):
-        calls.append(original(*arguments))
-        if len(calls) == after_calls:
-            raise InterruptedError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, then_fail)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job.catch_up(stream)
-
-
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
@@ -76,7 +54,6 @@ def crash(job, stream, owner, method, after_calls=1):
         (SlidingRevenue, streams.STREAM_SLIDING_REVENUE_SQL),
         (DistinctTrips, streams.STREAM_DISTINCT_TRIPS_SQL),
         (BusySpells, streams.STREAM_ZONE_BUSY_SPELLS_SQL),
-        (Ingest, streams.INGEST_INCREMENTAL_SQL),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -94,52 +71,6 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(lake, awkward_dir,
         assert (job.clean.read().count(), job.rejected.read().count()) == counted
 
 
-def test_ingest_takes_five_files_a_batch_and_a_second_run_adds_nothing(lake):
-    for month in range(1, 8):
-        land(lake, 2024, month, [trip()], RECENT_LAYOUT if month == 7 else RAW_TYPES)
-    write_file(Path(lake.raw_folder, "2024/8.parquet"), [trip()], RAW_TYPES)
-
-    assert [progress.numInputRows for progress in Ingest(lake).run().recentProgress] == [5, 2]
-    files = data_files(lake.clean_trips.path)
-    Ingest(lake).run()
-    assert data_files(lake.clean_trips.path) == files
-    assert sorted(row.month for row in lake.clean_trips.read().collect()) == list(range(1, 8))
-
-
-def test_ingest_finishes_a_batch_that_was_half_published(lake):
-    for month in (1, 2, 3):
-        land(lake, 2024, month, [trip()])
-    crash(Ingest(lake), stream_raw_files(lake, 5), Storage, "move")
-    assert lake.clean_trips.read().count() == 1
-    Ingest(lake).run()
-    assert sorted(row.month for row in lake.clean_trips.read().collect()) == [1, 2, 3]
-
-
-def test_ingest_stops_at_files_it_cannot_read_until_they_are_dealt_with(lake):
-    land(lake, 2024, 1, [trip()])
-    land(lake, 2024, 2, [trip(airport_fee=None)], EARLY_LAYOUT)
-    # Spoiled on purpose.
-    land(lake, 2024, 3, []).write_text("<html>Access denied</html>")
-    for remedy in (lambda: land(lake, 2024, 3, [trip()]), lambda: clean_month(lake, 2024, 2)):
-        with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
-            Ingest(lake).run()
-        remedy()
-    Ingest(lake).run()
-    assert sorted(row.month for row in lake.clean_trips.read().collect()) == [1, 2, 3]
-
-
-def test_ingest_and_the_batch_job_share_the_clean_table(lake):
-    land(lake, 2024, 1, [trip()])
-    clean_month(lake, 2024, 1)
-    for part in ("a", "b"):
-        write_file(Path(lake.raw_file(Month(2024, 2)), f"{part}.parquet"), [trip()], RAW_TYPES)
-
-    Ingest(lake).run(files_per_batch=1)
-    assert sorted(row.month for row in lake.clean_trips.read().collect()) == [1, 2, 2]
-    clean_month(lake, 2024, 2)
-    assert lake.clean_trips.read().count() == 3
-
-
 @pytest.mark.parametrize(
     "stop_after",
     [(Storage, "write_empty_file", 2), (PartitionedTable, "replace", 1)],
@@ -160,6 +91,37 @@ def test_sending_everything_twice_stores_nothing_new(lake):
     assert job.trips.read().count() == 3
 
 
+def test_distinct_trips_are_shuffled_once_with_the_keys_of_their_minutes(lake, monkeypatch, capsys):
+    job, inbox = DistinctTrips(lake), Inbox(lake)
+    job.catch_up(inbox.receive([trip(), trip("2024-01-07 09:00"), trip("2024-01-08 08:00")]))
+    find, replace, known = job.known_trips, PartitionedTable.replace, []
+
+    def finding(minutes):
+        known.append(find(minutes).count())
+        return find(minutes)
+
+    def replacing(table, rows, outdated):
+        rows.explain("formatted")
+        replace(table, rows, outdated)
+
+    monkeypatch.setattr(job, "known_trips", finding)
+    monkeypatch.setattr(PartitionedTable, "replace", replacing)
+    job.catch_up(inbox.receive([trip(), trip(fare=1.0)]))
+    assert known == [1] and job.trips.read().count() == 4
+    plan = capsys.readouterr().out
+    assert "EqualTo(pickup_date,2024-01-07)" in plan
+    assert plan.count("hashpartitioning(pickup_datetime") == 1 and "REBALANCE" not in plan
+
+
+def test_a_batch_of_spells_rewrites_nothing(lake):
+    job, inbox = BusySpells(lake), Inbox(lake)
+    job.catch_up(inbox.receive([trip()] * 3))
+    files = data_files(job.spells.path)
+    job.catch_up(inbox.receive([trip("2024-02-01")] * 3))
+    assert files < data_files(job.spells.path)
+    assert job.spells.read().count() == job.result().count() == 2
+
+
 def test_a_late_trip_joins_two_spells_across_the_turn_of_the_year(lake):
     def pickups(*minutes):
         return [trip(at("2024-01-01") + timedelta(minutes=minute)) for minute in minutes]
