@@ -1,33 +1,46 @@
 """Trips that were sent more than once. A trip has no id, so all its raw values identify it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailmill.functions import named
 from hailmill.functions.clock import month_index, month_label
 from hailmill.operators.layouts import conform_trips
-from hailmill.schema import CONFORMED_TYPES, FARE, RAW_TYPES, ROUTE
+from hailmill.schema import CONFORMED_TYPES, FARE, RAW_TYPES, REQUIRED_COLUMNS, ROUTE
+
+
+def possible_repeats(raw: DataFrame, words: int = 1 << 21) -> DataFrame:
+    """All rows that have a copy, and a few others, without shuffling anything but hashes.
+
+    The hashes that occur twice each set two bits in one of ``words`` numbers. That bounds what is
+    broadcast, and lets few others through until there are some ten repeated trips for each word.
+    """
+    digest = f"xxhash64({', '.join(REQUIRED_COLUMNS)}) AS digest"
+    word = f"pmod(digest >> 12, {words:d})"
+    bits = "shiftleft(1L, int(digest & 63)) | shiftleft(1L, int((digest >> 6) & 63))"
+    marks = (
+        raw.selectExpr(digest)
+        .groupBy("digest")
+        .count()
+        .where("count > 1")
+        .groupBy(*named(word=word))
+        .agg(*named(marks=f"bit_or({bits})"))
+    )
+    placed = raw.selectExpr("*", digest).select("*", *named(word=word, bits=bits))
+    return placed.join(F.broadcast(marks), "word").where("(marks & bits) = bits").select(raw.columns)
 
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
     """One row for each trip with several copies, and the files that hold them.
 
-    Copies are merged before the one shuffle, so a row repeated a billion times costs no more than
-    any other. A trip's files are kept as bits, 64 months to a number: unlike a set, that has a
-    fixed size, which lets Spark aggregate by hashing instead of sorting the whole table twice.
+    Only the possible repeats are compared in full. Copies are merged before each shuffle, so a row
+    repeated a billion times costs no more than any other.
     """
     filed = raw.select(*RAW_TYPES, *named(file=month_index()))
-    words = [word for (word,) in filed.selectExpr("file >> 6").distinct().collect()]
-    files_in_word = [
-        f"bit_count(bit_or(IF(file >> 6 = {word}, 1L << (file & 63), 0)))" for word in words
-    ]
-    trips = filed.groupBy(*RAW_TYPES).agg(
-        *named(
-            copies="count(*)",
-            file_count=" + ".join(files_in_word) or "0",
-            first="min(file)",
-            last="max(file)",
-        )
+    measures = named(
+        copies="count(*)", file_count="size(collect_set(file))", first="min(file)", last="max(file)"
     )
+    trips = possible_repeats(filed).groupBy(*RAW_TYPES).agg(*measures)
     return trips.where("copies > 1").select(
         "pickup_datetime",
         "dropoff_datetime",

@@ -1,12 +1,15 @@
 """What has to hold on a cluster: lean plans, shared scratch space and no reliance on settings."""
 
 import re
+import uuid
 from types import SimpleNamespace
 
 import pytest
 
 from hailmill.jobs.end_to_end import run_end_to_end
+from hailmill.operators.repeats import possible_repeats
 from hailmill.plans import reports
+from hailmill.plans.starts import raw
 from hailmill.sources.lake import Lake
 from hailmill.sources.scratch import Iteration, materialise, scratch_folder
 from hailmill.sources.storage import Storage
@@ -16,7 +19,6 @@ from tests.made_up import land, trip
 READ_TRIPS_ONCE = [
     "cleaning_funnel",
     "numeric_column_profile",
-    "repeated_trips",
     "base_quality_ranking",
     "weekday_vs_weekend",
     "period_rollup",
@@ -36,13 +38,38 @@ def executed_plan(result):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def built_with_jobs(spark, name, data_dir):
+    """A report, and the number of Spark jobs that ran while it was built."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, name)
+    result = reports()[name](spark, data_dir)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @pytest.mark.parametrize("name", READ_TRIPS_ONCE)
 def test_trips_are_scanned_once_and_stay_in_the_jvm(spark, small_sample_dir, name):
-    plan = executed_plan(reports()[name](spark, small_sample_dir))
+    result, jobs = built_with_jobs(spark, name, small_sample_dir)
+    plan = executed_plan(result)
+    assert jobs == 0
     assert len(re.findall(r"FileScan parquet \[[^\]]*trip_miles", plan)) == 1
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+def test_only_possible_repeats_are_shuffled_whole(spark, sample_dir):
+    result, jobs = built_with_jobs(spark, "repeated_trips", sample_dir)
+    plan = executed_plan(result)
+    assert jobs == 0 and plan.count("FileScan") == 2
+    assert plan.index("Exchange hashpartitioning(hvfhs") < plan.index("BroadcastHashJoin")
+    copies = sum(row.copies for row in result.collect())
+    assert copies <= possible_repeats(raw(spark, sample_dir)).count() < 1.1 * copies
+    assert possible_repeats(raw(spark, sample_dir), words=1).count() > 1.1 * copies
+
+
+def test_the_whole_way_to_the_headline_figures_takes_few_jobs(spark, small_sample_dir):
+    assert built_with_jobs(spark, "overall_kpis", small_sample_dir)[1] < 25
+
+
 def test_cleaning_does_not_shuffle(spark, small_sample_dir):
     assert "Exchange" not in executed_plan(reports()["clean_trips"](spark, small_sample_dir))
 
