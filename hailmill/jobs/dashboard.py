@@ -1,6 +1,7 @@
 """The figures and tables of the dashboard, taken from the saved documents and never from trips.
 
-Everything here raises ``DocumentError`` for a missing or unreadable document or section.
+A missing or unreadable document or section raises ``DocumentError``. Only the overview of all years
+needs nothing but the index.
 """
 
 from collections.abc import Sequence
@@ -11,35 +12,42 @@ from pyspark.sql import DataFrame
 from hailmill.errors import DocumentError
 from hailmill.operators import display, insights
 from hailmill.operators.documents import indexed_summaries, section_table
+from hailmill.sources.documents import AnalysisFolder
 from hailmill.sources.lake import Lake
 
 _HOURLY, _WEEKLY, _MONTHLY = "hourly_patterns", "day_of_week_patterns", "monthly_metrics"
 
 
 class Dashboard:
-    """A view of the lake's documents for one chosen year, by default the latest in the index."""
+    """A view of a lake's or any folder's documents for one year, by default the latest indexed."""
 
     def __init__(
-        self, lake: Lake, year: int | None = None, weekend: Sequence[int] = insights.SATURDAY_SUNDAY
+        self,
+        documents: Lake | AnalysisFolder,
+        year: int | None = None,
+        weekend: Sequence[int] = insights.SATURDAY_SUNDAY,
     ):
-        self._lake = lake
+        self._documents = documents
         self._chosen_year = year
         self._weekend = weekend
 
     @cached_property
     def summaries(self) -> DataFrame:
         """The yearly summaries of the index."""
-        return indexed_summaries(self._lake.index.load(sections=["yearly_summaries"]))
+        return indexed_summaries(self._documents.index.load(sections=["yearly_summaries"]))
 
     @cached_property
     def available_years(self) -> list[int]:
         """The years in the index, ascending."""
         return [row.year for row in insights.available_years(self.summaries).collect()]
 
-    @property
+    @cached_property
     def year(self) -> int | None:
         """The year on show; none if none was chosen and the index is empty."""
-        return self._chosen_year or max(self.available_years, default=None)
+        if self._chosen_year:
+            return self._chosen_year
+        latest = insights.latest_year(self.summaries).first()
+        return latest and latest.year
 
     def overall_kpis(self) -> DataFrame:
         """The headline figures over all years."""
@@ -48,7 +56,7 @@ class Dashboard:
     def section(self, name: str) -> DataFrame:
         """One list of the year's document as a table."""
         if self.year is None:
-            raise DocumentError(f"the index at {self._lake.index.path()} lists no year")
+            raise DocumentError(f"the index at {self._documents.index.path()} lists no year")
         return section_table(self._year_document([name]), name)
 
     def year_headlines(self) -> DataFrame:
@@ -60,6 +68,15 @@ class Dashboard:
             "year", f"'{listed}' AS available_years", "* EXCEPT (year)"
         )
 
+    def year_overview(self) -> DataFrame:
+        """Every indexed year's figures, as far as its document is there to give them."""
+        documents = self._documents.year_documents.read(skip_broken=True)
+        return insights.year_overview(self.summaries, documents, self._weekend).orderBy("year")
+
+    def overview_page(self) -> dict[str, DataFrame]:
+        """The years to choose from."""
+        return {"years": self.year_overview()}
+
     def home_page(self) -> dict[str, DataFrame]:
         """All years at a glance."""
         return {
@@ -95,5 +112,5 @@ class Dashboard:
 
     def _year_document(self, sections: Sequence[str]) -> DataFrame:
         if self.year is None:
-            return self._lake.year_documents.read([])
-        return self._lake.year_documents.load((self.year,), sections)
+            return self._documents.year_documents.read([])
+        return self._documents.year_documents.load((self.year,), sections)

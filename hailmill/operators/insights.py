@@ -122,6 +122,27 @@ def year_headlines(
     return busiest.join(dearest, "year").join(split, "year")
 
 
+def year_overview(
+    summaries: DataFrame, documents: DataFrame, weekend: Sequence[int] = SATURDAY_SUNDAY
+) -> DataFrame:
+    """Each summary with the ``status`` of its year's document, and what figures that can give."""
+    sections = ("summary", "monthly_metrics", "hourly_patterns", "day_of_week_patterns")
+    lacking = " OR ".join(f"{section} IS NULL" for section in sections)
+    hours = "transform(hourly_patterns, h -> struct(h.total_trips, -h.hour AS back))"
+    days = f"filter(day_of_week_patterns, d -> d.day_of_week IN ({_listed(weekend)}))"
+    details = named(
+        status=f"IF({lacking}, 'missing_section', 'ok')",
+        busiest_hour=f"-array_max({hours}).back",
+        weekend_trips=f"aggregate({days}, 0L, (trips, d) -> trips + d.total_trips)",
+    )
+    return summaries.join(documents.select("year", *details), "year", "left").selectExpr(
+        "year",
+        "year = max(year) OVER () AS is_default",
+        "coalesce(status, 'missing_document') AS status",
+        *("total_trips", "total_revenue", "avg_tips", "busiest_hour", "weekend_trips"),
+    )
+
+
 def _leading_hour(hourly: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     leader = {"hour": f"max_by(hour, struct({measure}, -hour))", measure: f"max({measure})"}
     return hourly.groupBy(*by).agg(*named(**leader))

@@ -8,11 +8,14 @@ from hailmill.jobs.cleaning import write_clean
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import run_end_to_end
 from hailmill.operators import display, insights
+from hailmill.operators.documents import analysis_index
 from hailmill.operators.metrics import hourly_patterns, trip_summary, weekday_patterns
+from hailmill.periods import DEFAULT_YEARS, in_years
 from hailmill.plans.sql_parts import HOURS, SUMMARIES, TRIPS, WEEKDAYS
 from hailmill.plans.starts import cleaned, raw, temporary_lake
+from hailmill.sources.documents import AnalysisFolder
 from hailmill.sources.raw_files import export_monthly_files
-from hailmill.sources.scratch import materialise
+from hailmill.sources.scratch import materialise, scratch_folder
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +65,28 @@ SELECT * FROM latest JOIN by_hour USING (year) JOIN by_day USING (year)
 """
 
 
+def _indexed_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish just the index, in one pass over the trips, and load it as the dashboard does."""
+    folder = AnalysisFolder(spark, scratch_folder(spark))
+    trips = cleaned(spark, data_dir).where(in_years(DEFAULT_YEARS))
+    folder.index.write(analysis_index(trip_summary(trips)))
+    return Dashboard(folder).summaries
+
+
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that a reader can choose from."""
-    return insights.available_years(trip_summary(cleaned(spark, data_dir)))
+    """The years that a reader can choose from, according to the saved index."""
+    return insights.available_years(_indexed_summaries(spark, data_dir))
 
 
-AVAILABLE_YEARS_SQL = f"SELECT DISTINCT year FROM {TRIPS} ORDER BY year"
+AVAILABLE_YEARS_SQL = f"SELECT DISTINCT year FROM {TRIPS} WHERE year BETWEEN 2021 AND 2025"
 
 
 def latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year that is shown unless the reader chooses another."""
-    return insights.latest_year(trip_summary(cleaned(spark, data_dir)))
+    """The year that is shown unless the reader chooses another, according to the saved index."""
+    return insights.latest_year(_indexed_summaries(spark, data_dir))
 
 
-LATEST_YEAR_SQL = f"SELECT year FROM {TRIPS} ORDER BY year DESC LIMIT 1"
+LATEST_YEAR_SQL = f"{AVAILABLE_YEARS_SQL} ORDER BY year DESC LIMIT 1"
 
 
 def monthly_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,26 @@ def test_a_failed_year_is_reported_and_left_out_of_the_index(stocked):
     assert document(stocked, "index.json")["years_analyzed"] == [2024]
 
 
+def test_the_years_on_offer_come_from_the_index_without_reading_trips(spark, stocked):
+    write_clean(clean_frame(spark, [trip("2026-02-01")]), stocked)
+    analyse_all(stocked)
+    for year in (2023, 2024, 2026):
+        damage_year(stocked, year)
+    dashboard = Dashboard(stocked)
+    assert dashboard.available_years == [2023, 2024]
+    assert dashboard.year == dashboard.year_headlines().first().year == 2024
+
+
+def test_a_broken_document_does_not_stop_the_overview(stocked):
+    analyse_all(stocked)
+    # Broken off on purpose.
+    stocked.storage.replace_text(stocked.year_documents.path((2023,)), '{"year": 2023, "summ')
+    assert Dashboard(stocked).year_overview().collect() == [
+        (2023, False, "missing_document", 1, 20.0, 3.0, None, None),
+        (2024, True, "ok", 2, 60.0, 3.0, 8, 1),
+    ]
+
+
 def test_an_emptied_year_loses_its_document(spark, stocked):
     analyse_all(stocked)
     write_clean(clean_frame(spark, []), stocked, [Month(2023, 5)])
