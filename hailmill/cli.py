@@ -19,11 +19,18 @@ from hailmill.operators.deliveries import all_versions
 from hailmill.operators.display import with_headings
 from hailmill.operators.insights import SATURDAY_SUNDAY
 from hailmill.operators.landing import MIN_FILE_BYTES, landing_audit, partition_manifest
+from hailmill.operators.layouts import stack
 from hailmill.periods import DEFAULT_DATASET, DEFAULT_YEARS, Month, months_of
 from hailmill.session import build_session
+from hailmill.sources.documents import AnalysisFolder
 from hailmill.sources.inputs import read_table, stream_table
 from hailmill.sources.lake import Lake
-from hailmill.sources.raw_files import export_monthly_files, list_raw_files, stream_raw_files
+from hailmill.sources.raw_files import (
+    export_monthly_files,
+    list_raw_files,
+    stream_parts,
+    stream_raw_files,
+)
 from hailmill.sources.scratch import materialise
 from hailmill.streaming.distinct import DistinctTrips
 from hailmill.streaming.ingest import Ingest
@@ -35,7 +42,6 @@ from hailmill.streaming.totals import BoroughDemand, HourlyPatterns, SlidingReve
 
 Options = argparse.Namespace
 
-_SHOWN_ROWS = 200
 _STREAMS = {
     job.name: job
     for job in (
@@ -52,6 +58,7 @@ _STREAMS = {
 }
 _PAGES = {
     "home": Dashboard.home_page,
+    "overview": Dashboard.overview_page,
     "monthly": Dashboard.monthly_page,
     "hourly": Dashboard.hourly_page,
     "weekly": Dashboard.weekly_page,
@@ -83,7 +90,7 @@ def _audit(options: Options) -> None:
     lake = _lake(options)
     manifest = partition_manifest(lake.spark, [lake.dataset], _years(options))
     audit = landing_audit(manifest, list_raw_files(lake), options.min_bytes, options.force)
-    _show(audit.where("pending").orderBy("job_index"))
+    _deliver(audit.where("pending").orderBy("job_index"), options.output)
 
 
 def _land(options: Options) -> bool:
@@ -100,7 +107,10 @@ def _land(options: Options) -> bool:
         name=options.name,
         start=options.start,
     )
-    listing = read_table(spark, options.data, "landing_files")
+    if options.prepared_listing:
+        listing = read_table(spark, options.data, "landing_files")
+    else:
+        listing = stack(list_raw_files(Lake(spark, options.root, name)) for name in {*job.datasets})
     attempts = read_table(spark, options.data, "download_attempts")
     reports = job.run(listing, attempts, options.batches)
     print("\n".join(map(str, reports)) or "nothing left to do")
@@ -149,11 +159,11 @@ def _check(options: Options) -> bool:
     findings = materialise(publication_check(_lake(options)))
     stale = findings.where("status = 'stale'")
     _show(findings.groupBy("document", "status").count().orderBy("document", "status"))
-    _show(stale.orderBy("year", "month"))
+    _deliver(stale.orderBy("year", "month"), options.output)
     return not stale.isEmpty()
 
 
-def _stream(options: Options) -> None:
+def _stream(options: Options) -> bool:
     """Apply new raw files to a stream job."""
     kind, size = _STREAMS[options.job], options.files_per_batch
     if kind in (BoroughDemand, Redeliveries) and not options.data:
@@ -163,19 +173,23 @@ def _stream(options: Options) -> None:
         job = BoroughDemand(lake, zones=read_table(lake.spark, options.data, "zones"))
     else:
         job = kind(lake)
-    raw = stream_raw_files(lake, size)
+    raw = stream_parts(lake, size) if kind is Ingest else stream_raw_files(lake, size)
     if kind is Redeliveries:
         raw = all_versions(raw, stream_table(lake.spark, options.data, "redelivered_trips", size))
-    if options.every:
-        job.follow(raw, options.every).awaitTermination()
+    if kind is Ingest:
+        job.run(size)
     else:
         job.catch_up(raw)
-        _show(job.result())
+    if options.every:
+        job.follow(raw, options.every).awaitTermination()
+    _deliver(job.result(), options.output, options.rows)
+    return _show_errors(job.failures() if kind is Ingest else {})
 
 
 def _dashboard(options: Options) -> None:
     """Show a page of the dashboard from the saved documents."""
-    dashboard = Dashboard(_lake(options), options.year, options.weekend)
+    documents = _lake(options) if options.root else AnalysisFolder(_spark(), options.documents)
+    dashboard = Dashboard(documents, options.year, options.weekend)
     for title, table in _PAGES[options.page](dashboard).items():
         print(title)
         _show(with_headings(table) if options.spanish else table)
@@ -183,11 +197,7 @@ def _dashboard(options: Options) -> None:
 
 def _report(options: Options) -> None:
     """Run a ready-made report over a folder of input tables."""
-    result = plans.reports()[options.name](_spark(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(plans.reports()[options.name](_spark(), options.data), options.output, options.rows)
 
 
 def _reports(options: Options) -> None:
@@ -197,7 +207,9 @@ def _reports(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, data, years, period, landing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, data, years, period, landing, output, preview = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     lake.add_argument("--root", required=True, help="path or URI of the lake")
     lake.add_argument("--dataset", default=DEFAULT_DATASET)
     data.add_argument("--data", required=True, help="folder of the input tables")
@@ -207,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("month", type=int, nargs="?", choices=range(1, 13), metavar="month")
     landing.add_argument("--min-bytes", type=int, default=MIN_FILE_BYTES)
     landing.add_argument("--force", action="store_true", help="treat landed files as pending")
+    output.add_argument("--output", help="write all rows to this new folder as Parquet")
+    preview.add_argument("--rows", type=int, default=10_000, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="hailmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -218,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(_seed, lake, data).add_argument("--tables", nargs="+", default=["raw_trips"])
-    add(_audit, lake, years, landing)
+    add(_audit, lake, years, landing, output)
 
     land = add(_land, lake, data, years, landing)
     land.add_argument("--datasets", nargs="+", help="several datasets in one pass")
@@ -226,28 +240,35 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--batches", type=int, help="stop after this many batches")
     land.add_argument("--name", default=LandingJob.name, help="a new name starts a fresh pass")
     land.add_argument("--start", type=int, default=0, help="index of a fresh pass's first file")
+    land.add_argument("--prepared-listing", action="store_true", help="go by landing_files")
+
+    clean = add(_clean, lake, years, period)
+    clean.add_argument("--keep-rejected", action="store_true")
+    clean.add_argument("--force", action="store_true", help="also replace redelivered months")
 
-    add(_clean, lake, years, period).add_argument("--keep-rejected", action="store_true")
     add(_analyse, lake, years, period)
     add(_run, lake, years).add_argument("--start-at", choices=STAGES, default=STAGES[0])
     add(_redeliver, lake, data, years)
-    add(_check, lake)
+    add(_check, lake, output)
 
-    stream = add(_stream, lake)
+    stream = add(_stream, lake, output, preview)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", help="folder with the zone list or the redelivered trips")
     stream.add_argument("--files-per-batch", type=int, default=5)
     stream.add_argument("--every", help="keep running, with a batch every '10 minutes' or so")
 
-    dashboard = add(_dashboard, lake)
+    dashboard = add(_dashboard)
+    place = dashboard.add_mutually_exclusive_group(required=True)
+    place.add_argument("--root", help="path or URI of the lake")
+    place.add_argument("--documents", help="any folder that holds index.json and by-year")
+    dashboard.add_argument("--dataset", default=DEFAULT_DATASET)
     dashboard.add_argument("page", choices=_PAGES)
     dashboard.add_argument("--year", type=int, help="by default the latest")
     dashboard.add_argument("--weekend", type=int, nargs="+", default=SATURDAY_SUNDAY, metavar="DAY")
     dashboard.add_argument("--spanish", action="store_true", help="use the Spanish headings")
 
-    report = add(_report, data)
+    report = add(_report, data, output, preview)
     report.add_argument("name", choices=plans.reports(), metavar="name")
-    report.add_argument("--output", help="write all rows to this new folder as Parquet")
     add(_reports)
     return parser
 
@@ -272,8 +293,15 @@ def _chosen_month(options: Options) -> list[Month]:
     return [Month(options.year, options.month)] if options.month else []
 
 
-def _show(table: DataFrame) -> None:
-    table.show(_SHOWN_ROWS, truncate=False)
+def _show(table: DataFrame, rows: int | None = None) -> None:
+    table.show(rows or table.count(), truncate=False)
+
+
+def _deliver(table: DataFrame, output: str | None, rows: int | None = None) -> None:
+    if output:
+        table.write.parquet(output)
+    else:
+        _show(table, rows)
 
 
 def _show_errors(errors: Mapping[object, str]) -> bool:

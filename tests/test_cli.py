@@ -49,6 +49,25 @@ def test_landing_one_batch(run):
     assert "next_index=4" in run("land LAKE DATA --start 1 --batch-size 3 --batches 1")
 
 
+def test_landing_goes_by_the_stored_files_unless_told_otherwise(run, lake):
+    for month in (2, 3):
+        land(lake, 2021, month, [trip()])
+    line = "land LAKE DATA --batch-size 3 --batches 1 --min-bytes"
+    assert "'ok': 0, 'skipped': 2, 'not_found': 1" in run(f"{line} 100")
+    assert "'ok': 1, 'skipped': 1" in run(f"{line} 1000000 --prepared-listing --name again")
+
+
+def test_the_dashboard_opens_any_folder_of_documents(run, tmp_path):
+    (tmp_path / "index.json").write_text('{"yearly_summaries": [{"year": 2019, "total_trips": 77}]}')
+    assert "missing_document|77" in run(f"dashboard overview --documents {tmp_path}")
+
+
+def test_long_audits_are_printed_or_written_whole(run, spark, tmp_path):
+    assert "2025/12.parquet" in run("audit LAKE --first-year 2000")
+    run(f"audit LAKE --first-year 2000 --output {tmp_path}/pending")
+    assert spark.read.parquet(f"{tmp_path}/pending").count() == 312
+
+
 def test_reports_are_listed_and_written(run, spark, tmp_path):
     assert "peak_hours: The five busiest hours" in run("reports")
     run(f"report trip_summary DATA --output {tmp_path}/summary")
