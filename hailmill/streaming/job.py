@@ -64,9 +64,13 @@ class MicroBatch:
     ) -> None:
         """Add ``rows`` to a ``StreamJob.log_table`` exactly once, and empty what is ``outdated``.
 
-        The rows go straight to folders of the batch's own, which a repeat writes anew.
+        The rows go straight to folders of the batch's own. A repeat writes them anew only if the
+        first attempt did not finish, since later steps may have changed what ``rows`` are made of.
         """
-        table.replace(rows.withColumn(BATCH_ID, F.lit(self.id).cast("bigint")), outdated)
+        mark = f"{table.path}/_last_batch"
+        if table.storage.read_text(mark) != str(self.id):
+            table.replace(rows.withColumn(BATCH_ID, F.lit(self.id).cast("bigint")), outdated)
+            table.storage.write_text(mark, str(self.id))
 
     def merge_into(self, table: PartitionedTable, changes: DataFrame, combine: Combine) -> None:
         """Combine ``changes`` with a table of totals exactly once, rewriting only their partitions.
