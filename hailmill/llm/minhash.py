@@ -44,6 +44,10 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: pa.Array, words: int) -> pa.Array:
     """Each text's distinct shingle hashes as one binary value."""
+    return pa.concat_arrays([_distinct_shingles(part, words) for part in arrays.slices(texts)])
+
+
+def _distinct_shingles(texts: pa.Array, words: int) -> pa.Array:
     hashes, offsets = shingles(texts, words)
     for own in np.split(hashes, offsets[1:-1]):
         own.sort()

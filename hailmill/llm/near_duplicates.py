@@ -3,9 +3,11 @@
 1. Exact copies collapse into one node, and nodes are shuffled on their band hashes.
 2. Each bucket is named after its least node, its leader. Buckets with one leader form one group,
    so a node's n-gram set travels once or twice and not once for each band.
-3. A group is cut into blocks of bounded size, and each pair of blocks is verified in one task on
-   the full sets. A pair counts only in the first band in which it collides, and so only once.
-4. A task returns link counts and a spanning forest, never the pairs. The forests join into classes.
+3. In a group of more than one block, the nodes near its centre are proven to be a clique. Their
+   links are counted without comparing them, so a flood of near copies costs only its size.
+4. A group is cut into blocks of bounded size, and each pair of blocks that is not within a clique is
+   verified in one task on the full sets. A pair counts only in the first band in which it collides.
+5. A task returns link counts and a spanning forest, never the pairs. The forests join into classes.
 
 Words are compared in lower case and end at white space. A text of fewer than n words is a single
 n-gram, so texts without words, null ones included, are alike. Repeated rows are copies like any
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmill.llm import arrays, minhash
+from hailmill.llm.cliques import proven_cliques
 from hailmill.llm.components import component_roots
 from hailmill.llm.frames import (
     DOC_ID,
@@ -47,6 +50,15 @@ class BlockSize:
     texts: int = 256
     text_bytes: int = 4 << 20
 
+    @property
+    def weight(self) -> str:
+        """The room that a text of so many ``bytes`` takes in a block, as SQL."""
+        return f"greatest(bytes, {self.text_bytes // self.texts}, 1)"
+
+    def blocks(self, weight: str) -> str:
+        """The number of blocks that texts of this total weight need, as SQL."""
+        return f"int(ceil(({weight}) / {self.text_bytes}))"
+
 
 def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("array<bigint>")
@@ -76,31 +88,66 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return distinct.selectExpr("*", "monotonically_increasing_id() AS node")
 
 
-def _candidates(nodes: DataFrame, size: BlockSize) -> DataFrame:
-    """The nodes that share a bucket, each with its groups and its block in each of them."""
+def _memberships(nodes: DataFrame, size: BlockSize) -> DataFrame:
+    """``node, weight, leader, bands`` for each node that shares a bucket and each of its groups."""
     collisions = with_group_totals(
-        nodes.selectExpr("node", "bytes", "posexplode(bands) AS (band, bucket)"),
+        nodes.selectExpr("node", f"{size.weight} AS weight", "posexplode(bands) AS (band, bucket)"),
         ["bucket"],
         "min(node) AS leader",
         "count(*) AS members",
         spread_by="node",
         having="members > 1",
     )
-    memberships = aggregate(collisions, ["node", "bytes", "leader"], "collect_list(band) AS bands")
+    return aggregate(collisions, ["node", "weight", "leader"], "collect_list(band) AS bands")
+
+
+def _crowds(memberships: DataFrame, size: BlockSize) -> DataFrame:
+    """``node, crowd, blocks``: the leader of each node's largest group, and that group's size."""
     sized = with_group_totals(
-        materialise(memberships),
+        memberships.drop("bands"), ["leader"], "sum(weight) AS total", spread_by="node"
+    )
+    return aggregate(sized, ["node"], "max(struct(total, leader)) AS largest").selectExpr(
+        "node", "largest.leader AS crowd", f"{size.blocks('largest.total')} AS blocks"
+    )
+
+
+def _places(memberships: DataFrame, cliques: DataFrame, size: BlockSize) -> DataFrame:
+    """The nodes that are left to compare, each with its groups and its block in each of them.
+
+    A group's open blocks come first and meet all blocks. If its largest clique fills more than one
+    block, that clique gets blocks of its own, which meet only the open ones.
+    """
+    joined = memberships.join(cliques.select("node", "root"), "node", "left")
+    members = salted(joined.selectExpr("*", "coalesce(root, node) AS clique"), "node")
+    parts = aggregate(members, ["leader", "root"], "sum(weight) AS weight", SALTS_SEEN)
+    large = f"root IS NOT NULL AND {size.blocks('weight')} > 1"
+    groups = aggregate(
+        parts,
         ["leader"],
-        f"int(ceil(greatest(count(*) / {size.texts}, sum(bytes) / {size.text_bytes}))) AS blocks",
-        spread_by="node",
+        "sum(weight) AS total",
+        f"max(struct(weight, root)) FILTER (WHERE {large}) AS largest",
+        "bit_or(salts) AS salts",
+    ).selectExpr(
+        "leader",
+        "salts",
+        "largest.root AS proven",
+        f"{size.blocks('coalesce(largest.weight, 0)')} AS proven_blocks",
+        f"{size.blocks('total - coalesce(largest.weight, 0)')} AS open_blocks",
+    )
+    lot = "xxhash64(node, leader)"
+    block = f"if(clique = proven, open_blocks + pmod({lot}, proven_blocks), pmod({lot}, open_blocks))"
+    placed = members.join(per_salt(groups), ["leader", "salt"]).selectExpr(
+        "*",
+        f"int({block}) AS block",
+        "open_blocks + if(clique = proven, 0, proven_blocks) AS partners",
     )
-    place = "struct(leader, blocks, int(pmod(xxhash64(node, leader), blocks)) AS block)"
     return aggregate(
-        sized,
-        ["node"],
-        f"collect_list({place}) AS places",
+        placed,
+        ["node", "clique"],
+        "collect_list(struct(leader, block, partners)) FILTER (WHERE partners > 0) AS places",
         "flatten(collect_list(bands)) AS shared_bands",
         "flatten(collect_list(array_repeat(leader, size(bands)))) AS leaders",
-    )
+    ).where("size(places) > 0")
 
 
 def _least_connected(linked: np.ndarray) -> np.ndarray:
@@ -126,7 +173,8 @@ def _verify(tile: pa.Table, bands: int, threshold: float) -> pa.Table:
     buckets[shared_bands, member] = leaders
     collide = buckets[:, left, None] == buckets[:, None, right]
     first_bucket = buckets[collide.argmax(axis=0), left[:, None]]
-    due = collide.any(axis=0) & (first_bucket == leader) & (left[:, None] != right)
+    clique = rows["clique"].to_numpy()
+    due = collide.any(axis=0) & (first_bucket == leader) & (clique[left, None] != clique[right])
 
     linked = np.zeros((len(node), len(node)), bool)
     if due.any():
@@ -137,27 +185,23 @@ def _verify(tile: pa.Table, bands: int, threshold: float) -> pa.Table:
     return pa.table({name: values[found["links"] > 0] for name, values in found.items()})
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
-    """``node, root, links`` from every pair of blocks."""
+def _compare(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, root, links`` from every pair of blocks that meet."""
 
     @F.arrow_udf("binary")
     def sets(texts: pa.Array) -> pa.Array:
-        parts = arrays.slices(texts)
-        return pa.concat_arrays([minhash.shingle_sets(part, similarity.words) for part in parts])
+        return minhash.shingle_sets(texts, similarity.words)
 
     bands, _ = similarity.banding()
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, bands, similarity.threshold)
 
-    keys = nodes.select("node", "copies", *_KEY)
-    candidates = materialise(_candidates(nodes, size).join(keys, "node"))
-    texts = _once_each(docs.selectExpr(*_ROW_KEY, f"{TEXT} AS text").join(candidates, _KEY))
-    member = ("node", "copies", "shared_bands", "leaders", "shingles")
+    member = ("node", "clique", "copies", "shared_bands", "leaders", "shingles")
     return (
-        texts.withColumn("shingles", sets("text"))
+        placed.withColumn("shingles", sets("text"))
         .selectExpr(*member, "inline(places)")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
         .selectExpr(
             *member, "leader", "block", "least(block, other) AS low", "greatest(block, other) AS high"
         )
@@ -166,6 +210,18 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: Bloc
     )
 
 
+def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
+    """``node, root, links`` from the cliques, and from comparing all that they leave open."""
+    memberships = materialise(_memberships(nodes, size))
+    keys = nodes.select("node", "copies", *_KEY)
+    candidates = materialise(_crowds(memberships, size).join(keys, "node"))
+    rows = docs.selectExpr(*_ROW_KEY, f"{TEXT} AS text")
+    texts = materialise(_once_each(rows.join(candidates, _KEY)).drop(*_KEY))
+    cliques = materialise(proven_cliques(texts.where("blocks > 1"), similarity))
+    places = materialise(_places(memberships, cliques, size))
+    return cliques.unionByName(_compare(texts.join(places, "node"), similarity))
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
     """One of the rows with the same id and text."""
     numbered = rows.selectExpr("*", "row_number() OVER (PARTITION BY rank, digest ORDER BY rank) n")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hailmill.llm import minhash, reports
+from hailmill.llm import cliques, minhash, near_duplicates, reports
 from hailmill.llm.minhash import Similarity
 from hailmill.llm.near_duplicates import BlockSize, drop_near_duplicates, duplicate_classes
 from tests.llm.made_up import (
@@ -64,6 +64,32 @@ def test_classes_and_links_are_those_of_every_pair(spark, size):
     assert sorted(duplicate_classes(documents(spark, rows), size=size).collect()) == every_pair(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_texts_near_a_centre_are_all_linked(threshold):
+    texts = [numbered(n % 29, 200 + n % 71 - 35) for n in range(400)]
+    sets = minhash.shingle_sets(pa.array(texts + [prose(200, 1), ""]), 5)
+    near = np.flatnonzero(cliques.near_centre(sets, cliques.majority_set(sets), threshold))
+    assert 1 < len(near) <= len(texts)
+    assert minhash.jaccard_matrix(sets, near, near).min() >= threshold
+
+
+def test_a_flood_of_near_copies_is_compared_only_with_the_texts_around_it(spark, monkeypatch):
+    original, compare, sent = prose(200, 1), near_duplicates._compare, []
+
+    def counting(placed, similarity):
+        sent.append(placed.selectExpr("inline(places)").selectExpr("sum(partners)").first()[0])
+        return compare(placed, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts = [f"{original} visitor{n}" for n in range(600)] + [f"{original} visitor7"] * 3
+    texts += [f"{original} {prose(size, size)}" for size in (40, 47, 48, 60)]
+    rows = list(enumerate(texts))
+    found = duplicate_classes(documents(spark, rows), size=BlockSize(texts=8))
+    assert sorted(found.collect()) == every_pair(rows)
+    # Block against block, each text would be sent to some 75 tasks.
+    assert sent[0] <= 3 * len(rows)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = odd_documents()
     rows += [(9100, edited(rows[3][1], 200, 1)), (9101, rows[-2][1] + " more")]
