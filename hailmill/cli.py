@@ -120,7 +120,9 @@ def _land(options: Options) -> bool:
 def _clean(options: Options) -> bool:
     """Clean one month, one year or all years, and write the quality reports."""
     months = _chosen_month(options) or months_of(_chosen_year(options) or _years(options))
-    run = cleaning.clean_months(_lake(options), months, keep_rejected=options.keep_rejected)
+    run = cleaning.clean_months(
+        _lake(options), months, keep_rejected=options.keep_rejected, force=options.force
+    )
     _show(run.to_frame(_spark()))
     print(run)
     return bool(run.failed)

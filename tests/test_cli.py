@@ -3,7 +3,8 @@
 import pytest
 
 from hailmill.cli import main
-from tests.made_up import land, trip
+from hailmill.jobs.redelivery import replace_redelivered_months
+from tests.made_up import DELIVERED_TYPES, at, frame, land, trip
 
 
 @pytest.fixture
@@ -72,3 +73,12 @@ def test_reports_are_listed_and_written(run, spark, tmp_path):
     assert "peak_hours: The five busiest hours" in run("reports")
     run(f"report trip_summary DATA --output {tmp_path}/summary")
     assert spark.read.parquet(f"{tmp_path}/summary").count() == 5
+
+
+def test_only_force_takes_a_redelivered_month_back_to_its_raw_file(run, spark, lake):
+    land(lake, 2024, 1, [trip(fare=20.0)])
+    corrected = trip(fare=7.0, delivered_at=at("2024-03-01"))
+    replace_redelivered_months(lake, frame(spark, [corrected], DELIVERED_TYPES))
+    for option, fare in (("", 7.0), ("--force", 20.0)):
+        run(f"clean LAKE 2024 1 {option}")
+        assert [row.base_passenger_fare for row in lake.clean_trips.read().collect()] == [fare]
