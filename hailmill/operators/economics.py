@@ -97,3 +97,46 @@ def service_flag_rates(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*FILE).agg(
         *named(**counts, access_a_ride_trips="count_if(access_a_ride_flag)")
     )
+
+
+def revenue_change_drivers(trips: DataFrame) -> DataFrame:
+    """Split each year's change in revenue from the year before into three effects.
+
+    Volume is the change in trips at the old mean fare. Price is what the trips on routes of both
+    years cost beyond those routes' old mean fares. Mix is the rest. A year is left out if the one
+    before it has no trips. The windows see one row for each route and year, and then for each year.
+    """
+
+    def year_before(value: str, partition: str = "") -> str:
+        frame = "ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+        return f"max({value}) OVER ({partition} {frame})"
+
+    routes = trips.groupBy("year", "pulocationid", "dolocationid").agg(
+        *named(trips="count(*)", revenue=exact_sum(FARE))
+    )
+    old_fare = year_before("revenue / trips", "PARTITION BY pulocationid, dolocationid")
+    years = (
+        routes.select("*", *named(old_fare=old_fare))
+        .groupBy("year")
+        .agg(
+            *named(
+                trips="sum(trips)",
+                revenue=exact_sum("revenue"),
+                matched_trips="sum(IF(old_fare IS NULL, 0, trips))",
+                at_new_fares=exact_sum("IF(old_fare IS NULL, 0D, revenue)"),
+                at_old_fares=exact_sum("coalesce(old_fare * trips, 0D)"),
+            )
+        )
+        .select("*", *named(old_trips=year_before("trips"), old_revenue=year_before("revenue")))
+    )
+    return years.where("old_trips IS NOT NULL").select(
+        "year",
+        *named(
+            revenue_change="revenue - old_revenue",
+            volume_effect="(trips - old_trips) * old_revenue / old_trips",
+            price_effect="at_new_fares - at_old_fares",
+            mix_effect="revenue_change - volume_effect - price_effect",
+        ),
+        "matched_trips",
+        *named(fare_index=ratio("at_new_fares", "at_old_fares")),
+    )

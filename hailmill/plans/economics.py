@@ -91,3 +91,27 @@ SELECT year, month, count(*) AS total_trips,
     count(*) FILTER (access_a_ride_flag) AS access_a_ride_trips
 FROM {TRIPS} GROUP BY year, month
 """
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in revenue is due to volume, fares and the mix of routes."""
+    return economics.revenue_change_drivers(cleaned(spark, data_dir))
+
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH old_fares AS (
+    SELECT year + 1 AS year, pulocationid, dolocationid, avg(fare) AS old_fare
+    FROM {TRIPS} GROUP BY ALL
+), years AS (
+    SELECT year, count(*) AS trips, fsum(fare) AS revenue, count(old_fare) AS matched_trips,
+        coalesce(fsum(fare) FILTER (old_fare IS NOT NULL), 0) AS actual,
+        coalesce(fsum(old_fare), 0) AS expected
+    FROM {TRIPS} LEFT JOIN old_fares USING (year, pulocationid, dolocationid) GROUP BY year
+)
+SELECT later.year, later.revenue - earlier.revenue AS revenue_change,
+    (later.trips - earlier.trips) * earlier.revenue / earlier.trips AS volume_effect,
+    later.actual - later.expected AS price_effect,
+    revenue_change - volume_effect - price_effect AS mix_effect,
+    later.matched_trips, later.actual / nullif(later.expected, 0) AS fare_index
+FROM years later JOIN years earlier ON earlier.year = later.year - 1
+"""

@@ -322,3 +322,25 @@ def test_fare_distribution_drift(clean):
         (2024, 4, 2, "2024-01", 0.5),
         (2024, 5, 2, "2024-04", 0),
     )
+
+
+def test_revenue_change_drivers(clean):
+    fares = {
+        2020: {(1, 2): [10.0, 20.0], (2, 1): [30.0]},
+        2021: {(1, 2): [18.0, 18.0, 18.0], (3, 3): [50.0]},
+        2023: {(1, 2): [0.0]},
+        2024: {(1, 2): [5.0]},
+        2025: {(2, 1): [9.0]},
+    }
+    rows = [
+        trip(f"{year}-01-07", route=route, fare=fare)
+        for year, by_route in fares.items()
+        for route, paid in by_route.items()
+        for fare in paid
+    ]
+    assert_rows(
+        economics.revenue_change_drivers(clean(*rows)),
+        (2021, 44, 20, 9, 15, 3, 1.2),
+        (2024, 5, 0, 5, 0, 1, None),
+        (2025, 4, 0, 0, 4, 0, None),
+    )
