@@ -15,6 +15,7 @@ from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import STAGES, run_end_to_end
 from hailmill.jobs.landing import LandingJob
 from hailmill.jobs.reconciliation import publication_check
+from hailmill.jobs.sync import sync_store
 from hailmill.operators.deliveries import all_versions
 from hailmill.operators.display import with_headings
 from hailmill.operators.insights import SATURDAY_SUNDAY
@@ -117,6 +118,22 @@ def _land(options: Options) -> bool:
     return any(report.outcomes["failed"] for report in reports)
 
 
+def _sync(options: Options) -> bool:
+    """Fetch absent and undersized monthly files from the publisher's folder."""
+    report = sync_store(
+        _spark(),
+        options.publisher,
+        options.root,
+        datasets=options.datasets or [options.dataset],
+        years=_years(options),
+        force=options.force,
+        min_bytes=options.min_bytes,
+    )
+    _show(report.files.orderBy("dataset", "year", "month"))
+    print(report.outcomes)
+    return bool(report.outcomes["failed"])
+
+
 def _clean(options: Options) -> bool:
     """Clean one month, one year or all years, and write the quality reports."""
     months = _chosen_month(options) or months_of(_chosen_year(options) or _years(options))
@@ -244,6 +261,10 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--start", type=int, default=0, help="index of a fresh pass's first file")
     land.add_argument("--prepared-listing", action="store_true", help="go by landing_files")
 
+    sync = add(_sync, lake, years, landing)
+    sync.add_argument("--publisher", required=True, help="path or URI that holds raw-data")
+    sync.add_argument("--datasets", nargs="+", help="several datasets in one pass")
+
     clean = add(_clean, lake, years, period)
     clean.add_argument("--keep-rejected", action="store_true")
     clean.add_argument("--force", action="store_true", help="also replace redelivered months")

@@ -45,6 +45,10 @@ class Storage:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(location).getFileSystem(self._settings)
 
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme and authority, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
