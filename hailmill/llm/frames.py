@@ -15,6 +15,8 @@ RANK = f"coalesce(CAST(doc_id AS bigint), {2**63 - 1}L) AS rank"
 _SALTS = 64
 SALTS_SEEN = "bit_or(shiftleft(1L, salt)) AS salts"
 
+_FILTER_WORDS = 1 << 20
+
 
 def wrap(rows: DataFrame, *working: str | Column) -> DataFrame:
     """Put each row into the struct ``row``, where the ``working`` columns cannot clash with it."""
@@ -58,3 +60,17 @@ def with_group_totals(
     spread = salted(rows, spread_by)
     totals = aggregate(spread, keys, *measures, SALTS_SEEN).where(having)
     return spread.join(per_salt(totals), [*keys, "salt"]).drop("salt")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is ``wanted`` and some others, so that a join need not shuffle the rest.
+
+    The filter is a bitmap of at most a million words, however many keys there are. From some tens
+    of millions of keys it lets most rows through, and the join does all the work again.
+    """
+    lot = f"xxhash64({key})"
+    word, bit = f"pmod(shiftright({lot}, 6), {_FILTER_WORDS}) AS word", f"int({lot} & 63)"
+    marks = wanted.selectExpr(word, f"shiftleft(1L, {bit}) AS bits")
+    bitmap = F.broadcast(aggregate(marks, ["word"], "bit_or(bits) AS bits"))
+    marked = rows.selectExpr("*", word).join(bitmap, "word").where(f"bit_get(bits, {bit}) = 1")
+    return marked.select(rows.columns)

@@ -31,6 +31,7 @@ from hailmill.llm.frames import (
     TEXT,
     aggregate,
     per_salt,
+    possibly_among,
     salted,
     unwrap,
     with_group_totals,
@@ -215,7 +216,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: Bloc
     memberships = materialise(_memberships(nodes, size))
     keys = nodes.select("node", "copies", *_KEY)
     candidates = materialise(_crowds(memberships, size).join(keys, "node"))
-    rows = docs.selectExpr(*_ROW_KEY, f"{TEXT} AS text")
+    rows = possibly_among(docs.selectExpr(*_ROW_KEY, f"{TEXT} AS text"), candidates, "rank")
     texts = materialise(_once_each(rows.join(candidates, _KEY)).drop(*_KEY))
     cliques = materialise(proven_cliques(texts.where("blocks > 1"), similarity))
     places = materialise(_places(memberships, cliques, size))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hailmill.llm import cliques, minhash, near_duplicates, reports
+from hailmill.llm.frames import possibly_among
 from hailmill.llm.minhash import Similarity
 from hailmill.llm.near_duplicates import BlockSize, drop_near_duplicates, duplicate_classes
 from tests.llm.made_up import (
@@ -90,6 +91,13 @@ def test_a_flood_of_near_copies_is_compared_only_with_the_texts_around_it(spark,
     assert sent[0] <= 3 * len(rows)
 
 
+def test_the_filter_before_a_join_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000)
+    kept = [row.id for row in possibly_among(rows, rows.where("id % 10 = 0"), "id").collect()]
+    assert set(kept) >= set(range(-50_000, 50_000, 10))
+    assert len(kept) == len(set(kept)) < 10_100
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     rows = odd_documents()
     rows += [(9100, edited(rows[3][1], 200, 1)), (9101, rows[-2][1] + " more")]
