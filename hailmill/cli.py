@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailmill import plans
 from hailmill.errors import DocumentError
-from hailmill.jobs import analysis, cleaning, redelivery
+from hailmill.jobs import analysis, cleaning, compaction, redelivery
 from hailmill.jobs.dashboard import Dashboard
 from hailmill.jobs.end_to_end import STAGES, run_end_to_end
 from hailmill.jobs.landing import LandingJob
@@ -173,6 +173,12 @@ def _redeliver(options: Options) -> None:
     print(f"{len(months)} months replaced, {len(years)} years refreshed")
 
 
+def _compact(options: Options) -> None:
+    """Rewrite the fragmented months of the clean table into few files."""
+    lake = _lake(options)
+    _show(compaction.outcome_table(lake.spark, compaction.compact(lake, options.trips_per_file)))
+
+
 def _check(options: Options) -> bool:
     """List the documents that disagree with the clean table."""
     findings = materialise(publication_check(_lake(options)))
@@ -274,6 +280,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_redeliver, lake, data, years)
     add(_check, lake, output)
 
+    compact = add(_compact, lake)
+    compact.add_argument("--trips-per-file", type=int, default=compaction.TRIPS_PER_FILE)
+
     stream = add(_stream, lake, output, preview)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--data", help="folder with the zone list or the redelivered trips")

@@ -54,6 +54,11 @@ class Lake:
         """The clean trips, by the year and month of their file."""
         return self._monthly_table("processed-data/cleaned", CLEAN_TYPES)
 
+    @property
+    def compaction_folder(self) -> str:
+        """Where compaction writes new files aside, and keeps those that it has replaced."""
+        return self._folder("processed-data/compaction")
+
     @cached_property
     def rejected_trips(self) -> GrowingTable:
         """The rows that cleaning dropped, by the year and month of their file."""

@@ -38,6 +38,15 @@ class PartitionedTable:
         folders = (folder.split("/") for folder in self.storage.find(self.path, pattern))
         return sorted(tuple(int(level.split("=")[1]) for level in folder) for folder in folders)
 
+    def folder_of(self, partition: Partition) -> str:
+        """Where a partition is kept."""
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        return "/".join([self.path, *levels])
+
+    def data_files(self, partition: Partition) -> list[str]:
+        """The names of a partition's Parquet files, sorted."""
+        return self.storage.find(self.folder_of(partition), "[!._]*")
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only some partitions, in which case no others are even listed.
 
@@ -59,7 +68,7 @@ class PartitionedTable:
         """
         old_files = {
             folder: self.storage.find_one(f"{folder}/[!._]*")
-            for folder in map(self._folder_of, set(partitions))
+            for folder in map(self.folder_of, set(partitions))
         }
         overwrite = self.writer(rows).mode("overwrite")
         overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -73,17 +82,13 @@ class PartitionedTable:
         self.writer(rows).mode("append").parquet(self.path)
 
     def _scan(self, types: Types, partitions: Iterable[Partition] | None) -> DataFrame:
-        wanted = [self.path] if partitions is None else map(self._folder_of, set(partitions))
+        wanted = [self.path] if partitions is None else map(self.folder_of, set(partitions))
         folders = sorted(filter(self.storage.exists, wanted))
         if not folders:
             return empty_frame(self.spark, types)
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*map(quoted, types))
 
-    def _folder_of(self, partition: Partition) -> str:
-        levels = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
-        return "/".join([self.path, *levels])
-
 
 class GrowingTable(PartitionedTable):
     """A table that also keeps columns that nobody declared, and lists them in ``_columns.json``.
