@@ -1,10 +1,12 @@
-"""Sets of near copies that are proven to be all linked, without comparing any two of them.
+"""Sets of near copies that are proven to be linked, without comparing any two of them.
 
 Take a centre of c n-grams, and let a text lack m of them and have e others. Two texts then share at
-least c - m1 - m2 n-grams out of at most c + e1 + e2. That reaches a similarity of t whenever
-m + t * e is at most (1 - t) * c / 2 for both, which each text can check on its own full set.
+least c - m1 - m2 n-grams out of at most c + e1 + e2. Call (1 - t) * c / 2 - m - t * e the slack of a
+text, which it can work out on its own full set. Two texts reach a similarity of t whenever their
+slacks add up to zero or more. So the texts without a negative slack form a clique, and the text
+with the most slack is the hub of a star that reaches up to twice as far.
 
-The proof holds for any centre. A good one only makes the clique larger, so it is enough to take the
+The proof holds for any centre. A good one only makes the sets larger, so it is enough to take the
 n-grams that most texts of one block have.
 """
 
@@ -27,13 +29,13 @@ def majority_set(sets: pa.Array) -> np.ndarray:
     return hashes[2 * holders > len(sets)]
 
 
-def near_centre(sets: pa.Array, centre: np.ndarray, threshold: float) -> np.ndarray:
-    """Which of the ``shingle_sets`` are so near ``centre`` that any two reach the threshold."""
+def slacks(sets: pa.Array, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """The slack of each of the ``shingle_sets``. Two whose sum is not negative are linked."""
     data, offsets = arrays.flat_bytes(sets)
     bounds = offsets // 8
     shared = np.diff(arrays.offsets_of(np.isin(data.view(np.uint64), centre))[bounds])
     drift = len(centre) - shared + threshold * (np.diff(bounds) - shared)
-    return drift + _MARGIN <= (1 - threshold) * len(centre) / 2
+    return (1 - threshold) * len(centre) / 2 - drift - _MARGIN
 
 
 def proven_cliques(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -42,6 +44,28 @@ def proven_cliques(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ``texts`` has ``node, copies, text``, the ``crowd`` of texts that it may resemble and the number
     of ``blocks`` to cut that crowd into. ``links`` counts the copies of the clique's other nodes.
     """
+    return with_group_totals(
+        _crowd_slacks(texts, similarity).where("slack >= 0"),
+        ["crowd"],
+        "min(node) AS root",
+        "sum(copies) AS all_copies",
+        spread_by="node",
+    ).selectExpr("node", "root", "all_copies - copies AS links")
+
+
+def proven_stars(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """As ``proven_cliques``, for each text that is linked to the hub of its crowd, the ``root``.
+
+    A star lies within one class, but its members need not resemble each other: ``links`` is null.
+    """
+    hub = "max(struct(slack, node)) AS hub"
+    crowds = with_group_totals(_crowd_slacks(texts, similarity), ["crowd"], hub, spread_by="node")
+    members = crowds.where("slack + hub.slack >= 0")
+    return members.selectExpr("node", "hub.node AS root", "bigint(NULL) AS links")
+
+
+def _crowd_slacks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, copies, crowd, slack`` for each text, measured from the centre of its crowd."""
 
     def sets_of(block: pa.Table) -> pa.Array:
         return minhash.shingle_sets(block["text"].combine_chunks(), similarity.words)
@@ -50,12 +74,13 @@ def proven_cliques(texts: DataFrame, similarity: Similarity) -> DataFrame:
         centre = pa.array([majority_set(sets_of(block)).tobytes()])
         return block.select(["crowd", "blocks"])[:1].append_column("centre", centre)
 
-    def keep_near(block: pa.Table, centres: pa.Table) -> pa.Table:
+    def measure(block: pa.Table, centres: pa.Table) -> pa.Table:
         members = block.select(["node", "copies", "crowd"])
         if not (block.num_rows and centres.num_rows):
-            return members[:0]
+            return members[:0].append_column("slack", pa.array([], pa.float64()))
         centre = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
-        return members.filter(near_centre(sets_of(block), centre, similarity.threshold))
+        slack = slacks(sets_of(block), centre, similarity.threshold)
+        return members.append_column("slack", pa.array(slack))
 
     blocks = texts.selectExpr("*", "int(pmod(xxhash64(node), blocks)) AS block")
     first_blocks = blocks.where("block = 0").groupBy("crowd")
@@ -63,10 +88,5 @@ def proven_cliques(texts: DataFrame, similarity: Similarity) -> DataFrame:
         first_blocks.applyInArrow(find_centre, "crowd bigint, blocks int, centre binary")
     ).selectExpr("crowd", "centre", "explode(sequence(0, blocks - 1)) AS block")
     with_centres = blocks.groupBy("crowd", "block").cogroup(centres.groupBy("crowd", "block"))
-    return with_group_totals(
-        materialise(with_centres.applyInArrow(keep_near, "node bigint, copies bigint, crowd bigint")),
-        ["crowd"],
-        "min(node) AS root",
-        "sum(copies) AS all_copies",
-        spread_by="node",
-    ).selectExpr("node", "root", "all_copies - copies AS links")
+    measured = "node bigint, copies bigint, crowd bigint, slack double"
+    return materialise(with_centres.applyInArrow(measure, measured))

@@ -5,6 +5,7 @@
    so a node's n-gram set travels once or twice and not once for each band.
 3. In a group of more than one block, the nodes near its centre are proven to be a clique. Their
    links are counted without comparing them, so a flood of near copies costs only its size.
+   Where only the classes are wanted, the wider star around the centre stands in for the clique.
 4. A group is cut into blocks of bounded size, and each pair of blocks that is not within a clique is
    verified in one task on the full sets. A pair counts only in the first band in which it collides.
 5. A task returns link counts and a spanning forest, never the pairs. The forests join into classes.
@@ -14,6 +15,7 @@ n-gram, so texts without words, null ones included, are alike. Repeated rows are
 others. A null id counts as the greatest. Other columns play no part.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailmill.llm import arrays, minhash
-from hailmill.llm.cliques import proven_cliques
+from hailmill.llm.cliques import proven_cliques, proven_stars
 from hailmill.llm.components import component_roots
 from hailmill.llm.frames import (
     DOC_ID,
@@ -43,6 +45,8 @@ from hailmill.sources.scratch import materialise
 _ROW_KEY = (RANK, f"unhex(md5({TEXT})) AS digest")
 _KEY = ["rank", "digest"]
 
+_Proof = Callable[[DataFrame, Similarity], DataFrame]
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -103,12 +107,29 @@ def _memberships(nodes: DataFrame, size: BlockSize) -> DataFrame:
 
 
 def _crowds(memberships: DataFrame, size: BlockSize) -> DataFrame:
-    """``node, crowd, blocks``: the leader of each node's largest group, and that group's size."""
+    """``node, crowd, blocks``: the leader of the group in which to measure each node, and its size.
+
+    Each node votes for its largest group, and follows the vote among that group's members. Loose
+    copies fall into several overlapping groups, and would otherwise be measured apart.
+    """
     sized = with_group_totals(
         memberships.drop("bands"), ["leader"], "sum(weight) AS total", spread_by="node"
     )
-    return aggregate(sized, ["node"], "max(struct(total, leader)) AS largest").selectExpr(
-        "node", "largest.leader AS crowd", f"{size.blocks('largest.total')} AS blocks"
+    large = f"collect_list(leader) FILTER (WHERE {size.blocks('total')} > 1) AS leaders"
+    largest = "max(struct(total, leader)) AS largest"
+    voters = salted(materialise(aggregate(sized, ["node"], largest, large)), "node")
+    ballots = voters.selectExpr("salt", "largest", "explode(leaders) AS leader")
+    winners = aggregate(
+        aggregate(ballots, ["leader", "largest"], "count(*) AS votes", SALTS_SEEN),
+        ["leader"],
+        "max(struct(votes, largest)).largest AS winner",
+        "bit_or(salts) AS salts",
+    )
+    return (
+        voters.selectExpr("node", "salt", "largest", "largest.leader")
+        .join(per_salt(winners), ["leader", "salt"], "left")
+        .selectExpr("node", "coalesce(winner, largest) AS chosen")
+        .selectExpr("node", "chosen.leader AS crowd", f"{size.blocks('chosen.total')} AS blocks")
     )
 
 
@@ -211,14 +232,16 @@ def _compare(placed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: BlockSize) -> DataFrame:
+def _links(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, size: BlockSize, prove: _Proof
+) -> DataFrame:
     """``node, root, links`` from the cliques, and from comparing all that they leave open."""
     memberships = materialise(_memberships(nodes, size))
     keys = nodes.select("node", "copies", *_KEY)
     candidates = materialise(_crowds(memberships, size).join(keys, "node"))
     rows = possibly_among(docs.selectExpr(*_ROW_KEY, f"{TEXT} AS text"), candidates, "rank")
     texts = materialise(_once_each(rows.join(candidates, _KEY)).drop(*_KEY))
-    cliques = materialise(proven_cliques(texts.where("blocks > 1"), similarity))
+    cliques = materialise(prove(texts.where("blocks > 1"), similarity))
     places = materialise(_places(memberships, cliques, size))
     return cliques.unionByName(_compare(texts.join(places, "node"), similarity))
 
@@ -230,12 +253,13 @@ def _once_each(rows: DataFrame) -> DataFrame:
 
 
 def _classes(
-    docs: DataFrame, signed: DataFrame, similarity: Similarity, size: BlockSize
+    docs: DataFrame, signed: DataFrame, similarity: Similarity, size: BlockSize, prove: _Proof
 ) -> DataFrame:
     """The nodes, each with its number of links and the first row of its class."""
     nodes = materialise(_nodes(signed))
-    links = materialise(_links(docs, nodes, similarity, size))
-    roots = component_roots(links.where("root < node").select("node", "root"))
+    links = materialise(_links(docs, nodes, similarity, size, prove))
+    edges = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    roots = component_roots(edges.where("root < node"))
     linked = (
         nodes.join(aggregate(links, ["node"], "sum(links) AS links"), "node", "left")
         .join(roots, "node", "left")
@@ -260,7 +284,7 @@ def duplicate_classes(
     all that links connect, and its id is its least ``doc_id``.
     """
     signed = salted(materialise(_signatures(docs, similarity)), "rank")
-    classes = _classes(docs, signed, similarity, size).selectExpr(
+    classes = _classes(docs, signed, similarity, size, proven_cliques).selectExpr(
         "digest", "row_salts AS salts", "first.doc_id AS class_id", "n_links"
     )
     return signed.join(per_salt(classes), ["digest", "salt"]).select("doc_id", "class_id", "n_links")
@@ -271,5 +295,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class, unchanged: the one with the least ``doc_id``."""
     signed = salted(_signatures(docs, similarity), "rank")
-    keepers = _classes(docs, signed, similarity, size).where("digest = first.digest").select(_KEY)
+    classes = _classes(docs, signed, similarity, size, proven_stars)
+    keepers = classes.where("digest = first.digest").select(_KEY)
     return unwrap(_once_each(wrap(docs, *_ROW_KEY).join(keepers, _KEY, "left_semi")))

@@ -69,19 +69,28 @@ def test_classes_and_links_are_those_of_every_pair(spark, size):
 def test_texts_near_a_centre_are_all_linked(threshold):
     texts = [numbered(n % 29, 200 + n % 71 - 35) for n in range(400)]
     sets = minhash.shingle_sets(pa.array(texts + [prose(200, 1), ""]), 5)
-    near = np.flatnonzero(cliques.near_centre(sets, cliques.majority_set(sets), threshold))
+    slack = cliques.slacks(sets, cliques.majority_set(sets), threshold)
+    near, every = np.flatnonzero(slack >= 0), np.arange(len(sets))
     assert 1 < len(near) <= len(texts)
     assert minhash.jaccard_matrix(sets, near, near).min() >= threshold
+    assert minhash.jaccard_matrix(sets, every, every)[slack[:, None] + slack >= 0].min() >= threshold
 
 
-def test_a_flood_of_near_copies_is_compared_only_with_the_texts_around_it(spark, monkeypatch):
-    original, compare, sent = prose(200, 1), near_duplicates._compare, []
+@pytest.fixture
+def sent(monkeypatch):
+    """For each join of the test, how many texts it sends to verifying tasks."""
+    compare, sent = near_duplicates._compare, []
 
     def counting(placed, similarity):
         sent.append(placed.selectExpr("inline(places)").selectExpr("sum(partners)").first()[0])
         return compare(placed, similarity)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return sent
+
+
+def test_a_flood_of_near_copies_is_compared_only_with_the_texts_around_it(spark, sent):
+    original = prose(200, 1)
     texts = [f"{original} visitor{n}" for n in range(600)] + [f"{original} visitor7"] * 3
     texts += [f"{original} {prose(size, size)}" for size in (40, 47, 48, 60)]
     rows = list(enumerate(texts))
@@ -91,6 +100,18 @@ def test_a_flood_of_near_copies_is_compared_only_with_the_texts_around_it(spark,
     assert sent[0] <= 3 * len(rows)
 
 
+def test_loose_copies_are_dropped_without_being_compared_with_each_other(spark, sent):
+    original = prose(200, 1)
+    # Each edited text resembles the original, but hardly any two resemble each other.
+    texts = [edited(original, 4, n) for n in range(600)] + [original]
+    texts += [f"{original} {numbered(0, size)}" for size in (45, 90, 400)]
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(documents(spark, rows), size=BlockSize(texts=32)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({row[1] for row in every_pair(rows)})
+    assert len(kept) == 2
+    assert sent[0] <= 6 * len(rows)
+
+
 def test_the_filter_before_a_join_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(-50_000, 50_000)
     kept = [row.id for row in possibly_among(rows, rows.where("id % 10 = 0"), "id").collect()]
