@@ -69,28 +69,19 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
 
 
 def damped_weights(
-    docs: DataFrame,
-    blocks: Blocks = Blocks(),
-    exponent: float = 0.5,
-    max_sources: int = 1000,
-    resolution: int = 20_000,
+    docs: DataFrame, blocks: Blocks = Blocks(), exponent: float = 0.5, resolution: int = 20_000
 ) -> dict[str | None, int]:
     """Weights that hold large sources back and ask of no source more than it has.
 
-    A source above the mean size counts as ``mean * (size / mean) ** exponent``. The ``max_sources``
-    largest are named and all others are pooled. The weights add up to at most ``resolution``.
+    Every source has its own. One above the mean size counts as ``mean * (size / mean) ** exponent``
+    in whole units, and one whose rows have no units as 1.
     """
     rows = docs.selectExpr("CAST(source AS string) AS source", f"{blocks.row_units} AS units")
     sizes = materialise(aggregate(rows, ["source"], "sum(units) AS units"))
-    total = sizes.selectExpr("sum(units)").first()[0]
-    if not total:
-        return {None: 1}
-    named = sizes.where(f"source IS NOT NULL AND units >= {total / resolution}D")
-    supply = dict(named.orderBy(F.desc("units"), "source").limit(max_sources).collect())
-    if pooled := total - sum(supply.values()):
-        supply[None] = pooled
-    mean = total / len(supply)
-    wanted = {name: min(size, mean * (size / mean) ** exponent) for name, size in supply.items()}
+    mean = sizes.where("units > 0").selectExpr("avg(units)").first()[0] or 1
+    damped = f"least(units, floor({mean}D * pow(units / {mean}D, {exponent}D)))"
+    weight = f"greatest(if(units > {mean}D, {damped}, units), 1) AS weight"
+    wanted = dict(sizes.selectExpr("source", weight).collect()) or {None: 1}
     scale = min(1, resolution / sum(wanted.values()))
     return {name: int(size * scale) for name, size in wanted.items()}
 

@@ -64,10 +64,19 @@ def test_weights_can_apply_to_characters(spark):
     assert abs(sizes["a"] - 2 * sizes["b"]) < 4 * blocks.size
 
 
-def test_damped_weights_hold_back_the_large_and_pool_the_many(spark):
+def test_damped_weights_hold_back_the_large_only(spark):
     docs = sources(spark, hot=400, b=50, c=30, d=19, e=1)
-    assert damped_weights(docs) == {"hot": 200, "b": 50, "c": 30, "d": 19, "e": 1}
-    assert damped_weights(docs, exponent=0, max_sources=1) == {"hot": 250, None: 100}
+    small = {"b": 50, "c": 30, "d": 19, "e": 1}
+    assert damped_weights(docs) == {"hot": 200, **small}
+    assert damped_weights(docs, exponent=0) == {"hot": 100, **small}
+
+
+def test_every_source_of_a_long_tail_keeps_its_documents(spark):
+    tail = {f"site{n}": 2 for n in range(1500)}
+    docs = sources(spark, hot=3000, **tail)
+    kept = Counter(row.source for row in mix_sources(docs, damped_weights(docs)).collect())
+    assert 109 <= kept.pop("hot") < 218
+    assert kept == tail
 
 
 def test_odd_rows_are_each_placed_with_all_their_columns(spark):
