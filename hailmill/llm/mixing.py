@@ -4,7 +4,7 @@ Each source is shuffled and cut into blocks. With weight w, its block j is relea
 floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the released block with
 the earliest deadline. No deadline is then missed, so after any number of slots each source is less
 than one block from its target. The schedule repeats after as many slots as the weights add up to,
-so one period is worked out ahead and every row finds its slot by arithmetic.
+so Spark works out one period, in stretches side by side, and later slots follow by arithmetic.
 
 Sources that the weights do not name, the null source included, share the weight under ``None``;
 without one their rows have no slot. A weighted source without rows is left out of the schedule.
@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import gcd
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +25,17 @@ from hailmill.llm.frames import aggregate, unwrap, wrap
 from hailmill.sources.frames import small_frame
 from hailmill.sources.scratch import materialise
 
-Weights = Mapping[str | None, int]
-
-MAX_PERIOD = 1_000_000
+Weights = Mapping[str | None, int] | DataFrame
 
 _RANGE_ROWS = 20_000
 _MIN_RANGE_BITS = 8
+_TASK_SLOTS = 100_000
+_STRETCH_SLOTS = 1024
+_STRETCH_GROWTH = 16
+
+# Lanes are never null and sort as their sources do, with the shared one last.
+_SHARED_LANE = "'1'"
+_LANE = f"coalesce(concat('0', source), {_SHARED_LANE}) AS lane"
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,8 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def damped_weights(
-    docs: DataFrame, blocks: Blocks = Blocks(), exponent: float = 0.5, resolution: int = 20_000
-) -> dict[str | None, int]:
-    """Weights that hold large sources back and ask of no source more than it has.
+def damped_weights(docs: DataFrame, blocks: Blocks = Blocks(), exponent: float = 0.5) -> DataFrame:
+    """``source, weight`` that hold large sources back and ask of no source more than it has.
 
     Every source has its own. One above the mean size counts as ``mean * (size / mean) ** exponent``
     in whole units, and one whose rows have no units as 1.
@@ -81,26 +85,35 @@ def damped_weights(
     mean = sizes.where("units > 0").selectExpr("avg(units)").first()[0] or 1
     damped = f"least(units, floor({mean}D * pow(units / {mean}D, {exponent}D)))"
     weight = f"greatest(if(units > {mean}D, {damped}, units), 1) AS weight"
-    wanted = dict(sizes.selectExpr("source", weight).collect()) or {None: 1}
-    scale = min(1, resolution / sum(wanted.values()))
-    return {name: int(size * scale) for name, size in wanted.items()}
+    return sizes.selectExpr("source", weight)
+
 
+def _weighted_lanes(docs: DataFrame, weights: Weights) -> DataFrame:
+    """``source, lane, weight`` for each weight above zero."""
+    if not isinstance(weights, DataFrame):
+        types = {"source": "string", "weight": "bigint"}
+        weights = small_frame(docs.sparkSession, weights.items(), types)
+    typed = weights.selectExpr("string(source) AS source", "bigint(weight) AS weight")
+    lanes = materialise(typed.selectExpr("source", _LANE, "weight"))
+    if not lanes.where("weight < 0").isEmpty():
+        raise ValueError("weights must not be negative")
+    return lanes.where("weight > 0")
 
-def _in_lanes(docs: DataFrame, names: Sequence[str | None], blocks: Blocks) -> DataFrame:
-    """Wrapped rows with the number of their weight, or -1, and their place in a random order."""
+
+def _in_lanes(docs: DataFrame, lanes: DataFrame, blocks: Blocks) -> DataFrame:
+    """Wrapped rows with their own lane, or the shared one, and their place in a random order."""
     rows = wrap(
         docs,
         "CAST(source AS string) AS source",
         f"{blocks.row_units} AS units",
         f"xxhash64({blocks.seed}, doc_id) AS lot",
     )
-    lanes = small_frame(docs.sparkSession, enumerate(names), {"lane": "int", "source": "string"})
     range_bits = max(_MIN_RANGE_BITS, (docs.count() // _RANGE_ROWS).bit_length())
-    return rows.join(F.broadcast(lanes), "source", "left").selectExpr(
+    return rows.join(lanes, "source", "left").selectExpr(
         "row",
         "units",
         "lot",
-        f"coalesce(lane, {names.index(None) if None in names else -1}) AS lane",
+        f"coalesce(lane, {_SHARED_LANE}) AS lane",
         f"shiftright(lot, {64 - range_bits}) AS lot_range",
     )
 
@@ -110,53 +123,119 @@ def _units_before(partition: str, order: str) -> str:
     return f"sum(units) OVER ({frame}) - units"
 
 
+def _window(block: str, period: int) -> tuple[str, str]:
+    """A block's release and deadline as SQL. The products are decimals, as they outgrow 64 bits."""
+    start = f"CAST({block} AS decimal(19, 0)) * {period}"
+    return f"{start} DIV share AS release", f"({start} + {period} - 1) DIV share + 1 AS deadline"
+
+
+def _fill_stretches(turns: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """Each place with the released turn of its stretch that is due first, or with nulls.
+
+    A turn belongs to the stretch of ``length`` slots that holds its slot ``near``.
+    """
+
+    def fill(stretch: pa.Table) -> pa.Table:
+        due = stretch.filter(stretch["lane"].is_valid()).drop_columns(["place", "stretch"])
+        due = due.sort_by([("deadline", "ascending"), ("lane", "ascending")])
+        waiting = sorted(zip(due["release"].to_pylist(), range(len(due))), reverse=True)
+        free, released, served = stretch["place"].drop_null().sort(), [], []
+        for place in free.to_pylist():
+            while waiting and waiting[-1][0] <= place:
+                heapq.heappush(released, waiting.pop()[1])
+            served.append(heapq.heappop(released) if released else None)
+        return due.take(pa.array(served, pa.int64())).append_column("place", free)
+
+    both = turns.selectExpr(
+        "lane", "turn", "release", "deadline", f"near DIV {length} AS stretch"
+    ).unionByName(
+        places.selectExpr("place", f"place DIV {length} AS stretch"), allowMissingColumns=True
+    )
+    types = "lane string, turn bigint, release bigint, deadline bigint, place bigint"
+    return both.groupBy("stretch").applyInArrow(fill, types)
+
+
+def _place_turns(turns: DataFrame, places: DataFrame, end: int, length: int) -> DataFrame:
+    """Give turns the ``places`` before ``end`` exactly as one pass by earliest deadline would.
+
+    A turn that is due within a stretch goes before all that are due after it. So the turns whose
+    windows cross a border, at most one for each lane and border, find their stretch by competing
+    for the places that the others leave idle. That is the same task again, in longer stretches.
+    """
+    settled = turns.selectExpr("*", "release AS near")
+    if length < end:
+        inside = f"release DIV {length} = (deadline - 1) DIV {length} AND deadline <= {end}"
+        settled = settled.where(inside)
+        idle = materialise(_fill_stretches(settled, places, length).where("lane IS NULL"))
+        crossing = _place_turns(turns.where(f"NOT ({inside})"), idle, end, length * _STRETCH_GROWTH)
+        settled = settled.unionByName(crossing.withColumnRenamed("place", "near"))
+    return _fill_stretches(settled, places, length).where("lane IS NOT NULL")
+
+
+def _first_period(lanes: DataFrame, period: int) -> DataFrame:
+    """``lane, turn, place`` for one period, or until the last lane is dry if that comes sooner."""
+    last = lanes.selectExpr(*_window("dry_block", period)).selectExpr("max(deadline)").first()[0]
+    end = min(period, last or 0)
+    tasks = end // _TASK_SLOTS + 1
+    last_turn = f"(CAST(share AS decimal(19, 0)) * {end} - 1) DIV {period} AS last"
+    turns = (
+        lanes.selectExpr("lane", "share", last_turn)
+        .selectExpr("*", f"explode(sequence(0L, last, {_RANGE_ROWS}L)) AS first")
+        .repartition(tasks)
+        .selectExpr("*", f"explode(sequence(first, least(first + {_RANGE_ROWS - 1}, last))) turn")
+        .selectExpr("lane", "turn", *_window("turn", period))
+    )
+    places = lanes.sparkSession.range(0, end, numPartitions=tasks).toDF("place")
+    placed = _place_turns(materialise(turns), places, end, _STRETCH_SLOTS)
+    return materialise(placed.select("lane", "turn", "place"))
+
+
 def schedule_sources(docs: DataFrame, weights: Weights, blocks: Blocks = Blocks()) -> DataFrame:
     """Add ``weight, epoch, block, release, deadline, slot, in_mix`` to rows with a ``source``.
 
-    ``weights`` are whole numbers in the wanted ratio. There is a row for each input row and epoch.
+    ``weights`` are whole numbers in the wanted ratio, as a mapping or as a table with one
+    ``source, weight`` for each source. There is a row for each input row and epoch.
     The mix ends where the first source runs dry, since the ratio cannot hold beyond; later rows
     keep their slots but are not ``in_mix``. Sorting by ``slot`` gives the training order.
     """
-    if any(weight < 0 for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must not be negative or add up to more than {MAX_PERIOD}")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    rows = _in_lanes(docs, names, blocks)
+    weighted = _weighted_lanes(docs, weights)
+    rows = _in_lanes(docs, weighted, blocks)
     # A source is summed in ranges of its lots, so that no window holds a whole source.
     ranges = materialise(
-        aggregate(rows, ["lane", "lot_range"], "sum(units) AS units").selectExpr(
-            "*", f"{_units_before('lane', 'lot_range')} AS range_start"
+        aggregate(rows, ["lane", "lot_range"], "sum(units) AS units")
+        .selectExpr(
+            "lane",
+            "lot_range",
+            f"{_units_before('lane', 'lot_range')} AS range_start",
+            "sum(units) OVER (PARTITION BY lane) AS total",
         )
+        .join(weighted.selectExpr("lane", "weight AS share"), "lane", "left")
     )
-    totals = dict(sorted(aggregate(ranges.where("lane >= 0"), ["lane"], "sum(units)").collect()))
-    divisor = gcd(*(weights[names[lane]] for lane in totals))
-    shares = [weights[names[lane]] // divisor for lane in totals]
-    period, lanes, turns, dry_slots = sum(shares), [], [], []
-    for (lane, total), share, slots in zip(totals.items(), shares, pfair_period(shares)):
-        lanes.append((lane, share, total))
-        turns += [(lane, turn, slot) for turn, slot in enumerate(slots)]
-        periods, turn = divmod(max(1, -(-total * blocks.epochs // blocks.size)), share)
-        dry_slots.append(periods * period + slots[turn])
-
-    def table(records: list[tuple], *columns: str) -> DataFrame:
-        types = {"lane": "int", **dict.fromkeys(columns, "bigint")}
-        return F.broadcast(small_frame(docs.sparkSession, records, types))
-
-    scheduled = (
-        rows.join(ranges.drop("units"), ["lane", "lot_range"])
-        .selectExpr("row", "lane", f"range_start + {_units_before('lane, lot_range', 'lot')} AS at")
+    lanes = ranges.where("share IS NOT NULL").select("lane", "share", "total").distinct()
+    whole, distinct = lanes.selectExpr("coalesce(sum(share), 1)", "collect_set(share)").first()
+    divisor = gcd(whole, *distinct)
+    period, share = whole // divisor, F.expr(f"share DIV {divisor}")
+    dry_block = f"greatest((total * {blocks.epochs} + {blocks.size - 1}) DIV {blocks.size}, 1)"
+    lanes = lanes.select("lane", share.alias("share"), F.expr(dry_block).alias("dry_block"))
+    turns = _first_period(lanes, period)
+
+    def with_slot(frame: DataFrame, block: str) -> DataFrame:
+        in_turn = frame.selectExpr("*", f"{block} % share AS turn")
+        slot = f"{block} DIV share * {period} + place AS slot"
+        return in_turn.join(turns, ["lane", "turn"], "left").selectExpr("*", slot)
+
+    dry_slot = with_slot(lanes, "dry_block").selectExpr("coalesce(min(slot), 0)").first()[0]
+    in_blocks = (
+        rows.join(ranges.withColumn("share", share), ["lane", "lot_range"])
+        .selectExpr("*", f"range_start + {_units_before('lane, lot_range', 'lot')} AS at")
         .selectExpr("*", f"explode(sequence(0, {blocks.epochs - 1})) AS epoch")
-        .join(table(lanes, "share", "total"), "lane", "left")
-        .selectExpr("*", f"(epoch * total + at) DIV {blocks.size} AS block")
-        .selectExpr("*", "block % share AS turn")
-        .join(table(turns, "turn", "place"), ["lane", "turn"], "left")
-        .selectExpr(
-            "*",
-            f"try_divide(share, {period}) AS weight",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"block DIV share * {period} + place AS slot",
-        )
-        .selectExpr("*", f"coalesce(slot < {min(dry_slots, default=0)}, false) AS in_mix")
+        .selectExpr("*", f"if(share > 0, epoch * total + at, NULL) DIV {blocks.size} AS block")
+    )
+    scheduled = with_slot(in_blocks, "block").selectExpr(
+        "*",
+        f"share / {period} AS weight",
+        *_window("block", period),
+        f"coalesce(slot < {dry_slot}, false) AS in_mix",
     )
     return unwrap(scheduled, "weight", "epoch", "block", "release", "deadline", "slot", "in_mix")
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hailmill.llm import reports
+from hailmill.llm import mixing, reports
 from hailmill.llm.mixing import Blocks, damped_weights, mix_sources, pfair_period, schedule_sources
 from tests.llm.made_up import documents, kept_clashing_columns, odd_documents, with_clashing_columns
 
@@ -67,8 +67,8 @@ def test_weights_can_apply_to_characters(spark):
 def test_damped_weights_hold_back_the_large_only(spark):
     docs = sources(spark, hot=400, b=50, c=30, d=19, e=1)
     small = {"b": 50, "c": 30, "d": 19, "e": 1}
-    assert damped_weights(docs) == {"hot": 200, **small}
-    assert damped_weights(docs, exponent=0) == {"hot": 100, **small}
+    assert dict(damped_weights(docs).collect()) == {"hot": 200, **small}
+    assert dict(damped_weights(docs, exponent=0).collect()) == {"hot": 100, **small}
 
 
 def test_every_source_of_a_long_tail_keeps_its_documents(spark):
@@ -79,6 +79,43 @@ def test_every_source_of_a_long_tail_keeps_its_documents(spark):
     assert kept == tail
 
 
+def test_tiny_sources_stay_whole_beside_many_rows(spark):
+    source = """CASE WHEN id < 1 THEN NULL WHEN id < 6 THEN 'tiny' WHEN id < 9006 THEN 'b'
+        WHEN id < 18013 THEN 'c' ELSE 'hot' END AS source"""
+    docs = spark.range(60_000).selectExpr("id AS doc_id", source)
+    rows = schedule_sources(docs, damped_weights(docs)).collect()
+    kept = Counter(row.source for row in rows if row.in_mix)
+    assert 22_446 <= kept.pop("hot") < 22_450
+    assert kept == {None: 1, "tiny": 5, "b": 9000, "c": 9007}
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    shares = {"b": 9000, "c": 9007, "hot": 22_446, "tiny": 5, None: 1}
+    for name, slots in zip(shares, pfair_period([*shares.values()])):
+        assert sorted(row.slot for row in rows if row.source == name)[: len(slots)] == slots
+
+
+@pytest.mark.parametrize(
+    "shares, size",
+    [([150, 75, 75, 1, 1, 2, 7], 160), ([211, 97, 53, 53, 31, 29], 9), ([90, *[1, 3] * 20], 95)],
+    ids=["past a period", "part of a period", "more sources than slots in a stretch"],
+)
+def test_stretches_give_the_slots_of_a_single_pass(spark, monkeypatch, shares, size):
+    monkeypatch.setattr(mixing, "_STRETCH_SLOTS", 7)
+    weights = {f"s{n:02d}": share for n, share in enumerate(shares)}
+    places = dict(zip(weights, pfair_period(shares)))
+    rows = schedule_sources(sources(spark, **dict.fromkeys(weights, size)), weights).collect()
+    assert len(rows) == size * len(shares)
+    for row in rows:
+        periods, turn = divmod(row.block, weights[row.source])
+        assert row.slot == periods * sum(shares) + places[row.source][turn]
+
+
+def test_weights_may_be_huge(spark):
+    weights = {"a": 2 * 10**18 + 1, "b": 10**18}
+    order = [row.source for row in mix_sources(sources(spark, a=50, b=10), weights).collect()]
+    assert order.count("b") == 10
+    assert_fair(order, weights)
+
+
 def test_odd_rows_are_each_placed_with_all_their_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     weights = {"web": 6, "books": 2, None: 3}
