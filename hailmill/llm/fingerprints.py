@@ -5,6 +5,10 @@ piece gives one letter. An edit changes only the letters of the pieces that it t
 fingerprint reads ``block:letters:letters``, the second signature being for twice the block size, so
 that texts of somewhat different lengths still have a block size in common.
 
+A signature covers the whole text, however many letters that takes. A piece or a short cycle of
+pieces that is repeated back to back counts once, so that rulers and repeated words or lines do not
+outweigh the rest. Texts that differ only in the number of such repeats can share a fingerprint.
+
 A null text is empty, and the fingerprint of an empty text is ``2::``. A fingerprint depends on its
 text alone, so equal texts have equal ones. Every row gets one, whatever its other columns hold.
 """
@@ -20,11 +24,13 @@ from pyspark.sql import functions as F
 from hailmill.llm import arrays
 
 CONTEXT_BYTES = 7
-MAX_PIECES = 64
+TARGET_PIECES = 64
 
 _LETTERS = np.frombuffer((ascii_uppercase + ascii_lowercase + digits + "+/").encode(), np.uint8)
 _ONE = np.uint64(1)
 _PAIRS_AT_ONCE = 2048
+_CYCLE_PIECES = 16
+_WORD_BITS = 64
 
 
 def _rolling_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -46,20 +52,28 @@ def _trigger_limits(levels: np.ndarray) -> np.ndarray:
 
 def _block_levels(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Start at the block size that the length suggests, and halve it while pieces are too few."""
-    levels = np.ceil(np.log2(np.maximum(np.diff(offsets) / MAX_PIECES, 2))).astype(np.int64)
+    levels = np.ceil(np.log2(np.maximum(np.diff(offsets) / TARGET_PIECES, 2))).astype(np.int64)
     for text, level in enumerate(levels.tolist()):
         own = hashes[offsets[text] : offsets[text + 1]]
-        while level > 1 and np.count_nonzero(own < 1 << 64 - level) < MAX_PIECES // 3:
+        while level > 1 and np.count_nonzero(own < 1 << 64 - level) < TARGET_PIECES // 3:
             level -= 1
         levels[text] = level
     return levels
 
 
-def _piece_bounds(cuts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the pieces of all texts start and end. A text's last piece takes all that is left."""
-    text_of = np.searchsorted(offsets, cuts, "right") - 1
-    ordinal = np.arange(len(cuts)) - np.searchsorted(text_of, text_of)
-    return np.union1d(cuts[ordinal < MAX_PIECES - 1] + 1, offsets)
+def _signatures(pieces: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text, a letter for the hash of each piece that is not in a back-to-back repeat."""
+    text_of = arrays.owners(offsets)
+    for cycle in range(1, _CYCLE_PIECES + 1):
+        again = np.zeros(len(pieces), bool)
+        again[cycle:] = (pieces[cycle:] == pieces[:-cycle]) & (text_of[cycle:] == text_of[:-cycle])
+        starts = arrays.run_starts(again)
+        whole_cycles = np.diff(starts, append=len(again)) // cycle * again[starts]
+        repeats = arrays.ranges(starts, whole_cycles * cycle)
+        pieces, text_of = np.delete(pieces, repeats), np.delete(text_of, repeats)
+    letters = _LETTERS[pieces % np.uint64(len(_LETTERS))]
+    bounds = np.searchsorted(text_of, np.arange(len(offsets)))
+    return arrays.binaries(letters, bounds).cast(pa.string())
 
 
 def text_fingerprints(texts: pa.Array) -> pa.Array:
@@ -69,13 +83,13 @@ def text_fingerprints(texts: pa.Array) -> pa.Array:
     levels = _block_levels(hashes, offsets)
     limits = np.repeat(_trigger_limits(levels), np.diff(offsets))
     cuts = np.flatnonzero(hashes < limits)
-    fine = _piece_bounds(cuts, offsets)
-    coarse = _piece_bounds(cuts[hashes[cuts] < limits[cuts] >> _ONE], offsets)
+    fine = np.union1d(cuts + 1, offsets)
+    coarse = np.union1d(cuts[hashes[cuts] < limits[cuts] >> _ONE] + 1, offsets)
     starts, ends = np.append(fine[:-1], coarse[:-1]), np.append(fine[1:], coarse[1:])
-    letters = _LETTERS[arrays.range_hashes(data, starts, ends) % np.uint64(len(_LETTERS))]
+    pieces = arrays.range_hashes(data, starts, ends)
     signatures = (
-        arrays.binaries(own, np.searchsorted(bounds, offsets)).cast(pa.string())
-        for own, bounds in zip(np.split(letters, [len(fine) - 1]), (fine, coarse))
+        _signatures(own, np.searchsorted(bounds, offsets))
+        for own, bounds in zip(np.split(pieces, [len(fine) - 1]), (fine, coarse))
     )
     return pc.binary_join_element_wise(pa.array(1 << levels).cast(pa.string()), *signatures, ":")
 
@@ -83,13 +97,13 @@ def text_fingerprints(texts: pa.Array) -> pa.Array:
 def _letter_matrix(signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flat_bytes(signatures)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), MAX_PIECES), np.uint8)
-    matrix[np.arange(MAX_PIECES) < lengths[:, None]] = data
+    matrix = np.zeros((len(lengths), _WORD_BITS), np.uint8)
+    matrix[np.arange(_WORD_BITS) < lengths[:, None]] = data
     return matrix, lengths
 
 
-def edit_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Levenshtein distances of signatures, row by row, by Myers's bit-vector algorithm."""
+def _short_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The distances of many pairs at once, each signature having a bit a letter in one word."""
     (pattern, height), (other, width) = _letter_matrix(left), _letter_matrix(right)
     distances = np.where(height > 0, height, width)
     last_row = np.where(height > 0, _ONE << (np.maximum(height, 1) - 1).astype(np.uint64), 0)
@@ -106,6 +120,35 @@ def edit_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
     return distances
 
 
+def _long_distance(left: str, right: str) -> int:
+    """The distance of one pair, with integers as wide as the longer signature."""
+    other, pattern = sorted((left, right), key=len)
+    letters = np.frombuffer(pattern.encode(), np.uint8)
+    places = {
+        letter: int.from_bytes(np.packbits(letters == ord(letter), bitorder="little"), "little")
+        for letter in set(other)
+    }
+    distance, last_row, rows = len(pattern), len(pattern) - 1, (1 << len(pattern)) - 1
+    rises, falls = rows, 0
+    for equal in map(places.get, other):
+        level = (((equal & rises) + rises ^ rises) | equal | falls) & rows
+        up, down = falls | rows ^ (level | rises), rises & level
+        distance += (up >> last_row) - (down >> last_row)
+        up, down = up << 1 | 1, down << 1
+        rises, falls = (down | ~(level | up)) & rows, up & level
+    return distance
+
+
+def edit_distances(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Levenshtein distances of signatures, row by row, by Myers's bit-vector algorithm."""
+    sides = left, right
+    short = np.maximum(*(pc.binary_length(side).to_numpy() for side in sides)) <= _WORD_BITS
+    distances = np.zeros(len(left), np.int64)
+    distances[short] = _short_distances(*(side.filter(short) for side in sides))
+    distances[~short] = [*map(_long_distance, *(side.filter(~short).to_pylist() for side in sides))]
+    return distances
+
+
 def fingerprint_likeness(left: pa.Array, right: pa.Array) -> np.ndarray:
     """One minus the relative edit distance, at the common block size where that is greatest."""
     sides = [pc.split_pattern(side, ":") for side in (left, right)]

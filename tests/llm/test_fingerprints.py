@@ -12,6 +12,19 @@ from tests.llm.made_up import documents, edited, odd_documents, prose, with_clas
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
+def without_repeats(pieces):
+    for cycle in range(1, 17):
+        kept, at = [], 0
+        while at < len(pieces):
+            if at >= cycle and pieces[at : at + cycle] == pieces[at - cycle : at]:
+                at += cycle
+            else:
+                kept.append(pieces[at])
+                at += 1
+        pieces = kept
+    return pieces
+
+
 def byte_by_byte(text):
     data = text.encode()
 
@@ -20,9 +33,10 @@ def byte_by_byte(text):
         return [end for end, x in contexts if (x + 1) * arrays.GOLDEN % 2**64 < 2**64 // block]
 
     def signature(block):
-        bounds = sorted({0, *cuts(block)[:63], len(data)})
+        bounds = sorted({0, *cuts(block), len(data)})
         pieces = pa.array([data[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())
-        return "".join(LETTERS[value % 64] for value in arrays.word_hashes(pieces).tolist())
+        hashes = without_repeats(arrays.word_hashes(pieces).tolist())
+        return "".join(LETTERS[value % 64] for value in hashes)
 
     block = 2
     while 64 * block < len(data):
@@ -59,6 +73,29 @@ def test_edit_distances_are_those_of_the_full_table(pairs):
     assert list(found) == [levenshtein(*pair) for pair in pairs]
 
 
+def test_edit_distances_of_signatures_of_any_length():
+    signatures = ["".join(filter(str.isascii, prose(90, n)))[:n] for n in (0, 1, 64, 65, 129, 200)]
+    pairs = [(left, right) for left in signatures for right in signatures]
+    found = fingerprints.edit_distances(*map(pa.array, zip(*pairs)))
+    assert list(found) == [levenshtein(*pair) for pair in pairs]
+
+
+def test_different_texts_behind_one_repetitive_head_are_not_alike():
+    heads = [((prose(1 + seed % 9, seed) + "\n") * 600)[:2000] for seed in range(60)]
+    for head in heads:
+        assert alike(head + prose(300, 1), head + prose(300, 2)) < 0.4
+    texts = [head + prose(300, 1) for head in heads]
+    found = fingerprints.text_fingerprints(pa.array(texts))
+    assert found.to_pylist() == [*map(byte_by_byte, texts)]
+
+
+def test_a_text_with_many_pieces_has_a_letter_for_each():
+    texts = [prose(900, seed).encode()[:4096].decode(errors="ignore") for seed in range(20)]
+    found = fingerprints.text_fingerprints(pa.array(texts)).to_pylist()
+    assert max(len(own.split(":")[1]) for own in found) > 64
+    assert found == [*map(byte_by_byte, texts)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_likeness_falls_with_the_size_of_the_edit(seed):
     text, other = prose(900, seed), prose(900, seed + 100)
