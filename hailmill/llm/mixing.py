@@ -241,7 +241,22 @@ def schedule_sources(docs: DataFrame, weights: Weights, blocks: Blocks = Blocks(
 
 
 def mix_sources(docs: DataFrame, weights: Weights, blocks: Blocks = Blocks()) -> DataFrame:
-    """The rows of the mix in training order, with the columns of ``docs``."""
+    """The rows of the mix in training order, with the columns of ``docs``.
+
+    Only keys are scheduled. Whole rows are shuffled twice: to meet their slots, and into order.
+    """
+    keys = ["doc_id", "source", "units"]
     rows = wrap(docs, "doc_id", "source", f"{blocks.row_units} AS units")
-    schedule = schedule_sources(rows, weights, replace(blocks, units="units"))
-    return unwrap(schedule.where("in_mix").orderBy("slot"))
+    schedule = schedule_sources(rows.select(keys), weights, replace(blocks, units="units"))
+    slots = schedule.where("in_mix").select(*keys, "epoch", "slot")
+    # Keys may repeat or be null: the nth row with a key takes that key's nth slot of each epoch.
+    same_key = f"PARTITION BY {', '.join(keys)}"
+    placed = (
+        rows.unionByName(slots, allowMissingColumns=True)
+        .repartition(*keys)
+        .selectExpr("*", f"row_number() OVER ({same_key}, epoch ORDER BY slot) AS copy")
+        .selectExpr("row", "epoch", f"collect_list(slot) OVER ({same_key}, copy) AS slots")
+        .where("epoch IS NULL")
+        .selectExpr("row", "explode(slots) AS slot")
+    )
+    return unwrap(placed.orderBy("slot"))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from hailmill.llm import mixing, reports
 from hailmill.llm.mixing import Blocks, damped_weights, mix_sources, pfair_period, schedule_sources
+from hailmill.sources.scratch import materialise
 from tests.llm.made_up import documents, kept_clashing_columns, odd_documents, with_clashing_columns
 
 
@@ -126,6 +127,29 @@ def test_odd_rows_are_each_placed_with_all_their_columns(spark):
     assert kept_clashing_columns(mixed) and [row.slot for row in mixed] == ["old"] * 11
 
 
+def shuffles_holding(plan, column):
+    children = plan.children()
+    below = sum(shuffles_holding(children.apply(n), column) for n in range(children.size()))
+    return below + (plan.nodeName() == "Exchange" and f"{column}:" in plan.schema().catalogString())
+
+
+def test_texts_are_shuffled_twice_even_if_nothing_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    mixed = mix_sources(materialise(sources(session, a=20, b=10)), {"a": 1, "b": 1})
+    assert shuffles_holding(mixed._jdf.queryExecution().executedPlan(), "text") == 2
+    assert [row.source for row in mixed.collect()] == ["a", "b"] * 10 + ["a"]
+
+
+def test_rows_that_share_an_id_or_lack_one_come_once_in_each_epoch(spark):
+    rows = [(1, "p", "a"), (1, "q", "a"), (None, "r", None), (None, "s", None)]
+    mixed = mix_sources(documents(spark, rows), {"a": 1, None: 1}, Blocks(epochs=2)).collect()
+    assert [row.source for row in mixed] == ["a", None] * 4
+    for epoch in (mixed[:4], mixed[4:]):
+        assert sorted(row.text for row in epoch) == ["p", "q", "r", "s"]
+
+
 def test_empty_tables_and_bad_weights(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, damped_weights(docs)).collect() == []
