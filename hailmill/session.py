@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. No job depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,20 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for a block, and then put back those that this changed."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in before.items() if value != settings[key]}
+    try:
+        for key in changed:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -21,7 +21,11 @@ _TYPES = {**CLEAN_TYPES, "digest": "binary", "pickup_date": "date", "pickup_peri
 
 # The digest alone would do, but rows in time order compress better and can be skipped by date.
 _KEY = ["pickup_datetime", "digest"]
-_MINUTE = f"{whole_seconds('pickup_datetime')} div 60 AS minute"
+
+# Minutes are noted as bits, 64 to a span, so a whole year of them takes some 8,200 rows.
+_MINUTE = f"({whole_seconds('pickup_datetime')} div 60)"
+_SPAN = f"shiftright({_MINUTE}, 6)"
+_MINUTE_BIT = f"shiftleft(1L, int({_MINUTE} & 63))"
 
 
 class DistinctTrips(StreamJob):
@@ -45,8 +49,8 @@ class DistinctTrips(StreamJob):
         return raw.where(self.rules.is_clean).select("*", *dated)
 
     def apply(self, batch: MicroBatch) -> None:
-        minutes = batch.rows.selectExpr("pickup_period", "pickup_date", _MINUTE).distinct()
-        with cached(minutes):
+        spans = batch.rows.groupBy("pickup_period", "pickup_date", *named(span=_SPAN))
+        with cached(spans.agg(*named(bits=f"bit_or({_MINUTE_BIT})"))) as minutes:
             known = self.known_trips(minutes).where(f"{BATCH_ID} != {batch.id}")
             both = stack([with_digest(batch.rows), known])
             first = top_per_group(both, _KEY, f"{BATCH_ID} NULLS LAST, year, month", 1, "copy")
@@ -60,9 +64,10 @@ class DistinctTrips(StreamJob):
         days = minutes.select("pickup_period", "pickup_date").distinct().collect()
         dates = ", ".join(f"DATE '{date}'" for _, date in days) or "NULL"
         stored = self.trips.read((period,) for period, _ in days).where(f"pickup_date IN ({dates})")
-        touched = Lookup(minutes.select("minute"), ["minute"])
+        touched = Lookup(minutes.groupBy("span").agg(*named(bits="bit_or(bits)")), ["span"])
         if touched.fits_in_memory:
-            stored = touched.attach_to(stored.selectExpr("*", _MINUTE), "inner")
+            in_spans = touched.attach_to(stored.select("*", *named(span=_SPAN)), "inner")
+            stored = in_spans.where(f"(bits & {_MINUTE_BIT}) != 0")
         return stored.select(*_KEY, BATCH_ID)
 
     def result(self) -> DataFrame:

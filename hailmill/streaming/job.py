@@ -4,6 +4,7 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,15 @@ from hailmill.functions import named
 from hailmill.functions.numbers import exact_sum
 from hailmill.operators.cleaning import DEFAULT_RULES, CleaningRules
 from hailmill.schema import Types, ddl
+from hailmill.session import overridden
 from hailmill.sources.lake import Lake
 from hailmill.sources.scratch import cached
 from hailmill.sources.tables import Partition, PartitionedTable
 
 BATCH_ID = "batch_id"
 
+_STARTING = Lock()
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Makes the new rows of some partitions from their stored rows and a batch's changes."""
 
@@ -110,6 +114,10 @@ class StreamJob(ABC):
         """The streaming part of the plan. Columns that it leaves out are never read."""
         return raw
 
+    def settings(self) -> dict[str, str]:
+        """How the stream's session differs: what a batch caches has as few tasks as it needs."""
+        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     @abstractmethod
     def apply(self, batch: MicroBatch) -> None:
         """Store one batch of the prepared stream, in a way that is safe to repeat."""
@@ -120,11 +128,11 @@ class StreamJob(ABC):
 
     def follow(self, raw: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep taking in new rows until the returned query is stopped."""
-        return self._writer(raw).trigger(processingTime=every).start()
+        return self._start(raw, processingTime=every)
 
     def catch_up(self, raw: DataFrame) -> StreamingQuery:
         """Take in everything that is new since the last run, and return the finished query."""
-        query = self._writer(raw).trigger(availableNow=True).start()
+        query = self._start(raw, availableNow=True)
         query.awaitTermination()
         return query
 
@@ -137,6 +145,12 @@ class StreamJob(ABC):
         """A table of this job that batches append to. Its rows name their batch."""
         return self.table(name, {**types, BATCH_ID: "bigint"}, *partition_by, BATCH_ID)
 
+    def _start(self, raw: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """A stream copies its session as it starts, so its settings need last no longer."""
+        writer = self._writer(raw).trigger(**trigger)
+        with _STARTING, overridden(raw.sparkSession, self.settings()):
+            return writer.start()
+
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
         first_id = self._first_batch_id()
         return (

@@ -10,6 +10,7 @@ from hailmill.plans import streams
 from hailmill.plans.starts import zone_list
 from hailmill.schema import ddl
 from hailmill.sources.inputs import read_as_stored, stream_table
+from hailmill.sources.lake import Lake
 from hailmill.sources.storage import Storage
 from hailmill.sources.tables import PartitionedTable
 from hailmill.streaming.distinct import DistinctTrips
@@ -113,6 +114,34 @@ def test_distinct_trips_are_shuffled_once_with_the_keys_of_their_minutes(lake, m
     assert plan.count("hashpartitioning(pickup_datetime") == 1 and "REBALANCE" not in plan
 
 
+@pytest.fixture
+def wide_lake(lake):
+    """An empty lake whose session has far more shuffle partitions than a small batch needs."""
+    session = lake.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false")
+    return Lake(session, lake.root)
+
+
+def test_the_minutes_of_a_batch_take_few_rows_and_tasks(wide_lake, monkeypatch):
+    def pickups(minutes):
+        return [trip(at("2024-01-07 22:00") + timedelta(minutes=minute)) for minute in minutes]
+
+    job, inbox = DistinctTrips(wide_lake), Inbox(wide_lake)
+    job.catch_up(inbox.receive(pickups(range(0, 300, 3))))
+    find, seen = job.known_trips, []
+
+    def finding(minutes):
+        seen.append((minutes.count(), minutes.rdd.getNumPartitions(), find(minutes).count()))
+        return find(minutes)
+
+    monkeypatch.setattr(job, "known_trips", finding)
+    job.catch_up(inbox.receive(pickups(range(0, 300, 2))))
+    ((rows, tasks, known),) = seen
+    assert rows <= 7 and tasks == 1
+    assert known == 50 and job.trips.read().count() == 200
+
+
 def test_a_batch_of_spells_rewrites_nothing(lake):
     job, inbox = BusySpells(lake), Inbox(lake)
     job.catch_up(inbox.receive([trip()] * 3))
