@@ -22,6 +22,23 @@ _SALES_TYPES = {"total_trips": "bigint", "total_revenue": "double"}
 _SALES = {"total_trips": "count(*)", "total_revenue": exact_sum(FARE)}
 
 
+@dataclass(kw_only=True)
+class StatefulTotals(StreamJob):
+    """Totals that Spark keeps in its state, which grows with the calendar and not with the trips.
+
+    Every batch runs a task for each state partition, and each task reports on all partitions to
+    the driver. So the state has ``state_partitions``, however many the session uses for shuffles.
+    Trips are totalled where they are read. A checkpoint keeps the number that it started with.
+    """
+
+    state_partitions: int = 8
+
+    output_mode = "update"
+
+    def settings(self) -> dict[str, str]:
+        return super().settings() | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+
+
 class HourlyPatterns(StreamJob):
     """The dashboard's hourly patterns. Spark's state holds exact sums for 24 rows a year."""
 
@@ -45,13 +62,12 @@ class HourlyPatterns(StreamJob):
 
 
 @dataclass(kw_only=True)
-class BoroughDemand(StreamJob):
+class BoroughDemand(StatefulTotals):
     """Demand by pickup borough and clock hour. Spark's state holds one row for each such window."""
 
     zones: DataFrame
 
     name = "borough-demand"
-    output_mode = "update"
 
     @cached_property
     def windows(self) -> PartitionedTable:

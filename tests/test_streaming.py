@@ -142,6 +142,18 @@ def test_the_minutes_of_a_batch_take_few_rows_and_tasks(wide_lake, monkeypatch):
     assert known == 50 and job.trips.read().count() == 200
 
 
+def state_partitions(job):
+    return len(list(Path(job.checkpoint, "state", "0").glob("[0-9]*")))
+
+
+def test_the_state_of_borough_demand_has_its_own_few_partitions(wide_lake, awkward_dir):
+    job = BoroughDemand(wide_lake, zones=zone_list(wide_lake.spark, awkward_dir))
+    settings = wide_lake.spark.conf.getAll
+    job.catch_up(Inbox(wide_lake).receive([trip(), trip()]))
+    assert state_partitions(job) == 8 and wide_lake.spark.conf.getAll == settings
+    assert [row.total_trips for row in job.result().collect()] == [2]
+
+
 def test_a_batch_of_spells_rewrites_nothing(lake):
     job, inbox = BusySpells(lake), Inbox(lake)
     job.catch_up(inbox.receive([trip()] * 3))
