@@ -39,11 +39,10 @@ class StatefulTotals(StreamJob):
         return super().settings() | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
 
 
-class HourlyPatterns(StreamJob):
+class HourlyPatterns(StatefulTotals):
     """The dashboard's hourly patterns. Spark's state holds exact sums for 24 rows a year."""
 
     name = "hourly-patterns"
-    output_mode = "update"
 
     @cached_property
     def hours(self) -> PartitionedTable:

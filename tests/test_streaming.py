@@ -154,6 +154,21 @@ def test_the_state_of_borough_demand_has_its_own_few_partitions(wide_lake, awkwa
     assert [row.total_trips for row in job.result().collect()] == [2]
 
 
+def test_the_state_of_hourly_patterns_has_its_own_few_partitions(wide_lake):
+    job = HourlyPatterns(wide_lake)
+    job.catch_up(Inbox(wide_lake).receive([trip(fare=10.0)]))
+    assert state_partitions(job) == 8
+    assert job.result().collect() == [(2024, 8, 1, 10.0, 5.0)]
+
+
+def test_a_checkpoint_resumes_with_the_partitions_that_it_started_with(lake):
+    job, inbox = HourlyPatterns(lake), Inbox(lake)
+    HourlyPatterns(lake, state_partitions=3).catch_up(inbox.receive([trip(fare=10.0)]))
+    job.catch_up(inbox.receive([trip(fare=20.0)]))
+    assert state_partitions(job) == 3
+    assert job.result().collect() == [(2024, 8, 2, 15.0, 5.0)]
+
+
 def test_a_batch_of_spells_rewrites_nothing(lake):
     job, inbox = BusySpells(lake), Inbox(lake)
     job.catch_up(inbox.receive([trip()] * 3))
