@@ -1,7 +1,9 @@
 """Tables kept as ``key=value`` folders of Parquet files, replaced one partition at a time."""
 
 import json
+import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hailmill.functions.text import quoted
 from hailmill.schema import Types, common_type, converted, ddl
+from hailmill.session import overridden
 from hailmill.sources.frames import empty_frame
 from hailmill.sources.storage import Storage
 
@@ -17,6 +20,10 @@ Partition = tuple[int, ...]
 
 _ROWS_PER_FILE = 20_000_000
 
+# As Parquet this is about a million trips.
+_SPLIT_BYTES = 32 * 1024 * 1024
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -70,8 +77,9 @@ class PartitionedTable:
             folder: self.storage.find_one(f"{folder}/[!._]*")
             for folder in map(self.folder_of, set(partitions))
         }
-        overwrite = self.writer(rows).mode("overwrite")
-        overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        with _small_splits(rows.sparkSession):
+            overwrite = self.writer(rows).mode("overwrite")
+            overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and self.storage.exists(old_file):
                 nothing = empty_frame(self.spark, self.types).drop(*self.partition_by)
@@ -79,7 +87,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Unlike ``replace``, this is not safe to repeat."""
-        self.writer(rows).mode("append").parquet(self.path)
+        with _small_splits(rows.sparkSession):
+            self.writer(rows).mode("append").parquet(self.path)
 
     def _scan(self, types: Types, partitions: Iterable[Partition] | None) -> DataFrame:
         wanted = [self.path] if partitions is None else map(self.folder_of, set(partitions))
@@ -128,5 +137,16 @@ class GrowingTable(PartitionedTable):
         return json.loads(self.storage.read_text(f"{self.path}/_columns.json") or "{}")
 
 
+def _small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have files read in splits of ``_SPLIT_BYTES`` for a block, unless the session's are smaller.
+
+    A writing task sorts all its rows by partition, uncompressed, which takes several times the
+    bytes that it read. With small splits, more input makes more tasks and not larger ones.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
+    present = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return overridden(spark, {_SPLIT_SETTING: str(_SPLIT_BYTES)} if present > _SPLIT_BYTES else {})
+
+
 def _stored_types(name: str, kinds: list[str]) -> Types:
     return {f"{name}__v{place + 1}" if place else name: kind for place, kind in enumerate(kinds)}
