@@ -16,6 +16,7 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 PUBLISHING_REPORTS = [
     "analysis_index",
     "latest_year_dashboard",
+    "month_analysis",
 ]
 
 
