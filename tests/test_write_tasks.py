@@ -17,6 +17,7 @@ PUBLISHING_REPORTS = [
     "analysis_index",
     "latest_year_dashboard",
     "month_analysis",
+    "publication_check",
 ]
 
 
