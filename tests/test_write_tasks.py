@@ -18,6 +18,7 @@ PUBLISHING_REPORTS = [
     "latest_year_dashboard",
     "month_analysis",
     "publication_check",
+    "refresh_changed_years",
 ]
 
 
