@@ -19,6 +19,7 @@ PUBLISHING_REPORTS = [
     "month_analysis",
     "publication_check",
     "refresh_changed_years",
+    "replace_redelivered_months",
 ]
 
 
