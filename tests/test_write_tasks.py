@@ -20,6 +20,7 @@ PUBLISHING_REPORTS = [
     "publication_check",
     "refresh_changed_years",
     "replace_redelivered_months",
+    "write_clean",
 ]
 
 
