@@ -5,8 +5,10 @@ import shutil
 import pytest
 
 from hailmill.errors import SPARK_ERRORS
+from hailmill.operators.layouts import pad
 from hailmill.plans import reports
 from hailmill.plans.starts import cleaned
+from hailmill.schema import CLEAN_TYPES
 from hailmill.sources.inputs import read_as_stored
 from hailmill.sources.lake import Lake
 from hailmill.sources.tables import GrowingTable
@@ -21,6 +23,7 @@ PUBLISHING_REPORTS = [
     "refresh_changed_years",
     "replace_redelivered_months",
     "write_clean",
+    "year_analysis",
 ]
 
 
@@ -53,15 +56,15 @@ def writing_tasks(table):
 def test_a_writing_task_takes_a_small_split(session, six_files, tmp_path, method, split, tasks):
     session.conf.set(SPLIT, split)
     table, trips = Lake(session, str(tmp_path)).clean_trips, cleaned(session, six_files)
-    getattr(table, method)(trips)
+    getattr(table, method)(pad(trips, CLEAN_TYPES))
     assert writing_tasks(table) == tasks and table.read().count() == trips.count()
     assert session.conf.get(SPLIT) == split
 
 
 def test_a_failed_write_leaves_the_session_as_it_was(session, six_files, tmp_path):
     trips = cleaned(session, six_files).selectExpr("*", "string(raise_error('stop')) AS note")
-    with pytest.raises(SPARK_ERRORS):
-        Lake(session, str(tmp_path)).clean_trips.replace(trips)
+    with pytest.raises(SPARK_ERRORS, match="USER_RAISED_EXCEPTION"):
+        Lake(session, str(tmp_path)).clean_trips.replace(pad(trips, CLEAN_TYPES))
     assert SPLIT not in session.conf.getAll
 
 
