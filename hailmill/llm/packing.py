@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hailmill.llm import arrays
 from hailmill.llm.frames import DOC_ID, TEXT
@@ -177,16 +178,20 @@ def pack_sequences(
     ``end_id``. ``token_ids`` holds little-endian unsigned 32-bit ids without padding. Sequence ids
     rise with the input's order but are not consecutive. Executors need not see the tokenizer file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    # Each tokenizer that is built and used leaves some megabytes behind, so a worker gets just one.
+    shared = docs.sparkSession.sparkContext.broadcast((definition, Tokenizer.from_str(definition)))
     batch_size = max(1, _BATCH_BYTES // (limits.tokens * ID_TYPE.itemsize))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, so the tokenizer's own threads would only get in each other's way.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        sequences = pack_pieces(_examples(batches, Encoder(definition.value), end_id), limits)
+        sequences = pack_pieces(_examples(batches, Encoder(*shared.value), end_id), limits)
         first_id = TaskContext.get().partitionId() << 32
         for number, some in enumerate(batched(sequences, batch_size)):
             yield _sequence_batch(some, first_id + number * batch_size)
+        # The worker outlives the task, and Arrow would hold on to the memory that it has freed.
+        pa.default_memory_pool().release_unused()
 
     prompts = F.coalesce(F.make_valid_utf8(prompt), F.lit("")) if prompt else F.lit("")
     rows = docs.select(F.expr(DOC_ID), prompts.alias("prompt"), F.expr(TEXT).alias("text"))

@@ -213,7 +213,8 @@ def fit_quality(
     """Fit on all ``document_statistics`` that have a row ``(doc_id, label)``; label 1 is good."""
     known = labels.where("label IN (0, 1)").selectExpr(DOC_ID, "int(label) AS label")
     examples = statistics.join(known.distinct(), "doc_id").select("label", "statistics")
-    partial = examples.mapInArrow(_partial_moments, "cell bigint, value double")
+    # Measuring and summing in one task would take two Python workers, which executors then keep.
+    partial = materialise(examples).mapInArrow(_partial_moments, "cell bigint, value double")
     moments = _no_moments()
     for cell, value in aggregate(partial, ["cell"], "sum(value)").collect():
         moments.flat[cell] = value

@@ -42,10 +42,12 @@ class Encoder:
     If the tokenizer drops white space and case, parts letters from punctuation and marks the ends
     of words, a text's ids are those of its words. Each distinct word is then encoded only once,
     which is several times faster. Otherwise whole texts are encoded.
+
+    Encoders can share a ``tokenizer`` that was already built from the same ``definition``.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, tokenizer: Tokenizer | None = None):
+        self._tokenizer = tokenizer or Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         described = json.loads(definition)
