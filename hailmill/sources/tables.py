@@ -24,6 +24,10 @@ _ROWS_PER_FILE = 20_000_000
 _SPLIT_BYTES = 32 * 1024 * 1024
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
+# More than the months of a year. Each open file buffers at most one compressed row group.
+_OPEN_FILES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -77,7 +81,7 @@ class PartitionedTable:
             folder: self.storage.find_one(f"{folder}/[!._]*")
             for folder in map(self.folder_of, set(partitions))
         }
-        with _small_splits(rows.sparkSession):
+        with _small_tasks(rows.sparkSession):
             overwrite = self.writer(rows).mode("overwrite")
             overwrite.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, old_file in old_files.items():
@@ -87,7 +91,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Unlike ``replace``, this is not safe to repeat."""
-        with _small_splits(rows.sparkSession):
+        with _small_tasks(rows.sparkSession):
             self.writer(rows).mode("append").parquet(self.path)
 
     def _scan(self, types: Types, partitions: Iterable[Partition] | None) -> DataFrame:
@@ -137,15 +141,20 @@ class GrowingTable(PartitionedTable):
         return json.loads(self.storage.read_text(f"{self.path}/_columns.json") or "{}")
 
 
-def _small_splits(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have files read in splits of ``_SPLIT_BYTES`` for a block, unless the session's are smaller.
+def _small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound the memory of the tasks that write partitions during a block.
 
-    A writing task sorts all its rows by partition, uncompressed, which takes several times the
-    bytes that it read. With small splits, more input makes more tasks and not larger ones.
+    By default such a task sorts all its rows by partition, uncompressed, which takes several times
+    the bytes that it read. Here it passes them straight to one open file for each partition, and
+    sorts only what is left once ``_OPEN_FILES`` are open. Small splits keep that rest small too.
+    A session's own number of open files stands, and so do its splits if they are smaller.
     """
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SETTING).lower()).groups()
     present = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    return overridden(spark, {_SPLIT_SETTING: str(_SPLIT_BYTES)} if present > _SPLIT_BYTES else {})
+    settings = {_SPLIT_SETTING: str(_SPLIT_BYTES)} if present > _SPLIT_BYTES else {}
+    if int(spark.conf.get(_OPEN_FILES_SETTING)) <= 0:
+        settings[_OPEN_FILES_SETTING] = str(_OPEN_FILES)
+    return overridden(spark, settings)
 
 
 def _stored_types(name: str, kinds: list[str]) -> Types:
