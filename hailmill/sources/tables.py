@@ -153,7 +153,8 @@ def _small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     present = int(number) * 1024 ** "bkmgtp".index(unit or "b")
     settings = {_SPLIT_SETTING: str(_SPLIT_BYTES)} if present > _SPLIT_BYTES else {}
     if int(spark.conf.get(_OPEN_FILES_SETTING)) <= 0:
-        settings[_OPEN_FILES_SETTING] = str(_OPEN_FILES)
+        # Never put back: a write that another thread has just planned without a sort would fail.
+        spark.conf.set(_OPEN_FILES_SETTING, str(_OPEN_FILES))
     return overridden(spark, settings)
 
 

@@ -33,7 +33,8 @@ def first_write_plan(spark, report, data_dir, folder, monkeypatch):
 @pytest.mark.parametrize("name", PUBLISHING_REPORTS)
 def test_reports_store_their_trips_without_sorting(spark, awkward_dir, tmp_path, monkeypatch, name):
     assert "Sort" not in first_write_plan(spark, reports()[name], awkward_dir, tmp_path, monkeypatch)
-    assert OPEN_FILES not in spark.conf.getAll
+    # Writes that other threads planned meanwhile depend on the setting, so it must stay.
+    assert spark.conf.get(OPEN_FILES) == "16"
 
 
 @pytest.mark.parametrize(("method", "parts"), [("replace", 3), ("replace", 40), ("append", 40)])
