@@ -9,6 +9,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 PUBLISHING_REPORTS = [
     "latest_year_dashboard",
+    "month_analysis",
     "write_clean",
 ]
 
