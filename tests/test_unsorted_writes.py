@@ -14,6 +14,7 @@ PUBLISHING_REPORTS = [
     "refresh_changed_years",
     "replace_redelivered_months",
     "write_clean",
+    "year_analysis",
 ]
 
 
