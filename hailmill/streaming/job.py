@@ -92,7 +92,8 @@ class MicroBatch:
                 writer = merged.hint("rebalance", *table.partition_by).write.mode("overwrite")
                 writer.parquet(staged)
                 table.storage.write_empty_file(mark)
-        table.replace(table.spark.read.schema(ddl(table.types)).parquet(staged))
+        # A write changes the settings of its rows' session, so that must be the stream's own.
+        table.replace(self.rows.sparkSession.read.schema(ddl(table.types)).parquet(staged))
 
 
 @dataclass

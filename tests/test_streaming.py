@@ -161,6 +161,14 @@ def test_the_state_of_hourly_patterns_has_its_own_few_partitions(wide_lake):
     assert job.result().collect() == [(2024, 8, 1, 10.0, 5.0)]
 
 
+def test_merging_totals_leaves_a_fresh_session_as_it_was(spark, tmp_path):
+    lake = Lake(spark.newSession(), str(tmp_path))
+    job, settings = HourlyPatterns(lake), lake.spark.conf.getAll
+    job.catch_up(Inbox(lake).receive([trip(fare=10.0)]))
+    assert lake.spark.conf.getAll == settings
+    assert job.result().collect() == [(2024, 8, 1, 10.0, 5.0)]
+
+
 def test_a_checkpoint_resumes_with_the_partitions_that_it_started_with(lake):
     job, inbox = HourlyPatterns(lake), Inbox(lake)
     HourlyPatterns(lake, state_partitions=3).catch_up(inbox.receive([trip(fare=10.0)]))
